@@ -1,7 +1,8 @@
 """A second statement of each result in plain DuckDB SQL, against which the tests check the Spark jobs.
 
 The statements lie in the ``sql`` folder beside their entry points and read the input tables by name.
-One that builds on others names them in a line ``-- uses: first, second``.
+One that builds on others names them in a line ``-- uses: first, second``. With ``first as other``,
+the statements that follow read the first one's result wherever they name the other.
 """
 
 import re
@@ -17,13 +18,16 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The complete SQL of a result, with everything that it uses."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_with_dependencies(name)))
+    steps = ",\n".join(f"{step} AS (\n{sql})" for step, sql in _steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def _with_dependencies(name: str) -> list[str]:
-    used = [other for line in _USES.findall(_texts()[name]) for other in line.split(", ")]
-    return [*(step for other in used for step in _with_dependencies(other)), name]
+def _steps(name: str) -> dict[str, str]:
+    steps = {}
+    for used in (entry for line in _USES.findall(_texts()[name]) for entry in line.split(", ")):
+        other, _, alias = used.partition(" as ")
+        steps |= _steps(other) | ({alias: f"SELECT * FROM {other}"} if alias else {})
+    return steps | {name: _texts()[name]}
 
 
 @cache
