@@ -30,11 +30,11 @@ spellings AS (
     UNION ALL SELECT 'application_status', 'suspended – pending verification', statuses[3] FROM labels
 ),
 records AS (
-    SELECT copies, map_from_entries(list((s.column_name, coalesce(label, value)))) AS v,
+    SELECT row_key, copies, map_from_entries(list((s.column_name, coalesce(label, value)))) AS v,
            bool_and(problem IS NULL AND NOT breaks_check) AS is_valid
     FROM staged_values AS s LEFT JOIN spellings AS p ON s.column_name = p.column_name AND lower(value) = lowered
     WHERE table_name = 'raw_beneficiaries'
-    GROUP BY row_no, copies
+    GROUP BY row_no, row_key, copies
 )
 SELECT v['beneficiary_id'] AS beneficiary_id,
        v['application_id'] AS application_id,
@@ -73,5 +73,9 @@ SELECT v['beneficiary_id'] AS beneficiary_id,
        v['first_payment_date']::DATE AS first_payment_date,
        v['grievance_filed'] AS grievance_filed,
        v['grievance_type'] AS grievance_type,
-       is_valid
+       row_key,
+       is_valid,
+       ((fraud_type_detected = 'Male Registrant' AND declared_gender = 'Female')
+        OR (application_status = 'Active' AND ekyc_status <> 'Completed')
+        OR (application_status = 'Pending Approval' AND installments_received > 0)) IS TRUE AS breaks_rule
 FROM (SELECT *, unnest(range(copies)) FROM records)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -64,12 +64,16 @@ def k_means(df: DataFrame, row_id: str, coordinates: Sequence[Column], k: int) -
 
 
 def _seed(points: DataFrame, row_id: str, axes: Sequence[str], k: int) -> list[Centre]:
-    drawn = points.orderBy(F.xxhash64(row_id)).limit(_SEEDING_ROWS)
-    features, figures = measured_checkpoint(drawn.select(array_to_vector(F.array(*axes)).alias("features")), rows=F.count("*"))
-    if figures["rows"] == 0:
-        return []
-    models = map_concurrently(points.sparkSession, lambda seed: KMeans(k=k, seed=seed, tol=0.01).fit(features), range(_RESTARTS))
-    return [centre.tolist() for centre in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
+    drawn = points.orderBy(F.xxhash64(row_id)).limit(_SEEDING_ROWS).groupBy(*axes).count()
+    distinct, figures = measured_checkpoint(drawn.withColumn("features", array_to_vector(F.array(*axes))), rows=F.count("*"))
+    if figures["rows"] <= k:
+        return distinct.select(*axes).collect()
+
+    def restart(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, tol=0.01, weightCol="count").fit(distinct)
+
+    best = min(map_concurrently(points.sparkSession, restart, range(_RESTARTS)), key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _assign(points: DataFrame, row_id: str, axes: Sequence[str], centres: list[Centre], earlier: list[Centre]) -> list[Row]:

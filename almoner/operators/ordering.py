@@ -50,7 +50,7 @@ def page(df: DataFrame, order_by: Sequence[ColumnOrName], offset: int, size: int
     last = offset + size
     placed = top_k(df, order_by, last) if last <= _MAX_TOP_ROWS else surrogate_key(df, order_by, "place")
     place = F.col("place")
-    return placed.where(place.between(offset + 1, last)).withColumn("place", place.cast("bigint")).orderBy("place")
+    return placed.where(place.between(offset + 1, last)).select(*df.columns, place.cast("bigint")).orderBy("place")
 
 
 def running_totals(levels: DataFrame, by: Sequence[str], level: ColumnOrName, measures: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.columns import named
 from almoner.functions.numbers import is_number
 from almoner.functions.predicates import classify
 from almoner.operators.aggregates import group_aggregate
@@ -30,23 +31,20 @@ def read_lines(spark: SparkSession, path: str, skip_names_with: Sequence[str] =
     Returns ``line_id``, ``file_name``, ``line_no`` (from 1 in each file) and ``line_text``. Every split of a file
     numbers its own lines, and only the splits' sizes are brought together to turn those into line numbers.
     """
-    text = spark.read.text(path)
+    text, url_name = spark.read.text(path), F.col("_metadata.file_name")
     for word in skip_names_with:
-        text = text.where(~F.col("_metadata.file_name").contains(word))
-    lines = checkpoint(
-        text.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
-        )
+        text = text.where(~url_name.contains(word))
+    split = {"url_name": url_name, "split_start": F.col("_metadata.file_block_start")}
+    lines = checkpoint(text.select(F.monotonically_increasing_id().alias("line_id"), *named(split), "value"))
+
+    sizes = group_aggregate(lines, list(split), size=F.count("*"), first_id=F.min("line_id"))
+    lines_before = total_before("size", Window.partitionBy("url_name").orderBy("split_start"))
+    # Names come percent-encoded, but a plus sign in them is not an encoded space.
+    file_name = F.url_decode(F.replace("url_name", F.lit("+"), F.lit("%2B")))
+    shifts = sizes.select(*split, file_name.alias("file_name"), (lines_before + 1 - F.col("first_id")).alias("shift"))
+    return lines.join(as_lookup(shifts).frame, list(split)).select(
+        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
     )
-    split = ["file_name", "split_start"]
-    sizes = group_aggregate(lines, split, size=F.count("*"), first_id=F.min("line_id"))
-    lines_before = total_before("size", Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = as_lookup(sizes.select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))).frame
-    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select("line_id", "file_name", line_no, "line_text")
 
 
 def is_data_line() -> Column:
@@ -66,7 +64,11 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _split(columns: Sequence[str]) -> Column:
     schema = ", ".join(f"{name} string" for name in [*columns, _UNSPLIT])
-    return F.from_csv("line_text", schema, _DIALECT | {"columnNameOfCorruptRecord": _UNSPLIT})
+    line = F.col("line_text")
+    # Where a line is cut right after an opening quote, Spark would keep that quote as the field's text.
+    ends_on_opening_quote = line.endswith(',"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    closed = F.when(ends_on_opening_quote | (line == '"'), F.concat(line, F.lit('"'))).otherwise(line)
+    return F.from_csv(closed, schema, _DIALECT | {"columnNameOfCorruptRecord": _UNSPLIT})
 
 
 def csv_error_budget(parsed: DataFrame, max_errors: int = MAX_ERRORS_PER_FILE) -> DataFrame:
