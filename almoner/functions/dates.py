@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import ColumnOrName, as_column
 
-_YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_DAY_FIRST = r"\A([0-9]{1,2})([-/])([0-9]{1,2})\2(?!0000)([0-9]{4})\z"
+_YEAR_FIRST = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+_DAY_FIRST = r"\A *([0-9]{1,2})([-/])([0-9]{1,2})\2(?!0000)([0-9]{4}) *\z"
 _MONTH_NAMES = "January February March April May June July August September October November December".split()
-_SECONDS_PER_DAY = 86_400
+
+SECONDS_PER_DAY = 86_400
 
 
 def to_date_or_null(column: ColumnOrName) -> Column:
@@ -53,4 +54,4 @@ def days_since(start: date, column: ColumnOrName) -> Column:
 
 def utc_day(column: ColumnOrName) -> Column:
     """The UTC day of an instant, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / SECONDS_PER_DAY).cast("int"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import ColumnOrName, as_column
 
-# Spark's casts also accept exponents, tabs and bare points, so the form is tested first.
-_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+(?:\.0+)?\z"
-_ZERO_TO_255 = r"\A(?:\+?0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])|-0+)(?:\.0+)?\z"
+# Spark's casts also accept exponents, tabs and bare points, so the form is tested first. Spaces may surround it.
+_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+_WHOLE_NUMBER = r"\A *[+-]?[0-9]+(?:\.0+)? *\z"
+_ZERO_TO_255 = r"\A *(?:\+?0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])|-0+)(?:\.0+)? *\z"
 
 
 def is_number(column: ColumnOrName) -> Column:

@@ -10,8 +10,7 @@ from almoner.functions.columns import ColumnOrName, as_column
 
 def blank_to_null(column: ColumnOrName) -> Column:
     """The text without leading and trailing spaces, or null if nothing is left. Tabs count as text."""
-    trimmed = F.trim(column)
-    return F.when(trimmed != "", trimmed)
+    return F.nullif(F.trim(column), F.lit(""))
 
 
 def folded(*names: str) -> list[Column]:
@@ -20,12 +19,14 @@ def folded(*names: str) -> list[Column]:
 
 
 def canonical_label(column: ColumnOrName, labels: Sequence[str], aliases: Mapping[str, str] | None = None) -> Column:
-    """Give known labels and their aliases, in any case, their one spelling. Other text passes through."""
+    """Give known labels and their aliases, in any case, their one spelling. Other text is trimmed, or null if blank."""
     text = as_column(column)
+    trimmed = F.trim(text)
     spellings = {label: label for label in labels} | dict(aliases or {})
     lookup = F.create_map(*[F.lit(word) for written, label in spellings.items() for word in (written.lower(), label)])
-    # Most values are spelt correctly already and skip the lower-casing.
-    return F.when(text.isin(*labels), text).otherwise(F.coalesce(F.try_element_at(lookup, F.lower(text)), text))
+    respelt = F.coalesce(F.try_element_at(lookup, F.lower(trimmed)), trimmed)
+    # Most values are spelt correctly already, and are neither trimmed nor lower-cased.
+    return F.when(text.isin(*labels), text).when(trimmed != "", respelt)
 
 
 def short_label(column: ColumnOrName, max_length: int | None = None, cut_at: str | None = None) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from almoner.functions.columns import named
 from almoner.model.spec import Table
 from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
-from almoner.operators.ordering import number_rows
 from almoner.plans import loading
 from almoner.plans.loading import DROPPED, OUTCOMES, REJECTED
 from almoner.plans.star import read_budgets, read_districts
@@ -35,7 +34,7 @@ class Load:
 @contextmanager
 def settled(screened: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """Screen the rows once, for all that the block does with them, and count each outcome."""
-    counts = {outcome: F.count_if(loading.has_outcome(outcome)) for outcome in OUTCOMES}
+    counts = {outcome: F.count_if(loading.outcome() == outcome) for outcome in OUTCOMES}
     with temporary_checkpoint(screened, **counts) as result:
         yield result
 
@@ -61,7 +60,9 @@ class Loader:
 
     def beneficiaries(self, staged: DataFrame, districts: DataFrame) -> Load:
         with session_settings(self.warehouse.spark, COMPILABLE_METHODS):
-            return self._load(BENEFICIARIES, loading.screen_beneficiaries(staged, districts), numbered_applicants)
+            return self._load(
+                BENEFICIARIES, loading.screen_beneficiaries(staged, districts), loading.fact_beneficiaries
+            )
 
     def star_schema(self, delivery: Mapping[Table, DataFrame]) -> dict[Table, Load]:
         """Load all four tables. Each child is checked against its parent as this run stored it."""
@@ -94,18 +95,15 @@ class Loader:
             "aborted": aborted,
         }
         causes = {"aborted_for": _rejections_by_reason(quarantined)} if aborted else {}
-        warehouse.report(f"load_{table.core_name}", **figures, rows_quarantined=counts[DROPPED] + counts[REJECTED], **causes)
+        warehouse.report(
+            f"load_{table.core_name}", **figures, rows_quarantined=counts[DROPPED] + counts[REJECTED], **causes
+        )
         return Load(stored, **figures)
 
 
-def numbered_applicants(settled_rows: DataFrame) -> DataFrame:
-    """The fact table that settled applicant rows give."""
-    return number_rows(loading.kept_applicants(settled_rows), "record_id")
-
-
 def _rejections_by_reason(quarantined: DataFrame) -> dict[str, int]:
     # The table's declaration fixes the possible reasons, so there are few of them.
-    reasons = loading.reason_counts(quarantined).where(loading.has_outcome(REJECTED))
+    reasons = loading.reason_counts(quarantined).where(F.col("outcome") == REJECTED)
     return dict(sorted(reasons.select("reason", "row_count").collect()))
 
 

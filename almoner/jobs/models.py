@@ -2,30 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.operators.classification import score_quality
+from almoner.operators.classification import Scorecard, score_quality
 from almoner.plans import models
 from almoner.session import run_concurrently
 from almoner.sources.inputs import Inputs
+from almoner.sources.storage import Location
 from almoner.sources.warehouse import MODELS, Warehouse
 
-SUSPENSION_MODEL = "suspension_risk"
-
 
 def suspension_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from the application form how likely a suspension is, save the model and return every record's risk."""
-    warehouse = Warehouse(spark, out_dir)
-    labelled = models.label_suspensions(Inputs(spark, data_dir).register())
-    model = models.fit_suspension_model(labelled)
-    scored = models.score_suspension_risk(model, labelled).select("record_id", "is_suspended", "held_out", "risk")
-    quality, _ = run_concurrently(
-        spark,
-        lambda: score_quality(scored.where("held_out"), "is_suspended", "risk"),
-        lambda: model.write().overwrite().save(warehouse.path(MODELS, SUSPENSION_MODEL)),
-    )
-    warehouse.report("suspension_risk_model", held_out=quality)
+    register, warehouse = Inputs(spark, data_dir).register(), Warehouse(spark, out_dir)
+    model = models.fit_suspension_model(register)
+    _suspension_model_file(warehouse).write_text(model.to_json())
+    scored = models.suspension_risks(register, model)
+    warehouse.report("suspension_risk_model", held_out=score_quality(scored.where("held_out"), "is_suspended", "risk"))
     return scored
 
 
+def read_suspension_model(warehouse: Warehouse) -> Scorecard:
+    """The saved model, for scoring later applicants with ``almoner.plans.models.suspension_risk``."""
+    return Scorecard.from_json(_suspension_model_file(warehouse).read_text())
+
+
+def _suspension_model_file(warehouse: Warehouse) -> Location:
+    return Location(warehouse.spark, warehouse.path(MODELS, "suspension_risk.json"))
+
+
 def fraud_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from detected fraud, and put the unflagged active beneficiaries in the order to check them."""
     scores = models.fraud_scores(Inputs(spark, data_dir).register())

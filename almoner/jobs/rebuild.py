@@ -25,7 +25,9 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     loads = Loader(warehouse).star_schema(delivery)
     star = Star(*[loads[table].frame for table in (BENEFICIARIES, DISTRICTS, INSTALLMENTS, BUDGETS)])
-    views, audit = run_concurrently(spark, lambda: register_views(star), lambda: audit_register(warehouse, star.register))
+    views, audit = run_concurrently(
+        spark, lambda: register_views(star), lambda: audit_register(warehouse, star.register)
+    )
 
     layers = {
         RAW: {table.raw_name: staged for table, staged in delivery.items()},

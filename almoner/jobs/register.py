@@ -1,20 +1,25 @@
-"""Maintaining the register without reloading it. No job here changes its input."""
+"""Maintaining the register without reloading it. No job here changes its input.
+
+Merges and updates start from the register in ``data_dir``, or else from the warehouse's own. They store the result
+as a new version beside the earlier ones, so a stop leaves readers with the last complete one.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.jobs.loading import numbered_applicants, settled
+from almoner.jobs.loading import settled
 from almoner.model.tables import BENEFICIARIES
+from almoner.operators.ordering import number_rows
 from almoner.plans import changes, loading, verification
 from almoner.plans.conditions import REASON
 from almoner.plans.star import read_districts
 from almoner.session import COMPILABLE_METHODS, run_concurrently, session_settings
-from almoner.sources.inputs import Inputs
+from almoner.sources.inputs import REGISTER, Inputs
 from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
 
 CLUSTERED = "register_clustered"
-MERGED = "register_merged"
-UPDATED = "register_updated"
+UNMERGED_ROWS = "unmerged_rows"
+UNMATCHED_UPDATES = "unmatched_updates"
 
 
 def status_key(status: Column) -> Column:
@@ -31,40 +36,41 @@ def clustered_register_write(spark: SparkSession, data_dir: str, out_dir: str |
     keys = {"district_key": F.lower("district"), "status_key": status_key(F.col("application_status"))}
     order = ["district_key", "application_date", "fraud_type_detected", "ekyc_status", "record_id"]
     warehouse = Warehouse(spark, out_dir)
-    stored = warehouse.write_clustered(Inputs(spark, data_dir).register().withColumns(keys), CORE, CLUSTERED, "status_key", order)
+    stored = warehouse.write_clustered(
+        Inputs(spark, data_dir).register().withColumns(keys), CORE, CLUSTERED, "status_key", order
+    )
     warehouse.report("clustered_register_write", rows_written=stored.count())
     return verification.status_district_totals(stored)
 
 
 def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the valid rows of a delivery into the register and return the merged table.
-
-    The result is a new version beside any earlier ones, so a stop leaves readers with the last complete one.
-    """
+    """Merge the valid rows of a delivery into the register and return the merged table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    register = inputs.register()
+    register = _current_register(inputs, warehouse)
     screened = loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), read_districts(inputs))
     with session_settings(spark, COMPILABLE_METHODS), settled(screened) as (rows, counts):
-        mergeable, contested = changes.split_contested(register, numbered_applicants(rows))
-        set_aside = contested.drop("record_id").withColumn("reasons", F.lit(["held_by_another:application_id"]))
-        _, aside = run_concurrently(
+        contested = changes.contested_people(register, loading.kept_applicants(rows))
+        refused = loading.quarantine(changes.set_aside(rows, contested))
+        delivered = loading.kept_applicants(
+            changes.set_aside(number_rows(rows, "delivery_no"), contested), "delivery_no"
+        )
+        merged, _ = run_concurrently(
             spark,
-            lambda: warehouse.write_table(loading.quarantine(rows), QUARANTINE, "upsert_rejected"),
-            lambda: warehouse.write_table(set_aside, QUARANTINE, "upsert_set_aside"),
+            lambda: warehouse.write_version(changes.merge_delivery(register, delivered), CORE, REGISTER),
+            lambda: warehouse.write_table(refused, QUARANTINE, UNMERGED_ROWS),
         )
-        merged = warehouse.write_version(changes.merge_delivery(register, mergeable), CORE, MERGED)
-    warehouse.report("register_upsert", delivery=counts, rows_set_aside=aside.count(), rows_written=merged.count())
+    warehouse.report("register_upsert", delivery=counts, rows_set_aside=contested.count(), rows_written=merged.count())
     return merged
 
 
 def apply_status_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the register up to date from the update feed and return each record's current statuses."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    register, updates = inputs.register(), inputs.updates()
+    register, updates = _current_register(inputs, warehouse), inputs.updates()
     updated, unmatched = run_concurrently(
         spark,
-        lambda: warehouse.write_version(changes.apply_status_updates(register, updates), CORE, UPDATED),
-        lambda: warehouse.write_table(changes.unmatched_updates(register, updates), QUARANTINE, "unmatched_updates"),
+        lambda: warehouse.write_version(changes.apply_status_updates(register, updates), CORE, REGISTER),
+        lambda: warehouse.write_table(changes.unmatched_updates(register, updates), QUARANTINE, UNMATCHED_UPDATES),
     )
     warehouse.report("apply_status_updates", rows_written=updated.count(), unmatched_updates=unmatched.count())
     return updated.select(
@@ -77,3 +83,8 @@ def apply_status_updates(spark: SparkSession, data_dir: str, out_dir: str | None
         "updates",
         "last_changed_at",
     )
+
+
+def _current_register(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    own = Inputs(warehouse.spark, warehouse.root)
+    return (own if inputs.register_path() is None and own.register_path() else inputs).register()

@@ -4,6 +4,8 @@ Each job ends by reading back what it published and returning row counts and con
 with which a recipient can tell that a copy is whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.jobs.audit import VERDICT_COLUMNS
@@ -65,7 +67,7 @@ CHARTS = {
     "eda_ekyc_by_area": exploration.ekyc_by_area,
     "eda_daily_applications": exploration.daily_applications,
     "eda_correlations": exploration.correlations,
-    "eda_headline_figures": exploration.headline_figures,
+    "eda_headline_kpis": exploration.headline_kpis,
 }
 
 
@@ -81,18 +83,20 @@ def analysis_report_export(spark: SparkSession, data_dir: str, out_dir: str | No
     register = star.register
     kpis = checkpoint(views.district_kpis(register, star.districts))
     reports = {
-        "suspension_reasons": analysis.suspension_reasons(register),
-        "division_suspension_rank": analysis.division_suspension_rank(register),
-        "lowest_active_districts": analysis.lowest_active_districts(kpis),
-        "division_scorecard": analysis.division_scorecard(kpis),
-        "fraud_loss_breakdown": analysis.fraud_loss_breakdown(register),
-        "channel_fraud_risk": analysis.channel_fraud_risk(register),
-        "bank_transfer_performance": analysis.bank_transfer_performance(register),
-        "ekyc_gap_subtotals": analysis.ekyc_gap_subtotals(register),
-        "installment_trend": analysis.installment_trend(views.installment_tracker(star.installments, star.budgets)),
-        "application_cohorts": analysis.application_cohorts(register),
-        "caste_equity": analysis.caste_equity(register),
-        "underserved_segments": analysis.underserved_segments(register),
+        "suspension_reasons": lambda: analysis.suspension_reasons(register),
+        "division_suspension_rank": lambda: analysis.division_suspension_rank(register),
+        "lowest_active_districts": lambda: analysis.lowest_active_districts(kpis),
+        "division_scorecard": lambda: analysis.division_scorecard(kpis),
+        "fraud_loss_breakdown": lambda: analysis.fraud_loss_breakdown(register),
+        "channel_fraud_risk": lambda: analysis.channel_fraud_risk(register),
+        "bank_transfer_performance": lambda: analysis.bank_transfer_performance(register),
+        "ekyc_gap_subtotals": lambda: analysis.ekyc_gap_subtotals(register),
+        "installment_trend": lambda: analysis.installment_trend(
+            views.installment_tracker(star.installments, star.budgets)
+        ),
+        "application_cohorts": lambda: analysis.application_cohorts(register),
+        "caste_equity": lambda: analysis.caste_equity(register),
+        "underserved_segments": lambda: analysis.underserved_segments(register),
     }
     return control_totals(Warehouse(spark, out_dir).write_tables(reports, "analysis"), REPORT_CONTROLS, "report_name")
 
@@ -102,14 +106,14 @@ def verification_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     star = Star.read(Inputs(spark, data_dir))
     view_names = views.register_views(star)
     grids = {
-        "object_inventory": verification.object_inventory({CORE: star.tables()}, view_names),
-        "first_records": verification.first_records(star.register),
-        "v_status_breakdown": spark.table("v_status_breakdown"),
-        "top_districts_by_payout": verification.top_districts_by_payout(spark.table("v_district_kpis")),
-        "installment_timeline": verification.installment_timeline(spark.table("v_installment_tracker")),
-        "top_fraud_cases": verification.top_fraud_cases(star.register, star.districts),
-        "quality_audit": quality.dq_report(star.register).select(*VERDICT_COLUMNS),
-        "v_budget_utilisation": spark.table("v_budget_utilisation"),
+        "object_inventory": lambda: verification.object_inventory({CORE: star.tables()}, view_names),
+        "first_records": lambda: verification.first_records(star.register),
+        "v_status_breakdown": lambda: spark.table("v_status_breakdown"),
+        "top_districts_by_payout": lambda: verification.top_districts_by_payout(spark.table("v_district_kpis")),
+        "installment_timeline": lambda: verification.installment_timeline(spark.table("v_installment_tracker")),
+        "top_fraud_cases": lambda: verification.top_fraud_cases(star.register, star.districts),
+        "quality_audit": lambda: quality.dq_report(star.register).select(*VERDICT_COLUMNS),
+        "v_budget_utilisation": lambda: spark.table("v_budget_utilisation"),
     }
     return control_totals(Warehouse(spark, out_dir).write_tables(grids, "verification"), GRID_CONTROLS, "grid_name")
 
@@ -118,8 +122,10 @@ def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store the data of every exploratory chart under ``exploration/`` and return the headline figures."""
     inputs = Inputs(spark, data_dir)
     applicants, runs = inputs.staged(BENEFICIARIES), inputs.staged(INSTALLMENTS)
-    results = {name: chart(applicants) for name, chart in CHARTS.items()} | {
-        "eda_payment_runs": exploration.payment_runs(runs),
-        "eda_table_shapes": findings.across_tables({BENEFICIARIES: applicants, INSTALLMENTS: runs}, findings.staging_count),
+    results = {name: partial(chart, applicants) for name, chart in CHARTS.items()} | {
+        "eda_payment_runs": lambda: exploration.payment_runs(runs),
+        "eda_table_shapes": lambda: findings.across_tables(
+            {BENEFICIARIES: applicants, INSTALLMENTS: runs}, findings.staging_count
+        ),
     }
-    return Warehouse(spark, out_dir).write_tables(results, "exploration")["eda_headline_figures"]
+    return Warehouse(spark, out_dir).write_tables(results, "exploration")["eda_headline_kpis"]

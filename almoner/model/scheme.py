@@ -48,7 +48,10 @@ FEMALE, MALE = "Female", "Male"
 ELIGIBLE_AGES = (21, 65)
 LOADABLE_INCOMES_RS = (0, 500_000)
 INCOME_CAP_RS = 250_000
-MONTHLY_BENEFITS_RS = (500, 1500)
+
+# People who are also on a second scheme get the smaller benefit. A double run pays two full months at once.
+SECOND_SCHEME_BENEFIT_RS = 500
+MONTHLY_BENEFITS_RS = (SECOND_SCHEME_BENEFIT_RS, 1500)
 DOUBLE_PAYMENT_RS = 3000
 
 # The enrolment campaign and its two phases, inclusive.

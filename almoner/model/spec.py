@@ -51,7 +51,7 @@ class Field:
         old_spellings: Further ways of writing some of the labels.
         allowed: Check: the value is one of these.
         bounds: Check: the value lies in this inclusive range.
-        ignored_symbol: Removed from the text before it is read, such as a percent sign.
+        ignored_symbol: Removed from a number before it is read, such as a percent sign.
         null_marker: A value that senders use to mean null.
     """
 
@@ -74,27 +74,25 @@ class Field:
     def is_text(self) -> bool:
         return self.kind.parse is None
 
+    @property
+    def misfit_name(self) -> str:
+        """What it is called when a value does not fit this column's type."""
+        return "too_long" if self.is_text else "unreadable"
+
     @property
     def has_check(self) -> bool:
         return bool(self.allowed or self.bounds)
 
-    @cached_property
-    def written(self) -> Column:
-        """The staged text of this column, trimmed; null if it is blank."""
-        if self.ignored_symbol:
-            return blank_to_null(F.replace(self.name, F.lit(self.ignored_symbol)))
-        return blank_to_null(self.name)
-
     @cached_property
     def comparable(self) -> Column:
-        """The staged value in the form that comparisons use: text in lower case, anything else parsed."""
-        return F.lower(self.written) if self.is_text else self.read(self.written)
+        """This staged column in the form that comparisons use: text trimmed and in lower case, anything else parsed."""
+        return F.lower(blank_to_null(self.name)) if self.is_text else self.read(F.col(self.name))
 
-    def read(self, written: Column) -> Column:
-        """The value of trimmed text, with labels in their one spelling; null if it is unreadable."""
+    def read(self, staged: Column) -> Column:
+        """The value of staged text, with labels in their one spelling; null if it is blank or unreadable."""
         if self.kind.parse:
-            return self.kind.parse(written)
-        return canonical_label(written, self.labels, self.old_spellings) if self.labels else written
+            return self.kind.parse(self._significant(staged))
+        return canonical_label(staged, self.labels, self.old_spellings) if self.labels else blank_to_null(staged)
 
     def stored(self, value: Column) -> Column:
         """What the typed table holds for a value that was read."""
@@ -102,18 +100,23 @@ class Field:
             return F.coalesce(value, F.lit(self.default))
         return value if self.null_marker is None else F.when(value != self.null_marker, value)
 
-    def misfit(self, written: Column, value: Column) -> tuple[Column, str]:
-        """The condition under which the text does not fit the declared type, and the name of that problem."""
+    def is_blank(self, staged: Column) -> Column:
+        return F.isnull(staged) | (F.trim(self._significant(staged)) == "")
+
+    def misfits(self, staged: Column, value: Column | None = None) -> Column:
+        """Whether staged text is too long or unreadable. Passing its ``value`` spares reading it again."""
         if self.is_text:
             # Counting bytes is free and counting code points is not, so short values are settled by their bytes.
-            limit = self.kind.max_length
-            return (F.octet_length(written) > limit) & (F.length(written) > limit), "too_long"
-        return F.isnull(value) & F.isnotnull(written), "unreadable"
+            return (F.octet_length(staged) > self.kind.max_length) & (F.length(F.trim(staged)) > self.kind.max_length)
+        return F.isnull(self.read(staged) if value is None else value) & ~self.is_blank(staged)
 
     def breaks_check(self, value: Column) -> Column:
         """Whether a value that was read breaks the column's check. Null gives null."""
         return ~value.between(*self.bounds) if self.bounds else ~value.isin(*self.allowed)
 
+    def _significant(self, staged: Column) -> Column:
+        return F.replace(staged, F.lit(self.ignored_symbol)) if self.ignored_symbol else staged
+
 
 def choice(name: str, max_length: int, labels: tuple[str, ...], default: str | None = None) -> Field:
     """A text column that may hold nothing but its labels."""

@@ -1,11 +1,12 @@
 """Grouped summaries. Each combines rows within its input partition before anything is shuffled."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import ColumnOrName, named
+from almoner.functions.columns import ColumnOrName, as_column, named
 from almoner.operators.joins import union_labelled
 
 
@@ -27,10 +28,39 @@ def subtotals(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summary.rollup(*keys).agg(*[F.sum(name).alias(name) for name in summary.columns if name not in keys])
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The frequency tables of several columns in one scan: ``column_name``, ``label`` (null too), ``row_count``."""
-    values = df.unpivot([], list(columns), "column_name", "label")
-    return group_aggregate(values, ["column_name", "label"], row_count=F.count("*"))
+def cube_with_distinct_count(summary: DataFrame, keys: Sequence[str], counted: Sequence[str], name: str) -> DataFrame:
+    """Sum a summary's measures over every subset of its keys, and count the different values of ``counted`` exactly.
+
+    A plain distinct count would shuffle each row once per subset. Here every value gets a bit in one of many
+    bitmaps, and only those are multiplied and merged.
+    """
+    measures = [column for column in summary.columns if column not in (*keys, *counted)]
+    sums = {measure: F.sum(measure) for measure in measures}
+    shards = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    value_hash = F.xxhash64(*counted)
+    value_no = F.dense_rank().over(Window.partitionBy("shard").orderBy(value_hash, *counted))
+    numbered = summary.withColumn("shard", F.pmod(value_hash, F.lit(shards))).withColumn("no", value_no)
+
+    page = ["shard", "page"]
+    bitmaps = group_aggregate(
+        numbered.withColumn("page", F.bitmap_bucket_number("no")),
+        [*page, *keys],
+        **sums,
+        bits=F.bitmap_construct_agg(F.bitmap_bit_position("no")),
+    )
+    subsets = [[*page, *subset] for size in range(len(keys) + 1) for subset in combinations(keys, size)]
+    merged = bitmaps.groupingSets(subsets, *page, *keys).agg(
+        *named(sums | {"subset": F.grouping_id(), name: F.bitmap_count(F.bitmap_or_agg("bits"))})
+    )
+    return reaggregate(merged, ["subset", *keys], [*measures, name]).drop("subset")
+
+
+def value_counts(df: DataFrame, columns: Sequence[str], clean: Callable[[Column], Column] = as_column) -> DataFrame:
+    """Frequency tables of several columns in one scan: ``column_no`` from 0, ``label`` (null too), ``row_count``."""
+    values = df.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    return group_aggregate(
+        values.withColumn("label", clean(F.col("value"))), ["column_no", "label"], row_count=F.count("*")
+    )
 
 
 def crosstab(df: DataFrame, row: str, column: str, labels: Mapping[str, str]) -> DataFrame:

@@ -1,76 +1,147 @@
-"""Logistic regression over text and number columns, with Spark ML."""
+"""Logistic scorecards: a probability from one weight per label of each category column.
 
-from collections.abc import Sequence
-from functools import reduce
+Rows that agree in all their labels are one weighted example, so Spark ML trains on the combinations that occur and
+not on the rows. Scoring is a plain column expression.
+"""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import json
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.columns import named, number_array, text_array
 from almoner.operators.aggregates import group_aggregate
+from almoner.operators.windows import total_before
 from almoner.session import map_concurrently
-from almoner.sources.scratch import checkpoint
+from almoner.sources.scratch import checkpoint, measured_checkpoint
 
-# Hashing needs no vocabulary, so it costs no pass over the data, has a fixed size and accepts unseen labels.
-_HASHED_FEATURES = 1 << 14
-_PENALTY = 0.001
+# Rarer labels than the most frequent thousand get no weight of their own, like labels that were never seen.
+_MAX_LABELS = 1000
+# Each weight is drawn towards zero as if it had a standard normal prior.
+_PRIOR_PRECISION = 1.0
+_ROC_STEPS = 100_000
 
 
-def fit_classifier(training: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
-    """Learn the probability of a boolean outcome. Text features are categories and the others are quantities."""
-    encoder = _encoder(features)
-    return PipelineModel([encoder, _fit(encoder.transform(training), outcome)])
+@dataclass(frozen=True)
+class Scorecard:
+    """The log-odds of an outcome: the intercept plus, for each feature, the weight of the row's label."""
 
+    intercept: float
+    weights: dict[str, dict[str, float]]
 
-def predict(model: PipelineModel | LogisticRegressionModel, df: DataFrame, name: str) -> DataFrame:
-    """Add the predicted probability of the outcome as the column ``name``."""
-    return model.transform(df).select(*df.columns, vector_to_array("probability")[1].alias(name))
+    def probability(self, features: Mapping[str, Column]) -> Column:
+        """The probability of the outcome, given each feature's label. Unknown labels weigh nothing."""
+        return _probability([self], F.lit(0), features)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), ensure_ascii=False, indent=2)
 
-def cross_fitted_scores(
-    df: DataFrame, row_id: str, features: Sequence[str], outcome: str, name: str, folds: int = 5
-) -> DataFrame:
-    """Replace the features by a probability from a model that was trained without the row's own fold."""
-    fold = F.pmod(F.xxhash64(row_id), F.lit(folds))
-    encoded = checkpoint(_encoder(features).transform(df).drop(*features))
+    @classmethod
+    def from_json(cls, text: str) -> "Scorecard":
+        return cls(**json.loads(text))
 
-    def score_fold(no: int) -> DataFrame:
-        return predict(_fit(encoded.where(fold != no), outcome), encoded.where(fold == no), name).drop("features")
 
-    return reduce(DataFrame.unionByName, map_concurrently(df.sparkSession, score_fold, range(folds)))
+def fit_scorecard(df: DataFrame, features: Mapping[str, Column], outcome: Column) -> Scorecard:
+    """Learn a boolean outcome from text features by logistic regression with a light ridge penalty."""
+    (scorecard,) = _fit_subsets(df, features, outcome, F.lit(0), [F.lit(True)])
+    return scorecard
 
 
-def score_quality(scored: DataFrame, outcome: str, score: str) -> dict[str, float | None]:
-    """How well probabilities fit outcomes. The area under the ROC curve is ``None`` unless both outcomes occur."""
-    labelled = scored.select(F.col(outcome).cast("double").alias("label"), score)
+def cross_fitted_probability(
+    df: DataFrame, row_id: str, features: Mapping[str, Column], outcome: Column, folds: int = 5
+) -> Column:
+    """Each row's probability under a scorecard that was trained without the row's own fold."""
+    fold = F.pmod(F.xxhash64(row_id), F.lit(folds))
+    scorecards = _fit_subsets(df, features, outcome, fold, [F.col("fold") != no for no in range(folds)])
+    return _probability(scorecards, fold.cast("int"), features)
+
+
+def _probability(scorecards: Sequence[Scorecard], chosen: Column, features: Mapping[str, Column]) -> Column:
+    """The probability under the scorecard with the ``chosen`` index. A label is looked up once, not once per card."""
+    log_odds = F.get(number_array(card.intercept for card in scorecards), chosen)
+    for name, label in features.items():
+        tables = [card.weights.get(name, {}) for card in scorecards]
+        known = sorted(set().union(*tables))
+        weights = number_array(table.get(entry, 0.0) for entry in [None, *known] for table in tables)
+        place = F.coalesce(F.array_position(text_array(known), label).cast("int"), F.lit(0))
+        log_odds += F.get(weights, place * len(tables) + chosen)
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit_subsets(
+    df: DataFrame, features: Mapping[str, Column], outcome: Column, fold: Column, subsets: Sequence[Column]
+) -> list[Scorecard]:
+    """One scorecard per condition on ``fold``, from a single pass over the rows."""
+    tokens = F.array(*[F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(""))) for name in features])
+    patterns = group_aggregate(
+        df, named({**features, "fold": fold, "label": outcome.cast("double")}), rows=F.count("*")
+    )
+    sizes = {
+        f"{name}_{no}": F.sum(F.when(subset, measure))
+        for no, subset in enumerate(subsets)
+        for name, measure in (("rows", F.col("rows")), ("positives", F.col("rows") * F.col("label")))
+    }
+    patterns, size = measured_checkpoint(patterns.select("fold", "label", "rows", tokens.alias("tokens")), **sizes)
+    vocabulary = _frequent_tokens(patterns)
+    if vocabulary:
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+        patterns = checkpoint(encoder.transform(patterns).drop("tokens"))
+
+    def fit(no: int) -> Scorecard:
+        return _fit(patterns.where(subsets[no]), vocabulary, size[f"rows_{no}"] or 0, size[f"positives_{no}"] or 0)
+
+    return map_concurrently(df.sparkSession, fit, range(len(subsets)))
+
+
+def _frequent_tokens(patterns: DataFrame) -> list[str]:
+    counts = group_aggregate(patterns.select("rows", F.explode("tokens").alias("token")), ["token"], rows=F.sum("rows"))
+    return sorted(row.token for row in counts.orderBy(F.desc("rows"), "token").take(_MAX_LABELS))
+
+
+def _fit(examples: DataFrame, vocabulary: Sequence[str], rows: int, positives: float) -> Scorecard:
+    if positives in (0, rows):
+        return Scorecard(math.log((positives + 0.5) / (rows - positives + 0.5)), {})
+    # Spark ML scales the penalty by the examples' summed variance, which is about this.
+    variance = positives * (1 - positives / rows)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="rows", regParam=_PRIOR_PRECISION / variance, tol=0.01
+    )
+    model = regression.fit(examples)
+    weights: dict[str, dict[str, float]] = {}
+    for token, weight in zip(vocabulary, model.coefficients, strict=True):
+        feature, _, label = token.partition("=")
+        weights.setdefault(feature, {})[label] = float(weight)
+    return Scorecard(model.intercept, weights)
+
+
+def score_quality(scored: DataFrame, outcome: str, probability: str) -> dict[str, float | None]:
+    """How well probabilities fit outcomes. The area under the ROC curve is ``None`` unless both outcomes occur.
+
+    The curve is drawn from a histogram of the probabilities, so nothing is sorted but its steps.
+    """
+    happened, predicted = F.col(outcome).cast("int"), F.col(probability)
+    steps = group_aggregate(
+        scored,
+        [F.floor(predicted * _ROC_STEPS).alias("step")],
+        positives=F.sum(happened),
+        negatives=F.sum(1 - happened),
+        expected=F.sum(predicted),
+        squared_error=F.sum(F.pow(predicted - happened, 2)),
+    )
+    beaten = total_before("negatives", Window.orderBy("step")) + F.col("negatives") / 2
+    rows = F.sum("positives") + F.sum("negatives")
     summary = group_aggregate(
-        labelled,
+        steps.withColumn("wins", F.col("positives") * beaten),
         [],
-        rows=F.count("*"),
-        positive_share=F.avg("label"),
-        mean_score=F.avg(score),
-        brier_score=F.avg(F.pow(F.col(score) - F.col("label"), 2)),
-    )
-    quality = summary.first().asDict()
-    both_occur = quality["positive_share"] not in (None, 0.0, 1.0)
-    area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled) if both_occur else None
-    return quality | {"area_under_roc": area}
-
-
-def _encoder(features: Sequence[str]) -> FeatureHasher:
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-
-
-def _fit(encoded: DataFrame, outcome: str) -> LogisticRegressionModel:
-    examples = encoded.select("features", F.col(outcome).cast("double").alias("label"), F.lit(1.0).alias("weight"))
-    # A faint, featureless example of either outcome keeps the fit finite when the data has only one, or none.
-    prior = encoded.sparkSession.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), _HASHED_FEATURES)).alias("features"),
-        F.col("id").cast("double").alias("label"),
-        F.lit(0.01).alias("weight"),
+        rows=F.zeroifnull(rows),
+        positive_share=F.sum("positives") / rows,
+        mean_probability=F.sum("expected") / rows,
+        brier_score=F.sum("squared_error") / rows,
+        area_under_roc=F.try_divide(F.try_divide(F.sum("wins"), F.sum("positives")), F.sum("negatives")),
     )
-    return LogisticRegression(weightCol="weight", regParam=_PENALTY, tol=1e-4).fit(examples.unionByName(prior))
+    return summary.first().asDict()

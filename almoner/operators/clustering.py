@@ -1,21 +1,19 @@
-"""K-means clustering in few passes over the full table."""
+"""K-means clustering in a few passes over the table."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from almoner.functions.predicates import classify
 from almoner.operators.aggregates import group_aggregate
-from almoner.session import map_concurrently
-from almoner.sources.scratch import measured_checkpoint
 
 Centre = Sequence[float]
 
-_SEEDING_ROWS = 10_000
-_RESTARTS = 5
+_MAX_GRID_CELLS = 10_000
+_GRID_REACH = 3.5
+_RESTARTS = 20
 _SETTLED_SHARE = 0.01
 _MAX_PASSES = 100
 
@@ -35,12 +33,13 @@ def standardise(df: DataFrame, columns: Sequence[str]) -> list[Column]:
 def k_means(df: DataFrame, row_id: str, coordinates: Sequence[Column], k: int) -> DataFrame:
     """Add each row's ``segment``, numbered from 1 by descending size, and its ``distance_sq`` from the segment's mean.
 
-    The restarts that guard against a poor local optimum run on a bounded draw of rows. Their best centres are then
-    refined over all rows, one aggregate per pass, until under one percent of the rows would change segment.
+    The coordinates should be standardised. The restarts that guard against a poor local optimum run on a coarse grid
+    that sums up all rows. The best centres are then refined on the rows themselves, one aggregate per pass, until
+    no more than one percent of them would change segment. Spark ML cannot start from given centres.
     """
     axes = [f"axis_{no}" for no in range(len(coordinates))]
     points = df.withColumns(dict(zip(axes, coordinates, strict=True)))
-    centres = _seed(points, row_id, axes, k)
+    centres = _starting_centres(points, axes, k)
     if not centres:
         return df.withColumns({"segment": F.lit(1), "distance_sq": F.lit(0.0)})
 
@@ -63,20 +62,44 @@ def k_means(df: DataFrame, row_id: str, coordinates: Sequence[Column], k: int) -
     )
 
 
-def _seed(points: DataFrame, row_id: str, axes: Sequence[str], k: int) -> list[Centre]:
-    drawn = points.orderBy(F.xxhash64(row_id)).limit(_SEEDING_ROWS).groupBy(*axes).count()
-    distinct, figures = measured_checkpoint(drawn.withColumn("features", array_to_vector(F.array(*axes))), rows=F.count("*"))
-    if figures["rows"] <= k:
-        return distinct.select(*axes).collect()
-
-    def restart(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, tol=0.01, weightCol="count").fit(distinct)
-
-    best = min(map_concurrently(points.sparkSession, restart, range(_RESTARTS)), key=lambda fit: fit.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+def _starting_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[Centre]:
+    steps = int(_MAX_GRID_CELLS ** (1 / len(axes)))
+    # Two of the steps along each axis take whatever lies beyond the grid's reach.
+    cell = [F.width_bucket(axis, F.lit(-_GRID_REACH), F.lit(_GRID_REACH), steps - 2) for axis in axes]
+    grid = group_aggregate(points, cell, size=F.count("*"), **{axis: F.avg(axis) for axis in axes})
+    cells = np.array(sorted(grid.collect()), dtype=float).reshape(-1, 2 * len(axes) + 1)
+    sizes, means = cells[:, len(axes)], cells[:, len(axes) + 1 :]
+    if len(cells) <= k:
+        return means.tolist()
+    rng = np.random.default_rng(0)
+    _, centres = min(_cluster_cells(means, sizes, k, rng) for _ in range(_RESTARTS))
+    return centres
+
+
+def _cluster_cells(
+    cells: np.ndarray, sizes: np.ndarray, k: int, rng: np.random.Generator
+) -> tuple[float, list[Centre]]:
+    """The cost and centres of one weighted k-means run from a k-means++ start."""
+
+    def distances(centres: Sequence[np.ndarray]) -> np.ndarray:
+        return ((cells[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    centres, appeal = [], sizes
+    while len(centres) < k:
+        centres.append(rng.choice(cells, p=appeal / appeal.sum()))
+        appeal = sizes * distances(centres).min(axis=1)
+    nearest = None
+    for _ in range(_MAX_PASSES):
+        earlier, nearest = nearest, distances(centres).argmin(axis=1)
+        if np.array_equal(earlier, nearest):
+            break
+        centres = [np.average(cells, axis=0, weights=sizes * (nearest == no)) for no in np.unique(nearest)]
+    return sizes @ distances(centres).min(axis=1), np.array(centres).tolist()
 
 
-def _assign(points: DataFrame, row_id: str, axes: Sequence[str], centres: list[Centre], earlier: list[Centre]) -> list[Row]:
+def _assign(
+    points: DataFrame, row_id: str, axes: Sequence[str], centres: list[Centre], earlier: list[Centre]
+) -> list[Row]:
     """One summary per centre that is nearest to some row, with the number of rows that ``earlier`` put elsewhere."""
     assigned = points.withColumns({"cluster": _nearest(axes, centres), "earlier": _nearest(axes, earlier)})
     summaries = group_aggregate(
@@ -94,7 +117,9 @@ def _assign(points: DataFrame, row_id: str, axes: Sequence[str], centres: list[C
 def _next_centres(clusters: list[Row], k: int) -> list[Centre]:
     """The clusters' means. While there are fewer than k, the widest cluster is cut in two across its longest axis."""
     means = [list(cluster.mean) for cluster in clusters]
-    extent, widest, axis = max((e, no, axis) for no, cluster in enumerate(clusters) for axis, e in enumerate(cluster.extent))
+    extent, widest, axis = max(
+        (e, no, axis) for no, cluster in enumerate(clusters) for axis, e in enumerate(cluster.extent)
+    )
     if len(means) < k and extent > 0:
         means.append(means[widest].copy())
         means[widest][axis] -= extent / 100
@@ -103,7 +128,8 @@ def _next_centres(clusters: list[Row], k: int) -> list[Centre]:
 
 
 def _distance_sq(axes: Sequence[str], centre: Centre) -> Column:
-    return F.expr(" + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre, strict=True)))
+    gaps = [f"({axis} - {value!r}D)" for axis, value in zip(axes, centre, strict=True)]
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
 def _nearest(axes: Sequence[str], centres: list[Centre]) -> Column:

@@ -42,11 +42,13 @@ def linked_groups(
 
     bridges = members.select(F.col("node").alias("source"), F.explode(F.array(*anchors)).alias("target"))
     components = as_lookup(connected_components(bridges, max_edges_per_task)).frame
-    return members.join(components, "node", "left").select(row_id, *carry, F.coalesce("component", "node").alias("component"))
+    return members.join(components, "node", "left").select(
+        row_id, *carry, F.coalesce("component", "node").alias("component")
+    )
 
 
 def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` on an edge (``source``, ``target``) with a ``component``, which is one of that component's nodes.
+    """Label each ``node`` on an edge (``source``, ``target``) with one node of its ``component``.
 
     Loops and edges with a null end are ignored. The graph is contracted until it is known to fit one task: every node
     moves to its neighbour with the smallest hash, which removes a constant share of the nodes per pass even on a
@@ -61,7 +63,9 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     labels = _solve_in_one_task(remaining)
     for move in reversed(moves):
         later = as_lookup(labels.withColumnRenamed("node", "moved_to")).frame
-        labels = move.join(later, "moved_to", "left").select("node", F.coalesce("component", "moved_to").alias("component"))
+        labels = move.join(later, "moved_to", "left").select(
+            "node", F.coalesce("component", "moved_to").alias("component")
+        )
     return labels
 
 

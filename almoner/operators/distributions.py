@@ -38,7 +38,9 @@ def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) ->
     """
     value, bin_no = F.col("value"), F.col("bin_no")
     counts = frequencies(df, column, by).where(value.isNotNull())
-    totals = dict(smallest=F.min(value), largest=F.max(value), group_size=F.sum("frequency"), group_mean=frequency_mean())
+    totals = dict(
+        smallest=F.min(value), largest=F.max(value), group_size=F.sum("frequency"), group_mean=frequency_mean()
+    )
     margin = F.when(F.col("smallest") == F.col("largest"), 0.5).otherwise(0.0)
     low = F.col("smallest") - margin
     span = F.col("largest") + margin - low

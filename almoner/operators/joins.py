@@ -27,16 +27,21 @@ class Lookup:
 
 
 def as_lookup(df: DataFrame) -> Lookup:
-    """Store a derived join side, measure it, and mark it for broadcast only if it proves small.
+    """Store a derived join side that has one row per key, measure it, and choose the join by its size.
 
     Spark cannot estimate the size of an aggregate, so it would shuffle the large side before it learnt better.
-    Beyond the limit, storing helps as well: adaptive execution splits the hot keys of a shuffle join only
-    when neither side is aggregated within the same stage.
+    A side within the limit is broadcast. If each task's share is within it, the shares are hashed, which spares
+    sorting the large side; otherwise both sides are sorted. Adaptive execution can split the hot keys of either
+    shuffle join, which it could not with an aggregate in the same stage.
     """
     stored, size = measured_checkpoint(df, rows=F.count("*"), bytes=F.sum(_row_bytes(df.schema)))
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    is_small = (size["bytes"] or 0) <= limit
-    return Lookup(F.broadcast(stored) if is_small else stored, size["rows"], is_small)
+    settings = df.sparkSession.conf
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    size_bytes = size["bytes"] or 0
+    if size_bytes <= limit:
+        return Lookup(F.broadcast(stored), size["rows"], is_small=True)
+    fits_per_task = size_bytes <= limit * int(settings.get("spark.sql.shuffle.partitions"))
+    return Lookup(stored.hint("shuffle_hash" if fits_per_task else "merge"), size["rows"], is_small=False)
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> Column:

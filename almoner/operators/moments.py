@@ -1,4 +1,4 @@
-"""Correlation and least squares. One pass reduces the rows to means and covariances, and the rest follows from those."""
+"""Correlation and least squares, from the means and covariances that one pass over the rows gives."""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import named
+from almoner.functions.columns import named, pick
 from almoner.functions.predicates import all_of
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.ordering import reindex
@@ -34,8 +34,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         stacked, ["pair_no"], pair_rows=F.count("a"), correlation=F.when(_varies("a") & _varies("b"), coefficient)
     )
     return reindex(found, "pair_no", range(len(pairs))).select(
-        F.get(F.lit([a for a, _ in pairs]), "pair_no").alias("column_a"),
-        F.get(F.lit([b for _, b in pairs]), "pair_no").alias("column_b"),
+        pick([a for a, _ in pairs], "pair_no").alias("column_a"),
+        pick([b for _, b in pairs], "pair_no").alias("column_b"),
         F.zeroifnull("pair_rows").alias("pair_rows"),
         "correlation",
     )
@@ -66,7 +66,9 @@ def least_squares(df: DataFrame, by: Sequence[str], target: str, predictors: Seq
 
     # Gaussian elimination on the covariance matrix. What remains of the target's variance is the residual.
     for k in range(last):
-        reduced = {f"cov_{i}_{j}": _cov(i, j) - _cov(k, j) * F.try_divide(_cov(k, i), _cov(k, k)) for i, j in cells if i > k}
+        reduced = {
+            f"cov_{i}_{j}": _cov(i, j) - _cov(k, j) * F.try_divide(_cov(k, i), _cov(k, k)) for i, j in cells if i > k
+        }
         independent = _cov(k, k) > F.col(f"variance_{k}") * _COLLINEAR_SHARE
         system = system.withColumns(reduced | {"solvable": F.col("solvable") & independent})
     for k in reversed(range(last)):

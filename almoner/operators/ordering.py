@@ -92,4 +92,4 @@ def rank_by_count(counts: DataFrame, by: Sequence[str], count: str) -> DataFrame
 def reindex(summary: DataFrame, column: str, labels: Sequence[str | Column], position: str = "position") -> DataFrame:
     """Exactly the listed labels of a summary, numbered from 1. A label that is absent gets a row of nulls."""
     listed = [F.struct(F.lit(no).alias(position), F.lit(label).alias(column)) for no, label in enumerate(labels, 1)]
-    return summary.sparkSession.tvf.inline(F.array(*listed)).join(summary, column, "left")
+    return join_on(summary.sparkSession.tvf.inline(F.array(*listed)), summary, [column], "left")

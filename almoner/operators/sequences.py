@@ -26,7 +26,7 @@ def hot_keys(df: DataFrame, key: str, min_rows: int) -> Lookup:
 def with_neighbours(
     df: DataFrame, key: str, order_by: str, columns: Sequence[str], slice_by: Column | None = None
 ) -> DataFrame:
-    """Add each row's ``position`` within its key, and structs of ``columns`` from the ``previous`` and ``following`` row.
+    """Add each row's ``position`` within its key, and the ``columns`` of the ``previous`` and ``following`` row.
 
     ``order_by`` must be unique within a key. ``slice_by``, if given, must never decrease along that order.
     Each slice of a key is then handled on its own, and only the first and last rows of the slices meet in one task.

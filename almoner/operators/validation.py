@@ -1,17 +1,19 @@
 """Testing all-text rows against a table's declaration.
 
-``check_rows`` types the rows and says what is wrong with each, for loading. The ``validate_`` functions each list
-the breaches of one kind of rule, for whoever has to repair a delivery.
+``check_rows`` says what is wrong with each row and ``typed_rows`` converts the sound ones, for loading.
+The ``validate_`` functions each list the breaches of one kind of rule, for whoever has to repair a delivery.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import ColumnOrName, named
+from almoner.functions.columns import ColumnOrName, named, pick
 from almoner.functions.predicates import any_of, classify
+from almoner.functions.text import blank_to_null
 from almoner.model.spec import Field, Table
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.joins import Lookup, as_lookup, join_dimension, join_on
@@ -23,50 +25,76 @@ def pack(staged: DataFrame, table: Table, **others: ColumnOrName) -> DataFrame:
 
 
 def check_rows(packed: DataFrame, table: Table, faults: Mapping[str, Column] | None = None) -> DataFrame:
-    """Add the table's typed columns to packed rows, and ``reasons``, which is empty for a valid row.
+    """Add ``reasons`` to packed rows, which is empty for a valid one, and ``<column>_value`` for numbers and dates.
 
     Reasons are separated by spaces and read ``missing:<column>``, ``unreadable:<column>``, ``too_long:<column>``,
-    ``check:<column>`` or ``rule:<name>``. ``faults`` maps further reasons to their conditions.
+    ``check:<column>`` or ``rule:<name>``. ``faults`` maps further reasons to their conditions. The text stays packed,
+    so that it passes through joins and checkpoints as one block of bytes.
     """
-    carried = packed.columns
-    read = packed.select("*", "staged.*").select(*carried, *_read_columns(table))
-    further = [F.when(condition, reason) for reason, condition in (faults or {}).items()]
-    reasons = F.concat_ws(" ", *_own_faults(table), *further)
-    return read.select(*carried, *_stored_columns(table), reasons.alias("reasons"))
+    reasons = F.concat_ws(" ", *_own_faults(table), *_labelled(faults or {}))
+    return packed.select("*", *_parsed_columns(table)).withColumn("reasons", reasons)
+
+
+def add_faults(checked: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Extend the ``reasons`` of checked rows."""
+    return checked.withColumn("reasons", F.ltrim(F.concat_ws(" ", "reasons", *_labelled(faults))))
+
+
+def typed_rows(valid: DataFrame, table: Table, **others: ColumnOrName) -> DataFrame:
+    """Valid checked rows in the table's declared types. ``others`` replace columns or follow them."""
+    return valid.select(list((_typed_columns(table) | dict(zip(others, named(others), strict=True))).values()))
+
+
+def _labelled(faults: Mapping[str, Column]) -> list[Column]:
+    return [F.when(condition, reason) for reason, condition in faults.items()]
+
+
+def _staged(field: Field) -> Column:
+    return F.col(f"staged.{field.name}")
+
+
+@cache
+def _value(field: Field) -> Column:
+    return field.read(_staged(field)) if field.is_text else F.col(f"{field.name}_value")
 
 
 @cache
-def _read_columns(table: Table) -> list[Column]:
-    values = {field.name: field.read(field.written) for field in table.fields}
-    return named(values | {f"{field.name}_text": field.written for field in table.fields if not field.is_text})
+def _parsed_columns(table: Table) -> list[Column]:
+    return named({f"{field.name}_value": field.read(_staged(field)) for field in table.fields if not field.is_text})
 
 
 @cache
-def _stored_columns(table: Table) -> list[Column]:
-    return named({field.name: field.stored(F.col(field.name)) for field in table.fields})
+def _typed_columns(table: Table) -> dict[str, Column]:
+    def typed(field: Field) -> Column:
+        is_plain_text = field.is_text and field.required and not field.labels
+        return F.trim(_staged(field)) if is_plain_text else field.stored(_value(field))
+
+    return {field.name: typed(field).alias(field.name) for field in table.fields}
 
 
 @cache
 def _own_faults(table: Table) -> list[Column]:
-    broken_rules = [F.when(rule.forbids(*map(F.col, rule.columns)), f"rule:{rule.name}") for rule in table.rules]
-    return [*map(_field_fault, table.fields), *broken_rules]
+    rules = {f"rule:{rule.name}": rule.forbids(*[_value(table[name]) for name in rule.columns]) for rule in table.rules}
+    return [*map(_field_fault, table.fields), *_labelled(rules)]
 
 
 def _field_fault(field: Field) -> Column:
-    value = F.col(field.name)
-    written = value if field.is_text else F.col(f"{field.name}_text")
-    problems = [field.misfit(written, value)]
+    staged, value = _staged(field), _value(field)
+    problems = {field.misfit_name: field.misfits(staged, value)}
     if field.required:
-        problems.append((F.isnull(written), "missing"))
+        # Text that sorts after the space cannot be blank, which spares trimming nearly every value.
+        problems["missing"] = F.isnull(staged) | (
+            (staged < "!") & (F.trim(staged) == "")
+        ) if field.is_text else F.isnull(value)
     if field.has_check:
-        problems.append((field.breaks_check(value), "check"))
-    return classify((condition, f"{problem}:{field.name}") for condition, problem in problems)
+        problems["check"] = field.breaks_check(value)
+    return classify((condition, f"{problem}:{field.name}") for problem, condition in problems.items())
 
 
 def repeated_values(keys: DataFrame) -> Lookup:
-    """The values that stand more than once in their column: ``key_column``, ``key_value`` and ``copies``."""
-    values = keys.unpivot([], keys.columns, "key_column", "key_value").where(F.isnotnull("key_value"))
-    counted = group_aggregate(values, ["key_column", "key_value"], copies=F.count("*"))
+    """The values that stand more than once in their column: its ``key_no`` from 0, ``key_value`` and ``copies``."""
+    values = keys.select(F.posexplode(F.array(*keys.columns)).alias("key_no", "key_value"))
+    counted = group_aggregate(values, ["key_no", "key_value"], copies=F.count("key_value"))
     return as_lookup(counted.where(F.col("copies") > 1))
 
 
@@ -81,8 +109,8 @@ def flag_repeated(df: DataFrame, keys: DataFrame) -> DataFrame:
     flags = {key: f"{key}_repeated" for key in keys.columns}
 
     def flagged(rows: DataFrame) -> DataFrame:
-        for key, name in flags.items():
-            values = repeated.frame.where(F.col("key_column") == key)
+        for key_no, (key, name) in enumerate(flags.items()):
+            values = repeated.frame.where(F.col("key_no") == key_no)
             rows = rows.join(values.select(F.col("key_value").alias(key), F.lit(True).alias(name)), key, "left")
         return rows
 
@@ -92,62 +120,78 @@ def flag_repeated(df: DataFrame, keys: DataFrame) -> DataFrame:
     return join_on(df, as_lookup(clashes).frame, keys.columns, "left")
 
 
-def row_key(table: Table) -> Column:
-    """What identifies a staged row in a list of findings: its first column, trimmed."""
-    return table.fields[0].written.alias("row_key")
-
-
 def validate_required(staged: DataFrame, table: Table) -> DataFrame:
     """One row per blank value of a required column: ``row_key``, ``column_name``."""
-    findings = [(F.isnull(field.written), {"column_name": F.lit(field.name)}) for field in table.fields if field.required]
-    return _list_findings(staged, [row_key(table)], findings)
+    required = [field for field in table.fields if field.required]
+    return _offending_values(staged, table, required, Field.is_blank).select("row_key", "column_name")
 
 
 def validate_types(staged: DataFrame, table: Table) -> DataFrame:
     """One row per value that is unreadable or too long: ``row_key``, ``column_name``, ``problem``, ``bad_value``."""
-    findings = []
-    for field in table.fields:
-        condition, problem = field.misfit(field.written, field.written if field.is_text else field.comparable)
-        details = {"column_name": F.lit(field.name), "problem": F.lit(problem), "bad_value": F.trim(field.name)}
-        findings.append((condition, details))
-    return _list_findings(staged, [row_key(table)], findings)
+    problem = pick([field.misfit_name for field in table.fields], "field_no").alias("problem")
+    return _offending_values(staged, table, table.fields, Field.misfits).select(
+        "row_key", "column_name", problem, "bad_value"
+    )
 
 
 def validate_domains(staged: DataFrame, table: Table) -> DataFrame:
     """One row per readable value that breaks its column's check: ``row_key``, ``column_name``, ``bad_value``."""
-    findings = [
-        (field.breaks_check(field.read(field.written)), {"column_name": F.lit(field.name), "bad_value": F.trim(field.name)})
-        for field in table.fields
-        if field.has_check
-    ]
-    return _list_findings(staged, [row_key(table)], findings)
+    checked = [field for field in table.fields if field.has_check]
+    return _offending_values(staged, table, checked, _breaks_check).drop("field_no")
+
+
+def _breaks_check(field: Field, staged: Column) -> Column:
+    return field.breaks_check(field.read(staged))
 
 
 def validate_row_rules(staged: DataFrame, table: Table) -> DataFrame:
     """One row per broken row rule: the table's unique keys and ``rule_name``."""
-    findings = [
-        (rule.forbids(*[table[name].read(table[name].written) for name in rule.columns]), {"rule_name": F.lit(rule.name)})
-        for rule in table.rules
-    ]
-    return _list_findings(staged, named({key: table[key].written for key in table.unique_keys}), findings)
+    tested = {name: table[name].read(F.col(name)) for rule in table.rules for name in rule.columns}
+    broken = _labelled({rule.name: rule.forbids(*map(F.col, rule.columns)) for rule in table.rules})
+    verdicts = staged.select(*table.unique_keys, *named(tested)).withColumn("rule_name", F.explode(F.array(*broken)))
+    return verdicts.dropna(subset="rule_name").select(
+        *[blank_to_null(key).alias(key) for key in table.unique_keys], "rule_name"
+    )
 
 
 def validate_unique(staged: DataFrame, table: Table) -> DataFrame:
-    """One row per row and unique key whose value is repeated: ``key_column``, ``key_value``, ``row_key``, ``copies``."""
-    keys = staged.select(row_key(table), *named({key: table[key].comparable.cast("string") for key in table.unique_keys}))
-    repeated = repeated_values(keys.drop("row_key"))
-    values = keys.unpivot("row_key", list(table.unique_keys), "key_column", "key_value")
-    return values.join(repeated.frame, ["key_column", "key_value"])
+    """One row per row and repeated unique key: ``key_column``, ``key_value``, ``row_key``, ``copies``."""
+    keys = staged.select(
+        _row_key(table), *named({key: table[key].comparable.cast("string") for key in table.unique_keys})
+    )
+    values = keys.select("row_key", F.posexplode(F.array(*table.unique_keys)).alias("key_no", "key_value"))
+    repeats = values.join(repeated_values(keys.drop("row_key")).frame, ["key_no", "key_value"])
+    return repeats.select(pick(table.unique_keys, "key_no").alias("key_column"), "key_value", "row_key", "copies")
 
 
 def validate_foreign_key(staged: DataFrame, table: Table, parent_key: Column, parents: DataFrame) -> DataFrame:
     """One row per row whose parent is not in the one column of ``parents``: ``row_key``, ``missing_parent``."""
-    children = staged.select(row_key(table), parent_key.alias("missing_parent")).dropna(subset="missing_parent")
+    children = staged.select(_row_key(table), parent_key.alias("missing_parent")).dropna(subset="missing_parent")
     return join_dimension(children, parents.toDF("missing_parent"), "missing_parent", "left_anti")
 
 
-def _list_findings(
-    staged: DataFrame, identifiers: Sequence[Column], findings: Sequence[tuple[Column, Mapping[str, Column]]]
+def _row_key(table: Table) -> Column:
+    """What identifies a staged row in a list of findings: its first column, trimmed."""
+    return blank_to_null(table.columns[0]).alias("row_key")
+
+
+def _offending_values(
+    staged: DataFrame, table: Table, fields: Sequence[Field], test: Callable[[Field, Column], Column]
 ) -> DataFrame:
-    found = F.array_compact(F.array(*[F.when(condition, F.struct(*named(details))) for condition, details in findings]))
-    return staged.where(any_of(condition for condition, _ in findings)).select(*identifiers, F.inline(found))
+    """The values of some fields that meet a test: ``row_key``, ``field_no``, ``column_name``, ``bad_value``."""
+    names = [field.name for field in fields]
+    values = staged.select(table.columns[0], F.posexplode(F.array(*names)).alias("field_no", "text"))
+    return values.where(_test_by_field_no(tuple(fields), test)).select(
+        _row_key(table), "field_no", pick(names, "field_no").alias("column_name"), F.trim("text").alias("bad_value")
+    )
+
+
+@cache
+def _test_by_field_no(fields: tuple[Field, ...], test: Callable[[Field, Column], Column]) -> Column:
+    # Fields that are declared alike share one copy of the test. Short generated code runs several times faster.
+    alike = defaultdict(list)
+    for no, field in enumerate(fields):
+        alike[field.kind, field.allowed, field.bounds, field.ignored_symbol].append(no)
+    return classify(
+        (F.col("field_no").isin(numbers), test(fields[numbers[0]], F.col("text"))) for numbers in alike.values()
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import scale_units
-from almoner.functions.predicates import classify, mentions
+from almoner.functions.predicates import classify, is_label, mentions
 from almoner.functions.text import folded
 from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate
@@ -114,15 +114,37 @@ def missed_installments(register: DataFrame, installments: DataFrame) -> DataFra
     )
 
 
+def eligibility_breaches(register: DataFrame) -> DataFrame:
+    """Each ``ground`` on which an active beneficiary's record speaks against paying, with the money at stake."""
+    grounds = {
+        "income_over_cap": F.col(INCOME) >= scheme.INCOME_CAP_RS,
+        "applied_outside_window": ~F.col("application_date").between(*scheme.APPLICATION_WINDOW),
+        "declared_male": is_label("declared_gender", scheme.MALE),
+        "govt_employee_in_family": is_label("family_member_govt_employee", scheme.YES),
+        "tax_payer_in_family": is_label("income_tax_payer_in_family", scheme.YES),
+        "flagged_for_fraud": rows.is_fraud(),
+        "full_benefit_on_second_scheme": rows.on_second_scheme() & (
+            F.col("monthly_benefit_rs") > scheme.SECOND_SCHEME_BENEFIT_RS
+        ),
+    }
+    ground = F.explode(F.array(*[F.when(holds, name) for name, holds in grounds.items()])).alias("ground")
+    listed = register.where(rows.is_active()).select(
+        "record_id", "beneficiary_id", "district", ground, "monthly_benefit_rs", AMOUNT
+    )
+    return listed.dropna(subset="ground")
+
+
 def audit_sample(register: DataFrame, per_stratum: int = 20, draw_name: str = "audit-1") -> DataFrame:
-    """A sample from every district and status, drawn by the SHA-256 of ``<draw_name>:<id>`` so that anyone can repeat it.
+    """A sample from every district and status, drawn repeatably by the SHA-256 of ``<draw_name>:<id>``.
 
     Spark applies the limit per stratum in every input partition, so a large stratum is never shuffled.
     """
     stratum = ["district", "application_status"]
     applicants = register.select("record_id", *folded("beneficiary_id", *stratum))
     lot = F.sha2(F.concat(F.lit(f"{draw_name}:"), "beneficiary_id"), 256)
-    ordered = applicants.withColumn("draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, "record_id")))
+    ordered = applicants.withColumn(
+        "draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, "record_id"))
+    )
     sizes = group_aggregate(applicants, stratum, stratum_rows=F.count("*"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
     drawn = ordered.where(F.col("draw_no") <= per_stratum).join(sizes, stratum)

@@ -12,13 +12,12 @@ from almoner.functions.text import folded
 from almoner.model.tables import BENEFICIARIES
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.joins import as_lookup
-from almoner.operators.sequences import hot_keys, with_neighbours
+from almoner.operators.validation import add_faults
 from almoner.plans.conditions import AMOUNT, REASON
-from almoner.sources.scratch import checkpoint
+from almoner.plans.loading import is_kept
 
 STATUS_COLUMNS = ("application_status", "ekyc_status", "dbt_transfer_status")
 COMPARED_COLUMNS = ("beneficiary_id", *STATUS_COLUMNS, AMOUNT)
-HOT_PERSON_UPDATES = 200_000
 
 
 def _person() -> Column:
@@ -27,7 +26,7 @@ def _person() -> Column:
 
 def _unknown_to(df: DataFrame, register: DataFrame) -> DataFrame:
     """The rows whose ``person`` has no record."""
-    return df.join(register.select(_person()), "person", "left_anti")
+    return df.join(as_lookup(register.select(_person()).distinct()).frame, "person", "left_anti")
 
 
 def delivery_changes(register: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -47,24 +46,29 @@ def delivery_changes(register: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def split_contested(register: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The delivered rows that can be merged, and those whose application id the register holds for someone else."""
+def contested_people(register: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each delivered ``person`` whose application id the register holds for someone else."""
     form = F.lower("application_id").alias("form")
     holders = register.select(form, F.lower("beneficiary_id").alias("holder"))
     clashes = holders.join(delivered.select(form, _person()), "form").where(F.col("holder") != F.col("person"))
-    contested = as_lookup(clashes.select("person").distinct()).frame
-    same_person = F.lower("beneficiary_id") == F.col("person")
-    return delivered.join(contested, same_person, "left_anti"), delivered.join(contested, same_person, "left_semi")
+    return as_lookup(clashes.select("person").distinct()).frame
+
+
+def set_aside(screened: DataFrame, contested: DataFrame) -> DataFrame:
+    """Give a reason against the screened rows of contested people, so that they are not merged."""
+    marked = screened.join(contested, F.lower(F.trim("staged.beneficiary_id")) == F.col("person"), "left")
+    return add_faults(marked, {"held_by_another:application_id": is_kept() & F.isnotnull("person")}).drop("person")
 
 
 def merge_delivery(register: DataFrame, delivered: DataFrame) -> DataFrame:
     """The register with delivered rows laid over it, and each row's ``old_record_id`` and ``outcome``.
 
-    ``delivered`` has one row per person and its own ``record_id`` from 1. A new person's id is that number
+    ``delivered`` has one row per person and a ``delivery_no`` from 1. A new person's id is that number
     counted on from the register's largest, so the merge needs no further numbering.
     """
     values = F.struct(*BENEFICIARIES.columns)
-    incoming = delivered.select(_person(), F.col("record_id").alias("delivery_no"), values.alias("new"))
+    # Spark would drop null keys for one of the two joins only. Doing it for both lets them share one shuffle.
+    incoming = delivered.select(_person(), "delivery_no", values.alias("new")).where(F.isnotnull("person"))
     old, new = F.col("old"), F.col("new")
     existing = (
         register.select(_person(), "record_id", values.alias("old"))
@@ -80,7 +84,9 @@ def merge_delivery(register: DataFrame, delivered: DataFrame) -> DataFrame:
     inserted = _unknown_to(incoming, register).select(
         (last_id + F.col("delivery_no")).alias("record_id"), F.lit("inserted").alias("outcome"), new.alias("merged")
     )
-    return existing.unionByName(inserted, allowMissingColumns=True).select("record_id", "old_record_id", "outcome", "merged.*")
+    return existing.unionByName(inserted, allowMissingColumns=True).select(
+        "record_id", "old_record_id", "outcome", "merged.*"
+    )
 
 
 def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
@@ -88,7 +94,9 @@ def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
 
     An update reports only some columns. The reason belongs to the application status and is replaced with it.
     """
-    distinct = updates.select(_person(), "update_id", "changed_at", *STATUS_COLUMNS, REASON).dropna(subset="person").distinct()
+    distinct = updates.select(
+        _person(), "update_id", "changed_at", *STATUS_COLUMNS, REASON
+    ).dropna(subset="person").distinct()
 
     def latest(value: str, reported: str) -> Column:
         return F.max_by(value, F.when(F.isnotnull(reported), F.struct("changed_at", "update_id")))
@@ -110,40 +118,3 @@ def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
 def unmatched_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates whose id is null or not in the register."""
     return _unknown_to(updates.select("*", _person()), register).drop("person")
-
-
-def status_history(updates: DataFrame, hot_person_updates: int = HOT_PERSON_UPDATES) -> DataFrame:
-    """Each person's periods of unchanged status, from the first update that reports it to the next change.
-
-    Ordinary people take one shuffle. A person with about ``hot_person_updates`` or more is handled minute by minute
-    in many tasks, with the same result.
-    """
-    person = "beneficiary_id"
-    reports = updates.select(*folded(person, "application_status"), "changed_at", "update_id").dropna()
-    hot = hot_keys(reports, person, hot_person_updates)
-    if hot.rows == 0:
-        return _periods(_last_per_instant(reports.repartition(person)))
-    ordinary = _last_per_instant(reports.join(hot.frame, person, "left_anti").repartition(person))
-    busy = checkpoint(_last_per_instant(reports.join(hot.frame, person, "left_semi")))
-    return _periods(ordinary).unionByName(_periods(busy, slice_by=F.floor(F.unix_seconds("changed_at") / 60)))
-
-
-def _last_per_instant(reports: DataFrame) -> DataFrame:
-    status = F.max_by("application_status", "update_id")
-    return group_aggregate(reports, ["beneficiary_id", "changed_at"], application_status=status)
-
-
-def _periods(statuses: DataFrame, slice_by: Column | None = None) -> DataFrame:
-    def in_sequence(df: DataFrame) -> DataFrame:
-        return with_neighbours(df, "beneficiary_id", "changed_at", ["application_status", "changed_at"], slice_by)
-
-    previous_status = F.col("previous.application_status")
-    changes = in_sequence(statuses).where(~previous_status.eqNullSafe(F.col("application_status")))
-    return in_sequence(changes.select(statuses.columns)).select(
-        "beneficiary_id",
-        F.col("position").alias("period_no"),
-        "application_status",
-        previous_status.alias("previous_status"),
-        F.col("changed_at").alias("valid_from"),
-        F.col("following.changed_at").alias("valid_to"),
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.numbers import percent, sum_if
 from almoner.functions.text import folded
-from almoner.operators.aggregates import group_aggregate
+from almoner.operators.aggregates import cube_with_distinct_count, group_aggregate
 from almoner.operators.distributions import exact_quantiles, frequencies, frequency_mean
 from almoner.operators.windows import centred_mean, delta_from_first, lag_delta, lag_pct_change, total_before
 from almoner.plans import conditions as rows
@@ -32,7 +32,9 @@ def district_daily_trend(register: DataFrame) -> DataFrame:
 
 def worst_wards_per_district(register: DataFrame, places: int = 3, min_applicants: int = 10) -> DataFrame:
     """The wards of each district with the highest suspension rates. All wards that tie for a place stay."""
-    wards = group_aggregate(register, folded(*WARD), applicants=F.count("*"), suspended=F.count_if(rows.in_any_suspension()))
+    wards = group_aggregate(
+        register, folded(*WARD), applicants=F.count("*"), suspended=F.count_if(rows.in_any_suspension())
+    )
     worst_first = Window.partitionBy("district").orderBy((F.col("suspended") / F.col("applicants")).desc())
     ranked = wards.where(F.col("applicants") >= min_applicants).withColumn("ward_rank", F.rank().over(worst_first))
     return ranked.where(F.col("ward_rank") <= places).select(
@@ -41,7 +43,7 @@ def worst_wards_per_district(register: DataFrame, places: int = 3, min_applicant
 
 
 def first_payment_delay(register: DataFrame) -> DataFrame:
-    """Days from application to first payment by district and channel: exact mean, median, 90th percentile and maximum."""
+    """Days from application to first payment by district and channel, with their exact median and 90th percentile."""
     group = ["district", "application_mode"]
     delays = register.select(*folded(*group), F.datediff("first_payment_date", "application_date").alias("days"))
     return exact_quantiles(
@@ -57,10 +59,7 @@ def first_payment_delay(register: DataFrame) -> DataFrame:
 
 
 def dashboard_cube(register: DataFrame, filters: tuple[str, ...] = DASHBOARD_FILTERS) -> DataFrame:
-    """The headline figures for every combination of the filters; a filter that is not applied is null.
-
-    The cube multiplies its input by the number of combinations, so it starts from totals per ward and not from rows.
-    """
+    """The headline figures for every combination of the filters; a filter that is not applied is null."""
     additive = {
         "applicants": F.count("*"),
         "active": F.count_if(rows.is_active()),
@@ -69,8 +68,7 @@ def dashboard_cube(register: DataFrame, filters: tuple[str, ...] = DASHBOARD_FIL
         "total_disbursed_rs": F.sum(AMOUNT),
     }
     cells = group_aggregate(register, folded(*filters, *WARD), **additive)
-    cube = cells.cube(*filters).agg(*[F.sum(name).alias(name) for name in additive], F.count_distinct(*WARD).alias("wards"))
-    return cube.select(
+    return cube_with_distinct_count(cells, filters, WARD, "wards").select(
         *filters,
         "applicants",
         "active",

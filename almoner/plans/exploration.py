@@ -47,7 +47,7 @@ def _rate_is_below(condition: Column, threshold: float) -> Column:
     return F.count_if(condition) * 100 < F.count("*") * threshold
 
 
-def headline_figures(staged: DataFrame) -> DataFrame:
+def headline_kpis(staged: DataFrame) -> DataFrame:
     """One row: the delivery's size, its main rates, the money paid, and the ranges of date, age and income."""
     ranges = {"date": "application_date", "age": AGE, "income": INCOME}
     tested = (STATUS, "ekyc_status", "dbt_transfer_status", "grievance_filed")

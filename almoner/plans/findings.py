@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.dates import fiscal_year
+from almoner.functions.text import blank_to_null
 from almoner.model.spec import Table
 from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
 from almoner.operators.aggregates import group_aggregate
@@ -17,7 +19,9 @@ Delivery = Mapping[Table, DataFrame]
 
 def across_tables(delivery: Delivery, examine: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
     """The findings of one examination on every table, with the ``table_name`` first."""
-    return union_labelled({table.source_name: examine(staged, table) for table, staged in delivery.items()}, "table_name")
+    return union_labelled(
+        {table.source_name: examine(staged, table) for table, staged in delivery.items()}, "table_name"
+    )
 
 
 def staging_count(staged: DataFrame, table: Table) -> DataFrame:
@@ -37,8 +41,8 @@ def orphan_rows(delivery: Delivery) -> DataFrame:
     districts = loading.dim_district(loading.screen_districts(delivery[DISTRICTS]))
     budgets = loading.dim_budget(loading.screen_budgets(delivery[BUDGETS]))
     parents = {
-        BENEFICIARIES: (BENEFICIARIES["district"].written, districts.select("district")),
-        INSTALLMENTS: (loading.run_fiscal_year(), budgets.select("fiscal_year")),
+        BENEFICIARIES: (blank_to_null("district"), districts.select("district")),
+        INSTALLMENTS: (fiscal_year(INSTALLMENTS["credit_date"].comparable), budgets.select("fiscal_year")),
     }
     children = {table: delivery[table] for table in parents}
     return across_tables(children, lambda staged, table: validate_foreign_key(staged, table, *parents[table]))

@@ -1,6 +1,6 @@
 """From staged text to the star schema: which rows are kept, and why the others are not.
 
-Each ``screen_`` function returns every staged row with its typed values, its ``reasons`` and its ``outcome``.
+Each ``screen_`` function returns every staged row with the ``reasons`` against it, if there are any.
 """
 
 from collections.abc import Mapping
@@ -15,9 +15,10 @@ from almoner.functions.text import folded
 from almoner.model.spec import Table
 from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
 from almoner.operators.aggregates import group_aggregate, reaggregate
-from almoner.operators.joins import join_dimension
+from almoner.operators.joins import as_lookup, join_dimension
+from almoner.operators.ordering import number_rows
 from almoner.operators.partitioning import spread
-from almoner.operators.validation import check_rows, flag_repeated, pack
+from almoner.operators.validation import add_faults, check_rows, flag_repeated, pack, typed_rows
 from almoner.operators.windows import share_of_total
 from almoner.plans.conditions import AMOUNT, is_fraud
 from almoner.session import COMPILABLE_METHODS, session_settings
@@ -28,70 +29,68 @@ DROPPED = "dropped"
 REJECTED = "rejected"
 OUTCOMES = (KEPT, DROPPED, REJECTED)
 
+_UNKNOWN_DISTRICT = "no_parent:district"
+
 
 def screen_budgets(staged: DataFrame) -> DataFrame:
-    return _screen_dimension(_pack_dimension(staged, BUDGETS), BUDGETS)
+    return _screen_dimension(staged, BUDGETS)
 
 
 def screen_districts(staged: DataFrame) -> DataFrame:
-    return _screen_dimension(_pack_dimension(staged, DISTRICTS), DISTRICTS)
+    return _screen_dimension(staged, DISTRICTS)
 
 
 def screen_installments(staged: DataFrame, budgets: DataFrame) -> DataFrame:
     """A run belongs to the fiscal year of its credit date, and is rejected if that year has no budget."""
-    packed = _pack_dimension(staged, INSTALLMENTS, fiscal_year=run_fiscal_year())
-    with_budget = packed.join(budgets.select("fiscal_year", F.lit(True).alias("budgeted")), "fiscal_year", "left")
-    orphaned = F.isnotnull("fiscal_year") & F.isnull("budgeted")
-    return _screen_dimension(with_budget, INSTALLMENTS, {"no_parent:fiscal_year": orphaned})
-
+    runs = _screen_dimension(staged, INSTALLMENTS).withColumn("fiscal_year", fiscal_year("credit_date_value"))
+    with_budget = runs.join(budgets.select("fiscal_year", F.lit(True).alias("budgeted")), "fiscal_year", "left")
+    return add_faults(with_budget, {"no_parent:fiscal_year": F.isnotnull("fiscal_year") & F.isnull("budgeted")})
 
-def run_fiscal_year() -> Column:
-    """The fiscal year of a staged payment run."""
-    return fiscal_year(INSTALLMENTS["credit_date"].comparable)
 
-
-def _pack_dimension(staged: DataFrame, table: Table, **others: Column) -> DataFrame:
+def _screen_dimension(staged: DataFrame, table: Table) -> DataFrame:
+    (key,) = table.unique_keys
+    checked = check_rows(pack(staged, table, unique_key=table[key].comparable), table)
     # A dimension does not grow with the applicants, so a window can count the holders of its key.
-    key = table[table.unique_keys[0]].comparable
-    return pack(staged, table, copies=F.count(key).over(Window.partitionBy(key)), **others)
-
-
-def _screen_dimension(packed: DataFrame, table: Table, faults: Mapping[str, Column] | None = None) -> DataFrame:
-    checked = check_rows(packed, table, {f"repeated:{table.unique_keys[0]}": F.col("copies") > 1, **(faults or {})})
-    return checked.withColumn("outcome", F.when(F.col("reasons") == "", KEPT).otherwise(REJECTED))
+    return add_faults(checked, {f"repeated:{key}": F.count("unique_key").over(Window.partitionBy("unique_key")) > 1})
 
 
 def screen_beneficiaries(staged: DataFrame, districts: DataFrame) -> DataFrame:
     """Rows of unknown districts are dropped. Of the rest, invalid rows and all that share a key are rejected."""
+    known = as_lookup(districts.select("district")).frame
     keys = {f"{name}_key": BENEFICIARIES[name].comparable for name in BENEFICIARIES.unique_keys}
-    placed_keys = staged.select(BENEFICIARIES["district"].written.alias("district"), *named(keys))
-    undropped_keys = join_dimension(placed_keys, districts, "district", "left_semi").drop("district")
+    placed_keys = staged.select(F.trim("district").alias("district"), *named(keys))
+    undropped_keys = join_dimension(placed_keys, known, "district", "left_semi").drop("district")
     packed = flag_repeated(spread(pack(staged, BENEFICIARIES, **keys), *keys), undropped_keys)
-    repeats = {f"repeated:{name}": F.col(f"{name}_key_repeated") for name in BENEFICIARIES.unique_keys}
-    return screen_applicant_rows(packed, districts, repeats).select(*BENEFICIARIES.columns, "staged", "reasons", "outcome")
+    undropped = F.isnotnull("parent")
+    repeats = {f"repeated:{name}": undropped & F.col(f"{name}_key_repeated") for name in BENEFICIARIES.unique_keys}
+    return screen_applicant_rows(packed, known, repeats).drop(*keys, *[f"{key}_repeated" for key in keys])
 
 
-def screen_applicant_rows(packed: DataFrame, districts: DataFrame, faults: Mapping[str, Column] | None = None) -> DataFrame:
-    """Judge each packed applicant row on its own, which also works on a stream. Kept rows give up their staged text."""
+def screen_applicant_rows(
+    packed: DataFrame, districts: DataFrame, faults: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Judge each packed applicant row on its own. Its ``parent`` is its district as the dimension spells it."""
     parents = districts.select(F.col("district").alias("parent"))
     placed = packed.join(parents, F.lower(F.trim("staged.district")) == F.lower("parent"), "left")
-    orphaned, faulty = F.isnull("parent"), F.col("reasons") != ""
-    checked = check_rows(placed, BENEFICIARIES, {"no_parent:district": orphaned, **(faults or {})})
-    verdict = {
-        "district": F.col("parent"),
-        "staged": F.when(faulty, F.col("staged")),
-        "outcome": classify([(orphaned, DROPPED), (faulty, REJECTED)], KEPT),
-    }
-    return checked.withColumns(verdict).drop("parent")
+    return check_rows(placed, BENEFICIARIES, {_UNKNOWN_DISTRICT: F.isnull("parent"), **(faults or {})})
+
+
+def is_kept() -> Column:
+    return F.col("reasons") == ""
 
 
-def has_outcome(outcome: str) -> Column:
-    return F.col("outcome") == outcome
+def outcome() -> Column:
+    """What becomes of a screened row."""
+    return classify([(is_kept(), KEPT), (F.col("reasons").contains(_UNKNOWN_DISTRICT), DROPPED)], REJECTED)
 
 
 def quarantine(screened: DataFrame) -> DataFrame:
     """The rows that were not kept, exactly as they were staged, with their outcome and a list of reasons."""
-    return screened.where(~has_outcome(KEPT)).select("staged.*", "outcome", F.split("reasons", " ").alias("reasons"))
+    return screened.where(~is_kept()).select("staged.*", *_verdict())
+
+
+def _verdict() -> list[Column]:
+    return [outcome().alias("outcome"), F.split("reasons", " ").alias("reasons")]
 
 
 def reason_counts(quarantined: DataFrame) -> DataFrame:
@@ -110,30 +109,47 @@ def dim_district(screened: DataFrame) -> DataFrame:
 
 def _numbered_dimension(screened: DataFrame, table: Table, name: str) -> DataFrame:
     number = F.row_number().over(Window.orderBy(*table.unique_keys)).cast("bigint")
-    return screened.where(has_outcome(KEPT)).select(number.alias(name), *table.columns)
+    return typed_rows(screened.where(is_kept()), table).select(number.alias(name), "*")
 
 
 def dim_installment(screened: DataFrame) -> DataFrame:
     figures = [name for name in INSTALLMENTS.columns if name != "notes"]
-    return screened.where(has_outcome(KEPT)).select(*figures, "notes", "fiscal_year")
+    runs = typed_rows(screened.where(is_kept()), INSTALLMENTS, fiscal_year="fiscal_year")
+    return runs.select(*figures, "notes", "fiscal_year")
+
+
+def kept_applicants(screened: DataFrame, *carried: str) -> DataFrame:
+    """The typed columns of the applicants who are kept, followed by the ``carried`` ones."""
+    return typed_rows(screened.where(is_kept()), BENEFICIARIES, district="parent", **{name: name for name in carried})
 
 
-def kept_applicants(screened: DataFrame) -> DataFrame:
-    """The rows of the fact table, not yet numbered."""
-    return screened.where(has_outcome(KEPT)).select(BENEFICIARIES.columns)
+def fact_beneficiaries(stored: DataFrame) -> DataFrame:
+    """The numbered fact table from a checkpoint of screened applicants."""
+    numbered = number_rows(stored.where(is_kept()), "record_id")
+    return kept_applicants(numbered, "record_id").select("record_id", *BENEFICIARIES.columns)
 
 
 def loaded_columns(staged: DataFrame, districts: DataFrame, *columns: str) -> DataFrame:
     """A few columns of the rows that a load would keep, for looking at a delivery without storing it."""
-    screened = screen_beneficiaries(staged, districts).select(*columns, "outcome")
+    # Filtering only after the checkpoint keeps the optimiser from copying every check into the filter.
+    judged = typed_rows(screen_beneficiaries(staged, districts), BENEFICIARIES, district="parent", is_kept=is_kept())
+    with session_settings(staged.sparkSession, COMPILABLE_METHODS):
+        return checkpoint(judged.select(*columns, "is_kept")).where("is_kept").drop("is_kept")
+
+
+def quarantine_reasons(staged: DataFrame, districts: DataFrame) -> DataFrame:
+    """How many rows a load would quarantine for each reason, most first."""
+    counts = reason_counts(screen_beneficiaries(staged, districts).select(*_verdict()))
     with session_settings(staged.sparkSession, COMPILABLE_METHODS):
-        return checkpoint(screened).where(has_outcome(KEPT)).drop("outcome")
+        return checkpoint(counts).where(F.col("outcome") != KEPT).orderBy(F.desc("row_count"), "outcome", "reason")
 
 
 def post_load_checks(loaded: DataFrame) -> DataFrame:
     """The loaded rows by status with their shares, and the fraud cases by type with the money paid."""
     counts = group_aggregate(
-        loaded, folded("application_status", "fraud_type_detected"), row_count=F.count("*"), total_rs_disbursed=F.sum(AMOUNT)
+        loaded, folded(
+            "application_status", "fraud_type_detected"
+        ), row_count=F.count("*"), total_rs_disbursed=F.sum(AMOUNT)
     )
     statuses = reaggregate(counts, ["application_status"], ["row_count"]).select(
         F.lit("status").alias("section"),

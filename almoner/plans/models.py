@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +11,10 @@ from almoner.functions.predicates import flag
 from almoner.functions.text import folded
 from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.classification import cross_fitted_scores, fit_classifier, predict
+from almoner.operators.classification import Scorecard, cross_fitted_probability, fit_scorecard
 from almoner.operators.clustering import k_means, standardise
 from almoner.operators.moments import least_squares
 from almoner.operators.ordering import surrogate_key
-from almoner.operators.partitioning import spread
 from almoner.plans import conditions as rows
 from almoner.plans.conditions import AGE, AMOUNT, INCOME, INSTALLMENTS_RECEIVED
 from almoner.sources.scratch import checkpoint
@@ -45,36 +43,45 @@ SEGMENT_COLUMNS = (AGE, INCOME, INSTALLMENTS_RECEIVED, AMOUNT)
 
 _HELD_OUT_EVERY = 5
 
+# Age and income enter the models in steps, which lets their effect bend: (lowest, highest, width).
+_STEPS = {AGE: (20, 60, 10), INCOME: (0, scheme.INCOME_CAP_RS, 50_000)}
+
 
 def _features(categories: Sequence[str]) -> dict[str, Column]:
-    features = {name: F.lower(name) for name in categories} | {AGE: F.col(AGE), INCOME: F.col(INCOME) / scheme.LAKH}
-    return {f"{name}_feature": value for name, value in features.items()}
+    features = {name: F.lower(name) for name in categories}
+    for name, (lowest, highest, width) in _STEPS.items():
+        held = F.least(F.greatest(name, F.lit(lowest)), F.lit(highest))
+        features[name] = (held - held % width).cast("string")
+    return features
+
+
+def _is_held_out() -> Column:
+    return F.col("record_id") % _HELD_OUT_EVERY == 0
 
 
-def label_suspensions(register: DataFrame) -> DataFrame:
-    """Add ``is_suspended``, and ``held_out`` for the fifth of the records that only serves to judge the model."""
-    held_out = F.col("record_id") % _HELD_OUT_EVERY == 0
-    return spread(register, "record_id").withColumns({"is_suspended": rows.in_any_suspension(), "held_out": held_out})
+def fit_suspension_model(register: DataFrame) -> Scorecard:
+    """Learn the probability of suspension. A fifth of the records is held out, and only serves to judge the model."""
+    return fit_scorecard(register.where(~_is_held_out()), _features(SUSPENSION_CATEGORIES), rows.in_any_suspension())
 
 
-def fit_suspension_model(labelled: DataFrame) -> PipelineModel:
-    """Learn the probability of suspension from the records that are not held out."""
-    features = _features(SUSPENSION_CATEGORIES)
-    return fit_classifier(labelled.where(~F.col("held_out")).withColumns(features), list(features), "is_suspended")
+def suspension_risk(model: Scorecard) -> Column:
+    """An applicant's probability of suspension. It needs only the columns of the form, and also works on a stream."""
+    return model.probability(_features(SUSPENSION_CATEGORIES))
 
 
-def score_suspension_risk(model: PipelineModel, applicants: DataFrame) -> DataFrame:
-    """Add each applicant's ``risk`` of suspension. The model may have been saved and loaded since it was fitted."""
-    features = _features(SUSPENSION_CATEGORIES)
-    return predict(model, applicants.withColumns(features), "risk").drop(*features)
+def suspension_risks(register: DataFrame, model: Scorecard) -> DataFrame:
+    """Every record's risk, beside what became of it and whether the model was kept from seeing that."""
+    columns = {"is_suspended": rows.in_any_suspension(), "held_out": _is_held_out(), "risk": suspension_risk(model)}
+    return register.select("record_id", *named(columns))
 
 
 def fraud_scores(register: DataFrame) -> DataFrame:
     """Each record's fraud ``score``, from a model that has not seen whether this record is fraud."""
     features = _features(FRAUD_CATEGORIES)
     outcomes = {"is_fraud": rows.is_fraud(), "to_review": rows.is_active() & ~rows.is_fraud()}
-    examples = spread(register, "record_id").select("record_id", *named(outcomes | features))
-    return checkpoint(cross_fitted_scores(examples, "record_id", list(features), "is_fraud", "score"))
+    examples = register.select("record_id", *named(outcomes | features))
+    score = cross_fitted_probability(examples, "record_id", {name: F.col(name) for name in features}, F.col("is_fraud"))
+    return checkpoint(examples.select("record_id", *outcomes, score.alias("score")))
 
 
 def with_review_order(scores: DataFrame) -> DataFrame:
@@ -91,7 +98,9 @@ def applicant_segments(register: DataFrame, segments: int = 5) -> DataFrame:
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """Each segment's size and its centre in the original units."""
-    return group_aggregate(segmented, ["segment"], applicants=F.count("*"), **{name: F.avg(name) for name in SEGMENT_COLUMNS})
+    return group_aggregate(
+        segmented, ["segment"], applicants=F.count("*"), **{name: F.avg(name) for name in SEGMENT_COLUMNS}
+    )
 
 
 def payout_regression(register: DataFrame) -> DataFrame:

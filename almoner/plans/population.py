@@ -40,7 +40,9 @@ def raked_population_weights(register: DataFrame, districts: DataFrame, passes:
     """A weight per record, such that they add up to each district's population and to the statewide urban share."""
     cell = ["district", "area_type"]
     records = register.where(is_label("area_type", scheme.URBAN, scheme.RURAL)).select("record_id", *folded(*cell))
-    counts = group_aggregate(records, ["district"], urban=F.count_if(is_label("area_type", scheme.URBAN)), all=F.count("*"))
+    counts = group_aggregate(
+        records, ["district"], urban=F.count_if(is_label("area_type", scheme.URBAN)), all=F.count("*")
+    )
     usable = counts.join(district_populations(districts).where(F.col("approx_urban_pct") <= 100), "district")
 
     population, urban_pct = F.col("population"), F.col("approx_urban_pct")
@@ -52,7 +54,9 @@ def raked_population_weights(register: DataFrame, districts: DataFrame, passes:
     )
     urban = (F.lit(scheme.URBAN.lower()), "urban", "urban_target")
     rural = (F.lit(scheme.RURAL.lower()), F.col("all") - F.col("urban"), "rural_target")
-    cells = targets.select("district", "population", F.stack(F.lit(2), *urban, *rural).alias("area_type", "records", "area_target"))
+    cells = targets.select(
+        "district", "population", F.stack(F.lit(2), *urban, *rural).alias("area_type", "records", "area_target")
+    )
 
     weights = rake(cells, "records", {"area_type": "area_target", "district": "population"}, passes)
     return records.join(as_lookup(weights).frame, cell).select(*records.columns, "weight")

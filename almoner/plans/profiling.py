@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import named
+from almoner.functions.columns import named, pick
 from almoner.functions.numbers import sum_if, unrounded_percent
 from almoner.functions.text import blank_to_null
 from almoner.model.spec import Field
@@ -44,15 +44,14 @@ def read_leniently(staged: DataFrame, *columns: str) -> DataFrame:
 
 
 def _lenient_value(field: Field) -> Column:
-    return F.lower(field.read(field.written)) if field.old_spellings else field.comparable
+    return F.lower(field.read(F.col(field.name))) if field.old_spellings else field.comparable
 
 
 def column_profile(staged: DataFrame) -> DataFrame:
     """Per text column: filled and blank rows, exact numbers of spellings and of values ignoring case, longest value."""
-    spellings = value_counts(staged.select([F.trim(name).alias(name) for name in staged.columns]), staged.columns)
     values = group_aggregate(
-        spellings.withColumn("label", blank_to_null("label")),
-        ["column_name", F.lower("label").alias("value")],
+        value_counts(staged, staged.columns, blank_to_null),
+        ["column_no", F.lower("label").alias("value")],
         row_count=F.sum("row_count"),
         spellings=F.count("label"),
         length=F.max(F.length("label")),
@@ -63,15 +62,16 @@ def column_profile(staged: DataFrame) -> DataFrame:
         "distinct_spellings": F.sum("spellings"),
         "distinct_values": F.count("value"),
     }
-    profile = group_aggregate(values, ["column_name"], **counts, max_length=F.max("length"))
-    return reindex(profile, "column_name", staged.columns).drop("position").fillna(0, list(counts))
+    profile = group_aggregate(values, ["column_no"], **counts, max_length=F.max("length"))
+    named_profile = profile.withColumn("column_name", pick(staged.columns, "column_no"))
+    return reindex(named_profile, "column_name", staged.columns).drop("position", "column_no").fillna(0, list(counts))
 
 
 def value_frequencies(staged: DataFrame, columns: tuple[str, ...] = CATEGORY_COLUMNS) -> DataFrame:
     """The count, share and rank of each label of the category columns as it was written, ignoring case."""
-    labels = staged.select(named({name: BENEFICIARIES[name].comparable for name in columns}))
-    return rank_by_count(value_counts(labels, columns), ["column_name"], "row_count").select(
-        "column_name",
+    counts = value_counts(staged, columns, lambda text: F.lower(blank_to_null(text)))
+    return rank_by_count(counts, ["column_no"], "row_count").select(
+        pick(columns, "column_no").alias("column_name"),
         "label",
         "row_count",
         unrounded_percent("row_count", "group_total").alias("share_pct"),
@@ -87,7 +87,9 @@ def approx_distinct_applicants(staged: DataFrame) -> DataFrame:
         ["district"],
         row_count=F.count("*"),
         applicants=_sketch(F.isnotnull("beneficiary_id"), "beneficiary_id"),
-        accounts=_sketch(F.isnotnull("ifsc_code") & F.isnotnull("bank_account_masked"), "ifsc_code", "bank_account_masked"),
+        accounts=_sketch(
+            F.isnotnull("ifsc_code") & F.isnotnull("bank_account_masked"), "ifsc_code", "bank_account_masked"
+        ),
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in ("applicants", "accounts")]
     grain = F.when(F.grouping("district") == 1, "all").otherwise("district")

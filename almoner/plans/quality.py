@@ -109,7 +109,12 @@ def checks(expected: Expectations) -> list[Check]:
         Check("active_without_ekyc", "Active and verified", "Active people passed the identity check.", severity=WARN),
         Check("paid_while_pending", "Unpaid until approved", "Nobody who awaits approval has had an installment."),
         Check("gender_mismatch", "Fraud flag fits gender", "People flagged as male registrants are declared male."),
-        Check("districts", "Every district present", "Counts the districts that have applicants.", (expected.districts,) * 2),
+        Check(
+            "districts",
+            "Every district present",
+            "Counts the districts that have applicants.",
+            (expected.districts,) * 2,
+        ),
         Check("critical_nulls", "Critical values present", f"No row lacks any of {', '.join(CRITICAL_COLUMNS)}."),
         Check(
             "payout",
@@ -147,7 +152,9 @@ def dq_report(applicants: DataFrame, expected: Expectations = SCHEME_EXPECTATION
     )
 
     people = group_aggregate(applicants, folded("beneficiary_id"), copies=F.count("*"))
-    repeats = group_aggregate(people, [], repeated_ids=F.count_if(F.isnotnull("beneficiary_id") & (F.col("copies") > 1)))
+    repeats = group_aggregate(
+        people, [], repeated_ids=F.count_if(F.isnotnull("beneficiary_id") & (F.col("copies") > 1))
+    )
 
     def graded(measures: DataFrame) -> DataFrame:
         lines = [check.result(no) for no, check in enumerate(checks(expected), 1) if check.measure in measures.columns]

@@ -184,7 +184,15 @@ def ekyc_dbt_health(register: DataFrame) -> DataFrame:
 
     The tested columns are all keys, so the rows are only counted and each condition is tested once per group.
     """
-    keys = ("district", "division", "area_type", "bank_name", "ekyc_status", "aadhaar_bank_linked_npci", "dbt_transfer_status")
+    keys = (
+        "district",
+        "division",
+        "area_type",
+        "bank_name",
+        "ekyc_status",
+        "aadhaar_bank_linked_npci",
+        "dbt_transfer_status",
+    )
     groups = group_aggregate(register, folded(*keys), beneficiary_count=F.count("*"))
     conditions = {
         "ekyc_ok": rows.ekyc_completed(),
@@ -223,7 +231,7 @@ def budget_utilisation(installments: DataFrame, budgets: DataFrame) -> DataFrame
         cost.alias("cost_per_beneficiary_per_year_rs"),
         change.alias("budget_change_cr_yoy"),
         F.col("payments").alias("total_beneficiary_payments_in_fy"),
-    )
+    ).orderBy("fiscal_year")
 
 
 def register_views(star: Star) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.model.tables import BENEFICIARIES
-from almoner.plans import casework, changes, loading
+from almoner.plans import casework, changes, history, loading
 from almoner.plans.star import read_districts, read_schedule
 from almoner.sources.inputs import Inputs
 
@@ -41,6 +41,11 @@ def missed_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.missed_installments(inputs.register(), installments)
 
 
+def eligibility_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active beneficiaries whose own record speaks against paying them, once for each ground."""
+    return casework.eligibility_breaches(Inputs(spark, data_dir).register())
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stratified sample for field checks that can be drawn again from the ids alone."""
     return casework.audit_sample(Inputs(spark, data_dir).register())
@@ -60,4 +65,14 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's periods of unchanged status according to the update feed."""
-    return changes.status_history(Inputs(spark, data_dir).updates())
+    return history.status_history(Inputs(spark, data_dir).updates())
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How people move between statuses: how many are suspended or reinstated, and how long that holds."""
+    return history.status_transitions(status_history(spark, data_dir))
+
+
+def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people the feed puts in each status at the end of each day."""
+    return history.daily_status_counts(status_history(spark, data_dir))

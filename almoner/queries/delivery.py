@@ -49,8 +49,7 @@ def row_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row whose unique key also stands in another row."""
-    repeats = findings.across_tables(Inputs(spark, data_dir).delivery(), validation.validate_unique)
-    return repeats.select("table_name", "key_column", "key_value", "row_key", "copies")
+    return findings.across_tables(Inputs(spark, data_dir).delivery(), validation.validate_unique)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +57,19 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.orphan_rows(Inputs(spark, data_dir).delivery())
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the main load: how many rows it would drop or reject for each reason."""
+    inputs = Inputs(spark, data_dir)
+    return loading.quarantine_reasons(inputs.staged(BENEFICIARIES), read_districts(inputs))
+
+
 def post_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status distribution and the fraud breakdown of the rows that the main load keeps."""
     inputs = Inputs(spark, data_dir)
     columns = ("application_status", "fraud_type_detected", AMOUNT)
-    return loading.post_load_checks(loading.loaded_columns(inputs.staged(BENEFICIARIES), read_districts(inputs), *columns))
+    return loading.post_load_checks(
+        loading.loaded_columns(inputs.staged(BENEFICIARIES), read_districts(inputs), *columns)
+    )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

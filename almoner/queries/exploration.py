@@ -7,6 +7,11 @@ from almoner.plans import exploration
 from almoner.sources.inputs import Inputs
 
 
+def eda_headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery in one row: its size, main rates, payout, and ranges of date, age and income."""
+    return exploration.headline_kpis(Inputs(spark, data_dir).staged(BENEFICIARIES))
+
+
 def eda_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants and their share in each application status."""
     return exploration.status_share(Inputs(spark, data_dir).staged(BENEFICIARIES))

@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.operators.aggregates import row_counts
 from almoner.plans import quality, verification
-from almoner.plans.star import read_districts
+from almoner.plans.star import Star, read_districts
 from almoner.queries.views import v_district_kpis, v_installment_tracker
 from almoner.sources.inputs import Inputs
 
 
+def production_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in each table of the star schema."""
+    return row_counts(Star.read(Inputs(spark, data_dir)).tables(), "table_name")
+
+
 def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of the register."""
     return verification.first_records(Inputs(spark, data_dir).register())

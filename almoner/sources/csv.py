@@ -6,10 +6,10 @@ file can still be split among many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from almoner.functions.columns import named
 from almoner.functions.numbers import is_number
 from almoner.functions.predicates import classify
 from almoner.operators.aggregates import group_aggregate
@@ -25,24 +25,28 @@ _UNSPLIT = "unsplit_line"
 _DIALECT = {"quote": '"', "escape": '"'}
 
 
-def read_lines(spark: SparkSession, path: str, skip_names_with: Sequence[str] = ()) -> DataFrame:
-    """The lines of the files at ``path``, except files whose name contains one of the given words.
-
-    Returns ``line_id``, ``file_name``, ``line_no`` (from 1 in each file) and ``line_text``. Every split of a file
-    numbers its own lines, and only the splits' sizes are brought together to turn those into line numbers.
-    """
-    text, url_name = spark.read.text(path), F.col("_metadata.file_name")
+def read_text(reader: DataFrameReader | DataStreamReader, path: str, skip_names_with: Sequence[str] = ()) -> DataFrame:
+    """Each line of the files at ``path``, with its file split. Files can be skipped by words in their name."""
+    text, url_name = reader.text(path), F.col("_metadata.file_name")
     for word in skip_names_with:
         text = text.where(~url_name.contains(word))
-    split = {"url_name": url_name, "split_start": F.col("_metadata.file_block_start")}
-    lines = checkpoint(text.select(F.monotonically_increasing_id().alias("line_id"), *named(split), "value"))
+    return text.select(url_name.alias("url_name"), F.col("_metadata.file_block_start").alias("split_start"), "value")
+
 
-    sizes = group_aggregate(lines, list(split), size=F.count("*"), first_id=F.min("line_id"))
+def number_lines(text: DataFrame) -> DataFrame:
+    """Turn the result of ``read_text`` into ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
+
+    Every split of a file numbers its own lines, and only the splits' sizes are brought together to turn
+    those into line numbers.
+    """
+    split = ["url_name", "split_start"]
+    lines = checkpoint(text.withColumn("line_id", F.monotonically_increasing_id()))
+    sizes = group_aggregate(lines, split, size=F.count("*"), first_id=F.min("line_id"))
     lines_before = total_before("size", Window.partitionBy("url_name").orderBy("split_start"))
     # Names come percent-encoded, but a plus sign in them is not an encoded space.
     file_name = F.url_decode(F.replace("url_name", F.lit("+"), F.lit("%2B")))
     shifts = sizes.select(*split, file_name.alias("file_name"), (lines_before + 1 - F.col("first_id")).alias("shift"))
-    return lines.join(as_lookup(shifts).frame, list(split)).select(
+    return lines.join(as_lookup(shifts).frame, split).select(
         "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
     )
 

@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they survive the loss of any executor.
 
-Everything goes under the folder that the cluster names in ``spark.checkpoint.dir``.
+Everything goes under the folder that the cluster names in ``spark.checkpoint.dir``, and is removed again
+when the application ends.
 """
 
 import json
@@ -30,14 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
     path = f"{shared_folder(spark)}/almoner-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
+    folder = Location(spark, path)
+    folder.create_folder()
+    folder.remove_on_exit()
     return path
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and store them, which also fixes their partitions and their order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _files_of(stored).remove_on_exit()
+    return stored
 
 
 def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,8 +58,12 @@ def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
 def temporary_checkpoint(df: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
     """A measured checkpoint whose files are removed after the block, for results as large as their input."""
     stored, figures = measured_checkpoint(df, **measures)
-    files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
     try:
         yield stored, figures
     finally:
-        Location(df.sparkSession, files).remove()
+        _files_of(stored).remove()
+
+
+def _files_of(stored: DataFrame) -> Location:
+    """The folder that Spark created for this one checkpoint."""
+    return Location(stored.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())

@@ -32,16 +32,32 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Create a folder that does not exist yet, to be removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def modified_at(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def full_path(self) -> str:
+        """The path in the one form that all ways of writing it share."""
+        return self._system.makeQualified(self._path).toString()
+
+    def create_folder(self) -> None:
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
+        """Delete it. Only for what the caller itself has made in this run."""
         self._system.delete(self._path, True)
 
+    def remove_on_exit(self) -> None:
+        """Delete it when the application ends. Only for what the caller itself has just made."""
+        self._system.deleteOnExit(self._path)
+
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern whose write ran to its end, sorted."""

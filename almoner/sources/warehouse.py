@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +43,10 @@ class Warehouse:
         _log.info("Wrote %s", path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def write_tables(self, frames: Mapping[str, DataFrame], layer: str) -> dict[str, DataFrame]:
-        """Store several tables at the same time, each under its name, and return the stored copies."""
-        copies = map_concurrently(self.spark, lambda name: self.write_table(frames[name], layer, name), frames)
-        return dict(zip(frames, copies, strict=True))
+    def write_tables(self, builders: Mapping[str, Callable[[], DataFrame]], layer: str) -> dict[str, DataFrame]:
+        """Build and store several tables at the same time, each under its name, and return the stored copies."""
+        copies = map_concurrently(self.spark, lambda name: self.write_table(builders[name](), layer, name), builders)
+        return dict(zip(builders, copies, strict=True))
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Add rows to a log."""
@@ -61,7 +61,9 @@ class Warehouse:
         batches = finished_folders(self.spark, self.path(layer, f"{name}/batch_id=*"))
         return self.spark.read.schema(schema).parquet(*batches)
 
-    def write_clustered(self, df: DataFrame, layer: str, name: str, partition_by: str, sort_by: Sequence[str]) -> DataFrame:
+    def write_clustered(
+        self, df: DataFrame, layer: str, name: str, partition_by: str, sort_by: Sequence[str]
+    ) -> DataFrame:
         """Store a table with one folder per value of a column, sorted within it so that filters skip most files.
 
         Tasks take ranges of the whole ordering, so a frequent value is written by many of them.

@@ -1,64 +1,78 @@
 """Loading delivered CSV lines as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.predicates import classify
+from almoner.functions.text import blank_to_null
 from almoner.model.tables import BENEFICIARIES, FILE_LINES_SCHEMA
+from almoner.operators.joins import as_lookup
 from almoner.plans import loading
 from almoner.plans.star import read_districts
 from almoner.session import run_concurrently
 from almoner.sources import csv
 from almoner.sources.inputs import FILE_LINES, Inputs
-from almoner.sources.scratch import checkpoint, temporary_checkpoint
+from almoner.sources.scratch import temporary_checkpoint
 from almoner.sources.warehouse import LIVE, QUARANTINE, Warehouse
 from almoner.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 INGESTED = "ingested_applicants"
 LOADED, MALFORMED, UNKNOWN_DISTRICT, INVALID = "loaded", "malformed", "unknown_district", "invalid"
 
+_LINE_COLUMNS = ("line_id", "file_name", "line_no", "outcome")
 _OUTCOME_SCHEMA = "line_id bigint, file_name string, outcome string, beneficiary_id string"
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Parse, clean and validate each arriving line, store it exactly once, and return every line's outcome.
 
     Valid rows are added to a typed table and all others to a quarantine. Unique keys are left to a later merge.
+    The lines come from the folder's table of lines or else from its CSV files, where a line's id is unique per file.
     """
-    warehouse = Warehouse(spark, out_dir)
-    districts = checkpoint(read_districts(Inputs(spark, data_dir)).select("district"))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    districts = as_lookup(read_districts(inputs).select("district")).frame
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        is_loaded = F.col("outcome") == LOADED
-        place = ("line_id", "file_name", "line_no", "outcome")
         with temporary_checkpoint(screen_lines(lines, districts), lines=F.count("*")) as (screened, _):
-            loaded = screened.where(is_loaded).select(*place, *BENEFICIARIES.columns)
-            refused = screened.where(~is_loaded).select(*place, "beneficiary_id", "reasons", "staged", "line_text")
+            judged = screened.withColumn("outcome", _outcome())
+            loaded, refused = loading.kept_applicants(judged, *_LINE_COLUMNS), _refused_lines(judged)
             run_concurrently(
                 spark,
                 lambda: warehouse.append_batch(loaded, LIVE, INGESTED, batch_id),
                 lambda: warehouse.append_batch(refused, QUARANTINE, INGESTED, batch_id),
             )
 
-    run_stream(read_stream(spark, data_dir, FILE_LINES, FILE_LINES_SCHEMA, pace), store, warehouse, INGESTED, pace)
+    def store_text(text: DataFrame, batch_id: int) -> None:
+        store(csv.number_lines(text), batch_id)
+
+    if inputs.lines_path(BENEFICIARIES):
+        run_stream(read_stream(spark, data_dir, FILE_LINES, FILE_LINES_SCHEMA, pace), store, warehouse, INGESTED, pace)
+    else:
+        run_stream(inputs.csv_text(pace.reader(spark), BENEFICIARIES), store_text, warehouse, INGESTED, pace)
     loaded, refused = (warehouse.read_batches(layer, INGESTED, _OUTCOME_SCHEMA) for layer in (LIVE, QUARANTINE))
     return loaded.unionByName(refused)
 
 
 def screen_lines(lines: DataFrame, districts: DataFrame) -> DataFrame:
-    """Each data line with its typed values, its ``outcome`` and the ``reasons`` for it."""
-    malformed = F.col("malformed")
+    """Each data line with the ``reasons`` against loading it, if there are any."""
     parsed = csv.parse_lines(lines.where(csv.is_data_line()), BENEFICIARIES.columns)
     screened = loading.screen_applicant_rows(parsed.withColumnRenamed("fields", "staged"), districts)
+    return screened.withColumn("reasons", F.when(F.col("malformed"), "wrong_field_count").otherwise(F.col("reasons")))
+
+
+def _outcome() -> Column:
     outcomes = [
-        (malformed, MALFORMED),
-        (loading.has_outcome(loading.DROPPED), UNKNOWN_DISTRICT),
-        (loading.has_outcome(loading.REJECTED), INVALID),
+        (F.col("malformed"), MALFORMED),
+        (loading.is_kept(), LOADED),
+        (loading.outcome() == loading.DROPPED, UNKNOWN_DISTRICT),
     ]
-    return screened.withColumns(
-        {
-            "outcome": classify(outcomes, LOADED),
-            "reasons": F.split(F.when(malformed, "wrong_field_count").otherwise(F.col("reasons")), " "),
-            "beneficiary_id": F.when(~malformed, F.col("beneficiary_id")),
-        }
+    return classify(outcomes, INVALID)
+
+
+def _refused_lines(judged: DataFrame) -> DataFrame:
+    person = F.when(~F.col("malformed"), blank_to_null("staged.beneficiary_id"))
+    return judged.where(~loading.is_kept()).select(
+        *_LINE_COLUMNS, person.alias("beneficiary_id"), F.split("reasons", " ").alias("reasons"), "staged", "line_text"
     )

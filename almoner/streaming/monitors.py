@@ -25,12 +25,21 @@ from almoner.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream
 from almoner.streaming.running_table import RunningTable
 
 ALERT_BELOW_SUCCESS_PCT = 85
-MONITORED_DEFECTS = ("bad_age", "over_income_cap", "outside_window", "bad_benefit", "active_without_ekyc", "critical_nulls")
+MONITORED_DEFECTS = (
+    "bad_age",
+    "over_income_cap",
+    "outside_window",
+    "bad_benefit",
+    "active_without_ekyc",
+    "critical_nulls",
+)
 
 _PARTS_OF_A_LARGE_TABLE = 16
 
 
-def stream_daily_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_applications(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the rows received and the different applications per day and district current."""
     day = ["application_date", "district"]
     forms = _arriving_applicants(spark, data_dir, pace, *day, "application_id")
@@ -38,26 +47,42 @@ def stream_daily_applications(spark: SparkSession, data_dir: str, out_dir: str |
     one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     received = usable.select(*day, one.alias("rows_received"), zero.alias("applications"))
     new = first_arrivals(usable, usable.columns).select(*day, zero.alias("rows_received"), one.alias("applications"))
-    return _keep_current(received.unionByName(new), _sums_by(day), Warehouse(spark, out_dir), "daily_applications", pace)
+    return _keep_current(
+        received.unionByName(new), _sums_by(day), Warehouse(spark, out_dir), "daily_applications", pace
+    )
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep running counts of defective rows per application channel."""
     defects = row_defects()
     tallies = {"rows_received": F.lit(True)} | {name: defects[name].eqNullSafe(True) for name in MONITORED_DEFECTS}
     applicants = _arriving_applicants(spark, data_dir, pace, "application_mode", *AUDITED_COLUMNS)
-    marks = applicants.select("application_mode", *named({name: tally.cast("bigint") for name, tally in tallies.items()}))
+    marks = applicants.select(
+        "application_mode", *named({name: tally.cast("bigint") for name, tally in tallies.items()})
+    )
     return _keep_current(marks, _sums_by(["application_mode"]), Warehouse(spark, out_dir), "quality_monitor", pace)
 
 
-def stream_latest_status(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_latest_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each person's current application status. An older update that arrives late replaces nothing."""
-    updates = read_stream(spark, data_dir, UPDATES, UPDATES_SCHEMA, pace).dropna(subset=["beneficiary_id", "application_status"])
-    statuses = updates.select(*folded("beneficiary_id"), "update_id", "changed_at", *folded("application_status", REASON))
-    return _keep_current(statuses, _latest_per_person, Warehouse(spark, out_dir), "latest_status", pace, _PARTS_OF_A_LARGE_TABLE)
+    updates = read_stream(spark, data_dir, UPDATES, UPDATES_SCHEMA, pace).dropna(
+        subset=["beneficiary_id", "application_status"]
+    )
+    statuses = updates.select(
+        *folded("beneficiary_id"), "update_id", "changed_at", *folded("application_status", REASON)
+    )
+    return _keep_current(
+        statuses, _latest_per_person, Warehouse(spark, out_dir), "latest_status", pace, _PARTS_OF_A_LARGE_TABLE
+    )
 
 
-def stream_bank_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_bank_failures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each bank's credited and failed transfers per day, with an alert where under 85 percent succeed."""
     updates = read_stream(spark, data_dir, UPDATES, UPDATES_SCHEMA, pace)
     transfers = updates.where(rows.transfer_credited() | rows.transfer_failed()).select(
@@ -76,11 +101,15 @@ def stream_bank_failures(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _arriving_applicants(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) -> DataFrame:
-    return read_leniently(read_stream(spark, data_dir, BENEFICIARIES.source_name, BENEFICIARIES.staged_schema, pace), *columns)
+    return read_leniently(
+        read_stream(spark, data_dir, BENEFICIARIES.source_name, BENEFICIARIES.staged_schema, pace), *columns
+    )
 
 
 def _keep_current(
-    changes: DataFrame, combine: Callable[[DataFrame], DataFrame], warehouse: Warehouse, name: str, pace: Pace, max_parts: int = 1
+    changes: DataFrame, combine: Callable[
+        [DataFrame], DataFrame
+    ], warehouse: Warehouse, name: str, pace: Pace, max_parts: int = 1
 ) -> DataFrame:
     table = RunningTable(warehouse.spark, warehouse.path(LIVE, name), changes.schema, combine, max_parts)
     run_stream(changes, table.upsert, warehouse, name, pace)

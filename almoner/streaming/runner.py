@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from almoner.operators.aggregates import group_aggregate
 from almoner.session import COMPILABLE_METHODS, session_settings
@@ -13,7 +14,9 @@ from almoner.sources.warehouse import STREAM_STATE, Warehouse
 
 # No row is ever too late, so state is never dropped. RocksDB keeps it on disk instead of on the executors' heaps.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -32,6 +35,9 @@ class Pace:
     interval: str | None = None
     max_batch_bytes: int = 64 * 1024**3
 
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        return spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
+
 
 CATCH_UP = Pace()
 
@@ -42,7 +48,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, schema: str, pac
     if Location(spark, path).is_file():
         # A file stream watches a folder or a pattern, so the file is given as a pattern that matches only itself.
         path = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", pace.max_batch_bytes).parquet(path)
+    return pace.reader(spark).schema(schema).parquet(path)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,13 +62,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.where("is_new").select(*keys)
 
 
-def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pace: Pace) -> None:
+def run_stream(
+    stream: DataFrame, sink: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pace: Pace
+) -> None:
     """Pass every batch's new and changed rows to the sink, going on from where the stream of this name last stopped.
 
     After a failure the last batch comes again with the same id and rows, and the sink must then replace it.
     """
     spark = stream.sparkSession
-    unset = {key: value for key, value in (_STATE_ON_DISK | COMPILABLE_METHODS).items() if spark.conf.get(key, None) is None}
+    unset = {
+        key: value for key, value in (_STATE_ON_DISK | COMPILABLE_METHODS).items() if spark.conf.get(key, None) is None
+    }
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
     with session_settings(spark, unset):

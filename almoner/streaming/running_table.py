@@ -23,7 +23,9 @@ class RunningTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame], max_parts: int = 1
+        self, spark: SparkSession, path: str, schema: StructType, combine: Callable[
+            [DataFrame], DataFrame
+        ], max_parts: int = 1
     ):
         self._spark = spark
         self._path = path

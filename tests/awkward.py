@@ -30,7 +30,14 @@ CHOICES = {
     "aadhaar_bank_linked_npci": ["Yes", "Yes", "No"],
     "ekyc_status": [*scheme.EKYC_STATES, "Completed", "Completed", "Completed"],
     "application_status": [*scheme.STATUSES, *scheme.OLD_STATUS_SPELLINGS, "Active", "Active", "Active", "Suspended?"],
-    "suspension_rejection_reason": [None, "Duplicate eKYC", "INCOME too high", "eKYC", "Pension, no domicile", "🙂" * 41],
+    "suspension_rejection_reason": [
+        None,
+        "Duplicate eKYC",
+        "INCOME too high",
+        "eKYC",
+        "Pension, no domicile",
+        "🙂" * 41,
+    ],
     "fraud_type_detected": [*scheme.FRAUD_TYPES, "None", "None", "None", "Forged"],
     "monthly_benefit_rs": [500, 1500],
     "installments_received": [0, 0, 1, 5, 17],
@@ -38,6 +45,10 @@ CHOICES = {
     "dbt_transfer_status": ["Credited Successfully", "Credited Successfully", "Failed - closed", "Not failed"],
     "first_payment_date": [None, date(2024, 6, 1), date(2024, 9, 8), date(2024, 9, 9), date(2026, 1, 1)],
     "grievance_filed": ["Yes", "No"],
+    "declared_gender": ["Female", "Female", "Male"],
+    "family_member_govt_employee": ["No", "No", "Yes"],
+    "income_tax_payer_in_family": ["No", "No", "Yes"],
+    "also_on_namo_shetkari_scheme": ["No", "No", "Yes"],
 }
 EXTREMES = {
     "application_date": [date(1, 1, 1), date(1582, 10, 10), date(2023, 8, 1), date(9999, 12, 31)],
@@ -73,7 +84,9 @@ def _person(rng, no, people):
     for name in ("beneficiary_id", "application_id", "bank_account_masked", "aadhaar_number_masked"):
         if rng.random() < (0.04 if name.endswith("_id") else 0.4):
             row[name] = made_up.record(rng.randrange(people if name != "aadhaar_number_masked" else 9))[name]
-    return {name: value.upper() if isinstance(value, str) and rng.random() < 0.03 else value for name, value in row.items()}
+    return {
+        name: value.upper() if isinstance(value, str) and rng.random() < 0.03 else value for name, value in row.items()
+    }
 
 
 def _extreme(rng, row):

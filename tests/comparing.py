@@ -51,7 +51,9 @@ def assert_same_rows(actual, expected):
     assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
     actual_rows, expected_rows = (
-        sorted(zip(*[table[name].to_pylist() for name in names], strict=True), key=_order) for table in (actual, expected)
+        sorted(
+            zip(*[table[name].to_pylist() for name in names], strict=True), key=_order
+        ) for table in (actual, expected)
     )
     assert len(actual_rows) == len(expected_rows)
     for found, wanted in zip(actual_rows, expected_rows, strict=True):

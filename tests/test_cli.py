@@ -12,13 +12,27 @@ def test_list_describes_every_entry_point(capsys):
 
 
 def test_run_stores_a_job_and_saves_its_result(spark, small_dir, tmp_path):
-    main(["run", "load_budgets", "--data", small_dir, "--out", str(tmp_path), "--save", f"{tmp_path}/r", "--format", "csv"])
+    main(
+        [
+            "run",
+            "load_budgets",
+            "--data",
+            small_dir,
+            "--out",
+            str(tmp_path),
+            "--save",
+            f"{tmp_path}/r",
+            "--format",
+            "csv",
+        ]
+    )
     assert (tmp_path / "core" / "dim_budget" / "_SUCCESS").exists()
     assert next((tmp_path / "r").glob("*.csv")).read_text(encoding="utf-8").startswith("budget_id,fiscal_year,")
 
 
 def test_sql_sees_the_views_and_the_tables(spark, small_dir, capsys):
-    statement = "SELECT sum(beneficiary_count) = (SELECT count(*) FROM fact_beneficiaries) AS ties FROM v_status_breakdown"
+    records = "SELECT count(*) FROM fact_beneficiaries"
+    statement = f"SELECT sum(beneficiary_count) = ({records}) AS ties FROM v_status_breakdown"
     main(["sql", "--data", small_dir, statement])
     assert "|true|" in capsys.readouterr().out
 

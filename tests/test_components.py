@@ -52,7 +52,9 @@ def test_rows_link_through_any_of_three_keys_but_not_through_nulls(spark):
     assert grouped(tuples(linked_groups(table, "id", [["k"], ["l"], ["m"]]))) == [[1, 2, 3, 4], [7, 8]]
 
 
-@pytest.mark.parametrize(("session", "folder"), [("spark", "medium_dir"), ("shuffling", "awkward_dir"), ("spark", "empty_dir")])
+@pytest.mark.parametrize(
+    ("session", "folder"), [("spark", "medium_dir"), ("shuffling", "awkward_dir"), ("spark", "empty_dir")]
+)
 def test_registration_clusters_equal_a_search(request, session, folder):
     data_dir = request.getfixturevalue(folder)
     records = {row["record_id"]: row for row in stated_result(data_dir, "folded_register").to_pylist()}

@@ -15,10 +15,28 @@ def parse(spark, files):
 
 
 def test_lines_split_as_python_splits_them_wherever_they_are_cut(spark):
-    fields = ["", "x", " x ", "#", "\\", "None", "₹🙂", '""', '" "', '"x,y"', '""""', '"x""y"', '""","""', '"\\"', '"\\"""']
+    fields = [
+        "",
+        "x",
+        " x ",
+        "#",
+        "\\",
+        "None",
+        "₹🙂",
+        '""',
+        '" "',
+        '"x,y"',
+        '""""',
+        '"x""y"',
+        '""","""',
+        '"\\"',
+        '"\\"""',
+    ]
     whole = [",".join(row) for row in product(fields, repeat=3)] + ["x,x,x,", "x,x,x,x"]
     lines = sorted({line[:end] for line in whole for end in range(1, len(line) + 1)})
-    found = tuples(parse(spark, {"f": ["header", *lines]}), "line_no", "malformed", "fields.a", "fields.b", "fields.c")[1:]
+    found = tuples(
+        parse(spark, {"f": ["header", *lines]}), "line_no", "malformed", "fields.a", "fields.b", "fields.c"
+    )[1:]
 
     for line, (_, malformed, *values) in zip(lines, found, strict=True):
         expected = [field or None for field in next(python_csv.reader([line]))]
@@ -46,12 +64,14 @@ def test_a_file_is_refused_from_its_101st_malformed_line(spark):
 def test_lines_are_numbered_across_the_splits_of_a_file(shuffling, tmp_path):
     shuffling.conf.set("spark.sql.files.maxPartitionBytes", "900")
     shuffling.conf.set("spark.sql.files.openCostInBytes", "0")
-    files = {name: ["" if no % 50 == 0 else f"{name} – {no}" for no in range(1, 400)] for name in ("a.csv", "b +%é.csv")}
+    files = {
+        name: ["" if no % 50 == 0 else f"{name} – {no}" for no in range(1, 400)] for name in ("a.csv", "b +%é.csv")
+    }
     for (name, lines), line_end in zip(files.items(), ("\n", "\r\n"), strict=True):
         (tmp_path / name).write_bytes(line_end.join(lines).encode("utf-8-sig"))
     (tmp_path / "notes.csv").write_text("skipped")
 
-    lines = csv.read_lines(shuffling, f"{tmp_path}/*.csv", skip_names_with=["notes"])
+    lines = csv.number_lines(csv.read_text(shuffling.read, f"{tmp_path}/*.csv", skip_names_with=["notes"]))
 
     expected = [(name, no, text) for name, texts in files.items() for no, text in enumerate(texts, 1)]
     assert tuples(lines, "file_name", "line_no", "line_text") == expected

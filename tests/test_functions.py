@@ -73,11 +73,15 @@ def test_decimals_round_half_away_from_zero_before_the_range_is_tested(spark):
 @given(st.lists(st.tuples(st.integers(-(10**12), 10**12), st.integers(-(10**18), 10**18)), min_size=50, max_size=80))
 def test_percentages_round_the_exact_fraction(spark, pairs):
     on_the_edge = [(201, 20_000), (-201, 20_000), (201 * 10**14, 20_000 * 10**14 + 1), (1, 0)]
-    found = frame(spark, pairs + on_the_edge, "a bigint, b bigint").select(numbers.percent("a", "b", digits=18).alias("p"))
+    found = frame(spark, pairs + on_the_edge, "a bigint, b bigint").select(
+        numbers.percent("a", "b", digits=18).alias("p")
+    )
     assert values(found, "p") == [rounded(Fraction(100 * a, b), 2) if b else None for a, b in pairs + on_the_edge]
 
 
-@pytest.mark.parametrize(("inputs", "mean"), [([1, 2], 1), ([-1, -2], -1), ([None], None), ([2**31 - 1] * 3, 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("inputs", "mean"), [([1, 2], 1), ([-1, -2], -1), ([None], None), ([2**31 - 1] * 3, 2**31 - 1)]
+)
 def test_integer_average_is_cut_toward_zero(spark, inputs, mean):
     assert apply(spark, numbers.integer_average("x"), inputs, "int") == [mean]
 
@@ -85,7 +89,9 @@ def test_integer_average_is_cut_toward_zero(spark, inputs, mean):
 def calendar_day(written):
     if found := re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)", written):
         year, month, day = found.groups()
-    elif found := re.fullmatch(r"(\d\d?)-(\d\d?)-(\d{4})", written) or re.fullmatch(r"(\d\d?)/(\d\d?)/(\d{4})", written):
+    elif found := re.fullmatch(r"(\d\d?)-(\d\d?)-(\d{4})", written) or re.fullmatch(
+        r"(\d\d?)/(\d\d?)/(\d{4})", written
+    ):
         day, month, year = found.groups()
     else:
         return None
@@ -98,8 +104,12 @@ def calendar_day(written):
 def test_dates_are_calendar_days_in_one_of_three_forms(spark):
     forms = ("{y}-{m:02}-{d:02}", "{y}-{m}-{d}", "{d}-{m}-{y}", "{d:02}/{m:02}/{y}", "{d}/{m}-{y}", "{y}/{m:02}/{d:02}")
     years = ("0000", "0001", "1582", "1900", "2023", "2024", "9999", "24", "12024")
-    written = [form.format(y=y, m=m, d=d) for form in forms for y in years for m in (0, 2, 10, 13) for d in (0, 9, 29, 31, 32)]
-    assert_maps(spark, dates.to_date_or_null("x"), {text: calendar_day(text) for text in [*written, "2024", "2024-07-01\n"]})
+    written = [
+        form.format(y=y, m=m, d=d) for form in forms for y in years for m in (0, 2, 10, 13) for d in (0, 9, 29, 31, 32)
+    ]
+    assert_maps(
+        spark, dates.to_date_or_null("x"), {text: calendar_day(text) for text in [*written, "2024", "2024-07-01\n"]}
+    )
 
 
 def test_fiscal_years_begin_in_april(spark):
@@ -116,7 +126,10 @@ def test_month_names_are_written_in_full(spark):
 def test_the_utc_day_ignores_the_session_time_zone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    instants = [datetime(2026, 1, 1, 23, 59, 59, 999_999, timezone.utc), datetime(1969, 12, 31, 23, 59, 59, 1, timezone.utc)]
+    instants = [
+        datetime(2026, 1, 1, 23, 59, 59, 999_999, timezone.utc),
+        datetime(1969, 12, 31, 23, 59, 59, 1, timezone.utc),
+    ]
     assert_maps(session, dates.utc_day("x"), {instant: instant.date() for instant in instants}, "timestamp")
 
 

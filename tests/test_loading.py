@@ -34,7 +34,11 @@ def test_every_row_is_kept_or_quarantined_with_all_its_reasons(request, session,
     )
     refused = [
         (applicant(1, district="Nowhere"), "dropped", ["no_parent:district"]),
-        (applicant(2, age_at_application="66", bank_name=""), "rejected", ["check:age_at_application", "missing:bank_name"]),
+        (
+            applicant(2, age_at_application="66", bank_name=""),
+            "rejected",
+            ["check:age_at_application", "missing:bank_name"],
+        ),
         (applicant(3, first_payment_date="31-09-2024"), "rejected", ["unreadable:first_payment_date"]),
         (applicant(4, ifsc_code="Z" * 16), "rejected", ["too_long:ifsc_code", "repeated:application_id"]),
         (applicant(5, application_id=" a-4"), "rejected", ["repeated:application_id"]),
@@ -67,7 +71,9 @@ def test_records_are_numbered_from_one_without_gaps(spark, medium_dir):
 def test_a_strict_load_skips_unknown_districts_and_aborts_on_anything_else(spark, tmp_path):
     out_dir = tmp_path / "out"
     sound = [applicant(1), applicant(2), applicant(3, district=None, age_at_application="9")]
-    loaded = loading.load_all_or_nothing(spark, made_up.write_delivery(tmp_path / "sound", raw_beneficiaries=sound), str(out_dir))
+    loaded = loading.load_all_or_nothing(
+        spark, made_up.write_delivery(tmp_path / "sound", raw_beneficiaries=sound), str(out_dir)
+    )
     assert tuples(loaded)[-1] == ("fact_beneficiaries", 3, 1, 0, "loaded", 2)
 
     flawed = made_up.write_delivery(
@@ -98,7 +104,9 @@ def csv_dir(tmp_path_factory):
         "budget_allocation_v2.csv": [made_up.budget()],
     }
     for name, rows in files.items():
-        (folder / name).write_text("\n".join([",".join(rows[0]), *map(made_up.csv_line, rows)]) + "\n", encoding="utf-8")
+        (folder / name).write_text(
+            "\n".join([",".join(rows[0]), *map(made_up.csv_line, rows)]) + "\n", encoding="utf-8"
+        )
     return str(folder)
 
 
@@ -107,8 +115,14 @@ def test_staging_csv_files_keeps_malformed_lines_and_names_refused_files(spark,
 
     warehouse = Warehouse(spark, str(tmp_path))
     assert staged.columns == ["line_id", "file_name", *BENEFICIARIES.columns]
-    assert tuples(staged, "beneficiary_id", "bank_name") == [("B-1", 'The "First", Ltd'), ("B-2", "First Bank"), ("B-3", "First Bank")]
-    malformed = tuples(warehouse.read_table(QUARANTINE, "beneficiaries_malformed_lines"), "file_name", "line_no", "line_text")
+    assert tuples(staged, "beneficiary_id", "bank_name") == [
+        ("B-1", 'The "First", Ltd'),
+        ("B-2", "First Bank"),
+        ("B-3", "First Bank"),
+    ]
+    malformed = tuples(
+        warehouse.read_table(QUARANTINE, "beneficiaries_malformed_lines"), "file_name", "line_no", "line_text"
+    )
     assert malformed == [("north.csv", 3, '"B-9,A-9"'), *[("ruined.csv", no, "x") for no in range(3, 104)]]
     assert tuples(warehouse.read_table(QUARANTINE, "beneficiaries_refused_files"), "file_name") == [("ruined.csv",)]
     assert run_report(tmp_path, "stage_beneficiaries")["refused_files"] == 1
@@ -135,5 +149,9 @@ def test_a_rebuild_repairs_a_stopped_run_and_serves_reports(spark, csv_dir, tmp_
         "fact_beneficiaries": 2,
         "dq_results": 12,
     }
-    assert tuples(spark.sql("SELECT district, total_applications FROM v_district_kpis")) == [("northam", 1), ("southam", 1)]
+    assert tuples(spark.sql("SELECT district, total_applications FROM v_district_kpis")) == [
+        ("northam", 1),
+        ("southam", 1),
+    ]
     assert tuples(division_suspension_rank(spark, str(tmp_path))) == [("upland", 2, 1, 1, 50, 1)]
+    assert tuples(rebuild.warehouse_rebuild(spark, f"file://{tmp_path}/", str(tmp_path))) == first

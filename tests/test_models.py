@@ -5,12 +5,10 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from almoner.jobs import models as jobs
-from almoner.operators import clustering
 from almoner.plans import models
-from almoner.sources.warehouse import MODELS
+from almoner.sources.warehouse import Warehouse
 from tests import made_up
 from tests.comparing import run_sql, stated_result, tuples
 
@@ -65,16 +63,20 @@ def test_suspension_risk_is_calibrated_and_as_good_as_a_plain_model(suspension_r
 
 
 def test_held_out_outcomes_do_not_reach_the_model(spark, suspension_run, medium_dir, tmp_path):
-    flipped = altered_copy(medium_dir, tmp_path, lambda row: {} if row["record_id"] % 5 else {"application_status": "Suspended"})
+    flipped = altered_copy(
+        medium_dir, tmp_path, lambda row: {} if row["record_id"] % 5 else {"application_status": "Suspended"}
+    )
     assert np.allclose(by_record(jobs.suspension_risk_model(spark, flipped)).risk, suspension_run[0].risk, atol=1e-8)
 
 
 def test_the_saved_model_scores_later_applicants_with_unseen_labels(spark, suspension_run, medium_dir):
     scored, out_dir = suspension_run
-    model = PipelineModel.load(str(out_dir / MODELS / jobs.SUSPENSION_MODEL))
+    model = jobs.read_suspension_model(Warehouse(spark, str(out_dir)))
     (known,) = run_sql(medium_dir, "FROM beneficiary_register ORDER BY record_id LIMIT 1").to_pylist()
     later = [known | {"record_id": 1, "district": known["district"].swapcase()}, made_up.record(2)]
-    risks = by_record(models.score_suspension_risk(model, made_up.frame(spark, later, "beneficiary_register"))).risk
+    risks = by_record(
+        made_up.frame(spark, later, "beneficiary_register").withColumn("risk", models.suspension_risk(model))
+    ).risk
     assert risks[0] == pytest.approx(scored.risk[0]) and 0 < risks[1] < 1
 
 
@@ -82,7 +84,9 @@ def test_fraud_scores_are_good_ordered_and_blind_to_their_own_label(spark, mediu
     register, scored = read_register(medium_dir), by_record(jobs.fraud_risk_model(spark, medium_dir))
     folds, plain = np.arange(len(register)) % 5, np.zeros(len(register))
     for fold in range(5):
-        plain[folds == fold] = plain_logistic_scores(register, models.FRAUD_CATEGORIES, register.is_fraud, folds != fold)[folds == fold]
+        plain[folds == fold] = plain_logistic_scores(
+            register, models.FRAUD_CATEGORIES, register.is_fraud, folds != fold
+        )[folds == fold]
 
     assert scored.is_fraud.equals(register.is_fraud) and np.isfinite(scored.score).all()
     assert area_under_roc(register.is_fraud, scored.score) >= area_under_roc(register.is_fraud, plain) - 0.04
@@ -93,7 +97,9 @@ def test_fraud_scores_are_good_ordered_and_blind_to_their_own_label(spark, mediu
 
     chosen = queue.index[-1]
     forged = {register.record_id[chosen]: {"fraud_type_detected": "Forged"}}
-    rescored = by_record(jobs.fraud_risk_model(spark, altered_copy(medium_dir, tmp_path, lambda row: forged.get(row["record_id"], {}))))
+    rescored = by_record(
+        jobs.fraud_risk_model(spark, altered_copy(medium_dir, tmp_path, lambda row: forged.get(row["record_id"], {})))
+    )
     assert rescored.score[chosen] == pytest.approx(scored.score[chosen], rel=1e-6)
     assert not np.allclose(rescored.score, scored.score)
 
@@ -133,9 +139,9 @@ def test_fewer_segments_are_used_only_for_fewer_different_points(spark, tmp_path
     assert tuples(segmented) == [pytest.approx((no, segment, 0)) for no, segment in enumerate([1, 2, 2, 1, 3])]
 
 
-def test_rare_points_that_the_seeding_misses_still_get_their_segments(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(clustering, "_SEEDING_ROWS", 3)
-    register = [made_up.record(no, age_at_application=30 + max(0, no - 395)) for no in range(400)]
+@pytest.mark.parametrize("rare_incomes", [(1, 2, 3, 4), (1, 2, 3, 400_000)])
+def test_rare_points_that_lie_close_together_still_get_their_segments(spark, tmp_path, rare_incomes):
+    register = [made_up.record(no, annual_family_income_rs=rs) for no, rs in enumerate([*[0] * 396, *rare_incomes])]
     segmented = jobs.applicant_segments(spark, made_up.write_tables(tmp_path, beneficiary_register=register))
     assert tuples(segmented.groupBy("segment").count()) == [(1, 396), (2, 1), (3, 1), (4, 1), (5, 1)]
 

@@ -30,7 +30,9 @@ def test_a_surrogate_key_follows_the_order_across_partitions(shuffling):
 @pytest.mark.parametrize("offset", [0, 200, 9_990, 10_095, 20_000])
 def test_early_deep_and_missing_pages(spark, offset):
     shown = ordering.page(spark.range(10_100), [F.desc("id")], offset, 20)
-    assert [tuple(row) for row in shown.collect()] == [(10_100 - place, place) for place in range(1, 10_101)][offset:][:20]
+    assert [tuple(row) for row in shown.collect()] == [
+        (10_100 - place, place) for place in range(1, 10_101)
+    ][offset:][:20]
 
 
 def test_running_totals_carry_across_blocks(spark):
@@ -41,14 +43,18 @@ def test_running_totals_carry_across_blocks(spark):
 
 
 def test_equal_counts_share_a_rank_and_leave_a_gap(spark):
-    counts = frame(spark, [("g", "a", 5), ("g", "b", 5), ("g", None, 2), ("h", "a", 1)], "g string, label string, n int")
+    counts = frame(
+        spark, [("g", "a", 5), ("g", "b", 5), ("g", None, 2), ("h", "a", 1)], "g string, label string, n int"
+    )
     ranked = ordering.rank_by_count(counts, ["g"], "n")
     assert tuples(ranked) == [("g", None, 2, 3, 12), ("g", "a", 5, 1, 12), ("g", "b", 5, 1, 12), ("h", "a", 1, 1, 1)]
 
 
 def test_reindex_drops_unlisted_labels_and_adds_absent_ones(spark):
     summary = frame(spark, [("b", 2), ("z", 9)], "label string, n int")
-    assert tuples(ordering.reindex(summary, "label", ["b", "a"]), "position", "label", "n") == [(1, "b", 2), (2, "a", None)]
+    assert tuples(
+        ordering.reindex(summary, "label", ["b", "a"]), "position", "label", "n"
+    ) == [(1, "b", 2), (2, "a", None)]
 
 
 def test_rates_that_are_equal_only_when_rounded_do_not_tie(spark):
@@ -64,8 +70,12 @@ def test_a_centred_mean_needs_its_whole_window(spark):
 @pytest.mark.parametrize("slice_width", [None, 1, 7, 1000])
 def test_neighbours_are_the_same_however_a_key_is_sliced(spark, slice_width):
     rng = random.Random(2)
-    series = {key: [(at, rng.choice([None, "x", "y"])) for at in sorted(rng.sample(range(-50, 150), 60))] for key in "ab"}
-    rows = frame(spark, [(key, *step) for key, steps in series.items() for step in steps], "key string, at int, state string")
+    series = {
+        key: [(at, rng.choice([None, "x", "y"])) for at in sorted(rng.sample(range(-50, 150), 60))] for key in "ab"
+    }
+    rows = frame(
+        spark, [(key, *step) for key, steps in series.items() for step in steps], "key string, at int, state string"
+    )
     slice_by = F.floor(F.col("at") / slice_width) if slice_width else None
 
     found = sequences.with_neighbours(rows, "key", "at", ["state"], slice_by)

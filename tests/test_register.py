@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from almoner.jobs import register as jobs
-from almoner.plans import changes
-from almoner.sources.inputs import Inputs
+from almoner.jobs.loading import load_beneficiaries
+from almoner.plans.history import status_history
+from almoner.sources.inputs import REGISTER, Inputs
 from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
 from tests import made_up
 from tests.comparing import assert_same_rows, physical_plan, stated_result, tuples
@@ -39,9 +40,11 @@ def test_a_merge_sorts_rows_into_outcomes_and_a_second_one_changes_nothing(spark
     ]
     ids = [no for (no,) in tuples(merged, "record_id")]
     assert ids[:4] == [10, 20, 30, 40] and 40 < ids[4] < ids[5]
-    warehouse = Warehouse(spark, out_dir)
-    assert tuples(warehouse.read_table(QUARANTINE, "upsert_rejected"), "beneficiary_id", "reasons") == [("B-3", ["check:area_type"])]
-    assert tuples(warehouse.read_table(QUARANTINE, "upsert_set_aside"), "beneficiary_id") == [("B-30",)]
+    unmerged = Warehouse(spark, out_dir).read_table(QUARANTINE, jobs.UNMERGED_ROWS)
+    assert tuples(unmerged, "beneficiary_id", "reasons") == [
+        ("B-3", ["check:area_type"]),
+        ("B-30", ["held_by_another:application_id"]),
+    ]
 
     current = merged.drop("old_record_id", "outcome")
     register = [row.asDict() for row in current.collect()]
@@ -70,12 +73,28 @@ def test_updates_apply_column_by_column_and_strays_are_kept_aside(spark, tmp_pat
         (2, "B-2", "Active", "Stays", "Completed", "Credited Successfully", 0),
     ]
     warehouse = Warehouse(spark, str(tmp_path))
-    assert set(record(1)) <= set(warehouse.read_version(CORE, jobs.UPDATED).columns)
+    assert set(record(1)) <= set(warehouse.read_version(CORE, REGISTER).columns)
     assert tuples(warehouse.read_table(QUARANTINE, "unmatched_updates"), "update_id") == [(6,), (7,)]
 
 
+def test_a_warehouse_serves_what_its_last_load_merge_or_update_left(spark, tmp_path):
+    def served():
+        return tuples(Inputs(spark, out_dir).register(), "beneficiary_id", "application_status")
+
+    out_dir = str(tmp_path / "warehouse")
+    first, second = (made_up.write_delivery(tmp_path / f"in{no}", raw_beneficiaries=[applicant(no)]) for no in (1, 2))
+    feed = made_up.write_tables(tmp_path / "feed", beneficiary_updates=[update(1, "B-2", 0, application_status="Gone")])
+
+    load_beneficiaries(spark, first, out_dir)
+    jobs.register_upsert(spark, second, out_dir)
+    jobs.apply_status_updates(spark, feed, out_dir)
+    assert served() == [("B-1", "Active"), ("B-2", "Gone")]
+    load_beneficiaries(spark, second, out_dir)
+    assert served() == [("B-2", "Active")]
+
+
 def test_history_is_the_same_when_busy_people_are_handled_in_slices(spark, awkward_dir):
-    history = changes.status_history(Inputs(spark, awkward_dir).updates(), hot_person_updates=8)
+    history = status_history(Inputs(spark, awkward_dir).updates(), hot_person_updates=8)
     assert "Union" in physical_plan(history)
     assert_same_rows(history.toArrow(), stated_result(awkward_dir, "status_history"))
 

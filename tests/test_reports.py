@@ -53,24 +53,38 @@ def test_incomes_at_the_cap_warn_before_they_fail(spark, over_cap, status):
 
 
 def test_the_audit_table_is_recreated_and_the_staging_log_grows(spark, tmp_path):
-    register = [record(no, beneficiary_id="Same", age_at_application=20, total_amount_received_rs=9_999_999) for no in range(3)]
+    register = [
+        record(no, beneficiary_id="Same", age_at_application=20, total_amount_received_rs=9_999_999) for no in range(3)
+    ]
     data_dir = made_up.write_tables(tmp_path / "in", beneficiary_register=register, raw_beneficiaries=[applicant(1)])
     for _ in range(2):
         audit.quality_audit(spark, data_dir, str(tmp_path))
         audit.staging_quality_audit(spark, data_dir, str(tmp_path))
 
     warehouse = Warehouse(spark, str(tmp_path))
-    logged = tuples(warehouse.read_table(AUDIT, audit.RESULTS), "check_id", "expected_value", "actual_text", "rows_affected")
+    logged = tuples(
+        warehouse.read_table(AUDIT, audit.RESULTS), "check_id", "expected_value", "actual_text", "rows_affected"
+    )
     assert len(logged) == 12
     assert logged[:3] == [(1, "500000", "3", 3), (2, "0", "1", 1), (3, "0", "3 out-of-range", 3)]
     assert logged[-1] == (12, "5000000000 to 20000000000", "₹2 Cr", None)
-    assert json.loads((tmp_path / "run_reports" / "quality_audit.json").read_text()) == {"FAIL": 4, "PASS": 7, "WARN": 1}
-    assert tuples(warehouse.read_table(AUDIT, audit.STAGING_LOG).groupBy("run_timestamp").count(), "count") == [(12,), (12,)]
+    assert json.loads((tmp_path / "run_reports" / "quality_audit.json").read_text()) == {
+        "FAIL": 4,
+        "PASS": 7,
+        "WARN": 1,
+    }
+    assert tuples(
+        warehouse.read_table(AUDIT, audit.STAGING_LOG).groupBy("run_timestamp").count(), "count"
+    ) == [(12,), (12,)]
 
 
 def test_segments_are_flagged_on_their_rounded_rate(spark):
     active_of_20000 = {"a": 13_998, "b": 13_999, "c": 14_398, "d": 14_399}
-    template = frame(spark, [record(0, marital_status=name, ration_card_type=scheme.YELLOW_CARD) for name in "abcd"], "beneficiary_register")
+    template = frame(
+        spark,
+        [record(0, marital_status=name, ration_card_type=scheme.YELLOW_CARD) for name in "abcd"],
+        "beneficiary_register",
+    )
     limit = F.create_map(*[F.lit(value) for pair in active_of_20000.items() for value in pair])[F.col("marital_status")]
     register = template.withColumn("no", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
     register = register.withColumn("application_status", F.when(F.col("no") <= limit, "Active").otherwise("Other"))
@@ -82,8 +96,17 @@ def test_a_change_exactly_on_a_bound_is_normal(spark, tmp_path):
     paid = [5_000_000, 5_500_000, 6_000_001, 5_000_001, 4_000_000]
     runs = [made_up.installment(no, beneficiaries_paid=str(people)) for no, people in enumerate(paid, 1)]
     runs.append(made_up.installment(6, amount_per_beneficiary_rs="3000"))
-    classes = values(installment_trend(spark, made_up.write_delivery(tmp_path, raw_installments=runs)), "month_classification")
-    assert [label.split(" —")[0] for label in classes] == ["Normal", "Normal", "Major Surge", "Normal", "Major Drop", "Double Payment Month"]
+    classes = values(
+        installment_trend(spark, made_up.write_delivery(tmp_path, raw_installments=runs)), "month_classification"
+    )
+    assert [label.split(" —")[0] for label in classes] == [
+        "Normal",
+        "Normal",
+        "Major Surge",
+        "Normal",
+        "Major Drop",
+        "Double Payment Month",
+    ]
 
 
 def test_banks_need_more_than_the_minimum_and_are_flagged_strictly_below(spark):
@@ -94,7 +117,10 @@ def test_banks_need_more_than_the_minimum_and_are_flagged_strictly_below(spark):
         for no in range(total)
     ]
     rates = exploration.bank_rates(frame(spark, rows, "raw_beneficiaries"), min_rows=19)
-    assert tuples(rates, "bank_name", "dbt_rate", "below_threshold") == [("below", 80, True), ("on the line", 85, False)]
+    assert tuples(rates, "bank_name", "dbt_rate", "below_threshold") == [
+        ("below", 80, True),
+        ("on the line", 85, False),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -134,7 +160,9 @@ def test_distinct_estimates_are_close_to_the_exact_counts(spark, request, folder
     for grain, district, row_count, *estimates in found:
         members = groups[grain, district]
         keys = [("beneficiary_id",), ("ifsc_code", "bank_account_masked")]
-        exact = [sum(None not in value for value in {tuple(row[name] for name in key) for row in members}) for key in keys]
+        exact = [
+            sum(None not in value for value in {tuple(row[name] for name in key) for row in members}) for key in keys
+        ]
         assert row_count == len(members)
         assert estimates == pytest.approx(exact, rel=0.03, abs=1)
 
@@ -154,4 +182,6 @@ def test_quartile_estimates_are_within_one_percent_of_the_ranks(spark, request,
         incomes = sorted(groups[district, area])
         assert (n, smallest, largest) == (len(incomes), incomes[0], incomes[-1])
         for p, estimate in zip((0.25, 0.5, 0.75), quartiles, strict=True):
-            assert incomes[max(math.floor((p - 0.01) * n) - 1, 0)] <= estimate <= incomes[min(math.ceil((p + 0.01) * n), n - 1)]
+            assert incomes[max(math.floor((p - 0.01) * n) - 1, 0)] <= estimate <= incomes[
+                min(math.ceil((p + 0.01) * n), n - 1)
+            ]

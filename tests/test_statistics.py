@@ -12,7 +12,9 @@ from tests.made_up import frame
 
 
 def nearly(rows, rel):
-    return [tuple(pytest.approx(value, rel=rel) if isinstance(value, float) else value for value in row) for row in rows]
+    return [
+        tuple(pytest.approx(value, rel=rel) if isinstance(value, float) else value for value in row) for row in rows
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,9 @@ def samples(spark, groups):
 @pytest.mark.parametrize("few_values", [False, True])
 def test_quantiles_equal_numpy(samples, groups, few_values):
     points = {"least": 0.0, "q1": 0.25, "p90": 0.9, "most": 1.0}
-    found = tuples(distributions.exact_quantiles(distributions.frequencies(samples, "x", ["g"]), ["g"], points, few_values))
+    found = tuples(
+        distributions.exact_quantiles(distributions.frequencies(samples, "x", ["g"]), ["g"], points, few_values)
+    )
     assert found.pop() == ("void", None, None, None, None)
     for (name, *quantiles), values in zip(found, groups.values(), strict=True):
         assert quantiles == pytest.approx(np.quantile(values, list(points.values())), rel=1e-12), name
@@ -63,9 +67,13 @@ def test_whiskers_end_at_values_within_the_fences_but_never_inside_the_box(spark
 def test_correlations_use_the_complete_rows_of_each_pair(spark):
     rng = np.random.default_rng(4)
     base = rng.integers(0, 100, 200)
-    table = pd.DataFrame({"a": base + 2 * 10**9, "b": rng.integers(0, 50, 200) - base, "flat": 1500, "void": None}, dtype="Int64")
+    table = pd.DataFrame(
+        {"a": base + 2 * 10**9, "b": rng.integers(0, 50, 200) - base, "flat": 1500, "void": None}, dtype="Int64"
+    )
     table = table.mask(rng.random(table.shape) < 0.2)
-    rows = frame(spark, table.astype(object).where(table.notna(), None).to_dict("records"), "a int, b int, flat int, void int")
+    rows = frame(
+        spark, table.astype(object).where(table.notna(), None).to_dict("records"), "a int, b int, flat int, void int"
+    )
 
     found = tuples(moments.correlation_matrix(rows.repartition(7), list(table)))
 
@@ -101,7 +109,9 @@ def test_payout_regression_equals_numpy(spark, request, folder):
     for division, rows in register[register.is_active].groupby("division"):
         days = [(day - made_up.date(2024, 7, 1)).days for day in rows.application_date]
         unlinked = rows.aadhaar_bank_linked_npci == "no"
-        design = np.column_stack([np.ones(len(rows)), days, unlinked, rows.age_at_application, rows.annual_family_income_rs / 1e5])
+        design = np.column_stack(
+            [np.ones(len(rows)), days, unlinked, rows.age_at_application, rows.annual_family_income_rs / 1e5]
+        )
         coefficients, (residual,), *_ = np.linalg.lstsq(design, rows.amount)
         expected.append((division, len(rows), *coefficients, 1 - residual / rows.amount.var(ddof=0) / len(rows)))
     assert tuples(payout_regression(spark, data_dir)) == nearly(expected, rel=1e-8)
@@ -115,7 +125,9 @@ def raked_record_by_record(data_dir):
     present = rows.drop_duplicates("district")
     urban = (present.population * present.approx_urban_pct / 100).sum()
     steps = [(rows.area_type == "urban", urban), (rows.area_type == "rural", present.population.sum() - urban)]
-    steps += [(rows.district == name, people) for name, people in zip(present.district, present.population, strict=True)]
+    steps += [
+        (rows.district == name, people) for name, people in zip(present.district, present.population, strict=True)
+    ]
     for members, target in steps * 25:
         if total := rows.weight[members].sum():
             rows.loc[members, "weight"] *= target / total

@@ -15,7 +15,9 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write_version(spark.range(2), CORE, "t")
     with pytest.raises(Exception, match="stopped halfway"):
-        warehouse.write_version(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped halfway").isNull()), CORE, "t")
+        warehouse.write_version(
+            spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped halfway").isNull()), CORE, "t"
+        )
     assert tuples(warehouse.read_version(CORE, "t")) == [(0,), (1,)]
 
     warehouse.write_version(spark.range(1), CORE, "t")

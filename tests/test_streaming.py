@@ -54,9 +54,15 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, tmp_path,
 
 def test_ingest_stores_typed_rows_and_explains_the_rest(spark, tmp_path):
     # Made-up lines, three of them damaged on purpose.
-    rows = [made_up.applicant(1, area_type=" RURAL"), made_up.applicant(2, district="Nowhere"), made_up.applicant(3, bank_name="")]
+    rows = [
+        made_up.applicant(1, area_type=" RURAL"),
+        made_up.applicant(2, district="Nowhere"),
+        made_up.applicant(3, bank_name=""),
+    ]
     lines = made_up.file_lines({"f.csv": [made_up.HEADER, *map(made_up.csv_line, rows), "B-4,cut"]})
-    ingest.stream_file_ingest(spark, made_up.write_delivery(tmp_path / "in", beneficiary_file_lines=lines), str(tmp_path))
+    ingest.stream_file_ingest(
+        spark, made_up.write_delivery(tmp_path / "in", beneficiary_file_lines=lines), str(tmp_path)
+    )
 
     warehouse = Warehouse(spark, str(tmp_path))
     (loaded,) = warehouse.read_table(LIVE, ingest.INGESTED).collect()
@@ -68,9 +74,29 @@ def test_ingest_stores_typed_rows_and_explains_the_rest(spark, tmp_path):
     ]
 
 
+def test_ingest_takes_csv_files_as_they_are_dropped_in(spark, tmp_path):
+    def drop_in(name, *rows):
+        (data_dir / name).write_text("\n".join([",".join(rows[0]), *map(made_up.csv_line, rows)]), encoding="utf-8")
+
+    data_dir, out_dir = tmp_path / "in", tmp_path / "out"
+    data_dir.mkdir()
+    drop_in("district_summary.csv", made_up.district())
+    drop_in("monday.csv", made_up.applicant(1), made_up.applicant(2, district="Nowhere"))
+    ingest.stream_file_ingest(spark, str(data_dir), str(out_dir))
+    drop_in("tuesday.csv", made_up.applicant(1))
+
+    assert tuples(ingest.stream_file_ingest(spark, str(data_dir), str(out_dir)).drop("line_id")) == [
+        ("monday.csv", "loaded", "B-1"),
+        ("monday.csv", "unknown_district", "B-2"),
+        ("tuesday.csv", "loaded", "B-1"),
+    ]
+
+
 def test_a_running_table_folds_its_parts_and_clears_only_its_own(spark, tmp_path):
     def new_run():
-        return RunningTable(spark, str(tmp_path), spark.range(0).schema, lambda df: df.agg(F.sum("id").alias("id")), max_parts=2)
+        return RunningTable(
+            spark, str(tmp_path), spark.range(0).schema, lambda df: df.agg(F.sum("id").alias("id")), max_parts=2
+        )
 
     assert tuples(new_run().read()) == []
     new_run().upsert(spark.range(1, 2), 0)
