@@ -1,7 +1,6 @@
 """Loading the star schema: every table is validated before it is written, and no row disappears unexplained."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,11 @@ from almoner.functions.columns import named
 from almoner.model.spec import Table
 from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
 from almoner.plans import loading
-from almoner.plans.loading import DROPPED, OUTCOMES, REJECTED
+from almoner.plans.loading import DROPPED, KEPT, REJECTED
 from almoner.plans.star import read_budgets, read_districts
 from almoner.session import COMPILABLE_METHODS, run_concurrently, session_settings
 from almoner.sources.inputs import Inputs
-from almoner.sources.scratch import temporary_checkpoint
+from almoner.sources.scratch import temporary_checkpoints
 from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
 
 
@@ -31,14 +30,6 @@ class Load:
     aborted: bool
 
 
-@contextmanager
-def settled(screened: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """Screen the rows once, for all that the block does with them, and count each outcome."""
-    counts = {outcome: F.count_if(loading.outcome() == outcome) for outcome in OUTCOMES}
-    with temporary_checkpoint(screened, **counts) as result:
-        yield result
-
-
 class Loader:
     """Writes typed tables in place of earlier ones, and quarantines the rows that they leave out.
 
@@ -59,7 +50,7 @@ class Loader:
         return self._load(INSTALLMENTS, loading.screen_installments(staged, budgets), loading.dim_installment)
 
     def beneficiaries(self, staged: DataFrame, districts: DataFrame) -> Load:
-        with session_settings(self.warehouse.spark, COMPILABLE_METHODS):
+        with temporary_checkpoints(), session_settings(self.warehouse.spark, COMPILABLE_METHODS):
             return self._load(
                 BENEFICIARIES, loading.screen_beneficiaries(staged, districts), loading.fact_beneficiaries
             )
@@ -77,21 +68,21 @@ class Loader:
         )
         return {BUDGETS: budgets, DISTRICTS: districts, INSTALLMENTS: installments, BENEFICIARIES: applicants}
 
+    @temporary_checkpoints()
     def _load(self, table: Table, screened: DataFrame, typed_table: Callable[[DataFrame], DataFrame]) -> Load:
         warehouse = self.warehouse
-        with settled(screened) as (rows, counts):
-            aborted = self.strict and counts[REJECTED] > 0
-            typed = typed_table(rows.limit(0) if aborted else rows)
-            stored, quarantined = run_concurrently(
-                warehouse.spark,
-                lambda: warehouse.write_table(typed, CORE, table.core_name),
-                lambda: warehouse.write_table(loading.quarantine(rows), QUARANTINE, table.core_name),
-            )
+        rows, counts = loading.settle(screened)
+        aborted = self.strict and counts[REJECTED] > 0
+        stored, quarantined = run_concurrently(
+            warehouse.spark,
+            lambda: warehouse.write_table(typed_table(rows.limit(0) if aborted else rows), CORE, table.core_name),
+            lambda: warehouse.write_table(loading.quarantine(rows), QUARANTINE, table.core_name),
+        )
         figures = {
             "rows_read": sum(counts.values()),
             "rows_dropped": counts[DROPPED],
             "rows_rejected": counts[REJECTED],
-            "rows_written": stored.count(),
+            "rows_written": 0 if aborted else counts[KEPT],
             "aborted": aborted,
         }
         causes = {"aborted_for": _rejections_by_reason(quarantined)} if aborted else {}

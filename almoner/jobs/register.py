@@ -7,7 +7,6 @@ as a new version beside the earlier ones, so a stop leaves readers with the last
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.jobs.loading import settled
 from almoner.model.tables import BENEFICIARIES
 from almoner.operators.ordering import number_rows
 from almoner.plans import changes, loading, verification
@@ -15,6 +14,7 @@ from almoner.plans.conditions import REASON
 from almoner.plans.star import read_districts
 from almoner.session import COMPILABLE_METHODS, run_concurrently, session_settings
 from almoner.sources.inputs import REGISTER, Inputs
+from almoner.sources.scratch import temporary_checkpoints
 from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
 
 CLUSTERED = "register_clustered"
@@ -43,12 +43,14 @@ def clustered_register_write(spark: SparkSession, data_dir: str, out_dir: str |
     return verification.status_district_totals(stored)
 
 
+@temporary_checkpoints()
 def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the valid rows of a delivery into the register and return the merged table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     register = _current_register(inputs, warehouse)
     screened = loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), read_districts(inputs))
-    with session_settings(spark, COMPILABLE_METHODS), settled(screened) as (rows, counts):
+    with session_settings(spark, COMPILABLE_METHODS):
+        rows, counts = loading.settle(screened)
         contested = changes.contested_people(register, loading.kept_applicants(rows))
         refused = loading.quarantine(changes.set_aside(rows, contested))
         delivered = loading.kept_applicants(
@@ -63,6 +65,7 @@ def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return merged
 
 
+@temporary_checkpoints()
 def apply_status_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the register up to date from the update feed and return each record's current statuses."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)

@@ -14,7 +14,7 @@ from almoner.operators.aggregates import control_totals
 from almoner.plans import analysis, exploration, findings, quality, verification, views
 from almoner.plans.star import Star
 from almoner.sources.inputs import Inputs
-from almoner.sources.scratch import checkpoint
+from almoner.sources.scratch import checkpoint, temporary_checkpoints
 from almoner.sources.warehouse import CORE, Warehouse
 
 VIEW_CONTROLS = {
@@ -77,6 +77,7 @@ def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals({name: spark.table(name) for name in names}, VIEW_CONTROLS, "view_name")
 
 
+@temporary_checkpoints()
 def analysis_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the twelve analytical reports under ``analysis/``."""
     star = Star.read(Inputs(spark, data_dir))

@@ -8,44 +8,42 @@ from almoner.model.tables import BENEFICIARIES
 from almoner.session import run_concurrently
 from almoner.sources import csv
 from almoner.sources.inputs import Inputs
-from almoner.sources.scratch import measured_checkpoint, temporary_checkpoint
+from almoner.sources.scratch import measured_checkpoint, temporary_checkpoints
 from almoner.sources.storage import Location
 from almoner.sources.warehouse import QUARANTINE, RAW, Warehouse
 
 
+@temporary_checkpoints()
 def stage_beneficiary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the applicant files, skipping malformed lines and refusing files with more than 100 of them."""
     return stage_lines(Warehouse(spark, out_dir), Inputs(spark, data_dir).file_lines(), BENEFICIARIES)
 
 
+@temporary_checkpoints()
 def stage_table(warehouse: Warehouse, inputs: Inputs, table: Table) -> DataFrame:
     """Stage a table from its delivered files, or copy it if it was delivered in staged form."""
     if inputs.has_files(table):
         return stage_lines(warehouse, inputs.file_lines(table), table)
     staged = inputs.staged(table)
-    places = {
-        Location(warehouse.spark, path).full_path()
-        for path in (inputs.staged_path(table), warehouse.path(RAW, table.raw_name))
-    }
     # A warehouse that is rebuilt from its own staging tables must not overwrite them while it reads them.
-    return staged if len(places) == 1 else warehouse.write_table(staged, RAW, table.raw_name)
+    if Location(inputs.spark, inputs.staged_path(table)).is_same_as(warehouse.path(RAW, table.raw_name)):
+        return staged
+    return warehouse.write_table(staged, RAW, table.raw_name)
 
 
 def stage_lines(
     warehouse: Warehouse, lines: DataFrame, table: Table, max_errors: int = csv.MAX_ERRORS_PER_FILE
 ) -> DataFrame:
     """Store and return the staging table. Malformed lines and refused files are listed in the quarantine."""
-    parsing = csv.parse_lines(lines, table.columns)
-    with temporary_checkpoint(
-        parsing, data_lines=F.count("malformed"), malformed_lines=F.count_if("malformed")
-    ) as stored:
-        parsed, line_counts = stored
-        refused, file_counts = measured_checkpoint(csv.refused_files(parsed, max_errors), refused_files=F.count("*"))
-        staged, _, _ = run_concurrently(
-            warehouse.spark,
-            lambda: warehouse.write_table(csv.csv_stage(parsed, table.columns, refused), RAW, table.raw_name),
-            lambda: warehouse.write_table(csv.malformed_lines(parsed), QUARANTINE, f"{table.raw_name}_malformed_lines"),
-            lambda: warehouse.write_table(refused, QUARANTINE, f"{table.raw_name}_refused_files"),
-        )
+    parsed, line_counts = measured_checkpoint(
+        csv.parse_lines(lines, table.columns), data_lines=F.count("malformed"), malformed_lines=F.count_if("malformed")
+    )
+    refused, file_counts = measured_checkpoint(csv.refused_files(parsed, max_errors), refused_files=F.count("*"))
+    staged, _, _ = run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.write_table(csv.csv_stage(parsed, table.columns, refused), RAW, table.raw_name),
+        lambda: warehouse.write_table(csv.malformed_lines(parsed), QUARANTINE, f"{table.raw_name}_malformed_lines"),
+        lambda: warehouse.write_table(refused, QUARANTINE, f"{table.raw_name}_refused_files"),
+    )
     warehouse.report(f"stage_{table.raw_name}", **line_counts, **file_counts, rows_staged=staged.count())
     return staged

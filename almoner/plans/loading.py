@@ -22,12 +22,11 @@ from almoner.operators.validation import add_faults, check_rows, flag_repeated,
 from almoner.operators.windows import share_of_total
 from almoner.plans.conditions import AMOUNT, is_fraud
 from almoner.session import COMPILABLE_METHODS, session_settings
-from almoner.sources.scratch import checkpoint
+from almoner.sources.scratch import checkpoint, measured_checkpoint
 
 KEPT = "kept"
 DROPPED = "dropped"
 REJECTED = "rejected"
-OUTCOMES = (KEPT, DROPPED, REJECTED)
 
 _UNKNOWN_DISTRICT = "no_parent:district"
 
@@ -84,6 +83,11 @@ def outcome() -> Column:
     return classify([(is_kept(), KEPT), (F.col("reasons").contains(_UNKNOWN_DISTRICT), DROPPED)], REJECTED)
 
 
+def settle(screened: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Run the screening once, for all that follows from it, and count the rows of each outcome."""
+    return measured_checkpoint(screened, **{name: F.count_if(outcome() == name) for name in (KEPT, DROPPED, REJECTED)})
+
+
 def quarantine(screened: DataFrame) -> DataFrame:
     """The rows that were not kept, exactly as they were staged, with their outcome and a list of reasons."""
     return screened.where(~is_kept()).select("staged.*", *_verdict())
@@ -123,9 +127,9 @@ def kept_applicants(screened: DataFrame, *carried: str) -> DataFrame:
     return typed_rows(screened.where(is_kept()), BENEFICIARIES, district="parent", **{name: name for name in carried})
 
 
-def fact_beneficiaries(stored: DataFrame) -> DataFrame:
-    """The numbered fact table from a checkpoint of screened applicants."""
-    numbered = number_rows(stored.where(is_kept()), "record_id")
+def fact_beneficiaries(settled: DataFrame) -> DataFrame:
+    """The numbered fact table, from screened applicants that have been through ``settle``."""
+    numbered = number_rows(settled.where(is_kept()), "record_id")
     return kept_applicants(numbered, "record_id").select("record_id", *BENEFICIARIES.columns)
 
 

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from almoner.functions.columns import named
 from almoner.sources.storage import Location
 
+_temporary: ContextVar[list[Location] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -41,12 +44,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and store them, which also fixes their partitions and their order."""
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
-    _files_of(stored).remove_on_exit()
+    # Spark has just created this folder, for this one checkpoint.
+    files = Location(df.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    if (made := _temporary.get()) is None:
+        files.remove_on_exit()
+    else:
+        made.append(files)
     return stored
 
 
 def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """A checkpoint, together with aggregates that were gathered while it was written."""
+    """A checkpoint, together with numeric aggregates that were gathered while it was written."""
     # The metrics are named because an Observation object leaves the session unable to apply Spark ML models.
     name = f"measures_{uuid.uuid4().hex}"
     observed = df.observe(name, *named(measures))
@@ -55,15 +63,13 @@ def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
 
 
 @contextmanager
-def temporary_checkpoint(df: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
-    """A measured checkpoint whose files are removed after the block, for results as large as their input."""
-    stored, figures = measured_checkpoint(df, **measures)
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints made inside a block or function as soon as it ends, for work that stores its results."""
+    made: list[Location] = []
+    token = _temporary.set(made)
     try:
-        yield stored, figures
+        yield
     finally:
-        _files_of(stored).remove()
-
-
-def _files_of(stored: DataFrame) -> Location:
-    """The folder that Spark created for this one checkpoint."""
-    return Location(stored.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        _temporary.reset(token)
+        for files in made:
+            files.remove()

@@ -7,6 +7,7 @@ class Location:
     """A file or folder on any of the session's file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,9 +44,10 @@ class Location:
     def modified_at(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
-    def full_path(self) -> str:
-        """The path in the one form that all ways of writing it share."""
-        return self._system.makeQualified(self._path).toString()
+    def is_same_as(self, path: str) -> bool:
+        """Whether another path, however it is written, names this place."""
+        other = Location(self._spark, path)
+        return self._system.makeQualified(self._path).equals(other._system.makeQualified(other._path))
 
     def create_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -12,7 +12,7 @@ from almoner.plans.star import read_districts
 from almoner.session import run_concurrently
 from almoner.sources import csv
 from almoner.sources.inputs import FILE_LINES, Inputs
-from almoner.sources.scratch import temporary_checkpoint
+from almoner.sources.scratch import checkpoint, temporary_checkpoints
 from almoner.sources.warehouse import LIVE, QUARANTINE, Warehouse
 from almoner.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -33,24 +33,23 @@ def stream_file_ingest(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     districts = as_lookup(read_districts(inputs).select("district")).frame
-
-    def store(lines: DataFrame, batch_id: int) -> None:
-        with temporary_checkpoint(screen_lines(lines, districts), lines=F.count("*")) as (screened, _):
-            judged = screened.withColumn("outcome", _outcome())
-            loaded, refused = loading.kept_applicants(judged, *_LINE_COLUMNS), _refused_lines(judged)
-            run_concurrently(
-                spark,
-                lambda: warehouse.append_batch(loaded, LIVE, INGESTED, batch_id),
-                lambda: warehouse.append_batch(refused, QUARANTINE, INGESTED, batch_id),
-            )
-
-    def store_text(text: DataFrame, batch_id: int) -> None:
-        store(csv.number_lines(text), batch_id)
-
-    if inputs.lines_path(BENEFICIARIES):
-        run_stream(read_stream(spark, data_dir, FILE_LINES, FILE_LINES_SCHEMA, pace), store, warehouse, INGESTED, pace)
+    from_csv = inputs.lines_path(BENEFICIARIES) is None
+    if from_csv:
+        arrivals = inputs.csv_text(pace.reader(spark), BENEFICIARIES)
     else:
-        run_stream(inputs.csv_text(pace.reader(spark), BENEFICIARIES), store_text, warehouse, INGESTED, pace)
+        arrivals = read_stream(spark, data_dir, FILE_LINES, FILE_LINES_SCHEMA, pace)
+
+    @temporary_checkpoints()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = csv.number_lines(batch) if from_csv else batch
+        judged = checkpoint(screen_lines(lines, districts)).withColumn("outcome", _outcome())
+        run_concurrently(
+            spark,
+            lambda: warehouse.append_batch(loading.kept_applicants(judged, *_LINE_COLUMNS), LIVE, INGESTED, batch_id),
+            lambda: warehouse.append_batch(_refused_lines(judged), QUARANTINE, INGESTED, batch_id),
+        )
+
+    run_stream(arrivals, store, warehouse, INGESTED, pace)
     loaded, refused = (warehouse.read_batches(layer, INGESTED, _OUTCOME_SCHEMA) for layer in (LIVE, QUARANTINE))
     return loaded.unionByName(refused)
 

@@ -11,7 +11,8 @@ from tests import awkward, made_up
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("almoner-tests", "local[*]", settings)
+    # Tasks get a second attempt, as on a cluster.
+    session = build_session("almoner-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

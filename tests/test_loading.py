@@ -4,11 +4,13 @@ import json
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from almoner.jobs import loading, rebuild, staging
 from almoner.model.tables import BENEFICIARIES
 from almoner.queries.analysis import division_suspension_rank
 from almoner.queries.delivery import staging_counts
+from almoner.session import session_settings
 from almoner.sources.warehouse import AUDIT, CORE, QUARANTINE, Warehouse
 from tests import made_up
 from tests.comparing import tuples
@@ -68,6 +70,25 @@ def test_records_are_numbered_from_one_without_gaps(spark, medium_dir):
     assert numbers and numbers == [(no,) for no in range(1, len(numbers) + 1)]
 
 
+def test_a_load_is_whole_when_its_tasks_die_halfway_and_are_retried(spark, tmp_path):
+    def die_once(batches):
+        for no, batch in enumerate(batches):
+            if no == 2 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                raise ConnectionError("A failure made up for the test.")
+            yield batch
+
+    rows = [applicant(no, area_type="Rural" if no % 10 else "Sea") for no in range(400)]
+    staged = made_up.frame(spark, rows, "raw_beneficiaries").repartition(8)
+    districts = made_up.frame(spark, [("Northam",)], "district string")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        load = loading.Loader(Warehouse(spark)).beneficiaries(staged.mapInArrow(die_once, staged.schema), districts)
+
+    assert (tmp_path / "died").exists()
+    assert (load.rows_read, load.rows_rejected, load.rows_written) == (400, 40, 360)
+    assert tuples(load.frame, "record_id") == [(no,) for no in range(1, 361)]
+
+
 def test_a_strict_load_skips_unknown_districts_and_aborts_on_anything_else(spark, tmp_path):
     out_dir = tmp_path / "out"
     sound = [applicant(1), applicant(2), applicant(3, district=None, age_at_application="9")]

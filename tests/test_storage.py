@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.session import session_settings
+from almoner.session import map_concurrently, session_settings
 from almoner.sources import scratch
 from almoner.sources.inputs import Inputs
 from almoner.sources.warehouse import CORE, Warehouse
@@ -32,13 +32,15 @@ def test_a_partitioned_table_is_replaced_whole_whatever_the_session_says(shuffli
     assert tuples(stored) == [(0, 0)]
 
 
-def test_a_temporary_checkpoint_removes_its_own_files_only(spark):
+def test_a_block_removes_its_own_checkpoints_and_no_others(spark):
     folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
     lasting = scratch.checkpoint(spark.range(3))
     before = set(folder.iterdir())
-    with scratch.temporary_checkpoint(spark.range(5), total=F.sum("id")) as (rows, figures):
+    with scratch.temporary_checkpoints():
+        rows, figures = scratch.measured_checkpoint(spark.range(5), total=F.sum("id"))
+        map_concurrently(spark, scratch.checkpoint, [rows, rows])
         assert (rows.count(), figures) == (5, {"total": 10})
-        assert len(set(folder.iterdir()) - before) == 1
+        assert len(set(folder.iterdir()) - before) == 3
     assert set(folder.iterdir()) == before
     assert lasting.count() == 3
 
