@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,16 +20,11 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
-def text_array(values: Iterable[str]) -> Column:
-    """A constant array of text. It reaches the JVM in one call instead of one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
-def number_array(values: Iterable[float]) -> Column:
-    """A constant array of doubles."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+def constant(value: Any, sql_type: str) -> Column:
+    """A constant array or map. It reaches the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
 def pick(values: Iterable[str], index: ColumnOrName) -> Column:
     """The one of some texts that an index, counted from 0, points to."""
-    return F.get(text_array(values), index)
+    return F.get(constant(list(values), "array<string>"), index)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import ColumnOrName, as_column
+from almoner.functions.columns import ColumnOrName, as_column, pick
 
 _YEAR_FIRST = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 _DAY_FIRST = r"\A *([0-9]{1,2})([-/])([0-9]{1,2})\2(?!0000)([0-9]{4}) *\z"
@@ -23,7 +23,7 @@ def to_date_or_null(column: ColumnOrName) -> Column:
 
 def month_name(column: ColumnOrName) -> Column:
     """The month of a date in full, like ``August``."""
-    return F.elt(F.month(column), *map(F.lit, _MONTH_NAMES))
+    return pick(_MONTH_NAMES, F.month(column) - 1)
 
 
 def month_label(column: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import ColumnOrName, as_column
+from almoner.functions.columns import ColumnOrName, as_column, constant
 
 
 def blank_to_null(column: ColumnOrName) -> Column:
@@ -23,7 +23,7 @@ def canonical_label(column: ColumnOrName, labels: Sequence[str], aliases: Mappin
     text = as_column(column)
     trimmed = F.trim(text)
     spellings = {label: label for label in labels} | dict(aliases or {})
-    lookup = F.create_map(*[F.lit(word) for written, label in spellings.items() for word in (written.lower(), label)])
+    lookup = constant({written.lower(): label for written, label in spellings.items()}, "map<string,string>")
     respelt = F.coalesce(F.try_element_at(lookup, F.lower(trimmed)), trimmed)
     # Most values are spelt correctly already, and are neither trimmed nor lower-cased.
     return F.when(text.isin(*labels), text).when(trimmed != "", respelt)

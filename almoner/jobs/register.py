@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.model.tables import BENEFICIARIES
 from almoner.operators.ordering import number_rows
+from almoner.operators.partitioning import repartition_by_counted_ranges
 from almoner.plans import changes, loading, verification
 from almoner.plans.conditions import REASON
 from almoner.plans.star import read_districts
@@ -34,11 +35,12 @@ def clustered_register_write(spark: SparkSession, data_dir: str, out_dir: str |
     district in lower case), date, fraud type and identity check, so Parquet statistics skip what a filter excludes.
     """
     keys = {"district_key": F.lower("district"), "status_key": status_key(F.col("application_status"))}
-    order = ["district_key", "application_date", "fraud_type_detected", "ekyc_status", "record_id"]
+    register = Inputs(spark, data_dir).register().withColumns(keys)
+    layout = ["status_key", "district_key", "application_date"]
+    ranges = repartition_by_counted_ranges(register, layout, "record_id")
+    clustered = ranges.sortWithinPartitions(*layout, "fraud_type_detected", "ekyc_status")
     warehouse = Warehouse(spark, out_dir)
-    stored = warehouse.write_clustered(
-        Inputs(spark, data_dir).register().withColumns(keys), CORE, CLUSTERED, "status_key", order
-    )
+    stored = warehouse.write_table(clustered, CORE, CLUSTERED, partition_by=["status_key"])
     warehouse.report("clustered_register_write", rows_written=stored.count())
     return verification.status_district_totals(stored)
 

@@ -1,13 +1,14 @@
 """Grouped summaries. Each combines rows within its input partition before anything is shuffled."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import ColumnOrName, as_column, named
+from almoner.functions.columns import ColumnOrName, named
 from almoner.operators.joins import union_labelled
+from almoner.session import shuffle_partitions
 
 
 def group_aggregate(df: DataFrame, keys: Sequence[ColumnOrName], **measures: Column) -> DataFrame:
@@ -36,10 +37,11 @@ def cube_with_distinct_count(summary: DataFrame, keys: Sequence[str], counted: S
     """
     measures = [column for column in summary.columns if column not in (*keys, *counted)]
     sums = {measure: F.sum(measure) for measure in measures}
-    shards = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shuffle_partitions(summary.sparkSession)
     value_hash = F.xxhash64(*counted)
     value_no = F.dense_rank().over(Window.partitionBy("shard").orderBy(value_hash, *counted))
-    numbered = summary.withColumn("shard", F.pmod(value_hash, F.lit(shards))).withColumn("no", value_no)
+    sharded = summary.withColumn("shard", F.pmod(value_hash, F.lit(shards)).cast("int"))
+    numbered = sharded.repartitionById(shards, "shard").withColumn("no", value_no)
 
     page = ["shard", "page"]
     bitmaps = group_aggregate(
@@ -55,32 +57,6 @@ def cube_with_distinct_count(summary: DataFrame, keys: Sequence[str], counted: S
     return reaggregate(merged, ["subset", *keys], [*measures, name]).drop("subset")
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], clean: Callable[[Column], Column] = as_column) -> DataFrame:
-    """Frequency tables of several columns in one scan: ``column_no`` from 0, ``label`` (null too), ``row_count``."""
-    values = df.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
-    return group_aggregate(
-        values.withColumn("label", clean(F.col("value"))), ["column_no", "label"], row_count=F.count("*")
-    )
-
-
-def crosstab(df: DataFrame, row: str, column: str, labels: Mapping[str, str]) -> DataFrame:
-    """A count matrix with one column per entry of ``labels`` (name to value), and ``row_total``.
-
-    Rows where either key is null are skipped. The total includes the values that have no column.
-    """
-    cells = {name: F.count_if(F.col(column) == label) for name, label in labels.items()}
-    return group_aggregate(df.dropna(subset=[row, column]), [row], **cells, row_total=F.count("*"))
-
-
-def crosstab_cells(df: DataFrame, row: str, column: str, name: str) -> DataFrame:
-    """A count matrix in long form over whatever labels occur, with its empty cells."""
-    counts = group_aggregate(df.dropna(subset=[row, column]), [row, column], cell=F.count("*"))
-    all_columns = counts.where(F.col("cell") > 0).agg(F.collect_set(column)).scalar()
-    rows = group_aggregate(counts, [row], cells=F.map_from_entries(F.collect_list(F.struct(column, "cell"))))
-    grid = rows.withColumn("columns", all_columns).select(row, "cells", F.explode("columns").alias(column))
-    return grid.select(row, column, F.zeroifnull(F.try_element_at("cells", column)).alias(name))
-
-
 def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The ``row_count`` of each named frame."""
     return union_labelled({name: df.agg(F.count("*").alias("row_count")) for name, df in frames.items()}, label)

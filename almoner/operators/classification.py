@@ -14,16 +14,18 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import named, number_array, text_array
+from almoner.functions.columns import constant, named
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.windows import total_before
 from almoner.session import map_concurrently
-from almoner.sources.scratch import checkpoint, measured_checkpoint
+from almoner.sources.scratch import checkpoint
 
 # Rarer labels than the most frequent thousand get no weight of their own, like labels that were never seen.
 _MAX_LABELS = 1000
 # Each weight is drawn towards zero as if it had a standard normal prior.
 _PRIOR_PRECISION = 1.0
+# Newton steps end once no weight moves by this much; what is left to move is then about its square.
+_TOLERANCE = 0.01
 _ROC_STEPS = 100_000
 
 
@@ -63,13 +65,12 @@ def cross_fitted_probability(
 
 def _probability(scorecards: Sequence[Scorecard], chosen: Column, features: Mapping[str, Column]) -> Column:
     """The probability under the scorecard with the ``chosen`` index. A label is looked up once, not once per card."""
-    log_odds = F.get(number_array(card.intercept for card in scorecards), chosen)
+    log_odds = F.get(constant([card.intercept for card in scorecards], "array<double>"), chosen)
     for name, label in features.items():
         tables = [card.weights.get(name, {}) for card in scorecards]
-        known = sorted(set().union(*tables))
-        weights = number_array(table.get(entry, 0.0) for entry in [None, *known] for table in tables)
-        place = F.coalesce(F.array_position(text_array(known), label).cast("int"), F.lit(0))
-        log_odds += F.get(weights, place * len(tables) + chosen)
+        weights = {known: [table.get(known, 0.0) for table in tables] for known in sorted(set().union(*tables))}
+        own_weights = F.try_element_at(constant(weights, "map<string,array<double>>"), label)
+        log_odds += F.coalesce(F.get(own_weights, chosen), F.lit(0.0))
     return 1 / (1 + F.exp(-log_odds))
 
 
@@ -77,41 +78,32 @@ def _fit_subsets(
     df: DataFrame, features: Mapping[str, Column], outcome: Column, fold: Column, subsets: Sequence[Column]
 ) -> list[Scorecard]:
     """One scorecard per condition on ``fold``, from a single pass over the rows."""
+    keys = named({**features, "fold": fold})
+    patterns = checkpoint(group_aggregate(df, keys, rows=F.count("*"), positives=F.count_if(outcome)))
     tokens = F.array(*[F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(""))) for name in features])
-    patterns = group_aggregate(
-        df, named({**features, "fold": fold, "label": outcome.cast("double")}), rows=F.count("*")
-    )
-    sizes = {
-        f"{name}_{no}": F.sum(F.when(subset, measure))
-        for no, subset in enumerate(subsets)
-        for name, measure in (("rows", F.col("rows")), ("positives", F.col("rows") * F.col("label")))
-    }
-    patterns, size = measured_checkpoint(patterns.select("fold", "label", "rows", tokens.alias("tokens")), **sizes)
-    vocabulary = _frequent_tokens(patterns)
-    if vocabulary:
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-        patterns = checkpoint(encoder.transform(patterns).drop("tokens"))
-
-    def fit(no: int) -> Scorecard:
-        return _fit(patterns.where(subsets[no]), vocabulary, size[f"rows_{no}"] or 0, size[f"positives_{no}"] or 0)
-
-    return map_concurrently(df.sparkSession, fit, range(len(subsets)))
+    tokenised = patterns.withColumn("tokens", tokens).drop(*features)
+    vocabulary = _frequent_tokens(tokenised)
+    if not vocabulary:
+        return [Scorecard(0.0, {})] * len(subsets)
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+    examples = checkpoint(encoder.transform(tokenised).drop("tokens"))
+    return map_concurrently(df.sparkSession, lambda subset: _fit(examples.where(subset), vocabulary), subsets)
 
 
 def _frequent_tokens(patterns: DataFrame) -> list[str]:
-    counts = group_aggregate(patterns.select("rows", F.explode("tokens").alias("token")), ["token"], rows=F.sum("rows"))
+    tokens = patterns.select("rows", F.explode("tokens").alias("token"))
+    counts = group_aggregate(tokens, ["token"], rows=F.sum("rows"))
     return sorted(row.token for row in counts.orderBy(F.desc("rows"), "token").take(_MAX_LABELS))
 
 
-def _fit(examples: DataFrame, vocabulary: Sequence[str], rows: int, positives: float) -> Scorecard:
+def _fit(examples: DataFrame, vocabulary: Sequence[str]) -> Scorecard:
+    rows, positives = (total or 0 for total in examples.agg(F.sum("rows"), F.sum("positives")).first())
     if positives in (0, rows):
         return Scorecard(math.log((positives + 0.5) / (rows - positives + 0.5)), {})
-    # Spark ML scales the penalty by the examples' summed variance, which is about this.
-    variance = positives * (1 - positives / rows)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="rows", regParam=_PRIOR_PRECISION / variance, tol=0.01
-    )
-    model = regression.fit(examples)
+    # Spark ML multiplies the penalty by the examples' summed variance, which is about this.
+    penalty = _PRIOR_PRECISION / (positives * (1 - positives / rows))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="rows", regParam=penalty, tol=_TOLERANCE)
+    model = regression.fit(examples.withColumn("label", F.col("positives") / F.col("rows")))
     weights: dict[str, dict[str, float]] = {}
     for token, weight in zip(vocabulary, model.coefficients, strict=True):
         feature, _, label = token.partition("=")

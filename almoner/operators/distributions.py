@@ -1,6 +1,6 @@
-"""Exact histograms, quantiles and box plots.
+"""Exact histograms, quantiles and box plots of a column of a frequency table.
 
-All start from a frequency table, so the shuffle carries each group's different values and not its rows.
+Their shuffles carry each group's different values and not its rows, so a large group costs no more than a small one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,9 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import ColumnOrName, as_column
-from almoner.functions.numbers import sum_if
 from almoner.operators.aggregates import group_aggregate
+from almoner.operators.frequencies import row_count, row_mean, without_nulls
 from almoner.operators.joins import join_on, with_totals
 from almoner.operators.ordering import running_totals
 from almoner.operators.windows import total_before
@@ -19,43 +18,28 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _FENCE_DISTANCE = 1.5
 
 
-def frequencies(df: DataFrame, column: ColumnOrName, by: Sequence[str]) -> DataFrame:
-    """The ``frequency`` of each ``value`` of a column, null included, in each group."""
-    return group_aggregate(df, [*by, as_column(column).alias("value")], frequency=F.count("*"))
-
-
-def frequency_mean() -> Column:
-    """Aggregate over a frequency table: the mean of the values that are not null."""
-    value = F.col("value")
-    return F.try_divide(F.sum(value.cast("double") * F.col("frequency")), sum_if(value.isNotNull(), "frequency"))
-
-
-def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+def histogram(counts: DataFrame, column: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Equal-width bins over each group's own range, empty ones included.
 
     The last bin includes the largest value, and a constant column spans half a unit to either side.
     Returns ``bin_no`` (from 0), ``bin_start``, ``bin_end``, ``frequency``, ``group_size`` and ``group_mean``.
     """
-    value, bin_no = F.col("value"), F.col("bin_no")
-    counts = frequencies(df, column, by).where(value.isNotNull())
-    totals = dict(
-        smallest=F.min(value), largest=F.max(value), group_size=F.sum("frequency"), group_mean=frequency_mean()
-    )
-    margin = F.when(F.col("smallest") == F.col("largest"), 0.5).otherwise(0.0)
-    low = F.col("smallest") - margin
-    span = F.col("largest") + margin - low
-
-    binned = with_totals(counts, by, **totals).withColumn(
-        "own_bin", F.least(F.floor((value - low) * bins / span), F.lit(bins - 1)).cast("int")
-    )
+    value, bin_no, smallest, largest = F.col(column), F.col("bin_no"), F.col("smallest"), F.col("largest")
+    totals = {
+        "smallest": F.min(value),
+        "largest": F.max(value),
+        "group_size": row_count(),
+        "group_mean": row_mean(column),
+    }
+    margin = F.when(smallest == largest, 0.5).otherwise(0.0)
+    low = smallest - margin
+    span = largest + margin - low
+
+    own_bin = F.least(F.floor((value - low) * bins / span), F.lit(bins - 1)).cast("int")
     # The smallest value of a group visits every bin, which brings the empty ones into being.
-    visited = F.when(value == F.col("smallest"), F.sequence(F.lit(0), F.lit(bins - 1))).otherwise(F.array("own_bin"))
-    filled = group_aggregate(
-        binned.withColumn("bin_no", F.explode(visited)),
-        [*by, *totals, "bin_no"],
-        frequency=sum_if(bin_no == F.col("own_bin"), "frequency"),
-    )
-    return filled.select(
+    visited = F.when(value == smallest, F.sequence(F.lit(0), F.lit(bins - 1))).otherwise(F.array(own_bin))
+    visits = with_totals(without_nulls(counts, column), by, **totals).withColumn("bin_no", F.explode(visited))
+    return group_aggregate(visits, [*by, *totals, "bin_no"], frequency=row_count(bin_no == own_bin)).select(
         *by,
         "bin_no",
         (low + bin_no * span / bins).alias("bin_start"),
@@ -67,14 +51,19 @@ def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) ->
 
 
 def exact_quantiles(
-    counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], few_values: bool = False, **others: Column
+    counts: DataFrame,
+    column: str,
+    by: Sequence[str],
+    quantiles: Mapping[str, float],
+    few_values: bool = False,
+    **others: Column,
 ) -> DataFrame:
-    """Quantiles of each group of a frequency table of integers, along with any other aggregates of it.
+    """Each group's quantiles of an integer column, along with any other aggregates of the table.
 
     Quantile p of n sorted values lies at position p(n-1), counted from 0, interpolating linearly; nulls are skipped.
     ``few_values`` says that one task can hold a group's different values, as with ages, and saves a join.
     """
-    value = F.col("value")
+    value = F.col(column)
     weighted = counts.withColumn("known", F.when(value.isNotNull(), F.col("frequency")).otherwise(0))
     if few_values:
         group = Window.partitionBy(*by)
@@ -101,20 +90,19 @@ def fences() -> tuple[Column, Column]:
     return F.col("q1") - reach, F.col("q3") + reach
 
 
-def box_stats(df: DataFrame, column: str, by: Sequence[str], few_values: bool = False) -> DataFrame:
+def box_stats(counts: DataFrame, column: str, by: Sequence[str], few_values: bool = False) -> DataFrame:
     """Per group: ``group_size``, the quartiles, ``whisker_low``, ``whisker_high`` and the number of ``outliers``.
 
     A whisker ends at the furthest value on or within its fence, and never inside the box.
     """
-    counts = frequencies(df, column, by)
-    value = F.col("value")
+    value = F.col(column)
     inside = value.between(*fences())
     return group_aggregate(
-        join_on(counts, exact_quantiles(counts, by, QUARTILES, few_values), by),
+        join_on(counts, exact_quantiles(counts, column, by, QUARTILES, few_values), by),
         by,
-        group_size=sum_if(value.isNotNull(), "frequency"),
+        group_size=row_count(value.isNotNull()),
         **{name: F.max(name) for name in QUARTILES},
         whisker_low=F.min(F.least("q1", F.when(inside, value))),
         whisker_high=F.max(F.greatest("q3", F.when(inside, value))),
-        outliers=sum_if(~inside, "frequency"),
+        outliers=row_count(~inside),
     )

@@ -10,10 +10,11 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from almoner.functions.columns import named
 from almoner.functions.predicates import all_of
+from almoner.session import shuffle_partitions
 from almoner.sources.scratch import measured_checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.almoner.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
@@ -35,12 +36,11 @@ def as_lookup(df: DataFrame) -> Lookup:
     shuffle join, which it could not with an aggregate in the same stage.
     """
     stored, size = measured_checkpoint(df, rows=F.count("*"), bytes=F.sum(_row_bytes(df.schema)))
-    settings = df.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     size_bytes = size["bytes"] or 0
     if size_bytes <= limit:
         return Lookup(F.broadcast(stored), size["rows"], is_small=True)
-    fits_per_task = size_bytes <= limit * int(settings.get("spark.sql.shuffle.partitions"))
+    fits_per_task = size_bytes <= limit * shuffle_partitions(df.sparkSession)
     return Lookup(stored.hint("shuffle_hash" if fits_per_task else "merge"), size["rows"], is_small=False)
 
 

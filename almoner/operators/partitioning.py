@@ -1,8 +1,15 @@
 """Spreading rows over the cluster."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from almoner.functions.columns import ColumnOrName
+from almoner.operators.frequencies import frequencies
+from almoner.operators.joins import as_lookup, join_on
+from almoner.operators.windows import grand_total, total_before
+from almoner.session import shuffle_partitions
 
 
 def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -14,3 +21,16 @@ def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
     if df.isStreaming or 2 * df.select().rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
+
+
+def repartition_by_counted_ranges(df: DataFrame, labels: Sequence[str], row_id: str) -> DataFrame:
+    """Cut the rows into equal partitions along the order of some label columns. A large group spans several.
+
+    ``repartitionByRange`` would read every column a second time to find its bounds; this counts the labels alone.
+    """
+    shares = {"rows_before": total_before("frequency", Window.orderBy(*labels)), "all_rows": grand_total("frequency")}
+    groups = as_lookup(frequencies(df, *labels).withColumns(shares)).frame
+    place = F.col("rows_before") + F.pmod(F.xxhash64(row_id), "frequency")
+    partitions = shuffle_partitions(df.sparkSession)
+    partition_no = F.floor(place * partitions / F.col("all_rows")).cast("int")
+    return join_on(df, groups, labels).repartitionById(partitions, partition_no).select(df.columns)

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import ColumnOrName, named, pick
+from almoner.functions.columns import ColumnOrName, as_column, named, pick
 from almoner.functions.predicates import any_of, classify
 from almoner.functions.text import blank_to_null
 from almoner.model.spec import Field, Table
@@ -42,7 +42,8 @@ def add_faults(checked: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
 
 def typed_rows(valid: DataFrame, table: Table, **others: ColumnOrName) -> DataFrame:
     """Valid checked rows in the table's declared types. ``others`` replace columns or follow them."""
-    return valid.select(list((_typed_columns(table) | dict(zip(others, named(others), strict=True))).values()))
+    columns = _typed_columns(table) | {name: as_column(column).alias(name) for name, column in others.items()}
+    return valid.select(*columns.values())
 
 
 def _labelled(faults: Mapping[str, Column]) -> list[Column]:
@@ -81,11 +82,11 @@ def _own_faults(table: Table) -> list[Column]:
 def _field_fault(field: Field) -> Column:
     staged, value = _staged(field), _value(field)
     problems = {field.misfit_name: field.misfits(staged, value)}
-    if field.required:
+    if field.required and field.is_text:
         # Text that sorts after the space cannot be blank, which spares trimming nearly every value.
-        problems["missing"] = F.isnull(staged) | (
-            (staged < "!") & (F.trim(staged) == "")
-        ) if field.is_text else F.isnull(value)
+        problems["missing"] = F.isnull(staged) | ((staged < "!") & field.is_blank(staged))
+    elif field.required:
+        problems["missing"] = F.isnull(value)
     if field.has_check:
         problems["check"] = field.breaks_check(value)
     return classify((condition, f"{problem}:{field.name}") for problem, condition in problems.items())
@@ -129,9 +130,8 @@ def validate_required(staged: DataFrame, table: Table) -> DataFrame:
 def validate_types(staged: DataFrame, table: Table) -> DataFrame:
     """One row per value that is unreadable or too long: ``row_key``, ``column_name``, ``problem``, ``bad_value``."""
     problem = pick([field.misfit_name for field in table.fields], "field_no").alias("problem")
-    return _offending_values(staged, table, table.fields, Field.misfits).select(
-        "row_key", "column_name", problem, "bad_value"
-    )
+    misfits = _offending_values(staged, table, table.fields, Field.misfits)
+    return misfits.select("row_key", "column_name", problem, "bad_value")
 
 
 def validate_domains(staged: DataFrame, table: Table) -> DataFrame:
@@ -156,17 +156,16 @@ def validate_row_rules(staged: DataFrame, table: Table) -> DataFrame:
 
 def validate_unique(staged: DataFrame, table: Table) -> DataFrame:
     """One row per row and repeated unique key: ``key_column``, ``key_value``, ``row_key``, ``copies``."""
-    keys = staged.select(
-        _row_key(table), *named({key: table[key].comparable.cast("string") for key in table.unique_keys})
-    )
+    key_values = {key: table[key].comparable.cast("string") for key in table.unique_keys}
+    keys = staged.select(_row_key(table), *named(key_values))
     values = keys.select("row_key", F.posexplode(F.array(*table.unique_keys)).alias("key_no", "key_value"))
     repeats = values.join(repeated_values(keys.drop("row_key")).frame, ["key_no", "key_value"])
     return repeats.select(pick(table.unique_keys, "key_no").alias("key_column"), "key_value", "row_key", "copies")
 
 
 def validate_foreign_key(staged: DataFrame, table: Table, parent_key: Column, parents: DataFrame) -> DataFrame:
-    """One row per row whose parent is not in the one column of ``parents``: ``row_key``, ``missing_parent``."""
-    children = staged.select(_row_key(table), parent_key.alias("missing_parent")).dropna(subset="missing_parent")
+    """The rows that name a parent outside the one column of ``parents``: ``row_key``, ``missing_parent``."""
+    children = staged.select(_row_key(table), parent_key.alias("missing_parent")).where(F.col("missing_parent") != "")
     return join_dimension(children, parents.toDF("missing_parent"), "missing_parent", "left_anti")
 
 

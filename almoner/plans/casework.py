@@ -11,7 +11,8 @@ from almoner.functions.text import folded
 from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.components import linked_groups
-from almoner.operators.distributions import exact_quantiles, fences, frequencies
+from almoner.operators.distributions import exact_quantiles, fences
+from almoner.operators.frequencies import frequencies
 from almoner.operators.joins import as_lookup, join_left
 from almoner.operators.ordering import page, running_totals, surrogate_key
 from almoner.plans import conditions as rows
@@ -89,7 +90,8 @@ def income_outliers(register: DataFrame) -> DataFrame:
     """Applicants whose family income is a box-plot outlier within their district and area type."""
     group = ["district", "area_type"]
     incomes = register.select("record_id", *folded(*group), INCOME)
-    quartiles = as_lookup(exact_quantiles(frequencies(incomes, INCOME, group), group, {"q1": 0.25, "q3": 0.75})).frame
+    counts = frequencies(incomes, *group, INCOME)
+    quartiles = as_lookup(exact_quantiles(counts, INCOME, group, {"q1": 0.25, "q3": 0.75})).frame
     lower_fence, upper_fence = fences()
     side = classify([(F.col(INCOME) < lower_fence, "low"), (F.col(INCOME) > upper_fence, "high")])
     return incomes.join(quartiles, group).select(*incomes.columns, "q1", "q3", side.alias("side")).dropna(subset="side")

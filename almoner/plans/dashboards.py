@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.numbers import percent, sum_if
+from almoner.functions.numbers import percent
 from almoner.functions.text import folded
 from almoner.operators.aggregates import cube_with_distinct_count, group_aggregate
-from almoner.operators.distributions import exact_quantiles, frequencies, frequency_mean
+from almoner.operators.distributions import exact_quantiles
+from almoner.operators.frequencies import frequencies, row_count, row_mean
 from almoner.operators.windows import centred_mean, delta_from_first, lag_delta, lag_pct_change, total_before
 from almoner.plans import conditions as rows
 from almoner.plans.conditions import AMOUNT
@@ -45,16 +46,17 @@ def worst_wards_per_district(register: DataFrame, places: int = 3, min_applicant
 def first_payment_delay(register: DataFrame) -> DataFrame:
     """Days from application to first payment by district and channel, with their exact median and 90th percentile."""
     group = ["district", "application_mode"]
-    delays = register.select(*folded(*group), F.datediff("first_payment_date", "application_date").alias("days"))
+    delay = F.datediff("first_payment_date", "application_date").alias("days")
     return exact_quantiles(
-        frequencies(delays, "days", group),
+        frequencies(register, *folded(*group), delay),
+        "days",
         group,
         {"median_days": 0.5, "p90_days": 0.9},
         few_values=True,
-        paid=sum_if(F.isnotnull("value"), "frequency"),
-        never_paid=sum_if(F.isnull("value"), "frequency"),
-        mean_days=frequency_mean(),
-        max_days=F.max("value"),
+        paid=row_count(F.isnotnull("days")),
+        never_paid=row_count(F.isnull("days")),
+        mean_days=row_mean("days"),
+        max_days=F.max("days"),
     ).select(*group, "paid", "never_paid", "mean_days", "median_days", "p90_days", "max_days")
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
 from almoner.functions.numbers import unrounded_percent
-from almoner.functions.predicates import band
+from almoner.functions.predicates import band, is_label
 from almoner.functions.text import short_label
 from almoner.model import scheme
 from almoner.model.tables import INSTALLMENTS
-from almoner.operators.aggregates import crosstab, crosstab_cells, group_aggregate
+from almoner.operators.aggregates import group_aggregate
 from almoner.operators.distributions import QUARTILES, box_stats, histogram
+from almoner.operators.frequencies import among, crosstab, crosstab_cells, frequencies, row_count, without_nulls
 from almoner.operators.moments import correlation_matrix
 from almoner.operators.ordering import reindex, top_k
 from almoner.operators.windows import centred_mean, grand_total, total_before
@@ -39,27 +40,31 @@ _EKYC_COLUMNS = {
 }
 
 
-def _rate(condition: Column) -> Column:
-    return unrounded_percent(F.count_if(condition), F.count("*"))
+def _tally(staged: DataFrame, *columns: str) -> DataFrame:
+    """A frequency table of some columns. Counting comes first, so each spelling is cleaned only once."""
+    return read_leniently(frequencies(staged, *columns), *columns, carry=["frequency"])
 
 
-def _rate_is_below(condition: Column, threshold: float) -> Column:
-    return F.count_if(condition) * 100 < F.count("*") * threshold
+def _rate(condition: Column) -> Column:
+    return unrounded_percent(row_count(condition), row_count())
 
 
 def headline_kpis(staged: DataFrame) -> DataFrame:
     """One row: the delivery's size, its main rates, the money paid, and the ranges of date, age and income."""
-    ranges = {"date": "application_date", "age": AGE, "income": INCOME}
+    rates = {
+        "active_rate": rows.is_active(),
+        "suspension_rate": rows.is_suspended(),
+        "ekyc_rate": rows.ekyc_completed(),
+        "dbt_rate": rows.transfer_credited(),
+    }
     tested = (STATUS, "ekyc_status", "dbt_transfer_status", "grievance_filed")
+    ranges = {"date": "application_date", "age": AGE, "income": INCOME}
     ends = {"min": F.min, "max": F.max}
     return group_aggregate(
         read_leniently(staged, *tested, AMOUNT, *ranges.values()),
         [],
         records=F.count("*"),
-        active_rate=_rate(rows.is_active()),
-        suspension_rate=_rate(rows.is_suspended()),
-        ekyc_rate=_rate(rows.ekyc_completed()),
-        dbt_rate=_rate(rows.transfer_credited()),
+        **{name: unrounded_percent(F.count_if(condition), F.count("*")) for name, condition in rates.items()},
         grievances_filed=F.count_if(rows.filed_grievance()),
         total_disbursed_cr=F.sum(AMOUNT) / scheme.CRORE,
         **{f"{end}_{name}": extreme(column) for name, column in ranges.items() for end, extreme in ends.items()},
@@ -68,52 +73,45 @@ def headline_kpis(staged: DataFrame) -> DataFrame:
 
 def status_share(staged: DataFrame) -> DataFrame:
     """The applicants in each status, a missing one included, and their share of the delivery, largest first."""
-    applicants = F.count("*")
     return group_aggregate(
-        read_leniently(staged, STATUS),
+        _tally(staged, STATUS),
         [STATUS],
-        applicants=applicants,
-        share_pct=unrounded_percent(applicants, grand_total(applicants)),
+        applicants=row_count(),
+        share_pct=unrounded_percent(row_count(), grand_total(row_count())),
     ).orderBy(F.desc("applicants"), STATUS)
 
 
 def fraud_values(staged: DataFrame) -> DataFrame:
     """How often each fraud type is written. A blank is listed apart from the word "none"."""
-    frequencies = value_frequencies(staged, ("fraud_type_detected",))
-    return frequencies.drop("column_name").withColumnRenamed("label", "fraud_type_detected")
+    labels = value_frequencies(staged, ("fraud_type_detected",))
+    return labels.drop("column_name").withColumnRenamed("label", "fraud_type_detected")
 
 
 def age_histogram(staged: DataFrame, bins: int = 22) -> DataFrame:
     """Ages in equal bins, with the mean age."""
-    binned = histogram(read_leniently(staged, AGE), AGE, bins).drop("group_size")
+    binned = histogram(_tally(staged, AGE), AGE, bins).drop("group_size")
     return binned.withColumnsRenamed({"frequency": "applicants", "group_mean": "mean_age"})
 
 
 def age_box(staged: DataFrame) -> DataFrame:
     """Box-plot statistics of age for each of the four statuses, also for one without applicants."""
-    boxes = box_stats(read_leniently(staged, STATUS, AGE), AGE, [STATUS], few_values=True)
-    return reindex(boxes, STATUS, list(_STATUS_COLUMNS.values())).select(
-        STATUS,
-        F.zeroifnull("group_size").alias("ages"),
-        *QUARTILES,
-        "whisker_low",
-        "whisker_high",
-        F.zeroifnull("outliers").alias("outliers"),
-    )
+    boxes = box_stats(_tally(staged, STATUS, AGE), AGE, [STATUS], few_values=True)
+    listed = reindex(boxes, STATUS, list(_STATUS_COLUMNS.values())).fillna(0, ["group_size", "outliers"])
+    ages = F.col("group_size").alias("ages")
+    return listed.select(STATUS, ages, *QUARTILES, "whisker_low", "whisker_high", "outliers")
 
 
 def income_histogram(staged: DataFrame, bins: int = 30) -> DataFrame:
     """Family income of rural and of urban applicants, each in equal bins over its own range."""
-    incomes = read_leniently(staged, "area_type", INCOME)
-    in_known_area = F.col("area_type").isin(scheme.RURAL.lower(), scheme.URBAN.lower())
-    binned = histogram(incomes.where(in_known_area), INCOME, bins, ["area_type"]).drop("group_mean")
+    incomes = among(_tally(staged, "area_type", INCOME), is_label("area_type", scheme.RURAL, scheme.URBAN))
+    binned = histogram(incomes, INCOME, bins, ["area_type"]).drop("group_mean")
     return binned.withColumnRenamed("frequency", "applicants")
 
 
 def ration_by_status(staged: DataFrame) -> DataFrame:
     """Stacked bars of the four statuses within the three ration cards. A card that nobody holds has null bars."""
     card = "ration_card_type"
-    counts = crosstab(read_leniently(staged, card, STATUS), card, STATUS, _STATUS_COLUMNS)
+    counts = crosstab(_tally(staged, card, STATUS), card, STATUS, _STATUS_COLUMNS)
     segments = [
         F.struct(F.lit(no).alias("status_no"), F.lit(status).alias(STATUS), F.col(name).alias("applicants"))
         for no, (name, status) in enumerate(_STATUS_COLUMNS.items(), 1)
@@ -126,8 +124,8 @@ def ration_by_status(staged: DataFrame) -> DataFrame:
 
 def top_reasons(staged: DataFrame, k: int = 8, label_length: int = 40) -> DataFrame:
     """The most frequent reasons for suspension, with labels cut to fit a chart."""
-    suspended = read_leniently(staged, STATUS, REASON).where(rows.is_suspended())
-    reasons = group_aggregate(suspended, [F.col(REASON).alias("reason")], applicants=F.count("*")).dropna()
+    explained = among(_tally(staged, STATUS, REASON), rows.is_suspended() & F.isnotnull(REASON))
+    reasons = group_aggregate(explained, [F.col(REASON).alias("reason")], applicants=row_count())
     return top_k(reasons, [F.desc("applicants"), "reason"], k).select(
         "reason", "place", short_label("reason", max_length=label_length).alias("short_label"), "applicants"
     )
@@ -135,11 +133,10 @@ def top_reasons(staged: DataFrame, k: int = 8, label_length: int = 40) -> DataFr
 
 def division_rates(staged: DataFrame) -> DataFrame:
     """Active, identity-check and transfer success rates per division, lowest active rate first."""
-    applicants = read_leniently(staged, "division", STATUS, "ekyc_status", "dbt_transfer_status")
     return group_aggregate(
-        applicants.dropna(subset="division"),
+        without_nulls(_tally(staged, "division", STATUS, "ekyc_status", "dbt_transfer_status"), "division"),
         ["division"],
-        applicants=F.count("*"),
+        applicants=row_count(),
         active_rate=_rate(rows.is_active()),
         ekyc_rate=_rate(rows.ekyc_completed()),
         dbt_rate=_rate(rows.transfer_credited()),
@@ -149,18 +146,17 @@ def division_rates(staged: DataFrame) -> DataFrame:
 def fraud_crosstab(staged: DataFrame) -> DataFrame:
     """Fraud cases for every channel and fraud type found among them, empty cells included."""
     keys = ("application_mode", "fraud_type_detected")
-    return crosstab_cells(read_leniently(staged, *keys).where(rows.is_fraud()), *keys, "fraud_cases")
+    return crosstab_cells(among(_tally(staged, *keys), rows.is_fraud()), *keys, "fraud_cases")
 
 
 def channel_rates(staged: DataFrame) -> DataFrame:
     """Fraud and suspension rates per channel, highest fraud rate first. A blank fraud type is no fraud."""
-    applicants = read_leniently(staged, "application_mode", STATUS, "fraud_type_detected")
     return group_aggregate(
-        applicants.dropna(subset="application_mode"),
+        without_nulls(_tally(staged, "application_mode", STATUS, "fraud_type_detected"), "application_mode"),
         ["application_mode"],
-        total=F.count("*"),
-        fraud_cases=F.count_if(rows.is_fraud()),
-        suspended=F.count_if(rows.is_suspended()),
+        total=row_count(),
+        fraud_cases=row_count(rows.is_fraud()),
+        suspended=row_count(rows.is_suspended()),
         fraud_rate=_rate(rows.is_fraud()),
         suspension_rate=_rate(rows.is_suspended()),
     ).orderBy(F.desc("fraud_rate"), "application_mode")
@@ -168,21 +164,21 @@ def channel_rates(staged: DataFrame) -> DataFrame:
 
 def caste_active_rate(staged: DataFrame, threshold: float = 74) -> DataFrame:
     """Active rate and mean income per caste category, flagging rates under the threshold."""
+    applicants, active = F.count("caste_category"), F.count_if(rows.is_active())
     return group_aggregate(
-        read_leniently(staged, "caste_category", STATUS, INCOME).dropna(subset="caste_category"),
+        read_leniently(staged, "caste_category", STATUS, INCOME),
         ["caste_category"],
-        total=F.count("*"),
-        active=F.count_if(rows.is_active()),
-        active_rate=_rate(rows.is_active()),
-        below_threshold=_rate_is_below(rows.is_active(), threshold),
+        total=applicants,
+        active=active,
+        active_rate=unrounded_percent(active, applicants),
+        below_threshold=active * 100 < applicants * threshold,
         avg_income=F.avg(INCOME),
-    )
+    ).where(F.col("total") > 0)
 
 
 def marital_by_status(staged: DataFrame) -> DataFrame:
     """Marital status against application status, placed by ascending row total, with shortened labels."""
-    counts = crosstab(read_leniently(staged, "marital_status", STATUS), "marital_status", STATUS, _STATUS_COLUMNS)
-    return counts.select(
+    return crosstab(_tally(staged, "marital_status", STATUS), "marital_status", STATUS, _STATUS_COLUMNS).select(
         "marital_status",
         short_label("marital_status", cut_at="(").alias("short_label"),
         F.row_number().over(Window.orderBy("row_total", "marital_status")).alias("place"),
@@ -193,23 +189,24 @@ def marital_by_status(staged: DataFrame) -> DataFrame:
 
 def bank_rates(staged: DataFrame, min_rows: int = 500, threshold: float = 85) -> DataFrame:
     """Transfer success and unlinked accounts at banks with more than ``min_rows`` active applicants, worst first."""
-    applicants = read_leniently(staged, "bank_name", STATUS, "dbt_transfer_status", "aadhaar_bank_linked_npci")
+    accounts = _tally(staged, "bank_name", STATUS, "dbt_transfer_status", "aadhaar_bank_linked_npci")
+    credited = row_count(rows.transfer_credited())
     banks = group_aggregate(
-        applicants.where(rows.is_active()).dropna(subset="bank_name"),
+        among(accounts, rows.is_active() & F.isnotnull("bank_name")),
         ["bank_name"],
-        total=F.count("*"),
-        dbt_success=F.count_if(rows.transfer_credited()),
-        npci_gap=F.count_if(rows.account_unlinked()),
+        total=row_count(),
+        dbt_success=credited,
+        npci_gap=row_count(rows.account_unlinked()),
         dbt_rate=_rate(rows.transfer_credited()),
         npci_rate=_rate(rows.account_unlinked()),
-        below_threshold=_rate_is_below(rows.transfer_credited(), threshold),
+        below_threshold=credited * 100 < row_count() * threshold,
     )
     return banks.where(F.col("total") > min_rows).orderBy("dbt_rate", "bank_name")
 
 
 def ekyc_by_area(staged: DataFrame) -> DataFrame:
     """Area type against identity-check status."""
-    counts = crosstab(read_leniently(staged, "area_type", "ekyc_status"), "area_type", "ekyc_status", _EKYC_COLUMNS)
+    counts = crosstab(_tally(staged, "area_type", "ekyc_status"), "area_type", "ekyc_status", _EKYC_COLUMNS)
     return counts.withColumn("other_status", F.col("row_total") - sum(map(F.col, _EKYC_COLUMNS))).drop("row_total")
 
 
@@ -223,8 +220,8 @@ def payment_runs(staged_installments: DataFrame) -> DataFrame:
 def daily_applications(staged: DataFrame) -> DataFrame:
     """Applications per day, with the campaign phase and a centred mean over seven days that have any."""
     day = "application_date"
-    days = group_aggregate(read_leniently(staged, day), [day], applications=F.count(day))
-    return days.where(F.col("applications") > 0).withColumns(
+    days = group_aggregate(without_nulls(_tally(staged, day), day), [day], applications=row_count())
+    return days.withColumns(
         {"rolling_7d": centred_mean("applications", Window.orderBy(day)), "phase": band(day, scheme.CAMPAIGN_PHASES)}
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.dates import fiscal_year
-from almoner.functions.text import blank_to_null
 from almoner.model.spec import Table
 from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
 from almoner.operators.aggregates import group_aggregate
@@ -41,7 +40,7 @@ def orphan_rows(delivery: Delivery) -> DataFrame:
     districts = loading.dim_district(loading.screen_districts(delivery[DISTRICTS]))
     budgets = loading.dim_budget(loading.screen_budgets(delivery[BUDGETS]))
     parents = {
-        BENEFICIARIES: (blank_to_null("district"), districts.select("district")),
+        BENEFICIARIES: (F.trim("district"), districts.select("district")),
         INSTALLMENTS: (fiscal_year(INSTALLMENTS["credit_date"].comparable), budgets.select("fiscal_year")),
     }
     children = {table: delivery[table] for table in parents}

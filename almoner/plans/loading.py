@@ -32,10 +32,12 @@ _UNKNOWN_DISTRICT = "no_parent:district"
 
 
 def screen_budgets(staged: DataFrame) -> DataFrame:
+    """Invalid budgets are rejected, and so are all that share a fiscal year."""
     return _screen_dimension(staged, BUDGETS)
 
 
 def screen_districts(staged: DataFrame) -> DataFrame:
+    """Invalid districts are rejected, and so are all that share a name."""
     return _screen_dimension(staged, DISTRICTS)
 
 
@@ -75,6 +77,7 @@ def screen_applicant_rows(
 
 
 def is_kept() -> Column:
+    """Whether nothing speaks against a screened row."""
     return F.col("reasons") == ""
 
 
@@ -104,10 +107,12 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
 
 
 def dim_budget(screened: DataFrame) -> DataFrame:
+    """The kept budgets, typed and numbered by fiscal year."""
     return _numbered_dimension(screened, BUDGETS, "budget_id")
 
 
 def dim_district(screened: DataFrame) -> DataFrame:
+    """The kept districts, typed and numbered by name."""
     return _numbered_dimension(screened, DISTRICTS, "district_id")
 
 
@@ -117,6 +122,7 @@ def _numbered_dimension(screened: DataFrame, table: Table, name: str) -> DataFra
 
 
 def dim_installment(screened: DataFrame) -> DataFrame:
+    """The kept payment runs, typed and with their fiscal year."""
     figures = [name for name in INSTALLMENTS.columns if name != "notes"]
     runs = typed_rows(screened.where(is_kept()), INSTALLMENTS, fiscal_year="fiscal_year")
     return runs.select(*figures, "notes", "fiscal_year")
@@ -150,11 +156,8 @@ def quarantine_reasons(staged: DataFrame, districts: DataFrame) -> DataFrame:
 
 def post_load_checks(loaded: DataFrame) -> DataFrame:
     """The loaded rows by status with their shares, and the fraud cases by type with the money paid."""
-    counts = group_aggregate(
-        loaded, folded(
-            "application_status", "fraud_type_detected"
-        ), row_count=F.count("*"), total_rs_disbursed=F.sum(AMOUNT)
-    )
+    keys = folded("application_status", "fraud_type_detected")
+    counts = group_aggregate(loaded, keys, row_count=F.count("*"), total_rs_disbursed=F.sum(AMOUNT))
     statuses = reaggregate(counts, ["application_status"], ["row_count"]).select(
         F.lit("status").alias("section"),
         F.col("application_status").alias("label"),

@@ -1,15 +1,19 @@
 """Getting to know a delivery before it is cleaned. Every staged row counts, repeats too."""
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import named, pick
-from almoner.functions.numbers import sum_if, unrounded_percent
+from almoner.functions.numbers import unrounded_percent
 from almoner.functions.text import blank_to_null
 from almoner.model.spec import Field
 from almoner.model.tables import BENEFICIARIES
-from almoner.operators.aggregates import group_aggregate, value_counts
+from almoner.operators.aggregates import group_aggregate
 from almoner.operators.distributions import QUARTILES
+from almoner.operators.frequencies import row_count, value_counts
 from almoner.operators.ordering import rank_by_count, reindex
 from almoner.plans.conditions import INCOME
 
@@ -35,14 +39,15 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
-def read_leniently(staged: DataFrame, *columns: str) -> DataFrame:
-    """Staged applicant columns without rejecting any row.
+def read_leniently(staged: DataFrame, *columns: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Staged applicant columns without rejecting any row, followed by the ``carry`` columns as they are.
 
     Text is trimmed and lower-cased, with old spellings replaced. Blank and unreadable values are null.
     """
-    return staged.select(named({name: _lenient_value(BENEFICIARIES[name]) for name in columns}))
+    return staged.select(*named({name: _lenient_value(BENEFICIARIES[name]) for name in columns}), *carry)
 
 
+@cache
 def _lenient_value(field: Field) -> Column:
     return F.lower(field.read(F.col(field.name))) if field.old_spellings else field.comparable
 
@@ -52,13 +57,13 @@ def column_profile(staged: DataFrame) -> DataFrame:
     values = group_aggregate(
         value_counts(staged, staged.columns, blank_to_null),
         ["column_no", F.lower("label").alias("value")],
-        row_count=F.sum("row_count"),
+        frequency=row_count(),
         spellings=F.count("label"),
         length=F.max(F.length("label")),
     )
     counts = {
-        "filled_rows": sum_if(F.isnotnull("value"), "row_count"),
-        "blank_rows": sum_if(F.isnull("value"), "row_count"),
+        "filled_rows": row_count(F.isnotnull("value")),
+        "blank_rows": row_count(F.isnull("value")),
         "distinct_spellings": F.sum("spellings"),
         "distinct_values": F.count("value"),
     }
@@ -67,9 +72,10 @@ def column_profile(staged: DataFrame) -> DataFrame:
     return reindex(named_profile, "column_name", staged.columns).drop("position", "column_no").fillna(0, list(counts))
 
 
-def value_frequencies(staged: DataFrame, columns: tuple[str, ...] = CATEGORY_COLUMNS) -> DataFrame:
+def value_frequencies(staged: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The count, share and rank of each label of the category columns as it was written, ignoring case."""
-    counts = value_counts(staged, columns, lambda text: F.lower(blank_to_null(text)))
+    labels = value_counts(staged, columns).withColumn("label", F.lower(blank_to_null("label")))
+    counts = group_aggregate(labels, ["column_no", "label"], row_count=row_count())
     return rank_by_count(counts, ["column_no"], "row_count").select(
         pick(columns, "column_no").alias("column_name"),
         "label",

@@ -61,16 +61,6 @@ class Warehouse:
         batches = finished_folders(self.spark, self.path(layer, f"{name}/batch_id=*"))
         return self.spark.read.schema(schema).parquet(*batches)
 
-    def write_clustered(
-        self, df: DataFrame, layer: str, name: str, partition_by: str, sort_by: Sequence[str]
-    ) -> DataFrame:
-        """Store a table with one folder per value of a column, sorted within it so that filters skip most files.
-
-        Tasks take ranges of the whole ordering, so a frequent value is written by many of them.
-        """
-        order = [partition_by, *sort_by]
-        return self.write_table(df.repartitionByRange(*order).sortWithinPartitions(*order), layer, name, [partition_by])
-
     def write_version(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Store the next version of a table beside the earlier ones. It counts only once it is complete."""
         return self.write_table(df, layer, f"{name}/version-{self._latest_version(layer, name) + 1:06d}")

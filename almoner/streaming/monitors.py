@@ -4,14 +4,13 @@ Each job returns its table as it stands when the stream ends. No row is dropped
 order of arrival nor batch sizes nor restarts change the result.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
 from almoner.functions.dates import utc_day
 from almoner.functions.numbers import percent
+from almoner.functions.predicates import any_null, flag
 from almoner.functions.text import folded
 from almoner.model.tables import BENEFICIARIES, UPDATES_SCHEMA
 from almoner.operators.aggregates import group_aggregate, reaggregate
@@ -20,8 +19,8 @@ from almoner.plans.conditions import REASON
 from almoner.plans.profiling import read_leniently
 from almoner.plans.quality import AUDITED_COLUMNS, row_defects
 from almoner.sources.inputs import UPDATES
-from almoner.sources.warehouse import LIVE, Warehouse
-from almoner.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
+from almoner.sources.warehouse import Warehouse
+from almoner.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream
 from almoner.streaming.running_table import RunningTable
 
 ALERT_BELOW_SUCCESS_PCT = 85
@@ -34,22 +33,34 @@ MONITORED_DEFECTS = (
     "critical_nulls",
 )
 
-_PARTS_OF_A_LARGE_TABLE = 16
+
+def daily_applications_table(warehouse: Warehouse) -> RunningTable:
+    """Rows received and different applications per day and district."""
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return reaggregate(counts, ["application_date", "district"], ["rows_received", "applications"])
+
+    return RunningTable(warehouse, "daily_applications", add_up)
 
 
 def stream_daily_applications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the rows received and the different applications per day and district current."""
-    day = ["application_date", "district"]
-    forms = _arriving_applicants(spark, data_dir, pace, *day, "application_id")
-    usable = forms.dropna(subset=["application_date", "application_id"])
-    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    received = usable.select(*day, one.alias("rows_received"), zero.alias("applications"))
-    new = first_arrivals(usable, usable.columns).select(*day, zero.alias("rows_received"), one.alias("applications"))
-    return _keep_current(
-        received.unionByName(new), _sums_by(day), Warehouse(spark, out_dir), "daily_applications", pace
-    )
+    forms = read_leniently(_applicants(spark, data_dir, pace), "application_date", "district", "application_id")
+    usable = forms.where(~any_null("application_date", "application_id"))
+    received = usable.withColumns({"rows_received": F.lit(1), "applications": F.lit(0)})
+    new = first_arrivals(usable).withColumns({"rows_received": F.lit(0), "applications": F.lit(1)})
+    return daily_applications_table(Warehouse(spark, out_dir)).follow(received.unionByName(new), pace)
+
+
+def quality_monitor_table(warehouse: Warehouse) -> RunningTable:
+    """Rows received and defective rows per application channel."""
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return reaggregate(counts, ["application_mode"], ["rows_received", *MONITORED_DEFECTS])
+
+    return RunningTable(warehouse, "quality_monitor", add_up)
 
 
 def stream_quality_monitor(
@@ -57,77 +68,64 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Keep running counts of defective rows per application channel."""
     defects = row_defects()
-    tallies = {"rows_received": F.lit(True)} | {name: defects[name].eqNullSafe(True) for name in MONITORED_DEFECTS}
-    applicants = _arriving_applicants(spark, data_dir, pace, "application_mode", *AUDITED_COLUMNS)
-    marks = applicants.select(
-        "application_mode", *named({name: tally.cast("bigint") for name, tally in tallies.items()})
-    )
-    return _keep_current(marks, _sums_by(["application_mode"]), Warehouse(spark, out_dir), "quality_monitor", pace)
+    counts = {"rows_received": F.lit(1)} | {name: flag(defects[name]) for name in MONITORED_DEFECTS}
+    applicants = read_leniently(_applicants(spark, data_dir, pace), "application_mode", *AUDITED_COLUMNS)
+    marked = applicants.select("application_mode", *named(counts))
+    return quality_monitor_table(Warehouse(spark, out_dir)).follow(marked, pace)
+
+
+def latest_status_table(warehouse: Warehouse) -> RunningTable:
+    """Each person's latest update that reports a status. The table is large, so few batches rewrite it."""
+
+    def keep_latest(statuses: DataFrame) -> DataFrame:
+        update = F.struct("changed_at", "update_id", "application_status", REASON)
+        latest = group_aggregate(statuses, ["beneficiary_id"], update=F.max(update))
+        return latest.select("beneficiary_id", "update.*").select(statuses.columns)
+
+    return RunningTable(warehouse, "latest_status", keep_latest, max_parts=16)
 
 
 def stream_latest_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each person's current application status. An older update that arrives late replaces nothing."""
-    updates = read_stream(spark, data_dir, UPDATES, UPDATES_SCHEMA, pace).dropna(
-        subset=["beneficiary_id", "application_status"]
-    )
-    statuses = updates.select(
-        *folded("beneficiary_id"), "update_id", "changed_at", *folded("application_status", REASON)
-    )
-    return _keep_current(
-        statuses, _latest_per_person, Warehouse(spark, out_dir), "latest_status", pace, _PARTS_OF_A_LARGE_TABLE
-    )
+    person, status, reason = folded("beneficiary_id", "application_status", REASON)
+    reports = _updates(spark, data_dir, pace).where(~any_null("beneficiary_id", "application_status"))
+    statuses = reports.select(person, "update_id", "changed_at", status, reason)
+    return latest_status_table(Warehouse(spark, out_dir)).follow(statuses, pace)
 
 
-def stream_bank_failures(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep each bank's credited and failed transfers per day, with an alert where under 85 percent succeed."""
-    updates = read_stream(spark, data_dir, UPDATES, UPDATES_SCHEMA, pace)
-    transfers = updates.where(rows.transfer_credited() | rows.transfer_failed()).select(
-        "update_id",
-        utc_day("changed_at").alias("transfer_date"),
-        *folded("bank_name"),
-        rows.transfer_credited().cast("bigint").alias("credited"),
-        rows.transfer_failed().cast("bigint").alias("failed"),
-    )
-    distinct = _with_alerts(first_arrivals(transfers, transfers.columns).drop("update_id"))
+def bank_failures_table(warehouse: Warehouse) -> RunningTable:
+    """Credited and failed transfers per day and bank, with the success rate and an alert."""
 
     def daily_figures(counts: DataFrame) -> DataFrame:
-        return _with_alerts(reaggregate(counts, ["transfer_date", "bank_name"], ["credited", "failed"]))
-
-    return _keep_current(distinct, daily_figures, Warehouse(spark, out_dir), "bank_failures", pace)
-
+        credited, failed = F.sum("credited"), F.sum("failed")
+        return group_aggregate(
+            counts,
+            ["transfer_date", "bank_name"],
+            credited=credited,
+            failed=failed,
+            success_rate_pct=percent(credited, credited + failed),
+            alert=credited * 100 < (credited + failed) * ALERT_BELOW_SUCCESS_PCT,
+        )
 
-def _arriving_applicants(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) -> DataFrame:
-    return read_leniently(
-        read_stream(spark, data_dir, BENEFICIARIES.source_name, BENEFICIARIES.staged_schema, pace), *columns
-    )
+    return RunningTable(warehouse, "bank_failures", daily_figures)
 
 
-def _keep_current(
-    changes: DataFrame, combine: Callable[
-        [DataFrame], DataFrame
-    ], warehouse: Warehouse, name: str, pace: Pace, max_parts: int = 1
+def stream_bank_failures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    table = RunningTable(warehouse.spark, warehouse.path(LIVE, name), changes.schema, combine, max_parts)
-    run_stream(changes, table.upsert, warehouse, name, pace)
-    return table.read()
-
-
-def _sums_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    return lambda counts: reaggregate(counts, keys, [name for name in counts.columns if name not in keys])
+    """Keep each bank's credited and failed transfers per day, with an alert where under 85 percent succeed."""
+    credited, failed = rows.transfer_credited(), rows.transfer_failed()
+    settled = _updates(spark, data_dir, pace).where(credited | failed)
+    figures = {"transfer_date": utc_day("changed_at"), "credited": flag(credited), "failed": flag(failed)}
+    transfers = first_arrivals(settled.select("update_id", *folded("bank_name"), *named(figures)))
+    return bank_failures_table(Warehouse(spark, out_dir)).follow(transfers, pace)
 
 
-def _latest_per_person(statuses: DataFrame) -> DataFrame:
-    update = F.struct("changed_at", "update_id", "application_status", REASON)
-    latest = group_aggregate(statuses, ["beneficiary_id"], update=F.max(update))
-    return latest.select("beneficiary_id", "update.*").select(statuses.columns)
+def _applicants(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return read_stream(spark, data_dir, BENEFICIARIES.source_name, BENEFICIARIES.staged_schema, pace)
 
 
-def _with_alerts(counts: DataFrame) -> DataFrame:
-    credited = F.col("credited")
-    attempts = credited + F.col("failed")
-    alert = credited * 100 < attempts * ALERT_BELOW_SUCCESS_PCT
-    return counts.withColumns({"success_rate_pct": percent(credited, attempts), "alert": alert})
+def _updates(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return read_stream(spark, data_dir, UPDATES, UPDATES_SCHEMA, pace)

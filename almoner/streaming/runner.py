@@ -1,6 +1,6 @@
 """Reading a table's files as a stream, and running a stream into a sink that can take a batch twice."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,15 +51,15 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, schema: str, pac
     return pace.reader(spark).schema(schema).parquet(path)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each combination of the keys once, in the batch in which it first arrives.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch in which it first arrives.
 
-    Unlike ``dropDuplicates`` this combines copies before the shuffle, so a flood of one key burdens no single task.
-    Every batch has one timestamp, also when it is replayed, and a key is new while it has seen only one.
+    Unlike ``dropDuplicates`` this combines copies before the shuffle, so a flood of them burdens no single task.
+    Every batch has one timestamp, also when it is replayed, and a row is new while it has come with only one.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = group_aggregate(stamped, keys, is_new=F.min("batch_time") == F.max("batch_time"))
-    return seen.where("is_new").select(*keys)
+    seen = group_aggregate(stamped, stream.columns, is_new=F.min("batch_time") == F.max("batch_time"))
+    return seen.where("is_new").select(stream.columns)
 
 
 def run_stream(

@@ -1,70 +1,79 @@
 """A stored table that a stream upserts into, on plain Parquet."""
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from almoner.sources.storage import Location, finished_folders
+from almoner.sources.warehouse import LIVE, Warehouse
+from almoner.streaming.runner import Pace, run_stream
+
+Combine = Callable[[DataFrame], DataFrame]
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
 class RunningTable:
-    """Keeps ``combine`` of all rows ever sent, with each batch counted exactly once.
+    """Holds ``combine`` of all rows ever sent, with each batch counted exactly once.
 
-    ``combine`` reduces rows to one per key, by adding them up or choosing the latest. It returns the columns
-    that it takes, and applying it again to its own results must be the same as applying it once to their inputs.
+    ``combine`` reduces rows to one per key, by adding them up or choosing the latest. Applying it again to its own
+    results must be the same as applying it once to all their inputs.
 
-    A batch stores only its own combined rows, in a folder that bears its id. When ``max_parts`` folders would have
-    to be read, it folds them into a new snapshot instead. A small table is best kept as one snapshot, and a
-    large one with enough parts that few batches rewrite it.
+    A batch stores only its own combined rows, in a folder that bears its id. When more than ``max_parts`` folders
+    would have to be read, it folds them into a new snapshot instead. A small table is best kept as one snapshot,
+    and a large one with enough parts that few batches rewrite it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, combine: Callable[
-            [DataFrame], DataFrame
-        ], max_parts: int = 1
-    ):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
+    def __init__(self, warehouse: Warehouse, name: str, combine: Combine, max_parts: int = 1):
+        self._warehouse = warehouse
+        self._name = name
+        self._path = warehouse.path(LIVE, name)
         self._combine = combine
         self._max_parts = max_parts
         self._written: set[str] = set()
 
+    def follow(self, stream: DataFrame, pace: Pace) -> DataFrame:
+        """Upsert every batch of a stream, and return the table as it stands when the stream ends."""
+        run_stream(stream, self.upsert, self._warehouse, self._name, pace)
+        if not self._parts():
+            return self._combine(self._warehouse.spark.createDataFrame([], stream.schema))
+        return self.read()
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch into the table, in place of an earlier attempt at the same batch."""
-        prefix = f"{batch_id:012d}"
+        prefix, changes = f"{batch_id:012d}", self._combine(rows)
         earlier = self._parts(before=prefix)
         if len(earlier) < self._max_parts:
-            self._write(rows, f"{prefix}-{_CHANGES}")
-            return
-        self._write(rows.unionByName(self._read(earlier, rows.sparkSession)), f"{prefix}-{_SNAPSHOT}")
-        self._remove_own_parts(before=earlier[0])
+            self._write(changes, f"{prefix}-{_CHANGES}")
+        else:
+            self._write(self._combine(changes.unionByName(self._read(earlier))), f"{prefix}-{_SNAPSHOT}")
+            self._remove_own_parts(before=earlier[0])
 
     def read(self) -> DataFrame:
-        """The table as of the last complete batch."""
+        """The table as of the last complete batch. It can be read while the stream runs."""
         parts = self._parts()
-        stored = self._read(parts, self._spark)
-        return self._combine(stored) if len(parts) > 1 else stored
+        if not parts:
+            raise FileNotFoundError(f"No batch has reached {self._path} yet.")
+        return self._combine(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
     def _parts(self, before: str | None = None) -> list[str]:
         """The last complete snapshot and the changes after it."""
-        names = [folder.rpartition("/")[2] for folder in finished_folders(self._spark, f"{self._path}/*")]
-        names = [name for name in names if before is None or name < before]
-        return reduce(lambda parts, name: [name] if name.endswith(_SNAPSHOT) else [*parts, name], names, [])
+        parts: list[str] = []
+        for folder in finished_folders(self._warehouse.spark, f"{self._path}/*"):
+            name = folder.rpartition("/")[2]
+            if before is None or name < before:
+                parts = [name] if name.endswith(_SNAPSHOT) else [*parts, name]
+        return parts
 
-    def _read(self, parts: list[str], spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self._schema).parquet(*[f"{self._path}/{part}" for part in parts])
+    def _read(self, parts: list[str]) -> DataFrame:
+        return self._warehouse.spark.read.parquet(*[f"{self._path}/{part}" for part in parts])
 
     def _write(self, rows: DataFrame, part: str) -> None:
-        self._combine(rows).write.mode("overwrite").parquet(f"{self._path}/{part}")
+        rows.write.mode("overwrite").parquet(f"{self._path}/{part}")
         self._written.add(part)
 
     def _remove_own_parts(self, before: str) -> None:
         """Clear what this run wrote and no longer needs. The parts just folded stay, for a replay and for readers."""
         for part in [name for name in self._written if name < before]:
-            Location(self._spark, f"{self._path}/{part}").remove()
+            Location(self._warehouse.spark, f"{self._path}/{part}").remove()
             self._written.remove(part)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.operators import joins
-from almoner.operators.partitioning import spread
+from almoner.operators.partitioning import repartition_by_counted_ranges, spread
 from tests.comparing import physical_plan, tuples
 from tests.made_up import frame
 
@@ -49,3 +49,12 @@ def test_totals_reach_every_row_including_the_null_group(spark):
 def test_an_input_with_enough_splits_is_not_spread(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert "Exchange" not in physical_plan(spread(rows, "id"))
+
+
+def test_counted_ranges_are_ordered_and_even_despite_a_hot_label(spark):
+    rows = spark.range(24_000).withColumn("label", F.when(F.col("id") % 3 > 0, F.col("id") % 100))
+    ranges = repartition_by_counted_ranges(rows, ["label"], "id").select(F.spark_partition_id().alias("no"), "label")
+    found = tuples(ranges.fillna(-1).groupBy("no").agg(F.count("*"), F.min("label"), F.max("label")))
+    assert [size for _, size, _, _ in found] == pytest.approx([3000] * 8, rel=0.1)
+    bounds = [label for _, _, *ends in found for label in ends]
+    assert bounds == sorted(bounds)

@@ -1,10 +1,13 @@
 """Histograms, quantiles, correlations, regressions and raking, against NumPy and pandas."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from almoner.operators import distributions, moments
+from almoner.operators.frequencies import frequencies
 from almoner.queries.analysis import payout_regression, raked_population_weights
 from tests import made_up
 from tests.comparing import stated_result, tuples
@@ -31,15 +34,13 @@ def groups():
 @pytest.fixture(scope="module")
 def samples(spark, groups):
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    return frame(spark, [*rows, ("void", None)], "g string, x int")
+    return frequencies(frame(spark, [*rows, ("void", None)], "g string, x int"), "g", "x")
 
 
 @pytest.mark.parametrize("few_values", [False, True])
 def test_quantiles_equal_numpy(samples, groups, few_values):
     points = {"least": 0.0, "q1": 0.25, "p90": 0.9, "most": 1.0}
-    found = tuples(
-        distributions.exact_quantiles(distributions.frequencies(samples, "x", ["g"]), ["g"], points, few_values)
-    )
+    found = tuples(distributions.exact_quantiles(samples, "x", ["g"], points, few_values))
     assert found.pop() == ("void", None, None, None, None)
     for (name, *quantiles), values in zip(found, groups.values(), strict=True):
         assert quantiles == pytest.approx(np.quantile(values, list(points.values())), rel=1e-12), name
@@ -57,7 +58,7 @@ def test_histograms_equal_numpy(samples, groups):
 def test_whiskers_end_at_values_within_the_fences_but_never_inside_the_box(spark):
     series = {"far": [1, 2, 3, 4, 100], "on_fence": [1, 2, 3, 4, 7], "stretched": [0, 0, 0, 100]}
     rows = frame(spark, [(name, x) for name, values in series.items() for x in values], "g string, x int")
-    assert tuples(distributions.box_stats(rows, "x", ["g"])) == [
+    assert tuples(distributions.box_stats(frequencies(rows, "g", "x"), "x", ["g"])) == [
         ("far", 5, 2, 3, 4, 1, 4, 1),
         ("on_fence", 5, 2, 3, 4, 1, 7, 0),
         ("stretched", 4, 0, 0, 25, 0, 25, 1),
@@ -107,7 +108,7 @@ def test_payout_regression_equals_numpy(spark, request, folder):
     register = stated_result(data_dir, "folded_register").to_pandas()
     expected = []
     for division, rows in register[register.is_active].groupby("division"):
-        days = [(day - made_up.date(2024, 7, 1)).days for day in rows.application_date]
+        days = [(day - date(2024, 7, 1)).days for day in rows.application_date]
         unlinked = rows.aadhaar_bank_linked_npci == "no"
         design = np.column_stack(
             [np.ones(len(rows)), days, unlinked, rows.age_at_application, rows.annual_family_income_rs / 1e5]

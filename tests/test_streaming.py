@@ -52,6 +52,12 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, tmp_path,
     assert_same_rows(idle, expected)
 
 
+@pytest.mark.parametrize("job", [ingest.stream_file_ingest, monitors.stream_bank_failures])
+def test_a_stream_that_no_file_has_reached_yet_returns_no_rows(spark, tmp_path, job):
+    (tmp_path / f"{SOURCES[job]}.parquet").mkdir()
+    assert tuples(job(spark, made_up.write_delivery(tmp_path))) == []
+
+
 def test_ingest_stores_typed_rows_and_explains_the_rest(spark, tmp_path):
     # Made-up lines, three of them damaged on purpose.
     rows = [
@@ -94,14 +100,14 @@ def test_ingest_takes_csv_files_as_they_are_dropped_in(spark, tmp_path):
 
 def test_a_running_table_folds_its_parts_and_clears_only_its_own(spark, tmp_path):
     def new_run():
-        return RunningTable(
-            spark, str(tmp_path), spark.range(0).schema, lambda df: df.agg(F.sum("id").alias("id")), max_parts=2
-        )
+        warehouse = Warehouse(spark, str(tmp_path))
+        return RunningTable(warehouse, "total", lambda rows: rows.agg(F.sum("id").alias("id")), max_parts=2)
 
-    assert tuples(new_run().read()) == []
+    with pytest.raises(FileNotFoundError):
+        new_run().read()
     new_run().upsert(spark.range(1, 2), 0)
     table = new_run()
     for batch_id in (1, 1, 2, 2, 3, 4, 5):
         table.upsert(spark.range(1, 2), batch_id)
         assert tuples(table.read()) == [(batch_id + 1,)]
-    assert sorted(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) == [0, 2, 3, 4, 5]
+    assert sorted(int(path.name.split("-")[0]) for path in (tmp_path / LIVE / "total").iterdir()) == [0, 2, 3, 4, 5]
