@@ -55,15 +55,16 @@ def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
         rows, counts = loading.settle(screened)
         contested = changes.contested_people(register, loading.kept_applicants(rows))
         refused = loading.quarantine(changes.set_aside(rows, contested))
-        delivered = loading.kept_applicants(
-            changes.set_aside(number_rows(rows, "delivery_no"), contested), "delivery_no"
-        )
+        numbered = number_rows(rows.where(loading.is_kept()), "delivery_no")
+        delivered = loading.kept_applicants(changes.set_aside(numbered, contested), "delivery_no")
         merged, _ = run_concurrently(
             spark,
             lambda: warehouse.write_version(changes.merge_delivery(register, delivered), CORE, REGISTER),
             lambda: warehouse.write_table(refused, QUARANTINE, UNMERGED_ROWS),
         )
-    warehouse.report("register_upsert", delivery=counts, rows_set_aside=contested.count(), rows_written=merged.count())
+    warehouse.report(
+        "register_upsert", delivery=counts, rows_set_aside=contested.stored.count(), rows_written=merged.count()
+    )
     return merged
 
 

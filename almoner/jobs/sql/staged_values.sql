@@ -1,8 +1,8 @@
 -- Every staged value, trimmed, with its problem if it has one and otherwise its value in a form that casts cleanly.
--- Rows that are exact copies share a row_no and stand here once; copies says how many there are.
+-- Exact copies within a table share a row_no and stand here once; copies says how many there are.
 -- uses: declared_columns
-WITH staged_rows AS MATERIALIZED (
-    SELECT row_number() OVER (ORDER BY table_name, fields) AS row_no, table_name, fields, count(*) AS copies
+WITH staged_rows AS (
+    SELECT row_number() OVER (PARTITION BY table_name ORDER BY fields) AS row_no, table_name, fields, count(*) AS copies
     FROM (
         SELECT 'raw_beneficiaries' AS table_name, to_json(r) AS fields FROM raw_beneficiaries AS r
         UNION ALL SELECT 'raw_districts', to_json(r) FROM raw_districts AS r

@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.predicates import any_null
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.joins import as_lookup
+from almoner.operators.lookups import Lookup, as_lookup, join_lookup
 from almoner.session import map_concurrently
 from almoner.sources.scratch import checkpoint, measured_checkpoint
 
@@ -30,21 +31,20 @@ def linked_groups(
     """
     anchors = [f"anchor_{no}" for no in range(len(keys))]
 
-    def shared_values(no: int) -> DataFrame:
-        values = df.groupBy(*keys[no]).agg(F.min(row_id).alias(anchors[no]), F.count("*").alias("holders"))
-        return as_lookup(values.where(F.col("holders") > 1).drop("holders")).frame
+    def shared_values(no: int) -> Lookup:
+        holders = F.count_if(~any_null(*keys[no]))
+        values = group_aggregate(df, keys[no], **{anchors[no]: F.min(row_id)}, holders=holders)
+        return as_lookup(values.where(F.col("holders") > 1).drop("holders"))
 
     anchored = df
     for key, shared in zip(keys, map_concurrently(df.sparkSession, shared_values, range(len(keys))), strict=True):
-        anchored = anchored.join(shared, list(key), "left")
+        anchored = shared.join_to(anchored, key, "left")
     members = anchored.select(row_id, *carry, *anchors, F.coalesce(*anchors).alias("node"))
     members = checkpoint(members.where(F.isnotnull("node")))
 
     bridges = members.select(F.col("node").alias("source"), F.explode(F.array(*anchors)).alias("target"))
-    components = as_lookup(connected_components(bridges, max_edges_per_task)).frame
-    return members.join(components, "node", "left").select(
-        row_id, *carry, F.coalesce("component", "node").alias("component")
-    )
+    labelled = join_lookup(members, connected_components(bridges, max_edges_per_task), ["node"], "left")
+    return labelled.select(row_id, *carry, F.coalesce("component", "node").alias("component"))
 
 
 def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
@@ -62,10 +62,8 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
 
     labels = _solve_in_one_task(remaining)
     for move in reversed(moves):
-        later = as_lookup(labels.withColumnRenamed("node", "moved_to")).frame
-        labels = move.join(later, "moved_to", "left").select(
-            "node", F.coalesce("component", "moved_to").alias("component")
-        )
+        followed = join_lookup(move, labels.withColumnRenamed("node", "moved_to"), ["moved_to"], "left")
+        labels = followed.select("node", F.coalesce("component", "moved_to").alias("component"))
     return labels
 
 

@@ -1,67 +1,23 @@
-"""Joins that keep the large side where it is when they can, and survive hot keys when they cannot."""
+"""Joins to dimensions and to totals, and labelled unions."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from almoner.functions.columns import named
 from almoner.functions.predicates import all_of
-from almoner.session import shuffle_partitions
-from almoner.sources.scratch import measured_checkpoint
-
-BROADCAST_LIMIT_SETTING = "spark.almoner.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-_BYTES_PER_FIELD = 16
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """A stored join side of known size. ``frame`` carries a broadcast hint if and only if ``is_small``."""
-
-    frame: DataFrame
-    rows: int
-    is_small: bool
-
-
-def as_lookup(df: DataFrame) -> Lookup:
-    """Store a derived join side that has one row per key, measure it, and choose the join by its size.
-
-    Spark cannot estimate the size of an aggregate, so it would shuffle the large side before it learnt better.
-    A side within the limit is broadcast. If each task's share is within it, the shares are hashed, which spares
-    sorting the large side; otherwise both sides are sorted. Adaptive execution can split the hot keys of either
-    shuffle join, which it could not with an aggregate in the same stage.
-    """
-    stored, size = measured_checkpoint(df, rows=F.count("*"), bytes=F.sum(_row_bytes(df.schema)))
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    size_bytes = size["bytes"] or 0
-    if size_bytes <= limit:
-        return Lookup(F.broadcast(stored), size["rows"], is_small=True)
-    fits_per_task = size_bytes <= limit * shuffle_partitions(df.sparkSession)
-    return Lookup(stored.hint("shuffle_hash" if fits_per_task else "merge"), size["rows"], is_small=False)
-
-
-def _row_bytes(schema: StructType, prefix: str = "") -> Column:
-    size = F.lit(_BYTES_PER_FIELD * len(schema))
-    for field in schema:
-        path = f"{prefix}`{field.name}`"
-        if isinstance(field.dataType, StructType):
-            size += _row_bytes(field.dataType, f"{path}.")
-        elif isinstance(field.dataType, StringType | BinaryType):
-            size += F.zeroifnull(F.octet_length(path))
-        elif isinstance(field.dataType, ArrayType | MapType):
-            raise TypeError(f"Cannot measure the collection column {field.name}.")
-    return size
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, where null matches null. The left side's keys are kept."""
+    """Join on columns of the same name, where null matches null. The result has each key once."""
     right_keys = {key: f"right_{key}" for key in keys}
     matching = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in right_keys.items())
-    return left.join(right.withColumnsRenamed(right_keys), matching, how).drop(*right_keys.values())
+    joined = left.join(right.withColumnsRenamed(right_keys), matching, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in right_keys.items()})
+    return joined.drop(*right_keys.values())
 
 
 def join_dimension(df: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import ColumnOrName
 from almoner.operators.frequencies import frequencies
-from almoner.operators.joins import as_lookup, join_on
+from almoner.operators.lookups import join_lookup
 from almoner.operators.windows import grand_total, total_before
 from almoner.session import shuffle_partitions
 
@@ -29,8 +29,8 @@ def repartition_by_counted_ranges(df: DataFrame, labels: Sequence[str], row_id:
     ``repartitionByRange`` would read every column a second time to find its bounds; this counts the labels alone.
     """
     shares = {"rows_before": total_before("frequency", Window.orderBy(*labels)), "all_rows": grand_total("frequency")}
-    groups = as_lookup(frequencies(df, *labels).withColumns(shares)).frame
+    grouped = join_lookup(df, frequencies(df, *labels).withColumns(shares), labels)
     place = F.col("rows_before") + F.pmod(F.xxhash64(row_id), "frequency")
     partitions = shuffle_partitions(df.sparkSession)
     partition_no = F.floor(place * partitions / F.col("all_rows")).cast("int")
-    return join_on(df, groups, labels).repartitionById(partitions, partition_no).select(df.columns)
+    return grouped.repartitionById(partitions, partition_no).select(df.columns)

@@ -6,22 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.joins import Lookup, as_lookup
 from almoner.operators.windows import total_before
 
-_PROBES_PER_HOT_KEY = 100
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> Lookup:
-    """The keys that hold about ``min_rows`` rows or more.
-
-    They are found by probing, which spares a shuffle of every key. Use the answer only to choose between two
-    ways of computing the same result, so that a key near the threshold may fall on either side.
-    """
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
-    probes = df.select(key).sample(fraction, seed=1).groupBy(key).count()
-    return as_lookup(probes.where(F.col("count") >= min_rows * fraction).select(key))
-
 
 def with_neighbours(
     df: DataFrame, key: str, order_by: str, columns: Sequence[str], slice_by: Column | None = None

@@ -16,7 +16,8 @@ from almoner.functions.predicates import any_of, classify
 from almoner.functions.text import blank_to_null
 from almoner.model.spec import Field, Table
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.joins import Lookup, as_lookup, join_dimension, join_on
+from almoner.operators.joins import join_dimension
+from almoner.operators.lookups import Lookup, as_lookup, join_lookup
 
 
 def pack(staged: DataFrame, table: Table, **others: ColumnOrName) -> DataFrame:
@@ -110,15 +111,15 @@ def flag_repeated(df: DataFrame, keys: DataFrame) -> DataFrame:
     flags = {key: f"{key}_repeated" for key in keys.columns}
 
     def flagged(rows: DataFrame) -> DataFrame:
-        for key_no, (key, name) in enumerate(flags.items()):
-            values = repeated.frame.where(F.col("key_no") == key_no)
-            rows = rows.join(values.select(F.col("key_value").alias(key), F.lit(True).alias(name)), key, "left")
+        for no, (key, name) in enumerate(flags.items()):
+            values = repeated.narrowed(F.col("key_no") == no, F.col("key_value").alias(key), F.lit(True).alias(name))
+            rows = values.join_to(rows, [key], "left")
         return rows
 
     if repeated.is_small:
         return flagged(df)
     clashes = flagged(keys).where(any_of(map(F.col, flags.values()))).distinct()
-    return join_on(df, as_lookup(clashes).frame, keys.columns, "left")
+    return join_lookup(df, clashes, keys.columns, "left")
 
 
 def validate_required(staged: DataFrame, table: Table) -> DataFrame:
@@ -159,7 +160,7 @@ def validate_unique(staged: DataFrame, table: Table) -> DataFrame:
     key_values = {key: table[key].comparable.cast("string") for key in table.unique_keys}
     keys = staged.select(_row_key(table), *named(key_values))
     values = keys.select("row_key", F.posexplode(F.array(*table.unique_keys)).alias("key_no", "key_value"))
-    repeats = values.join(repeated_values(keys.drop("row_key")).frame, ["key_no", "key_value"])
+    repeats = repeated_values(keys.drop("row_key")).join_to(values, ["key_no", "key_value"])
     return repeats.select(pick(table.unique_keys, "key_no").alias("key_column"), "key_value", "row_key", "copies")
 
 

@@ -13,7 +13,8 @@ from almoner.operators.aggregates import group_aggregate
 from almoner.operators.components import linked_groups
 from almoner.operators.distributions import exact_quantiles, fences
 from almoner.operators.frequencies import frequencies
-from almoner.operators.joins import as_lookup, join_left
+from almoner.operators.joins import join_left
+from almoner.operators.lookups import as_lookup, join_lookup
 from almoner.operators.ordering import page, running_totals, surrogate_key
 from almoner.plans import conditions as rows
 from almoner.plans.conditions import AMOUNT, INCOME, INSTALLMENTS_RECEIVED, REASON
@@ -59,9 +60,9 @@ def payout_ranked_extract(register: DataFrame) -> DataFrame:
     placed, above = run_concurrently(
         register.sparkSession,
         lambda: surrogate_key(applicants, [amount.desc(), "first_payment_date", "record_id"], "place"),
-        lambda: as_lookup(larger_amounts.select(AMOUNT, "people_before", "paid_before")).frame,
+        lambda: as_lookup(larger_amounts.select(AMOUNT, "people_before", "paid_before")),
     )
-    return placed.join(above, AMOUNT).select(
+    return above.join_to(placed, [AMOUNT]).select(
         *applicants.columns,
         "place",
         (F.col("people_before") + 1).alias("payout_rank"),
@@ -90,11 +91,10 @@ def income_outliers(register: DataFrame) -> DataFrame:
     """Applicants whose family income is a box-plot outlier within their district and area type."""
     group = ["district", "area_type"]
     incomes = register.select("record_id", *folded(*group), INCOME)
-    counts = frequencies(incomes, *group, INCOME)
-    quartiles = as_lookup(exact_quantiles(counts, INCOME, group, {"q1": 0.25, "q3": 0.75})).frame
+    quartiles = exact_quantiles(frequencies(incomes, *group, INCOME), INCOME, group, {"q1": 0.25, "q3": 0.75})
     lower_fence, upper_fence = fences()
     side = classify([(F.col(INCOME) < lower_fence, "low"), (F.col(INCOME) > upper_fence, "high")])
-    return incomes.join(quartiles, group).select(*incomes.columns, "q1", "q3", side.alias("side")).dropna(subset="side")
+    return join_lookup(incomes, quartiles, group).withColumn("side", side).dropna(subset="side")
 
 
 def missed_installments(register: DataFrame, installments: DataFrame) -> DataFrame:
@@ -158,5 +158,5 @@ def duplicate_registration_clusters(register: DataFrame) -> DataFrame:
     records = register.select("record_id", AMOUNT, *folded(*BANK_ACCOUNT, *IDENTITY_PAPERS))
     members = linked_groups(records, "record_id", [BANK_ACCOUNT, IDENTITY_PAPERS], carry=[AMOUNT])
     measures = {"cluster_id": F.min("record_id"), "cluster_size": F.count("*"), "cluster_paid_rs": F.sum(AMOUNT)}
-    clusters = as_lookup(group_aggregate(members, ["component"], **measures)).frame
-    return members.join(clusters, "component").select("record_id", *measures)
+    clusters = group_aggregate(members, ["component"], **measures)
+    return join_lookup(members, clusters, ["component"]).select("record_id", *measures)

@@ -1,7 +1,6 @@
 """Keeping the register current: comparing and merging deliveries, and applying the feed of status updates.
 
-Ids match whatever their case. Outer joins are written as a left join and an anti join, because Spark can split
-the hot keys of those and not of a full outer join.
+Ids match whatever their case, and the register may hold one of them any number of times.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from almoner.functions.predicates import classify
 from almoner.functions.text import folded
 from almoner.model.tables import BENEFICIARIES
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.joins import as_lookup
+from almoner.operators.lookups import Lookup, as_lookup, join_lookup, salted_join
 from almoner.operators.validation import add_faults
 from almoner.plans.conditions import AMOUNT, REASON
 from almoner.plans.loading import is_kept
@@ -24,17 +23,11 @@ def _person() -> Column:
     return F.lower("beneficiary_id").alias("person")
 
 
-def _unknown_to(df: DataFrame, register: DataFrame) -> DataFrame:
-    """The rows whose ``person`` has no record."""
-    return df.join(as_lookup(register.select(_person()).distinct()).frame, "person", "left_anti")
-
-
 def delivery_changes(register: DataFrame, loaded: DataFrame) -> DataFrame:
     """Who is new, missing or changed in a loaded delivery, judged by the three statuses and the amount."""
     state = F.struct(*folded(*STATUS_COLUMNS), F.col(AMOUNT).cast("bigint").alias(AMOUNT))
-    delivered = loaded.select(_person(), state.alias("new"))
-    paired = register.select(_person(), "record_id", state.alias("old")).join(delivered, "person", "left")
-    everyone = paired.unionByName(_unknown_to(delivered, register), allowMissingColumns=True)
+    known = register.select(_person(), "record_id", state.alias("old"))
+    everyone = salted_join(known, loaded.select(_person(), state.alias("new")), ["person"], "full")
     old, new = F.col("old"), F.col("new")
     return everyone.where(~old.eqNullSafe(new)).select(
         F.col("person").alias("beneficiary_id"),
@@ -46,18 +39,21 @@ def delivery_changes(register: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def contested_people(register: DataFrame, delivered: DataFrame) -> DataFrame:
+def contested_people(register: DataFrame, delivered: DataFrame) -> Lookup:
     """Each delivered ``person`` whose application id the register holds for someone else."""
-    form = F.lower("application_id").alias("form")
-    holders = register.select(form, F.lower("beneficiary_id").alias("holder"))
-    clashes = holders.join(delivered.select(form, _person()), "form").where(F.col("holder") != F.col("person"))
-    return as_lookup(clashes.select("person").distinct()).frame
+    form, holder, person = F.lower("application_id").alias("form"), F.lower("beneficiary_id"), F.col("person")
+    holders = group_aggregate(register, [form], first_holder=F.min(holder), last_holder=F.max(holder))
+    held_by_another = (F.col("first_holder") != person) | (F.col("last_holder") != person)
+    clashes = delivered.select(form, _person()).join(holders, "form").where(held_by_another)
+    return as_lookup(clashes.select(person, F.lit(True).alias("is_contested")))
 
 
-def set_aside(screened: DataFrame, contested: DataFrame) -> DataFrame:
+def set_aside(screened: DataFrame, contested: Lookup) -> DataFrame:
     """Give a reason against the screened rows of contested people, so that they are not merged."""
-    marked = screened.join(contested, F.lower(F.trim("staged.beneficiary_id")) == F.col("person"), "left")
-    return add_faults(marked, {"held_by_another:application_id": is_kept() & F.isnotnull("person")}).drop("person")
+    people = screened.withColumn("person", F.lower(F.trim("staged.beneficiary_id")))
+    marked = contested.join_to(people, ["person"], "left")
+    fault = {"held_by_another:application_id": is_kept() & F.col("is_contested")}
+    return add_faults(marked, fault).select(screened.columns)
 
 
 def merge_delivery(register: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -67,26 +63,16 @@ def merge_delivery(register: DataFrame, delivered: DataFrame) -> DataFrame:
     counted on from the register's largest, so the merge needs no further numbering.
     """
     values = F.struct(*BENEFICIARIES.columns)
-    # Spark would drop null keys for one of the two joins only. Doing it for both lets them share one shuffle.
-    incoming = delivered.select(_person(), "delivery_no", values.alias("new")).where(F.isnotnull("person"))
+    known = register.select(_person(), F.col("record_id").alias("old_record_id"), values.alias("old"))
+    everyone = salted_join(known, delivered.select(_person(), "delivery_no", values.alias("new")), ["person"], "full")
     old, new = F.col("old"), F.col("new")
-    existing = (
-        register.select(_person(), "record_id", values.alias("old"))
-        .join(incoming, "person", "left")
-        .select(
-            "record_id",
-            F.col("record_id").alias("old_record_id"),
-            classify([(new.isNull(), "kept"), (new == old, "unchanged")], "updated").alias("outcome"),
-            F.coalesce(new, old).alias("merged"),
-        )
-    )
     last_id = register.agg(F.zeroifnull(F.max("record_id"))).scalar()
-    inserted = _unknown_to(incoming, register).select(
-        (last_id + F.col("delivery_no")).alias("record_id"), F.lit("inserted").alias("outcome"), new.alias("merged")
-    )
-    return existing.unionByName(inserted, allowMissingColumns=True).select(
-        "record_id", "old_record_id", "outcome", "merged.*"
-    )
+    result = {
+        "record_id": F.coalesce("old_record_id", last_id + F.col("delivery_no")),
+        "outcome": classify([(old.isNull(), "inserted"), (new.isNull(), "kept"), (new == old, "unchanged")], "updated"),
+        "merged": F.coalesce(new, old),
+    }
+    return everyone.withColumns(result).select("record_id", "old_record_id", "outcome", "merged.*")
 
 
 def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
@@ -94,15 +80,13 @@ def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
 
     An update reports only some columns. The reason belongs to the application status and is replaced with it.
     """
-    distinct = updates.select(
-        _person(), "update_id", "changed_at", *STATUS_COLUMNS, REASON
-    ).dropna(subset="person").distinct()
+    reports = updates.select(_person(), "update_id", "changed_at", *STATUS_COLUMNS, REASON)
 
     def latest(value: str, reported: str) -> Column:
         return F.max_by(value, F.when(F.isnotnull(reported), F.struct("changed_at", "update_id")))
 
     news = group_aggregate(
-        distinct,
+        reports.distinct(),
         ["person"],
         updates=F.count("*"),
         last_changed_at=F.max("changed_at"),
@@ -111,10 +95,11 @@ def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
     )
     current = {name: F.coalesce(f"new_{name}", name) for name in STATUS_COLUMNS}
     current[REASON] = F.when(F.isnull("new_application_status"), F.col(REASON)).otherwise(F.col("new_reason"))
-    updated = register.select("*", _person()).join(as_lookup(news).frame, "person", "left").withColumns(current)
+    updated = join_lookup(register.select("*", _person()), news, ["person"], "left").withColumns(current)
     return updated.select(*register.columns, F.zeroifnull("updates").alias("updates"), "last_changed_at")
 
 
 def unmatched_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates whose id is null or not in the register."""
-    return _unknown_to(updates.select("*", _person()), register).drop("person")
+    known = register.select(_person()).distinct()
+    return join_lookup(updates.select("*", _person()), known, ["person"], "left_anti").drop("person")

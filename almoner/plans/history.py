@@ -6,22 +6,21 @@ from pyspark.sql import functions as F
 from almoner.functions.dates import SECONDS_PER_DAY, utc_day
 from almoner.functions.text import folded
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.sequences import hot_keys, with_neighbours
+from almoner.operators.lookups import hot_keys
+from almoner.operators.sequences import with_neighbours
 from almoner.sources.scratch import checkpoint
 
-HOT_PERSON_UPDATES = 200_000
 
-
-def status_history(updates: DataFrame, hot_person_updates: int = HOT_PERSON_UPDATES) -> DataFrame:
+def status_history(updates: DataFrame) -> DataFrame:
     """Each person's periods of unchanged status, from the first update that reports it to the next change.
 
-    Ordinary people take one shuffle. A person with about ``hot_person_updates`` or more is handled minute by minute
-    in many tasks, with the same result.
+    Ordinary people take one shuffle. A person with very many updates is handled minute by minute in many tasks,
+    with the same result.
     """
     person = "beneficiary_id"
     reports = updates.select(*folded(person, "application_status"), "changed_at", "update_id").dropna()
-    hot = hot_keys(reports, person, hot_person_updates)
-    if hot.rows == 0:
+    hot = hot_keys(reports, [person])
+    if hot.is_empty:
         return _periods(_last_per_instant(reports.repartition(person)))
     ordinary = _last_per_instant(reports.join(hot.frame, person, "left_anti").repartition(person))
     busy = checkpoint(_last_per_instant(reports.join(hot.frame, person, "left_semi")))

@@ -15,7 +15,8 @@ from almoner.functions.text import folded
 from almoner.model.spec import Table
 from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
 from almoner.operators.aggregates import group_aggregate, reaggregate
-from almoner.operators.joins import as_lookup, join_dimension
+from almoner.operators.joins import join_dimension
+from almoner.operators.lookups import as_lookup
 from almoner.operators.ordering import number_rows
 from almoner.operators.partitioning import spread
 from almoner.operators.validation import add_faults, check_rows, flag_repeated, pack, typed_rows

@@ -7,7 +7,8 @@ from almoner.functions.predicates import is_label
 from almoner.functions.text import folded
 from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.joins import as_lookup, with_totals
+from almoner.operators.joins import with_totals
+from almoner.operators.lookups import join_lookup
 from almoner.operators.raking import rake
 from almoner.operators.windows import grand_total
 from almoner.plans.conditions import REASON
@@ -59,4 +60,4 @@ def raked_population_weights(register: DataFrame, districts: DataFrame, passes:
     )
 
     weights = rake(cells, "records", {"area_type": "area_target", "district": "population"}, passes)
-    return records.join(as_lookup(weights).frame, cell).select(*records.columns, "weight")
+    return join_lookup(records, weights, cell)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from almoner.functions.numbers import is_number
 from almoner.functions.predicates import classify
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.joins import as_lookup
+from almoner.operators.lookups import join_lookup
 from almoner.operators.partitioning import spread
 from almoner.operators.windows import total_before
 from almoner.sources.scratch import checkpoint
@@ -46,7 +46,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     # Names come percent-encoded, but a plus sign in them is not an encoded space.
     file_name = F.url_decode(F.replace("url_name", F.lit("+"), F.lit("%2B")))
     shifts = sizes.select(*split, file_name.alias("file_name"), (lines_before + 1 - F.col("first_id")).alias("shift"))
-    return lines.join(as_lookup(shifts).frame, split).select(
+    return join_lookup(lines, shifts, split).select(
         "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
     )
 
@@ -97,9 +97,8 @@ def refused_files(parsed: DataFrame, max_errors: int = MAX_ERRORS_PER_FILE) -> D
 
 def csv_stage(parsed: DataFrame, columns: Sequence[str], refused: DataFrame) -> DataFrame:
     """The well-formed lines of all but the refused files: ``line_id``, ``file_name`` and the fields as text."""
-    refused_names = as_lookup(refused.select("file_name")).frame
-    well_formed = parsed.where(~F.col("malformed")).join(refused_names, "file_name", "left_anti")
-    return well_formed.select("line_id", "file_name", *[f"fields.{name}" for name in columns])
+    accepted = join_lookup(parsed.where(~F.col("malformed")), refused.select("file_name"), ["file_name"], "left_anti")
+    return accepted.select("line_id", "file_name", *[f"fields.{name}" for name in columns])
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from almoner.functions.predicates import classify
 from almoner.functions.text import blank_to_null
 from almoner.model.tables import BENEFICIARIES, FILE_LINES_SCHEMA
-from almoner.operators.joins import as_lookup
+from almoner.operators.lookups import as_lookup
 from almoner.plans import loading
 from almoner.plans.star import read_districts
 from almoner.session import run_concurrently

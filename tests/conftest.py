@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from almoner.operators.joins import BROADCAST_LIMIT_SETTING
+from almoner.operators.lookups import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from almoner.session import build_session
 from tests import awkward, made_up
 
@@ -21,9 +21,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def shuffling(spark):
-    """A session that may broadcast nothing, as when every join side is large."""
+    """A session that takes the paths meant for large tables: it broadcasts nothing, and three rows make a key hot."""
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set(HOT_KEY_SETTING, "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

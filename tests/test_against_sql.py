@@ -6,7 +6,7 @@ import pytest
 
 from almoner import crosscheck
 from almoner.catalog import entry_points
-from almoner.operators.joins import BROADCAST_LIMIT_SETTING
+from almoner.operators.lookups import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from tests.comparing import assert_same_rows, stated_result
 
 ENTRY_POINTS = entry_points()
@@ -21,6 +21,7 @@ SETTINGS = {
     "empty_dir": {},
     "awkward_dir": {
         BROADCAST_LIMIT_SETTING: "-1",
+        HOT_KEY_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",

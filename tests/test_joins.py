@@ -7,22 +7,6 @@ from tests.comparing import physical_plan, tuples
 from tests.made_up import frame
 
 
-def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(shuffling):
-    shuffling.conf.set(joins.BROADCAST_LIMIT_SETTING, "1000")
-    facts = shuffling.range(3)
-    for length, is_small in ((10, True), (1000, False)):
-        lookup = joins.as_lookup(shuffling.range(2).withColumn("note", F.struct(F.lit("x" * length).alias("text"))))
-        joined = facts.join(lookup.frame, "id")
-        assert (lookup.rows, lookup.is_small) == (2, is_small)
-        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_small
-        assert tuples(joined, "id") == [(0,), (1,)]
-
-
-def test_a_lookup_that_cannot_be_measured_is_refused(spark):
-    with pytest.raises(TypeError, match="tags"):
-        joins.as_lookup(spark.range(1).withColumn("tags", F.array("id")))
-
-
 @pytest.mark.parametrize(
     ("how", "expected"),
     [("inner", [("NORD", 1)]), ("left_semi", [("NORD",)]), ("left_anti", [(None,), ("Nord ",), ("Nörd",)])],

@@ -85,8 +85,3 @@ def test_neighbours_are_the_same_however_a_key_is_sliced(spark, slice_width):
         states = [None, *[(state,) for _, state in steps], None]
         expected += [(key, *step, no, states[no - 1], states[no + 1]) for no, step in enumerate(steps, 1)]
     assert tuples(found) == expected
-
-
-def test_probing_finds_a_key_with_a_third_of_the_rows(spark):
-    rows = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
-    assert tuples(sequences.hot_keys(rows, "key", 5_000).frame) == [(-1,)]

@@ -77,5 +77,5 @@ def test_limits_per_group_apply_before_the_shuffle(session, small_dir, name):
 def test_full_rows_are_shuffled_once_for_both_keys_when_repeats_cannot_be_broadcast(shuffling, small_dir):
     inputs = Inputs(shuffling, small_dir)
     plan = physical_plan(loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), read_districts(inputs)))
-    assert "Broadcast" not in plan
-    assert len(re.findall(r"Join .*_id_key", plan)) == 1
+    (shuffle_join,) = re.findall(r"(?:SortMerge|ShuffledHash)Join .*_id_key.*", plan)
+    assert all(key in shuffle_join for key in ("beneficiary_id_key", "application_id_key", "salt"))

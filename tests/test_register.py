@@ -93,8 +93,8 @@ def test_a_warehouse_serves_what_its_last_load_merge_or_update_left(spark, tmp_p
     assert served() == [("B-2", "Active")]
 
 
-def test_history_is_the_same_when_busy_people_are_handled_in_slices(spark, awkward_dir):
-    history = status_history(Inputs(spark, awkward_dir).updates(), hot_person_updates=8)
+def test_history_is_the_same_when_busy_people_are_handled_in_slices(shuffling, awkward_dir):
+    history = status_history(Inputs(shuffling, awkward_dir).updates())
     assert "Union" in physical_plan(history)
     assert_same_rows(history.toArrow(), stated_result(awkward_dir, "status_history"))
 
