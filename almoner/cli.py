@@ -25,11 +25,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("almoner").setLevel(logging.INFO)
+    options = _options(parser, args) if args.command == "run" else {}
+    spark = build_session(master=args.master, settings=dict(args.conf))
     if args.command == "run":
-        options = _options(parser, args)
-        result = entry_points()[args.name](build_session(master=args.master), args.data, **options)
+        result = entry_points()[args.name](spark, args.data, **options)
     else:
-        result = _run_sql(build_session(master=args.master), args.data, args.statement)
+        result = _run_sql(spark, args.data, args.statement)
 
     if args.save:
         result.write.format(args.format).options(header=True, escape='"').save(args.save)
@@ -41,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder of CSV files, of Parquet tables, or a warehouse")
     common.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     common.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
     common.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
     common.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="format for --save")
@@ -52,14 +54,27 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=entry_points(), metavar="NAME")
     run.add_argument("--out", help="warehouse folder for the tables that a job or stream stores")
     run.add_argument("--every", metavar="INTERVAL", help='keep a stream running, with a batch every e.g. "1 minute"')
+    run.add_argument("--set", type=_setting, action="append", default=[], metavar="OPTION=VALUE", help="its own option")
     sql = commands.add_parser("sql", parents=[common], help="query the star schema and its views")
     sql.add_argument("statement")
     return parser
 
 
+def _setting(argument: str) -> tuple[str, str]:
+    key, equals, value = argument.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 def _options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> dict:
     accepted = inspect.signature(entry_points()[args.name]).parameters
-    options = {}
+    plain = {name: type(option.default) for name, option in accepted.items() if isinstance(option.default, int | str)}
+    try:
+        options = {name: plain[name](value) for name, value in args.set}
+    except (KeyError, ValueError):
+        listed = ", ".join(f"{name} ({kind.__name__})" for name, kind in plain.items())
+        parser.error(f"the options of {args.name} are: {listed or 'none'}")
     if "out_dir" in accepted:
         if not args.out:
             parser.error(f"{args.name} stores tables and needs --out")

@@ -51,9 +51,8 @@ class Loader:
 
     def beneficiaries(self, staged: DataFrame, districts: DataFrame) -> Load:
         with temporary_checkpoints(), session_settings(self.warehouse.spark, COMPILABLE_METHODS):
-            return self._load(
-                BENEFICIARIES, loading.screen_beneficiaries(staged, districts), loading.fact_beneficiaries
-            )
+            screened = loading.screen_beneficiaries(staged, districts)
+            return self._load(BENEFICIARIES, screened, loading.fact_beneficiaries)
 
     def star_schema(self, delivery: Mapping[Table, DataFrame]) -> dict[Table, Load]:
         """Load all four tables. Each child is checked against its parent as this run stored it."""

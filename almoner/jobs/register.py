@@ -1,13 +1,13 @@
 """Maintaining the register without reloading it. No job here changes its input.
 
-Merges and updates start from the register in ``data_dir``, or else from the warehouse's own. They store the result
+Merges and updates use the register and districts in ``data_dir``, or else the warehouse's own. They store the result
 as a new version beside the earlier ones, so a stop leaves readers with the last complete one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.model.tables import BENEFICIARIES
+from almoner.model.tables import BENEFICIARIES, DISTRICTS
 from almoner.operators.ordering import number_rows
 from almoner.operators.partitioning import repartition_by_counted_ranges
 from almoner.plans import changes, loading, verification
@@ -28,6 +28,7 @@ def status_key(status: Column) -> Column:
     return F.regexp_replace(F.lower(status), "[^a-z0-9]+", "_")
 
 
+@temporary_checkpoints()
 def clustered_register_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the register so that common filters read little of it, and return totals of the stored copy.
 
@@ -50,7 +51,7 @@ def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Merge the valid rows of a delivery into the register and return the merged table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     register = _current_register(inputs, warehouse)
-    screened = loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), read_districts(inputs))
+    screened = loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), _current_districts(inputs, warehouse))
     with session_settings(spark, COMPILABLE_METHODS):
         rows, counts = loading.settle(screened)
         contested = changes.contested_people(register, loading.kept_applicants(rows))
@@ -94,3 +95,8 @@ def apply_status_updates(spark: SparkSession, data_dir: str, out_dir: str | None
 def _current_register(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     own = Inputs(warehouse.spark, warehouse.root)
     return (own if inputs.register_path() is None and own.register_path() else inputs).register()
+
+
+def _current_districts(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    were_delivered = inputs.staged_path(DISTRICTS) or inputs.has_files(DISTRICTS)
+    return read_districts(inputs if were_delivered else Inputs(warehouse.spark, warehouse.root))

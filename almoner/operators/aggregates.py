@@ -10,6 +10,9 @@ from almoner.functions.columns import ColumnOrName, named
 from almoner.operators.joins import union_labelled
 from almoner.session import shuffle_partitions
 
+# Several shards per task even out the chance of where each one lands.
+_SHARDS_PER_TASK = 4
+
 
 def group_aggregate(df: DataFrame, keys: Sequence[ColumnOrName], **measures: Column) -> DataFrame:
     """One row per combination of the keys, which may be expressions; without keys, one row in all."""
@@ -32,28 +35,20 @@ def subtotals(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
 def cube_with_distinct_count(summary: DataFrame, keys: Sequence[str], counted: Sequence[str], name: str) -> DataFrame:
     """Sum a summary's measures over every subset of its keys, and count the different values of ``counted`` exactly.
 
-    A plain distinct count would shuffle each row once per subset. Here every value gets a bit in one of many
-    bitmaps, and only those are multiplied and merged.
+    A plain distinct count would shuffle each row once per subset. Here the values are numbered within shards and
+    packed into words of 64 bits, and only those are multiplied and merged.
     """
     measures = [column for column in summary.columns if column not in (*keys, *counted)]
     sums = {measure: F.sum(measure) for measure in measures}
-    shards = shuffle_partitions(summary.sparkSession)
-    value_hash = F.xxhash64(*counted)
-    value_no = F.dense_rank().over(Window.partitionBy("shard").orderBy(value_hash, *counted))
-    sharded = summary.withColumn("shard", F.pmod(value_hash, F.lit(shards)).cast("int"))
-    numbered = sharded.repartitionById(shards, "shard").withColumn("no", value_no)
-
-    page = ["shard", "page"]
-    bitmaps = group_aggregate(
-        numbered.withColumn("page", F.bitmap_bucket_number("no")),
-        [*page, *keys],
-        **sums,
-        bits=F.bitmap_construct_agg(F.bitmap_bit_position("no")),
-    )
-    subsets = [[*page, *subset] for size in range(len(keys) + 1) for subset in combinations(keys, size)]
-    merged = bitmaps.groupingSets(subsets, *page, *keys).agg(
-        *named(sums | {"subset": F.grouping_id(), name: F.bitmap_count(F.bitmap_or_agg("bits"))})
-    )
+    shard = F.pmod(F.xxhash64(*counted), F.lit(shuffle_partitions(summary.sparkSession) * _SHARDS_PER_TASK))
+    value_no = F.dense_rank().over(Window.partitionBy("shard").orderBy(*counted))
+    numbered = summary.withColumn("shard", shard).withColumn("no", value_no).withColumn("word", F.expr("no div 64"))
+
+    word = ["shard", "word"]
+    packed = group_aggregate(numbered, [*word, *keys], **sums, bits=F.bit_or(F.expr("shiftleft(1L, no % 64)")))
+    subsets = [[*word, *subset] for size in range(len(keys) + 1) for subset in combinations(keys, size)]
+    per_word = sums | {"subset": F.grouping_id(), name: F.bit_count(F.bit_or("bits"))}
+    merged = packed.groupingSets(subsets, *word, *keys).agg(*named(per_word))
     return reaggregate(merged, ["subset", *keys], [*measures, name]).drop("subset")
 
 

@@ -13,7 +13,7 @@ from almoner.operators.lookups import Lookup, as_lookup, join_lookup
 from almoner.session import map_concurrently
 from almoner.sources.scratch import checkpoint, measured_checkpoint
 
-MAX_EDGES_PER_TASK = 1_000_000
+MAX_EDGES_PER_TASK = 250_000
 
 
 def linked_groups(

@@ -11,14 +11,16 @@ from almoner.operators.lookups import join_lookup
 from almoner.operators.windows import grand_total, total_before
 from almoner.session import shuffle_partitions
 
+_ROWS_PER_RANGE = 2_000_000
+
 
 def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Share out an input that has too few splits to occupy the cluster, before costly work on each row.
 
     An input that keeps at least half of the cores busy is returned as it is, so large ones are never shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or 2 * df.select().rdd.getNumPartitions() >= cores:
+    cores = _cores(df)
+    if 2 * df.select().rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
 
@@ -32,5 +34,10 @@ def repartition_by_counted_ranges(df: DataFrame, labels: Sequence[str], row_id:
     grouped = join_lookup(df, frequencies(df, *labels).withColumns(shares), labels)
     place = F.col("rows_before") + F.pmod(F.xxhash64(row_id), "frequency")
     partitions = shuffle_partitions(df.sparkSession)
-    partition_no = F.floor(place * partitions / F.col("all_rows")).cast("int")
+    wanted = F.greatest(F.ceil(F.col("all_rows") / _ROWS_PER_RANGE), F.lit(_cores(df)))
+    partition_no = F.floor(place * F.least(wanted, F.lit(partitions)) / F.col("all_rows")).cast("int")
     return grouped.repartitionById(partitions, partition_no).select(df.columns)
+
+
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism

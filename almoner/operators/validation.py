@@ -83,14 +83,20 @@ def _own_faults(table: Table) -> list[Column]:
 def _field_fault(field: Field) -> Column:
     staged, value = _staged(field), _value(field)
     problems = {field.misfit_name: field.misfits(staged, value)}
-    if field.required and field.is_text:
-        # Text that sorts after the space cannot be blank, which spares trimming nearly every value.
-        problems["missing"] = F.isnull(staged) | ((staged < "!") & field.is_blank(staged))
-    elif field.required:
-        problems["missing"] = F.isnull(value)
+    if field.required:
+        problems["missing"] = field.is_blank(staged) if field.is_text else F.isnull(value)
     if field.has_check:
         problems["check"] = field.breaks_check(value)
-    return classify((condition, f"{problem}:{field.name}") for problem, condition in problems.items())
+    faults = [(condition, f"{problem}:{field.name}") for problem, condition in problems.items()]
+    return classify([(_is_plainly_valid(field), None), *faults] if field.is_text else faults)
+
+
+def _is_plainly_valid(field: Field) -> Column:
+    """A quick test that nearly all valid text passes. What sorts after the space cannot be blank."""
+    staged = _staged(field)
+    if field.allowed:
+        return staged.isin(*field.allowed)
+    return (F.octet_length(staged) <= field.kind.max_length) & (staged >= "!")
 
 
 def repeated_values(keys: DataFrame) -> Lookup:

@@ -24,9 +24,7 @@ BANK_ACCOUNT = ("ifsc_code", "bank_account_masked")
 IDENTITY_PAPERS = ("aadhaar_number_masked", "birth_year_approx", "district", "taluka_ward_anganwadi")
 
 
-def case_search(
-    register: DataFrame, applied: tuple[date, date] = scheme.CAMPAIGN_PHASES[2], reason_word: str = "ekyc"
-) -> DataFrame:
+def case_search(register: DataFrame, applied: tuple[date, date], reason_word: str) -> DataFrame:
     """Suspended applicants of a period who were paid, and whose reason mentions a word or is missing."""
     wanted = (
         rows.is_suspended()
@@ -70,7 +68,7 @@ def payout_ranked_extract(register: DataFrame) -> DataFrame:
     )
 
 
-def register_page(register: DataFrame, offset: int = 200, size: int = 100) -> DataFrame:
+def register_page(register: DataFrame, offset: int, size: int) -> DataFrame:
     """One page of the register by district, newest application first."""
     shown = ("beneficiary_id", "district", "application_date", "first_payment_date", "application_status")
     order = [F.lower("district"), F.desc("application_date"), "first_payment_date", "record_id"]
@@ -118,6 +116,7 @@ def missed_installments(register: DataFrame, installments: DataFrame) -> DataFra
 
 def eligibility_breaches(register: DataFrame) -> DataFrame:
     """Each ``ground`` on which an active beneficiary's record speaks against paying, with the money at stake."""
+    gets_full_benefit = F.col("monthly_benefit_rs") > scheme.SECOND_SCHEME_BENEFIT_RS
     grounds = {
         "income_over_cap": F.col(INCOME) >= scheme.INCOME_CAP_RS,
         "applied_outside_window": ~F.col("application_date").between(*scheme.APPLICATION_WINDOW),
@@ -125,9 +124,7 @@ def eligibility_breaches(register: DataFrame) -> DataFrame:
         "govt_employee_in_family": is_label("family_member_govt_employee", scheme.YES),
         "tax_payer_in_family": is_label("income_tax_payer_in_family", scheme.YES),
         "flagged_for_fraud": rows.is_fraud(),
-        "full_benefit_on_second_scheme": rows.on_second_scheme() & (
-            F.col("monthly_benefit_rs") > scheme.SECOND_SCHEME_BENEFIT_RS
-        ),
+        "full_benefit_on_second_scheme": rows.on_second_scheme() & gets_full_benefit,
     }
     ground = F.explode(F.array(*[F.when(holds, name) for name, holds in grounds.items()])).alias("ground")
     listed = register.where(rows.is_active()).select(
@@ -136,7 +133,7 @@ def eligibility_breaches(register: DataFrame) -> DataFrame:
     return listed.dropna(subset="ground")
 
 
-def audit_sample(register: DataFrame, per_stratum: int = 20, draw_name: str = "audit-1") -> DataFrame:
+def audit_sample(register: DataFrame, per_stratum: int, draw_name: str) -> DataFrame:
     """A sample from every district and status, drawn repeatably by the SHA-256 of ``<draw_name>:<id>``.
 
     Spark applies the limit per stratum in every input partition, so a large stratum is never shuffled.
@@ -144,9 +141,8 @@ def audit_sample(register: DataFrame, per_stratum: int = 20, draw_name: str = "a
     stratum = ["district", "application_status"]
     applicants = register.select("record_id", *folded("beneficiary_id", *stratum))
     lot = F.sha2(F.concat(F.lit(f"{draw_name}:"), "beneficiary_id"), 256)
-    ordered = applicants.withColumn(
-        "draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, "record_id"))
-    )
+    by_lot = Window.partitionBy(*stratum).orderBy(lot, "record_id")
+    ordered = applicants.withColumn("draw_no", F.row_number().over(by_lot))
     sizes = group_aggregate(applicants, stratum, stratum_rows=F.count("*"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
     drawn = ordered.where(F.col("draw_no") <= per_stratum).join(sizes, stratum)

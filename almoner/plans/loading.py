@@ -103,7 +103,8 @@ def _verdict() -> list[Column]:
 
 def reason_counts(quarantined: DataFrame) -> DataFrame:
     """The ``row_count`` of each outcome and reason in a quarantine. A row counts under each of its reasons."""
-    reasons = quarantined.select("outcome", F.explode("reasons").alias("reason"))
+    # A plain explode would add a filter for empty lists, and that would compute every reason a second time.
+    reasons = quarantined.select("outcome", F.explode_outer("reasons").alias("reason"))
     return group_aggregate(reasons, ["outcome", "reason"], row_count=F.count("*"))
 
 

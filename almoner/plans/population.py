@@ -1,12 +1,13 @@
 """From records to real people: each record stands for a part of its district's population."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.predicates import is_label
 from almoner.functions.text import folded
 from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate
+from almoner.operators.frequencies import frequencies
 from almoner.operators.joins import with_totals
 from almoner.operators.lookups import join_lookup
 from almoner.operators.raking import rake
@@ -41,23 +42,16 @@ def raked_population_weights(register: DataFrame, districts: DataFrame, passes:
     """A weight per record, such that they add up to each district's population and to the statewide urban share."""
     cell = ["district", "area_type"]
     records = register.where(is_label("area_type", scheme.URBAN, scheme.RURAL)).select("record_id", *folded(*cell))
-    counts = group_aggregate(
-        records, ["district"], urban=F.count_if(is_label("area_type", scheme.URBAN)), all=F.count("*")
-    )
-    usable = counts.join(district_populations(districts).where(F.col("approx_urban_pct") <= 100), "district")
-
-    population, urban_pct = F.col("population"), F.col("approx_urban_pct")
-    targets = usable.withColumns(
-        {
-            "urban_target": grand_total(population * urban_pct) / 100,
-            "rural_target": grand_total(population * (100 - urban_pct)) / 100,
-        }
-    )
-    urban = (F.lit(scheme.URBAN.lower()), "urban", "urban_target")
-    rural = (F.lit(scheme.RURAL.lower()), F.col("all") - F.col("urban"), "rural_target")
-    cells = targets.select(
-        "district", "population", F.stack(F.lit(2), *urban, *rural).alias("area_type", "records", "area_target")
-    )
-
-    weights = rake(cells, "records", {"area_type": "area_target", "district": "population"}, passes)
+    usable = district_populations(districts).where(F.col("approx_urban_pct") <= 100)
+    cells = _with_area_targets(frequencies(records, *cell).join(usable, "district"))
+    weights = rake(cells, "frequency", {"area_type": "area_target", "district": "population"}, passes)
     return join_lookup(records, weights, cell)
+
+
+def _with_area_targets(cells: DataFrame) -> DataFrame:
+    """Add the statewide population of each cell's area type. A district counts once, whichever cells it has."""
+    is_first_cell = F.col("area_type") == F.min("area_type").over(Window.partitionBy("district"))
+    counted = cells.withColumn("people", F.when(is_first_cell, F.col("population")))
+    urban_pct = F.col("approx_urban_pct")
+    urban, rural = (grand_total(F.col("people") * pct) / 100 for pct in (urban_pct, 100 - urban_pct))
+    return counted.withColumn("area_target", F.when(is_label("area_type", scheme.URBAN), urban).otherwise(rural))

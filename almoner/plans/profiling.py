@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import named, pick
 from almoner.functions.numbers import unrounded_percent
+from almoner.functions.predicates import any_null
 from almoner.functions.text import blank_to_null
 from almoner.model.spec import Field
 from almoner.model.tables import BENEFICIARIES
@@ -92,10 +93,8 @@ def approx_distinct_applicants(staged: DataFrame) -> DataFrame:
         rows,
         ["district"],
         row_count=F.count("*"),
-        applicants=_sketch(F.isnotnull("beneficiary_id"), "beneficiary_id"),
-        accounts=_sketch(
-            F.isnotnull("ifsc_code") & F.isnotnull("bank_account_masked"), "ifsc_code", "bank_account_masked"
-        ),
+        applicants=_sketch("beneficiary_id"),
+        accounts=_sketch("ifsc_code", "bank_account_masked"),
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in ("applicants", "accounts")]
     grain = F.when(F.grouping("district") == 1, "all").otherwise("district")
@@ -103,8 +102,8 @@ def approx_distinct_applicants(staged: DataFrame) -> DataFrame:
     return merged.select("grain", *districts.columns)
 
 
-def _sketch(is_complete: Column, *columns: str) -> Column:
-    return F.hll_sketch_agg(F.when(is_complete, F.xxhash64(*columns)), _SKETCH_BITS)
+def _sketch(*columns: str) -> Column:
+    return F.hll_sketch_agg(F.when(~any_null(*columns), F.xxhash64(*columns)), _SKETCH_BITS)
 
 
 def approx_income_quartiles(staged: DataFrame) -> DataFrame:

@@ -12,19 +12,23 @@ from almoner.sources.scratch import checkpoint
 
 
 def read_districts(inputs: Inputs) -> DataFrame:
-    """The district dimension that a folder's staged districts give."""
-    return loading.dim_district(loading.screen_districts(inputs.staged(DISTRICTS)))
+    """A folder's district dimension: as it was loaded, or else as its staged districts would load."""
+    loaded = inputs.loaded(DISTRICTS)
+    return loading.dim_district(loading.screen_districts(inputs.staged(DISTRICTS))) if loaded is None else loaded
 
 
 def read_budgets(inputs: Inputs) -> DataFrame:
-    """The budget dimension that a folder's staged budgets give."""
-    return loading.dim_budget(loading.screen_budgets(inputs.staged(BUDGETS)))
+    """A folder's budget dimension: as it was loaded, or else as its staged budgets would load."""
+    loaded = inputs.loaded(BUDGETS)
+    return loading.dim_budget(loading.screen_budgets(inputs.staged(BUDGETS))) if loaded is None else loaded
 
 
 def read_schedule(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The installment and budget dimensions that a folder's staged runs and budgets give."""
-    budgets = read_budgets(inputs)
-    return loading.dim_installment(loading.screen_installments(inputs.staged(INSTALLMENTS), budgets)), budgets
+    """A folder's installment dimension, found in the same way, and the budget dimension that it refers to."""
+    installments, budgets = inputs.loaded(INSTALLMENTS), read_budgets(inputs)
+    if installments is None:
+        installments = loading.dim_installment(loading.screen_installments(inputs.staged(INSTALLMENTS), budgets))
+    return installments, budgets
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.model.scheme import CAMPAIGN_PHASES
 from almoner.model.tables import BENEFICIARIES
 from almoner.plans import casework, changes, history, loading
 from almoner.plans.star import read_districts, read_schedule
 from almoner.sources.inputs import Inputs
 
 
-def case_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid applicants of the second phase who were suspended over the identity check, or without a reason."""
-    return casework.case_search(Inputs(spark, data_dir).register())
+def case_search(spark: SparkSession, data_dir: str, phase: int = 2, reason_word: str = "ekyc") -> DataFrame:
+    """Paid applicants of a campaign phase who were suspended for a reason with a certain word, or without one."""
+    return casework.case_search(Inputs(spark, data_dir).register(), CAMPAIGN_PHASES[phase], reason_word)
 
 
 def payout_ranked_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +19,9 @@ def payout_ranked_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.payout_ranked_extract(Inputs(spark, data_dir).register())
 
 
-def register_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The third page of a hundred records, by district and newest application."""
-    return casework.register_page(Inputs(spark, data_dir).register())
+def register_page(spark: SparkSession, data_dir: str, offset: int = 200, size: int = 100) -> DataFrame:
+    """One page of the register, by district and newest application."""
+    return casework.register_page(Inputs(spark, data_dir).register(), offset, size)
 
 
 def district_costly_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,9 @@ def eligibility_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.eligibility_breaches(Inputs(spark, data_dir).register())
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20, draw_name: str = "audit-1") -> DataFrame:
     """A stratified sample for field checks that can be drawn again from the ids alone."""
-    return casework.audit_sample(Inputs(spark, data_dir).register())
+    return casework.audit_sample(Inputs(spark, data_dir).register(), per_stratum, draw_name)
 
 
 def duplicate_registration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

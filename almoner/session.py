@@ -35,6 +35,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Among how many tasks the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,9 +25,11 @@ _UNSPLIT = "unsplit_line"
 _DIALECT = {"quote": '"', "escape": '"'}
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, path: str, skip_names_with: Sequence[str] = ()) -> DataFrame:
-    """Each line of the files at ``path``, with its file split. Files can be skipped by words in their name."""
-    text, url_name = reader.text(path), F.col("_metadata.file_name")
+def read_text(
+    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str, skip_names_with: Sequence[str] = ()
+) -> DataFrame:
+    """Each line, with its split, of the files whose names match a glob pattern and hold none of the skipped words."""
+    text, url_name = reader.text(folder, pathGlobFilter=pattern), F.col("_metadata.file_name")
     for word in skip_names_with:
         text = text.where(~url_name.contains(word))
     return text.select(url_name.alias("url_name"), F.col("_metadata.file_block_start").alias("split_start"), "value")

@@ -9,7 +9,7 @@ from almoner.model.spec import Table
 from almoner.model.tables import BENEFICIARIES, FILE_LINES_SCHEMA, LOAD_ORDER, REGISTER_SCHEMA, UPDATES_SCHEMA
 from almoner.sources import csv
 from almoner.sources.scratch import checkpoint
-from almoner.sources.storage import Location, finished_folders
+from almoner.sources.storage import Location, finished_at, finished_folders
 from almoner.sources.warehouse import CORE, RAW
 
 REGISTER = "beneficiary_register"
@@ -29,38 +29,33 @@ class Inputs:
     folder: str
 
     def staged(self, table: Table) -> DataFrame:
-        """The rows of a delivered table as text."""
+        """The rows of a delivered table as text. Files give the rows that staging them would."""
         if path := self.staged_path(table):
             return self.spark.read.schema(table.staged_schema).parquet(path)
         parsed = checkpoint(csv.parse_lines(self.file_lines(table), table.columns))
         return csv.csv_stage(parsed, table.columns, csv.refused_files(parsed)).select(table.columns)
 
-    def staged_path(self, table: Table) -> str | None:
-        """Where the folder holds a table in staged form, if it does."""
-        return self._first_existing(f"{table.source_name}.parquet", f"{RAW}/{table.raw_name}")
-
     def delivery(self) -> dict[Table, DataFrame]:
         """All four delivered tables as text."""
         return {table: self.staged(table) for table in LOAD_ORDER}
 
-    def has_files(self, table: Table) -> bool:
-        """Whether the folder holds a table's delivered files, as they are or as a table of their lines."""
-        return bool(self.lines_path(table)) or Location(self.spark, self._csv_pattern(table)).has_matches()
-
     def file_lines(self, table: Table = BENEFICIARIES) -> DataFrame:
         """The numbered lines of a table's delivered files."""
         if path := self.lines_path(table):
             return self.spark.read.schema(FILE_LINES_SCHEMA).parquet(path)
+        if not self.has_files(table):
+            raise FileNotFoundError(f"{self.folder} holds no delivery of {table.raw_name}.")
         return csv.number_lines(self.csv_text(self.spark.read, table))
 
-    def lines_path(self, table: Table) -> str | None:
-        """Where the folder holds a table's files as a table of lines, if it does."""
-        return self._first_existing(f"{FILE_LINES}.parquet") if table is BENEFICIARIES else None
-
     def csv_text(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
         """The text of a table's CSV files, as it stands or as a stream."""
         other_names = [other.raw_name for other in LOAD_ORDER if other not in (table, BENEFICIARIES)]
-        return csv.read_text(reader, self._csv_pattern(table), skip_names_with=other_names)
+        return csv.read_text(reader, self.folder, _csv_pattern(table), skip_names_with=other_names)
+
+    def loaded(self, dimension: Table) -> DataFrame | None:
+        """A dimension as a load stored it, if the folder is a warehouse that has it."""
+        paths = self._finished_core_tables(dimension.core_name)
+        return self.spark.read.parquet(*paths) if paths else None
 
     def register(self) -> DataFrame:
         """The typed fact table, with one row per applicant."""
@@ -69,25 +64,37 @@ class Inputs:
             raise FileNotFoundError(f"{self.folder} holds neither {REGISTER}.parquet nor a loaded warehouse.")
         return self.spark.read.schema(REGISTER_SCHEMA).parquet(path)
 
+    def updates(self) -> DataFrame:
+        """The feed of changes to the register's status columns."""
+        return self.spark.read.schema(UPDATES_SCHEMA).parquet(f"{self.folder}/{UPDATES}.parquet")
+
+    def has_files(self, table: Table) -> bool:
+        """Whether the folder holds a table's delivered files, as they are or as a table of their lines."""
+        csv_files = Location(self.spark, f"{self.folder}/{_csv_pattern(table)}")
+        return bool(self.lines_path(table)) or csv_files.has_matches()
+
+    def staged_path(self, table: Table) -> str | None:
+        """Where the folder holds a table in staged form, if it does."""
+        return self._first_existing(f"{table.source_name}.parquet", f"{RAW}/{table.raw_name}")
+
+    def lines_path(self, table: Table) -> str | None:
+        """Where the folder holds a table's files as a table of lines, if it does."""
+        return self._first_existing(f"{FILE_LINES}.parquet") if table is BENEFICIARIES else None
+
     def register_path(self) -> str | None:
         """Where the register lies, if anywhere. In a warehouse, where the last load, merge or update put it."""
         if path := self._first_existing(f"{REGISTER}.parquet"):
             return path
-        patterns = (BENEFICIARIES.core_name, f"{REGISTER}/version-*")
-        stored = [
-            path for pattern in patterns for path in finished_folders(self.spark, f"{self.folder}/{CORE}/{pattern}")
-        ]
-        return max(
-            reversed(stored), key=lambda path: Location(self.spark, f"{path}/_SUCCESS").modified_at(), default=None
-        )
-
-    def updates(self) -> DataFrame:
-        """The feed of changes to the register's status columns."""
-        return self.spark.read.schema(UPDATES_SCHEMA).parquet(f"{self.folder}/{UPDATES}.parquet")
+        stored = self._finished_core_tables(BENEFICIARIES.core_name, f"{REGISTER}/version-*")
+        return max(stored, key=lambda path: (finished_at(self.spark, path), path), default=None)
 
     def _first_existing(self, *names: str) -> str | None:
         paths = (f"{self.folder}/{name}" for name in names)
         return next((path for path in paths if Location(self.spark, path).exists()), None)
 
-    def _csv_pattern(self, table: Table) -> str:
-        return f"{self.folder}/*.csv" if table is BENEFICIARIES else f"{self.folder}/*{table.raw_name}*.csv"
+    def _finished_core_tables(self, *patterns: str) -> list[str]:
+        return [path for name in patterns for path in finished_folders(self.spark, f"{self.folder}/{CORE}/{name}")]
+
+
+def _csv_pattern(table: Table) -> str:
+    return "*.csv" if table is BENEFICIARIES else f"*{table.raw_name}*.csv"

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from almoner.functions.columns import named
+from almoner.session import is_single_machine
 from almoner.sources.storage import Location
 
 _temporary: ContextVar[list[Location] | None] = ContextVar("temporary_checkpoints", default=None)
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.split("[")[0] != "local":
+        if configured is None and not is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="almoner-"))
     return context.getCheckpointDir()

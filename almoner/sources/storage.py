@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_MARKER = "/_SUCCESS"
+
 
 class Location:
     """A file or folder on any of the session's file systems."""
@@ -63,4 +65,9 @@ class Location:
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern whose write ran to its end, sorted."""
-    return [marker.removesuffix("/_SUCCESS") for marker in Location(spark, f"{pattern}/_SUCCESS").matches()]
+    return [marker.removesuffix(_MARKER) for marker in Location(spark, pattern + _MARKER).matches()]
+
+
+def finished_at(spark: SparkSession, folder: str) -> int:
+    """When the write of a folder ended, in milliseconds since 1970."""
+    return Location(spark, folder + _MARKER).modified_at()

@@ -20,6 +20,9 @@ MODELS = "models"
 LIVE = "live"
 STREAM_STATE = "stream_state"
 
+# Whatever the session prefers, a table is replaced whole, and a marker tells a finished write from a stopped one.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -39,7 +42,7 @@ class Warehouse:
     def write_table(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table in place of any earlier one, and return the stored copy."""
         path = self.path(layer, name)
-        df.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        df.write.partitionBy(*partition_by).mode("overwrite").options(**_WRITE_OPTIONS).parquet(path)
         _log.info("Wrote %s", path)
         return self.spark.read.schema(df.schema).parquet(path)
 

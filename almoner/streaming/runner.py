@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from almoner.operators.aggregates import group_aggregate
-from almoner.session import COMPILABLE_METHODS, session_settings
+from almoner.session import COMPILABLE_METHODS, is_single_machine, session_settings
 from almoner.sources.storage import Location
 from almoner.sources.warehouse import STREAM_STATE, Warehouse
 
@@ -70,14 +70,20 @@ def run_stream(
     After a failure the last batch comes again with the same id and rows, and the sink must then replace it.
     """
     spark = stream.sparkSession
-    unset = {
-        key: value for key, value in (_STATE_ON_DISK | COMPILABLE_METHODS).items() if spark.conf.get(key, None) is None
-    }
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
-    with session_settings(spark, unset):
+    with session_settings(spark, _stream_settings(spark)):
         query = writer.option("checkpointLocation", warehouse.path(STREAM_STATE, name)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits these streams, as far as the session has made no choice of its own."""
+    settings = _STATE_ON_DISK | COMPILABLE_METHODS
+    if is_single_machine(spark):
+        # Every partition is a state store of its own, and Spark's default of 200 only slows one machine down.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -69,7 +69,7 @@ class RunningTable:
         return self._warehouse.spark.read.parquet(*[f"{self._path}/{part}" for part in parts])
 
     def _write(self, rows: DataFrame, part: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self._path}/{part}")
+        self._warehouse.write_table(rows, LIVE, f"{self._name}/{part}")
         self._written.add(part)
 
     def _remove_own_parts(self, before: str) -> None:

@@ -30,6 +30,13 @@ def test_run_stores_a_job_and_saves_its_result(spark, small_dir, tmp_path):
     assert next((tmp_path / "r").glob("*.csv")).read_text(encoding="utf-8").startswith("budget_id,fiscal_year,")
 
 
+def test_run_passes_a_query_its_options(spark, small_dir, tmp_path):
+    main(
+        ["run", "register_page", "--data", small_dir, "--set", "offset=7", "--set", "size=2", "--save", f"{tmp_path}/r"]
+    )
+    assert sorted(row.place for row in spark.read.parquet(f"{tmp_path}/r").collect()) == [8, 9]
+
+
 def test_sql_sees_the_views_and_the_tables(spark, small_dir, capsys):
     records = "SELECT count(*) FROM fact_beneficiaries"
     statement = f"SELECT sum(beneficiary_count) = ({records}) AS ties FROM v_status_breakdown"
@@ -43,6 +50,8 @@ def test_sql_sees_the_views_and_the_tables(spark, small_dir, capsys):
         (["load_budgets"], "needs --out"),
         (["first_records", "--out", "x"], "stores nothing"),
         (["first_records", "--every", "1 minute"], "not a stream"),
+        (["first_records", "--set", "size=3"], "are: none"),
+        (["register_page", "--set", "size=few"], "are: offset (int), size (int)"),
     ],
 )
 def test_options_that_do_not_fit_are_refused(capsys, arguments, complaint):

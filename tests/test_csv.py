@@ -71,7 +71,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(shuffling, tmp_path):
         (tmp_path / name).write_bytes(line_end.join(lines).encode("utf-8-sig"))
     (tmp_path / "notes.csv").write_text("skipped")
 
-    lines = csv.number_lines(csv.read_text(shuffling.read, f"{tmp_path}/*.csv", skip_names_with=["notes"]))
+    lines = csv.number_lines(csv.read_text(shuffling.read, str(tmp_path), "*.csv", skip_names_with=["notes"]))
 
     expected = [(name, no, text) for name, texts in files.items() for no, text in enumerate(texts, 1)]
     assert tuples(lines, "file_name", "line_no", "line_text") == expected

@@ -39,6 +39,7 @@ def test_counted_ranges_are_ordered_and_even_despite_a_hot_label(spark):
     rows = spark.range(24_000).withColumn("label", F.when(F.col("id") % 3 > 0, F.col("id") % 100))
     ranges = repartition_by_counted_ranges(rows, ["label"], "id").select(F.spark_partition_id().alias("no"), "label")
     found = tuples(ranges.fillna(-1).groupBy("no").agg(F.count("*"), F.min("label"), F.max("label")))
-    assert [size for _, size, _, _ in found] == pytest.approx([3000] * 8, rel=0.1)
+    tasks = min(8, spark.sparkContext.defaultParallelism)
+    assert [size for _, size, _, _ in found] == pytest.approx([24_000 / tasks] * tasks, rel=0.1)
     bounds = [label for _, _, *ends in found for label in ends]
     assert bounds == sorted(bounds)

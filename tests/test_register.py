@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from almoner.jobs import register as jobs
-from almoner.jobs.loading import load_beneficiaries
+from almoner.jobs.loading import load_beneficiaries, load_districts
 from almoner.plans.history import status_history
 from almoner.sources.inputs import REGISTER, Inputs
 from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
@@ -82,15 +82,17 @@ def test_a_warehouse_serves_what_its_last_load_merge_or_update_left(spark, tmp_p
         return tuples(Inputs(spark, out_dir).register(), "beneficiary_id", "application_status")
 
     out_dir = str(tmp_path / "warehouse")
-    first, second = (made_up.write_delivery(tmp_path / f"in{no}", raw_beneficiaries=[applicant(no)]) for no in (1, 2))
+    first = made_up.write_delivery(tmp_path / "first", raw_beneficiaries=[applicant(1)])
+    second = made_up.write_tables(tmp_path / "second", raw_beneficiaries=[applicant(2)])
     feed = made_up.write_tables(tmp_path / "feed", beneficiary_updates=[update(1, "B-2", 0, application_status="Gone")])
 
+    load_districts(spark, first, out_dir)
     load_beneficiaries(spark, first, out_dir)
     jobs.register_upsert(spark, second, out_dir)
     jobs.apply_status_updates(spark, feed, out_dir)
     assert served() == [("B-1", "Active"), ("B-2", "Gone")]
-    load_beneficiaries(spark, second, out_dir)
-    assert served() == [("B-2", "Active")]
+    load_beneficiaries(spark, first, out_dir)
+    assert served() == [("B-1", "Active")]
 
 
 def test_history_is_the_same_when_busy_people_are_handled_in_slices(shuffling, awkward_dir):

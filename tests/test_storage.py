@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from almoner.model.tables import DISTRICTS
 from almoner.session import map_concurrently, session_settings
 from almoner.sources import scratch
 from almoner.sources.inputs import Inputs
@@ -24,12 +25,14 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
     assert tuples(warehouse.read_version(CORE, "t")) == [(0,)]
 
 
-def test_a_partitioned_table_is_replaced_whole_whatever_the_session_says(shuffling, tmp_path):
+def test_a_partitioned_table_is_replaced_whole_and_marked_whatever_the_session_says(shuffling, tmp_path):
     shuffling.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    shuffling.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     warehouse = Warehouse(shuffling, str(tmp_path))
     for size in (3, 1):
         stored = warehouse.write_table(shuffling.range(size).withColumn("part", F.col("id")), CORE, "t", ["part"])
     assert tuples(stored) == [(0, 0)]
+    assert (tmp_path / CORE / "t" / "_SUCCESS").exists()
 
 
 def test_a_block_removes_its_own_checkpoints_and_no_others(spark):
@@ -59,6 +62,8 @@ def test_settings_are_put_back_also_after_an_error(spark):
     assert (session.conf.get("test.was_set"), session.conf.get("test.was_unset", None)) == ("before", None)
 
 
-def test_a_folder_without_a_register_says_so(spark, tmp_path):
+def test_a_folder_without_a_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="beneficiary_register"):
         Inputs(spark, str(tmp_path)).register()
+    with pytest.raises(FileNotFoundError, match="district_summary"):
+        Inputs(spark, str(tmp_path)).staged(DISTRICTS)
