@@ -28,3 +28,12 @@ def constant(value: Any, sql_type: str) -> Column:
 def pick(values: Iterable[str], index: ColumnOrName) -> Column:
     """The one of some texts that an index, counted from 0, points to."""
     return F.get(constant(list(values), "array<string>"), index)
+
+
+def unfused(column: Column) -> Column:
+    """The same value, marked so that the projection which computes it stays out of whole-stage code generation.
+
+    Fusing the expressions of a wide table gives one method far above the 8000 bytes that the JVM will compile, and
+    halves the throughput. Spark never fuses a higher-order function, and generates many small methods instead.
+    """
+    return F.when(F.exists(F.array(F.lit(True)), lambda always: always), column)

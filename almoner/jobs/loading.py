@@ -12,7 +12,7 @@ from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
 from almoner.plans import loading
 from almoner.plans.loading import DROPPED, KEPT, REJECTED
 from almoner.plans.star import read_budgets, read_districts
-from almoner.session import COMPILABLE_METHODS, run_concurrently, session_settings
+from almoner.session import run_concurrently
 from almoner.sources.inputs import Inputs
 from almoner.sources.scratch import temporary_checkpoints
 from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
@@ -49,10 +49,9 @@ class Loader:
     def installments(self, staged: DataFrame, budgets: DataFrame) -> Load:
         return self._load(INSTALLMENTS, loading.screen_installments(staged, budgets), loading.dim_installment)
 
+    @temporary_checkpoints()
     def beneficiaries(self, staged: DataFrame, districts: DataFrame) -> Load:
-        with temporary_checkpoints(), session_settings(self.warehouse.spark, COMPILABLE_METHODS):
-            screened = loading.screen_beneficiaries(staged, districts)
-            return self._load(BENEFICIARIES, screened, loading.fact_beneficiaries)
+        return self._load(BENEFICIARIES, loading.screen_beneficiaries(staged, districts), loading.fact_beneficiaries)
 
     def star_schema(self, delivery: Mapping[Table, DataFrame]) -> dict[Table, Load]:
         """Load all four tables. Each child is checked against its parent as this run stored it."""
@@ -72,7 +71,7 @@ class Loader:
         warehouse = self.warehouse
         rows, counts = loading.settle(screened)
         aborted = self.strict and counts[REJECTED] > 0
-        stored, quarantined = run_concurrently(
+        stored, _ = run_concurrently(
             warehouse.spark,
             lambda: warehouse.write_table(typed_table(rows.limit(0) if aborted else rows), CORE, table.core_name),
             lambda: warehouse.write_table(loading.quarantine(rows), QUARANTINE, table.core_name),
@@ -84,17 +83,17 @@ class Loader:
             "rows_written": 0 if aborted else counts[KEPT],
             "aborted": aborted,
         }
-        causes = {"aborted_for": _rejections_by_reason(quarantined)} if aborted else {}
+        causes = {"aborted_for": _rejections_by_reason(rows)} if aborted else {}
         warehouse.report(
             f"load_{table.core_name}", **figures, rows_quarantined=counts[DROPPED] + counts[REJECTED], **causes
         )
         return Load(stored, **figures)
 
 
-def _rejections_by_reason(quarantined: DataFrame) -> dict[str, int]:
+def _rejections_by_reason(rows: DataFrame) -> dict[str, int]:
     # The table's declaration fixes the possible reasons, so there are few of them.
-    reasons = loading.reason_counts(quarantined).where(F.col("outcome") == REJECTED)
-    return dict(sorted(reasons.select("reason", "row_count").collect()))
+    reasons = loading.reason_counts(rows).where(F.col("outcome") == REJECTED)
+    return dict(reasons.select("reason", "row_count").collect())
 
 
 def load_budgets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from almoner.operators.partitioning import repartition_by_counted_ranges
 from almoner.plans import changes, loading, verification
 from almoner.plans.conditions import REASON
 from almoner.plans.star import read_districts
-from almoner.session import COMPILABLE_METHODS, run_concurrently, session_settings
+from almoner.session import run_concurrently
 from almoner.sources.inputs import REGISTER, Inputs
 from almoner.sources.scratch import temporary_checkpoints
 from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
@@ -52,20 +52,19 @@ def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     register = _current_register(inputs, warehouse)
     screened = loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), _current_districts(inputs, warehouse))
-    with session_settings(spark, COMPILABLE_METHODS):
-        rows, counts = loading.settle(screened)
-        contested = changes.contested_people(register, loading.kept_applicants(rows))
-        refused = loading.quarantine(changes.set_aside(rows, contested))
-        numbered = number_rows(rows.where(loading.is_kept()), "delivery_no")
-        delivered = loading.kept_applicants(changes.set_aside(numbered, contested), "delivery_no")
-        merged, _ = run_concurrently(
-            spark,
-            lambda: warehouse.write_version(changes.merge_delivery(register, delivered), CORE, REGISTER),
-            lambda: warehouse.write_table(refused, QUARANTINE, UNMERGED_ROWS),
-        )
-    warehouse.report(
-        "register_upsert", delivery=counts, rows_set_aside=contested.stored.count(), rows_written=merged.count()
+    rows, counts = loading.settle(screened)
+
+    contested = changes.contested_people(register, loading.kept_applicants(rows))
+    refused = loading.quarantine(changes.set_aside(rows, contested))
+    numbered = number_rows(rows.where(loading.is_kept()), "delivery_no")
+    delivered = loading.kept_applicants(changes.set_aside(numbered, contested), "delivery_no")
+    merged, _, rows_set_aside = run_concurrently(
+        spark,
+        lambda: warehouse.write_version(changes.merge_delivery(register, delivered), CORE, REGISTER),
+        lambda: warehouse.write_table(refused, QUARANTINE, UNMERGED_ROWS),
+        contested.stored.count,
     )
+    warehouse.report("register_upsert", delivery=counts, rows_set_aside=rows_set_aside, rows_written=merged.count())
     return merged
 
 

@@ -9,7 +9,8 @@ FROM (
     UNION ALL SELECT 'division_scorecard', count(*), sum(active_beneficiaries) FROM division_scorecard
     UNION ALL SELECT 'fraud_loss_breakdown', count(*), sum(total_loss_rs) FROM fraud_loss_breakdown
     UNION ALL SELECT 'channel_fraud_risk', count(*), sum(fraud_cases) FROM channel_fraud_risk
-    UNION ALL SELECT 'bank_transfer_performance', count(*), sum(monthly_benefit_at_risk_rs) FROM bank_transfer_performance
+    UNION ALL SELECT 'bank_transfer_performance', count(*), sum(monthly_benefit_at_risk_rs)
+FROM bank_transfer_performance
     UNION ALL SELECT 'ekyc_gap_subtotals', count(*), sum(suspended_due_to_ekyc) FROM ekyc_gap_subtotals
     UNION ALL SELECT 'installment_trend', count(*), sum(beneficiaries_paid) FROM installment_trend
     UNION ALL SELECT 'application_cohorts', count(*), sum(total_disbursed_rs) FROM application_cohorts

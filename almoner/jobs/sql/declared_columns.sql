@@ -2,7 +2,8 @@
 SELECT table_name, unnest(column_names) AS column_name, kind, size::HUGEINT AS size
 FROM (VALUES
     ('raw_beneficiaries', ['family_member_govt_employee', 'income_tax_payer_in_family', 'also_on_namo_shetkari_scheme',
-                           'hamipatra_declaration_submitted', 'aadhaar_bank_linked_npci', 'grievance_filed'], 'text', 3),
+                           'hamipatra_declaration_submitted', 'aadhaar_bank_linked_npci',
+                           'grievance_filed'], 'text', 3),
     ('raw_beneficiaries', ['area_type', 'declared_gender'], 'text', 10),
     ('raw_beneficiaries', ['ifsc_code'], 'text', 15),
     ('raw_beneficiaries', ['application_id', 'aadhaar_number_masked', 'bank_account_masked'], 'text', 20),

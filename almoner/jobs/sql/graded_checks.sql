@@ -11,7 +11,8 @@ WITH measured AS (
         count(*) FILTER (application_status = 'pending approval' AND installments_received > 0),
         count(*) FILTER (fraud_type_detected = 'male registrant' AND declared_gender <> 'male'),
         count(DISTINCT district),
-        count(*) FILTER (beneficiary_id || application_date || district || application_status || monthly_benefit_rs IS NULL),
+        count(*) FILTER (beneficiary_id || application_date || district
+                         || application_status || monthly_benefit_rs IS NULL),
         coalesce(sum(total_amount_received_rs), 0)::BIGINT
     ]) AS actual_value
     FROM audited

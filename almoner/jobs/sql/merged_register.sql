@@ -7,7 +7,8 @@ WITH delivered AS (
         WHERE lower(r.application_id) = lower(k.application_id) AND lower(r.beneficiary_id) <> lower(k.beneficiary_id))
 ),
 matched AS (
-    SELECT record_id, k.* FROM beneficiary_register AS r JOIN delivered AS k ON lower(r.beneficiary_id) = lower(k.beneficiary_id)
+    SELECT record_id, k.*
+    FROM beneficiary_register AS r JOIN delivered AS k ON lower(r.beneficiary_id) = lower(k.beneficiary_id)
 )
 SELECT * RENAME (record_id AS old_record_id)
 FROM (

@@ -4,9 +4,11 @@ WITH labels AS (
     SELECT ['Yes', 'No'] AS yes_no,
            ['Urban', 'Rural'] AS areas,
            ['Female', 'Male'] AS genders,
-           ['Yellow (Below Poverty Line / Antyodaya)', 'Orange (Priority Household)', 'White (Above Poverty Line)'] AS cards,
+           ['Yellow (Below Poverty Line / Antyodaya)', 'Orange (Priority Household)',
+            'White (Above Poverty Line)'] AS cards,
            ['Completed', 'Pending', 'Failed / Expired', 'Not Started'] AS ekyc_states,
-           ['Active', 'Suspended due to Ineligibility', 'Suspended due to Pending Verification', 'Pending Approval'] AS statuses,
+           ['Active', 'Suspended due to Ineligibility', 'Suspended due to Pending Verification',
+            'Pending Approval'] AS statuses,
            ['None', 'Male Registrant', 'Govt Employee in Family'] AS fraud_types
 ),
 spellings AS (

@@ -1,6 +1,7 @@
 -- The applicants come from the delivered files, so those stand in for the staged table.
 -- uses: stage_beneficiary_files as raw_beneficiaries, kept_applicants, load_installments
-SELECT 'raw' AS layer, 'beneficiaries' AS object_name, 'table' AS object_type, count(*) AS row_count FROM raw_beneficiaries
+SELECT 'raw' AS layer, 'beneficiaries' AS object_name, 'table' AS object_type, count(*) AS row_count
+FROM raw_beneficiaries
 UNION ALL SELECT 'raw', 'district_summary', 'table', count(*) FROM raw_districts
 UNION ALL SELECT 'raw', 'installment_schedule', 'table', count(*) FROM raw_installments
 UNION ALL SELECT 'raw', 'budget_allocation', 'table', count(*) FROM raw_budgets

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import ColumnOrName, as_column, named, pick
+from almoner.functions.columns import ColumnOrName, as_column, named, pick, unfused
 from almoner.functions.predicates import any_of, classify
 from almoner.functions.text import blank_to_null
 from almoner.model.spec import Field, Table
@@ -32,8 +32,8 @@ def check_rows(packed: DataFrame, table: Table, faults: Mapping[str, Column] | N
     ``check:<column>`` or ``rule:<name>``. ``faults`` maps further reasons to their conditions. The text stays packed,
     so that it passes through joins and checkpoints as one block of bytes.
     """
-    reasons = F.concat_ws(" ", *_own_faults(table), *_labelled(faults or {}))
-    return packed.select("*", *_parsed_columns(table)).withColumn("reasons", reasons)
+    reasons = unfused(F.concat_ws(" ", *_own_faults(table), *_labelled(faults or {})))
+    return packed.select("*", *_parsed_columns(table), reasons.alias("reasons"))
 
 
 def add_faults(checked: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
@@ -41,6 +41,11 @@ def add_faults(checked: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     return checked.withColumn("reasons", F.ltrim(F.concat_ws(" ", "reasons", *_labelled(faults))))
 
 
+def reason_list() -> Column:
+    """The ``reasons`` of a checked row as an array."""
+    return F.split("reasons", " ")
+
+
 def typed_rows(valid: DataFrame, table: Table, **others: ColumnOrName) -> DataFrame:
     """Valid checked rows in the table's declared types. ``others`` replace columns or follow them."""
     columns = _typed_columns(table) | {name: as_column(column).alias(name) for name, column in others.items()}
@@ -55,23 +60,27 @@ def _staged(field: Field) -> Column:
     return F.col(f"staged.{field.name}")
 
 
+# Building these expressions takes thousands of calls to the JVM, so each is built once.
 @cache
 def _value(field: Field) -> Column:
-    return field.read(_staged(field)) if field.is_text else F.col(f"{field.name}_value")
+    return field.read(_staged(field))
 
 
 @cache
 def _parsed_columns(table: Table) -> list[Column]:
-    return named({f"{field.name}_value": field.read(_staged(field)) for field in table.fields if not field.is_text})
+    return named({f"{field.name}_value": _value(field) for field in table.fields if not field.is_text})
 
 
 @cache
 def _typed_columns(table: Table) -> dict[str, Column]:
-    def typed(field: Field) -> Column:
-        is_plain_text = field.is_text and field.required and not field.labels
-        return F.trim(_staged(field)) if is_plain_text else field.stored(_value(field))
+    *others, last = map(_typed_value, table.fields)
+    return {name: value.alias(name) for name, value in zip(table.columns, [*others, unfused(last)], strict=True)}
+
 
-    return {field.name: typed(field).alias(field.name) for field in table.fields}
+def _typed_value(field: Field) -> Column:
+    if not field.is_text:
+        return field.stored(F.col(f"{field.name}_value"))
+    return F.trim(_staged(field)) if field.required and not field.labels else field.stored(_value(field))
 
 
 @cache

@@ -19,10 +19,9 @@ from almoner.operators.joins import join_dimension
 from almoner.operators.lookups import as_lookup
 from almoner.operators.ordering import number_rows
 from almoner.operators.partitioning import spread
-from almoner.operators.validation import add_faults, check_rows, flag_repeated, pack, typed_rows
+from almoner.operators.validation import add_faults, check_rows, flag_repeated, pack, reason_list, typed_rows
 from almoner.operators.windows import share_of_total
 from almoner.plans.conditions import AMOUNT, is_fraud
-from almoner.session import COMPILABLE_METHODS, session_settings
 from almoner.sources.scratch import checkpoint, measured_checkpoint
 
 KEPT = "kept"
@@ -94,18 +93,15 @@ def settle(screened: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
 def quarantine(screened: DataFrame) -> DataFrame:
     """The rows that were not kept, exactly as they were staged, with their outcome and a list of reasons."""
-    return screened.where(~is_kept()).select("staged.*", *_verdict())
+    return screened.where(~is_kept()).select("staged.*", outcome().alias("outcome"), reason_list().alias("reasons"))
 
 
-def _verdict() -> list[Column]:
-    return [outcome().alias("outcome"), F.split("reasons", " ").alias("reasons")]
-
-
-def reason_counts(quarantined: DataFrame) -> DataFrame:
-    """The ``row_count`` of each outcome and reason in a quarantine. A row counts under each of its reasons."""
-    # A plain explode would add a filter for empty lists, and that would compute every reason a second time.
-    reasons = quarantined.select("outcome", F.explode_outer("reasons").alias("reason"))
-    return group_aggregate(reasons, ["outcome", "reason"], row_count=F.count("*"))
+def reason_counts(screened: DataFrame) -> DataFrame:
+    """How many rows were not kept for each reason, most first. A row counts under each of its reasons."""
+    reasons = screened.select(outcome().alias("outcome"), F.explode_outer(reason_list()).alias("reason"))
+    # Kept rows are left out by counting none of them. A filter would compute every row's reasons a second time.
+    counts = group_aggregate(reasons, ["outcome", "reason"], row_count=F.count_if(F.col("outcome") != KEPT))
+    return counts.where(F.col("row_count") > 0).orderBy(F.desc("row_count"), "outcome", "reason")
 
 
 def dim_budget(screened: DataFrame) -> DataFrame:
@@ -141,25 +137,10 @@ def fact_beneficiaries(settled: DataFrame) -> DataFrame:
     return kept_applicants(numbered, "record_id").select("record_id", *BENEFICIARIES.columns)
 
 
-def loaded_columns(staged: DataFrame, districts: DataFrame, *columns: str) -> DataFrame:
-    """A few columns of the rows that a load would keep, for looking at a delivery without storing it."""
-    # Filtering only after the checkpoint keeps the optimiser from copying every check into the filter.
-    judged = typed_rows(screen_beneficiaries(staged, districts), BENEFICIARIES, district="parent", is_kept=is_kept())
-    with session_settings(staged.sparkSession, COMPILABLE_METHODS):
-        return checkpoint(judged.select(*columns, "is_kept")).where("is_kept").drop("is_kept")
-
-
-def quarantine_reasons(staged: DataFrame, districts: DataFrame) -> DataFrame:
-    """How many rows a load would quarantine for each reason, most first."""
-    counts = reason_counts(screen_beneficiaries(staged, districts).select(*_verdict()))
-    with session_settings(staged.sparkSession, COMPILABLE_METHODS):
-        return checkpoint(counts).where(F.col("outcome") != KEPT).orderBy(F.desc("row_count"), "outcome", "reason")
-
-
 def post_load_checks(loaded: DataFrame) -> DataFrame:
     """The loaded rows by status with their shares, and the fraud cases by type with the money paid."""
     keys = folded("application_status", "fraud_type_detected")
-    counts = group_aggregate(loaded, keys, row_count=F.count("*"), total_rs_disbursed=F.sum(AMOUNT))
+    counts = checkpoint(group_aggregate(loaded, keys, row_count=F.count("*"), total_rs_disbursed=F.sum(AMOUNT)))
     statuses = reaggregate(counts, ["application_status"], ["row_count"]).select(
         F.lit("status").alias("section"),
         F.col("application_status").alias("label"),

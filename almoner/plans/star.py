@@ -31,6 +31,11 @@ def read_schedule(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return installments, budgets
 
 
+def screen_delivery(inputs: Inputs) -> DataFrame:
+    """A folder's staged applicants, screened against its districts."""
+    return loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), read_districts(inputs))
+
+
 @dataclass(frozen=True)
 class Star:
     """The star schema. Applicants belong to districts and payment runs to budgets; nothing ties a person to a run."""

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.model.scheme import CAMPAIGN_PHASES
-from almoner.model.tables import BENEFICIARIES
 from almoner.plans import casework, changes, history, loading
-from almoner.plans.star import read_districts, read_schedule
+from almoner.plans.star import read_districts, read_schedule, screen_delivery
 from almoner.sources.inputs import Inputs
 
 
@@ -60,8 +59,7 @@ def duplicate_registration_clusters(spark: SparkSession, data_dir: str) -> DataF
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is new, missing or changed in the delivery, compared with the register."""
     inputs = Inputs(spark, data_dir)
-    loaded = loading.loaded_columns(inputs.staged(BENEFICIARIES), read_districts(inputs), *changes.COMPARED_COLUMNS)
-    return changes.delivery_changes(inputs.register(), loaded)
+    return changes.delivery_changes(inputs.register(), loading.kept_applicants(screen_delivery(inputs)))
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:

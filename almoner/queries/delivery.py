@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.model.tables import BENEFICIARIES
 from almoner.operators import validation
 from almoner.plans import findings, loading, profiling
-from almoner.plans.conditions import AMOUNT
-from almoner.plans.star import read_districts
+from almoner.plans.star import screen_delivery
 from almoner.sources import csv
 from almoner.sources.inputs import Inputs
 
@@ -59,17 +58,12 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the main load: how many rows it would drop or reject for each reason."""
-    inputs = Inputs(spark, data_dir)
-    return loading.quarantine_reasons(inputs.staged(BENEFICIARIES), read_districts(inputs))
+    return loading.reason_counts(screen_delivery(Inputs(spark, data_dir)))
 
 
 def post_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status distribution and the fraud breakdown of the rows that the main load keeps."""
-    inputs = Inputs(spark, data_dir)
-    columns = ("application_status", "fraud_type_detected", AMOUNT)
-    return loading.post_load_checks(
-        loading.loaded_columns(inputs.staged(BENEFICIARIES), read_districts(inputs), *columns)
-    )
+    return loading.post_load_checks(loading.kept_applicants(screen_delivery(Inputs(spark, data_dir))))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

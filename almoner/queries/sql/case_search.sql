@@ -1,4 +1,5 @@
-SELECT record_id, beneficiary_id, district, application_date, application_status, suspension_rejection_reason, ekyc_status,
+SELECT record_id, beneficiary_id, district, application_date, application_status, suspension_rejection_reason,
+       ekyc_status,
        (total_amount_received_rs * 0.00001)::DECIMAL(10, 5) AS amount_lakh
 FROM beneficiary_register
 WHERE lower(application_status) IN ('suspended due to ineligibility', 'suspended due to pending verification')

@@ -8,5 +8,6 @@ WITH ages AS (
 ),
 bins AS (SELECT unnest(range(22))::INT AS bin_no, * FROM (SELECT DISTINCT lo, hi, mean_age FROM ages))
 SELECT bin_no, (lo + bin_no * (hi - lo) / 22) / 2 AS bin_start, (lo + (bin_no + 1) * (hi - lo) / 22) / 2 AS bin_end,
-       (SELECT count(*) FROM ages AS a WHERE least((x - a.lo) * 22 // (a.hi - a.lo), 21) = bin_no) AS applicants, mean_age
+       (SELECT count(*) FROM ages AS a WHERE least((x - a.lo) * 22 // (a.hi - a.lo), 21) = bin_no) AS applicants,
+       mean_age
 FROM bins

@@ -9,7 +9,8 @@ points AS (
     FROM lenient_applicants
 )
 SELECT a.name AS column_a, b.name AS column_b, count(p) AS pair_rows,
-       CASE WHEN count(DISTINCT p[a.no]) > 1 AND count(DISTINCT p[b.no]) > 1 THEN corr(p[a.no], p[b.no]) END AS correlation
+       CASE WHEN count(DISTINCT p[a.no]) > 1 AND count(DISTINCT p[b.no]) > 1
+            THEN corr(p[a.no], p[b.no]) END AS correlation
 FROM names AS a
 JOIN names AS b ON a.no > b.no
 LEFT JOIN points ON p[a.no] IS NOT NULL AND p[b.no] IS NOT NULL

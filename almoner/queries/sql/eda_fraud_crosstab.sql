@@ -5,7 +5,8 @@ WITH cases AS (
     WHERE fraud_type_detected <> 'none' AND application_mode IS NOT NULL
 ),
 cells AS (
-    SELECT DISTINCT application_mode, unnest((SELECT list(DISTINCT fraud_type_detected) FROM cases)) AS fraud_type_detected
+    SELECT DISTINCT application_mode,
+           unnest((SELECT list(DISTINCT fraud_type_detected) FROM cases)) AS fraud_type_detected
     FROM cases
 )
 SELECT application_mode, fraud_type_detected, count(one) AS fraud_cases

@@ -1,6 +1,7 @@
 -- uses: lenient_applicants
 WITH cards AS (
-    SELECT unnest([1, 2, 3]) AS card_no, unnest(['yellow (below poverty line / antyodaya)', 'orange (priority household)',
+    SELECT unnest([1, 2, 3]) AS card_no,
+           unnest(['yellow (below poverty line / antyodaya)', 'orange (priority household)',
                                                  'white (above poverty line)']) AS ration_card_type
 ),
 bars AS (

@@ -1,4 +1,5 @@
 -- uses: lenient_applicants
-SELECT application_status, count(*) AS applicants, 100 * count(*) / (SELECT count(*) FROM raw_beneficiaries) AS share_pct
+SELECT application_status, count(*) AS applicants,
+       100 * count(*) / (SELECT count(*) FROM raw_beneficiaries) AS share_pct
 FROM lenient_applicants
 GROUP BY application_status

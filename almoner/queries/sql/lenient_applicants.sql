@@ -7,8 +7,8 @@ parsed AS (
            try_strptime(
                regexp_extract(replace(COLUMNS('.*_date'), '0000', '?'), '^(\d{4}-\d\d-\d\d|\d\d?[-/]\d\d?[-/]\d{4})$'),
                ['%Y-%m-%d', '%d-%m-%Y', '%d/%m/%Y'])::DATE AS '\0',
-           try_cast(regexp_extract(COLUMNS('.*_rs$|^age_.*|^birth_.*|^installments_.*'), '^([+-]?\d+)(\.0+)?$', 1) AS INT)
-               AS '\0'
+           try_cast(regexp_extract(COLUMNS('.*_rs$|^age_.*|^birth_.*|^installments_.*'),
+                                   '^([+-]?\d+)(\.0+)?$', 1) AS INT) AS '\0'
     FROM lowered
 )
 SELECT * REPLACE (

@@ -4,8 +4,8 @@ SELECT r.district, r.division, approx_urban_pct, fraud_risk_score, estimated_rea
        count(*) FILTER (is_active) AS active_beneficiaries,
        count(*) FILTER (application_status IN ('suspended due to ineligibility', 'suspended – ineligible'))
            AS suspended_ineligible,
-       count(*) FILTER (application_status IN ('suspended due to pending verification', 'suspended – pending verification'))
-           AS suspended_pending,
+       count(*) FILTER (application_status IN ('suspended due to pending verification',
+                                               'suspended – pending verification')) AS suspended_pending,
        count(*) FILTER (application_status = 'pending approval') AS pending_approval,
        (10000 * active_beneficiaries // count(*) * 0.01)::DECIMAL(5, 1) AS active_rate_pct,
        (10000 * count(*) FILTER (in_any_suspension) // count(*) * 0.01)::DECIMAL(5, 1) AS suspension_rate_pct,

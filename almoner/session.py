@@ -12,10 +12,6 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The JVM never compiles a method above 8000 bytes. Fusing the checks of a wide table into one method goes far
-# beyond that and halves the throughput; with this limit Spark generates many small methods instead.
-COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 _MAX_CONCURRENT_JOBS = 8
 
 
@@ -29,7 +25,6 @@ def build_session(
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        **COMPILABLE_METHODS,
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,6 +7,7 @@ from almoner.functions.predicates import classify
 from almoner.functions.text import blank_to_null
 from almoner.model.tables import BENEFICIARIES, FILE_LINES_SCHEMA
 from almoner.operators.lookups import as_lookup
+from almoner.operators.validation import reason_list
 from almoner.plans import loading
 from almoner.plans.star import read_districts
 from almoner.session import run_concurrently
@@ -73,5 +74,5 @@ def _outcome() -> Column:
 def _refused_lines(judged: DataFrame) -> DataFrame:
     person = F.when(~F.col("malformed"), blank_to_null("staged.beneficiary_id"))
     return judged.where(~loading.is_kept()).select(
-        *_LINE_COLUMNS, person.alias("beneficiary_id"), F.split("reasons", " ").alias("reasons"), "staged", "line_text"
+        *_LINE_COLUMNS, person.alias("beneficiary_id"), reason_list().alias("reasons"), "staged", "line_text"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from almoner.operators.aggregates import group_aggregate
-from almoner.session import COMPILABLE_METHODS, is_single_machine, session_settings
+from almoner.session import is_single_machine, session_settings
 from almoner.sources.storage import Location
 from almoner.sources.warehouse import STREAM_STATE, Warehouse
 
@@ -82,7 +82,7 @@ def run_stream(
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """What suits these streams, as far as the session has made no choice of its own."""
-    settings = _STATE_ON_DISK | COMPILABLE_METHODS
+    settings = dict(_STATE_ON_DISK)
     if is_single_machine(spark):
         # Every partition is a state store of its own, and Spark's default of 200 only slows one machine down.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

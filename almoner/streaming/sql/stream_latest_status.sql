@@ -1,4 +1,5 @@
-SELECT lower(u.beneficiary_id) AS beneficiary_id, update_id, changed_at, lower(u.application_status) AS application_status,
+SELECT lower(u.beneficiary_id) AS beneficiary_id, update_id, changed_at,
+       lower(u.application_status) AS application_status,
        lower(u.suspension_rejection_reason) AS suspension_rejection_reason
 FROM beneficiary_updates AS u
 WHERE u.beneficiary_id IS NOT NULL AND u.application_status IS NOT NULL

@@ -5,9 +5,8 @@ import re
 import pytest
 
 from almoner.catalog import entry_points
-from almoner.model.tables import BENEFICIARIES
 from almoner.plans import loading
-from almoner.plans.star import read_districts
+from almoner.plans.star import screen_delivery
 from almoner.sources.inputs import Inputs
 from tests.comparing import physical_plan
 
@@ -75,7 +74,15 @@ def test_limits_per_group_apply_before_the_shuffle(session, small_dir, name):
 
 
 def test_full_rows_are_shuffled_once_for_both_keys_when_repeats_cannot_be_broadcast(shuffling, small_dir):
-    inputs = Inputs(shuffling, small_dir)
-    plan = physical_plan(loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), read_districts(inputs)))
+    plan = physical_plan(screen_delivery(Inputs(shuffling, small_dir)))
     (shuffle_join,) = re.findall(r"(?:SortMerge|ShuffledHash)Join .*_id_key.*", plan)
     assert all(key in shuffle_join for key in ("beneficiary_id_key", "application_id_key", "salt"))
+
+
+def test_the_load_generates_no_method_too_long_for_the_jvm_to_compile(spark, small_dir, capsys):
+    fixed_plans = spark.newSession()
+    fixed_plans.conf.set("spark.sql.adaptive.enabled", "false")
+    screened = screen_delivery(Inputs(fixed_plans, small_dir))
+    for step in (screened, loading.fact_beneficiaries(loading.settle(screened)[0])):
+        step.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
