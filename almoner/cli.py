@@ -16,6 +16,7 @@ from almoner.streaming.runner import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, or in the process's own arguments."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

@@ -13,6 +13,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def has_statement(name: str) -> bool:
+    """Whether a result of this name is stated in SQL."""
     return name in _texts()
 
 

@@ -41,16 +41,20 @@ class Loader:
         self.strict = strict
 
     def budgets(self, staged: DataFrame) -> Load:
+        """Load the budget dimension."""
         return self._load(BUDGETS, loading.screen_budgets(staged), loading.dim_budget)
 
     def districts(self, staged: DataFrame) -> Load:
+        """Load the district dimension."""
         return self._load(DISTRICTS, loading.screen_districts(staged), loading.dim_district)
 
     def installments(self, staged: DataFrame, budgets: DataFrame) -> Load:
+        """Load the payment runs that fall in a year of the given budget dimension."""
         return self._load(INSTALLMENTS, loading.screen_installments(staged, budgets), loading.dim_installment)
 
     @temporary_checkpoints()
     def beneficiaries(self, staged: DataFrame, districts: DataFrame) -> Load:
+        """Load the fact table with the applicants of the given district dimension."""
         return self._load(BENEFICIARIES, loading.screen_beneficiaries(staged, districts), loading.fact_beneficiaries)
 
     def star_schema(self, delivery: Mapping[Table, DataFrame]) -> dict[Table, Load]:

@@ -101,6 +101,7 @@ class Field:
         return value if self.null_marker is None else F.when(value != self.null_marker, value)
 
     def is_blank(self, staged: Column) -> Column:
+        """Whether staged text is null or holds nothing but spaces and the ignored symbol."""
         return F.isnull(staged) | (F.trim(self._significant(staged)) == "")
 
     def misfits(self, staged: Column, value: Column | None = None) -> Column:
@@ -160,8 +161,10 @@ class Table:
 
     @property
     def staged_schema(self) -> str:
+        """The schema of the table as it is delivered, with every column as text."""
         return ", ".join(f"{column.name} string" for column in self.fields)
 
     @property
     def typed_schema(self) -> str:
+        """The schema of the table in its declared types."""
         return ", ".join(f"{column.name} {column.kind.sql_type}" for column in self.fields)

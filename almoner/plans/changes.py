@@ -16,7 +16,6 @@ from almoner.plans.conditions import AMOUNT, REASON
 from almoner.plans.loading import is_kept
 
 STATUS_COLUMNS = ("application_status", "ekyc_status", "dbt_transfer_status")
-COMPARED_COLUMNS = ("beneficiary_id", *STATUS_COLUMNS, AMOUNT)
 
 
 def _person() -> Column:

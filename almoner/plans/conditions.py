@@ -37,6 +37,7 @@ def has_fraud_type(fraud_type: str) -> Column:
 
 
 def is_fraud() -> Column:
+    """Some fraud was detected, of a known type or not."""
     return ~has_fraud_type(scheme.NO_FRAUD)
 
 
@@ -53,6 +54,7 @@ def transfer_credited() -> Column:
 
 
 def transfer_failed() -> Column:
+    """The bank transfer failed, for whatever cause. One that is on hold has neither failed nor been credited."""
     return starts_with("dbt_transfer_status", scheme.TRANSFER_FAILED_PREFIX)
 
 

@@ -1,7 +1,8 @@
 """The data behind the charts that explore a delivery.
 
 All of it reads staged applicants as they came: every row counts, repeats and rule breakers too.
-Rates are unrounded percentages, and text is shown trimmed and in lower case.
+Rates are unrounded percentages, and text is shown trimmed and in lower case. Uncleaned text can hold
+any number of labels, so nothing here ranks or totals them in a single task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,13 +17,15 @@ from almoner.model.tables import INSTALLMENTS
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.distributions import QUARTILES, box_stats, histogram
 from almoner.operators.frequencies import among, crosstab, crosstab_cells, frequencies, row_count, without_nulls
+from almoner.operators.joins import with_totals
 from almoner.operators.moments import correlation_matrix
-from almoner.operators.ordering import reindex, top_k
-from almoner.operators.windows import centred_mean, grand_total, total_before
+from almoner.operators.ordering import reindex, surrogate_key, top_k
+from almoner.operators.windows import centred_mean, total_before
 from almoner.plans import conditions as rows
 from almoner.plans.conditions import AGE, AMOUNT, INCOME, INSTALLMENTS_RECEIVED, REASON
 from almoner.plans.profiling import read_leniently, value_frequencies
 from almoner.plans.verification import with_chart_marks
+from almoner.sources.scratch import checkpoint
 
 STATUS = "application_status"
 
@@ -73,12 +76,10 @@ def headline_kpis(staged: DataFrame) -> DataFrame:
 
 def status_share(staged: DataFrame) -> DataFrame:
     """The applicants in each status, a missing one included, and their share of the delivery, largest first."""
-    return group_aggregate(
-        _tally(staged, STATUS),
-        [STATUS],
-        applicants=row_count(),
-        share_pct=unrounded_percent(row_count(), grand_total(row_count())),
-    ).orderBy(F.desc("applicants"), STATUS)
+    statuses = group_aggregate(_tally(staged, STATUS), [STATUS], applicants=row_count())
+    shares = with_totals(checkpoint(statuses), [], delivered=F.sum("applicants"))
+    share = unrounded_percent("applicants", "delivered").alias("share_pct")
+    return shares.select(STATUS, "applicants", share).orderBy(F.desc("applicants"), STATUS)
 
 
 def fraud_values(staged: DataFrame) -> DataFrame:
@@ -178,10 +179,11 @@ def caste_active_rate(staged: DataFrame, threshold: float = 74) -> DataFrame:
 
 def marital_by_status(staged: DataFrame) -> DataFrame:
     """Marital status against application status, placed by ascending row total, with shortened labels."""
-    return crosstab(_tally(staged, "marital_status", STATUS), "marital_status", STATUS, _STATUS_COLUMNS).select(
+    counts = crosstab(_tally(staged, "marital_status", STATUS), "marital_status", STATUS, _STATUS_COLUMNS)
+    return surrogate_key(counts, ["row_total", "marital_status"], "place").select(
         "marital_status",
         short_label("marital_status", cut_at="(").alias("short_label"),
-        F.row_number().over(Window.orderBy("row_total", "marital_status")).alias("place"),
+        F.col("place").cast("int"),
         *_STATUS_COLUMNS,
         "row_total",
     )

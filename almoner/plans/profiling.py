@@ -35,8 +35,8 @@ CATEGORY_COLUMNS = (
     "grievance_filed",
 )
 
-# 2^14 buckets give distinct counts a standard error of 0.8 percent; quantiles are within a thousandth of the ranks.
-_SKETCH_BITS = 14
+# 2^15 buckets give distinct counts a standard error of 0.6 percent; quantiles are within a thousandth of the ranks.
+_SKETCH_BITS = 15
 _QUANTILE_ACCURACY = 1000
 
 

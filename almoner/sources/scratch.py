@@ -24,11 +24,15 @@ _temporary: ContextVar[list[Location] | None] = ContextVar("temporary_checkpoint
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not is_single_machine(spark):
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        # Spark works in a folder of its own, one level below the one that it was given.
+        if in_use is None or not Location(spark, configured).is_same_as(in_use.rpartition("/")[0]):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="almoner-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="almoner-"))
     return context.getCheckpointDir()
 
 

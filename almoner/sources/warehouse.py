@@ -34,9 +34,11 @@ class Warehouse:
         self.root = root or scratch_folder(spark)
 
     def path(self, layer: str, name: str) -> str:
+        """Where a table of a layer lies."""
         return f"{self.root}/{layer}/{name}"
 
     def read_table(self, layer: str, name: str) -> DataFrame:
+        """A stored table."""
         return self.spark.read.parquet(self.path(layer, name))
 
     def write_table(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

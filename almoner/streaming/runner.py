@@ -36,6 +36,7 @@ class Pace:
     max_batch_bytes: int = 64 * 1024**3
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A stream reader that keeps to the batch size."""
         return spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
 
 

@@ -166,7 +166,9 @@ def write_tables(folder, **tables):
         table_folder = Path(folder) / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
         file_no = len(list(table_folder.iterdir()))
-        pq.write_table(arrow_table(rows, SCHEMAS[name]), table_folder / f"part-{file_no:03d}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), table_folder / "_arriving")
+        (table_folder / "_arriving").rename(table_folder / f"part-{file_no:03d}.parquet")
     return str(folder)
 
 

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the order of arrival, the batches and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +60,28 @@ def test_a_stream_that_no_file_has_reached_yet_returns_no_rows(spark, tmp_path,
     assert tuples(job(spark, made_up.write_delivery(tmp_path))) == []
 
 
+def test_a_stream_with_an_interval_keeps_its_table_current_until_it_is_stopped(spark, tmp_path):
+    def report(no, status):
+        made_up.write_tables(tmp_path, beneficiary_updates=[made_up.update(no, "B-1", no, application_status=status)])
+
+    session, out_dir = spark.newSession(), str(tmp_path / "out")
+    table = monitors.latest_status_table(Warehouse(spark, out_dir))
+    report(1, "Active")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.stream_latest_status, session, str(tmp_path), out_dir, Pace("100 milliseconds"))
+        while not (session.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            assert tuples(table.read(), "application_status") == [("active",)]
+            report(2, "Gone")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert tuples(running.result(), "application_status") == [("gone",)]
+
+
 def test_ingest_stores_typed_rows_and_explains_the_rest(spark, tmp_path):
     # Made-up lines, three of them damaged on purpose.
     rows = [
