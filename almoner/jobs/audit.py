@@ -15,14 +15,19 @@ STAGING_LOG = "staging_dq_log"
 VERDICT_COLUMNS = ("check_id", "check_name", "actual_value", "status")
 
 
-def quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quality_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, expected_rows: int = BENEFICIARIES.expected_rows
+) -> DataFrame:
     """Run the twelve checks on the register and recreate the audit table with their results."""
-    return audit_register(Warehouse(spark, out_dir), Inputs(spark, data_dir).register()).select(*VERDICT_COLUMNS)
+    register, expected = Inputs(spark, data_dir).register(), quality.Expectations(rows=expected_rows)
+    return audit_register(Warehouse(spark, out_dir), register, expected).select(*VERDICT_COLUMNS)
 
 
-def audit_register(warehouse: Warehouse, register: DataFrame) -> DataFrame:
+def audit_register(
+    warehouse: Warehouse, register: DataFrame, expected: quality.Expectations = quality.SCHEME_EXPECTATIONS
+) -> DataFrame:
     """Store and return the audit table, and report how many checks have each status."""
-    results = warehouse.write_table(_with_run_time(quality.dq_report(register)), AUDIT, RESULTS)
+    results = warehouse.write_table(_with_run_time(quality.dq_report(register, expected)), AUDIT, RESULTS)
     warehouse.report("quality_audit", **dict(sorted(quality.dq_summary(results).collect())))
     return results
 

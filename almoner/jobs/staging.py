@@ -36,7 +36,9 @@ def stage_lines(
 ) -> DataFrame:
     """Store and return the staging table. Malformed lines and refused files are listed in the quarantine."""
     parsed, line_counts = measured_checkpoint(
-        csv.parse_lines(lines, table.columns), data_lines=F.count("malformed"), malformed_lines=F.count_if("malformed")
+        csv.parse_lines(lines, len(table.fields)),
+        data_lines=F.count("malformed"),
+        malformed_lines=F.count_if("malformed"),
     )
     refused, file_counts = measured_checkpoint(csv.refused_files(parsed, max_errors), refused_files=F.count("*"))
     staged, _, _ = run_concurrently(

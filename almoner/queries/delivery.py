@@ -12,7 +12,7 @@ from almoner.sources.inputs import Inputs
 
 def staging_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each applicant file are malformed, and whether the file is accepted."""
-    return csv.csv_error_budget(csv.parse_lines(Inputs(spark, data_dir).file_lines(), BENEFICIARIES.columns))
+    return csv.csv_error_budget(csv.parse_lines(Inputs(spark, data_dir).file_lines(), len(BENEFICIARIES.fields)))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,11 @@ from almoner.sources.scratch import checkpoint
 MAX_ERRORS_PER_FILE = 100
 
 _HEADER_LINE = 1
-_UNSPLIT = "unsplit_line"
 _DIALECT = {"quote": '"', "escape": '"'}
+_MAX_ORDINARY_BYTES = 20_000
+
+# A comma and then one field: the text within quotes, which the line's end may cut short, or else up to the next comma.
+_FIELD = r',"?((?<=")(?:[^"]++|"")*+|(?<=,)[^,]*+)"?(?=,|\z)'
 
 
 def read_text(
@@ -58,23 +61,43 @@ def is_data_line() -> Column:
     return (F.col("line_no") != _HEADER_LINE) & (F.col("line_text") != "")
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Split the data lines into the struct ``fields``, and mark as ``malformed`` those with another number of fields.
+def parse_lines(lines: DataFrame, field_count: int) -> DataFrame:
+    """Split the data lines into the array ``fields``, and mark as ``malformed`` those with another number of them.
 
     Both are null for other lines. An empty field is null. Only malformed lines keep their ``line_text``.
     """
-    parsed = spread(lines, "line_id").withColumn("fields", F.when(is_data_line(), _split(columns)))
-    unsplit = F.col("fields")[_UNSPLIT]
-    return parsed.withColumns({"malformed": F.when(F.isnotnull("fields"), unsplit.isNotNull()), "line_text": unsplit})
+    names = [f"field_{no}" for no in range(field_count)]
+    schema = ", ".join(f"{name} string" for name in [*names, "unsplit"])
+    by_spark = F.from_csv("line_text", schema, _DIALECT | {"columnNameOfCorruptRecord": "unsplit"})
+    tried = spread(lines, "line_id").withColumn("record", F.when(_is_ordinary_line(), by_spark))
+
+    succeeded = F.isnotnull("record") & F.isnull("record.unsplit")
+    fields = F.when(succeeded, F.array(*[f"record.{name}" for name in names])).otherwise(_exact_fields())
+    malformed = F.array_size("fields") != field_count
+    split = tried.withColumn("fields", F.when(is_data_line(), fields)).drop("record")
+    return split.withColumns({"malformed": malformed, "line_text": F.when(malformed, F.col("line_text"))})
+
+
+def named_fields(columns: Sequence[str]) -> list[Column]:
+    """The ``fields`` of a parsed line by position, under the given names."""
+    return [F.get("fields", no).alias(name) for no, name in enumerate(columns)]
+
 
+def _is_ordinary_line() -> Column:
+    """Whether Spark's own parser can be trusted with a line.
 
-def _split(columns: Sequence[str]) -> Column:
-    schema = ", ".join(f"{name} string" for name in [*columns, _UNSPLIT])
+    It drops a leading byte order mark and all that follows U+FFFF, takes a final opening quote for text,
+    and fails the whole job on a line with too many thousand fields.
+    """
     line = F.col("line_text")
-    # Where a line is cut right after an opening quote, Spark would keep that quote as the field's text.
-    ends_on_opening_quote = line.endswith(',"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    closed = F.when(ends_on_opening_quote | (line == '"'), F.concat(line, F.lit('"'))).otherwise(line)
-    return F.from_csv(closed, schema, _DIALECT | {"columnNameOfCorruptRecord": _UNSPLIT})
+    misread = line.startswith("\ufeff") | line.contains("\uffff") | line.endswith(',"') | (line == '"')
+    return (F.octet_length(line) <= _MAX_ORDINARY_BYTES) & ~misread
+
+
+def _exact_fields() -> Column:
+    """The fields of any line, at about half the speed of Spark's parser."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_FIELD), 1)
+    return F.transform(written, lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"'))))
 
 
 def csv_error_budget(parsed: DataFrame, max_errors: int = MAX_ERRORS_PER_FILE) -> DataFrame:
@@ -100,7 +123,7 @@ def refused_files(parsed: DataFrame, max_errors: int = MAX_ERRORS_PER_FILE) -> D
 def csv_stage(parsed: DataFrame, columns: Sequence[str], refused: DataFrame) -> DataFrame:
     """The well-formed lines of all but the refused files: ``line_id``, ``file_name`` and the fields as text."""
     accepted = join_lookup(parsed.where(~F.col("malformed")), refused.select("file_name"), ["file_name"], "left_anti")
-    return accepted.select("line_id", "file_name", *[f"fields.{name}" for name in columns])
+    return accepted.select("line_id", "file_name", *named_fields(columns))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
@@ -114,25 +137,19 @@ def csv_infer_schema(lines: DataFrame, field_count: int) -> DataFrame:
     A field is ``empty`` without values, ``text`` if any value is no number, ``fractional`` if any has a point,
     and otherwise ``integer``.
     """
-    columns = [f"field_{no}" for no in range(field_count)]
-    fields = F.posexplode(F.array(*[f"fields.{name}" for name in columns]))
-    place = ["file_name", "index"]
-
-    value = F.trim("value")
-    values = parse_lines(lines, columns).select("file_name", "malformed", fields.alias("index", "value"))
-    usable = ~F.col("malformed")
+    place, value = ["file_name", "index"], F.col("value")
+    well_formed_fields = F.posexplode(F.when(~F.col("malformed"), F.col("fields"))).alias("index", "value")
     counts = group_aggregate(
-        values,
+        parse_lines(lines, field_count).select("file_name", well_formed_fields),
         place,
-        data_lines=F.count_if(usable),
-        filled_values=F.count_if(usable & (value != "")),
-        numeric_values=F.count_if(usable & is_number(value)),
-        has_point=F.bool_or(usable & F.col("value").contains(".")),
-    ).where(F.col("data_lines") > 0)
+        filled_values=F.count_if(F.trim(value) != ""),
+        numeric_values=F.count_if(is_number(value)),
+        has_point=F.bool_or(value.contains(".")),
+    )
 
     first_lines = lines.where(F.col("line_no") == _HEADER_LINE)
     headers = group_aggregate(first_lines, ["file_name"], line_text=F.min_by("line_text", "line_id"))
-    names = headers.withColumn("fields", _split(columns)).select("file_name", fields.alias("index", "column_name"))
+    names = headers.select("file_name", F.posexplode(_exact_fields()).alias("index", "column_name"))
 
     inferred_type = classify(
         [

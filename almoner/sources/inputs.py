@@ -32,7 +32,7 @@ class Inputs:
         """The rows of a delivered table as text. Files give the rows that staging them would."""
         if path := self.staged_path(table):
             return self.spark.read.schema(table.staged_schema).parquet(path)
-        parsed = checkpoint(csv.parse_lines(self.file_lines(table), table.columns))
+        parsed = checkpoint(csv.parse_lines(self.file_lines(table), len(table.fields)))
         return csv.csv_stage(parsed, table.columns, csv.refused_files(parsed)).select(table.columns)
 
     def delivery(self) -> dict[Table, DataFrame]:

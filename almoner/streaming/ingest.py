@@ -57,8 +57,9 @@ def stream_file_ingest(
 
 def screen_lines(lines: DataFrame, districts: DataFrame) -> DataFrame:
     """Each data line with the ``reasons`` against loading it, if there are any."""
-    parsed = csv.parse_lines(lines.where(csv.is_data_line()), BENEFICIARIES.columns)
-    screened = loading.screen_applicant_rows(parsed.withColumnRenamed("fields", "staged"), districts)
+    parsed = csv.parse_lines(lines.where(csv.is_data_line()), len(BENEFICIARIES.fields))
+    packed = parsed.withColumn("staged", F.struct(*csv.named_fields(BENEFICIARIES.columns))).drop("fields")
+    screened = loading.screen_applicant_rows(packed, districts)
     return screened.withColumn("reasons", F.when(F.col("malformed"), "wrong_field_count").otherwise(F.col("reasons")))
 
 

@@ -11,7 +11,7 @@ COLUMNS = ["a", "b", "c"]
 
 
 def parse(spark, files):
-    return csv.parse_lines(made_up.frame(spark, made_up.file_lines(files), "beneficiary_file_lines"), COLUMNS)
+    return csv.parse_lines(made_up.frame(spark, made_up.file_lines(files), "beneficiary_file_lines"), len(COLUMNS))
 
 
 def test_lines_split_as_python_splits_them_wherever_they_are_cut(spark):
@@ -34,14 +34,21 @@ def test_lines_split_as_python_splits_them_wherever_they_are_cut(spark):
     ]
     whole = [",".join(row) for row in product(fields, repeat=3)] + ["x,x,x,", "x,x,x,x"]
     lines = sorted({line[:end] for line in whole for end in range(1, len(line) + 1)})
-    found = tuples(
-        parse(spark, {"f": ["header", *lines]}), "line_no", "malformed", "fields.a", "fields.b", "fields.c"
-    )[1:]
+    parsed = parse(spark, {"f": ["header", *lines]})
+    _, *found = tuples(parsed, "line_no", "malformed", "fields")
 
-    for line, (_, malformed, *values) in zip(lines, found, strict=True):
+    for line, (_, malformed, values) in zip(lines, found, strict=True):
         expected = [field or None for field in next(python_csv.reader([line]))]
         assert malformed == (len(expected) != 3), line
-        assert malformed or values == expected, line
+        assert values == expected, line
+
+
+def test_unusual_characters_and_huge_lines_are_kept_whole(spark):
+    rows = [["\ufeffa", "b\uffffb", "\x00c\r\n"], ['x"y,' * 100_000, "\t", " "], ["x"] * 30_000]
+    stray_quotes = '5" nail,"a"b,c'
+    parsed = parse(spark, {"f": ["header", *[made_up.csv_line(dict(enumerate(row))) for row in rows], stray_quotes]})
+    _, *found = tuples(parsed, "line_no", "fields")
+    assert [fields for _, fields in found] == [*rows, stray_quotes.split(",")]
 
 
 def test_a_file_is_refused_from_its_101st_malformed_line(spark):

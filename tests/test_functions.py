@@ -89,10 +89,8 @@ def test_integer_average_is_cut_toward_zero(spark, inputs, mean):
 def calendar_day(written):
     if found := re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)", written):
         year, month, day = found.groups()
-    elif found := re.fullmatch(r"(\d\d?)-(\d\d?)-(\d{4})", written) or re.fullmatch(
-        r"(\d\d?)/(\d\d?)/(\d{4})", written
-    ):
-        day, month, year = found.groups()
+    elif found := re.fullmatch(r"(\d\d?)([-/])(\d\d?)\2(\d{4})", written):
+        day, _, month, year = found.groups()
     else:
         return None
     try:

@@ -74,9 +74,8 @@ def test_the_saved_model_scores_later_applicants_with_unseen_labels(spark, suspe
     model = jobs.read_suspension_model(Warehouse(spark, str(out_dir)))
     (known,) = run_sql(medium_dir, "FROM beneficiary_register ORDER BY record_id LIMIT 1").to_pylist()
     later = [known | {"record_id": 1, "district": known["district"].swapcase()}, made_up.record(2)]
-    risks = by_record(
-        made_up.frame(spark, later, "beneficiary_register").withColumn("risk", models.suspension_risk(model))
-    ).risk
+    applicants = made_up.frame(spark, later, "beneficiary_register")
+    risks = by_record(applicants.withColumn("risk", models.suspension_risk(model))).risk
     assert risks[0] == pytest.approx(scored.risk[0]) and 0 < risks[1] < 1
 
 
@@ -84,9 +83,8 @@ def test_fraud_scores_are_good_ordered_and_blind_to_their_own_label(spark, mediu
     register, scored = read_register(medium_dir), by_record(jobs.fraud_risk_model(spark, medium_dir))
     folds, plain = np.arange(len(register)) % 5, np.zeros(len(register))
     for fold in range(5):
-        plain[folds == fold] = plain_logistic_scores(
-            register, models.FRAUD_CATEGORIES, register.is_fraud, folds != fold
-        )[folds == fold]
+        scores = plain_logistic_scores(register, models.FRAUD_CATEGORIES, register.is_fraud, folds != fold)
+        plain[folds == fold] = scores[folds == fold]
 
     assert scored.is_fraud.equals(register.is_fraud) and np.isfinite(scored.score).all()
     assert area_under_roc(register.is_fraud, scored.score) >= area_under_roc(register.is_fraud, plain) - 0.04

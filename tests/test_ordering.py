@@ -52,9 +52,8 @@ def test_equal_counts_share_a_rank_and_leave_a_gap(spark):
 
 def test_reindex_drops_unlisted_labels_and_adds_absent_ones(spark):
     summary = frame(spark, [("b", 2), ("z", 9)], "label string, n int")
-    assert tuples(
-        ordering.reindex(summary, "label", ["b", "a"]), "position", "label", "n"
-    ) == [(1, "b", 2), (2, "a", None)]
+    listed = ordering.reindex(summary, "label", ["b", "a"])
+    assert tuples(listed, "position", "label", "n") == [(1, "b", 2), (2, "a", None)]
 
 
 def test_rates_that_are_equal_only_when_rounded_do_not_tie(spark):

@@ -73,9 +73,13 @@ def test_the_audit_table_is_recreated_and_the_staging_log_grows(spark, tmp_path)
         "PASS": 7,
         "WARN": 1,
     }
-    assert tuples(
-        warehouse.read_table(AUDIT, audit.STAGING_LOG).groupBy("run_timestamp").count(), "count"
-    ) == [(12,), (12,)]
+    runs = warehouse.read_table(AUDIT, audit.STAGING_LOG).groupBy("run_timestamp").count()
+    assert tuples(runs, "count") == [(12,), (12,)]
+
+
+def test_the_audit_takes_the_number_of_rows_to_expect(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, beneficiary_register=[record(1), record(2)])
+    assert tuples(audit.quality_audit(spark, data_dir, expected_rows=2), "check_id", "status")[0] == (1, "PASS")
 
 
 def test_segments_are_flagged_on_their_rounded_rate(spark):
