@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from almoner.operators.joins import join_on
 from almoner.session import shuffle_partitions
@@ -113,14 +113,19 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _row_bytes(schema: StructType, prefix: str = "") -> Column:
-    size = F.lit(_BYTES_PER_FIELD * len(schema))
-    for field in schema:
-        path = f"{prefix}`{field.name}`"
-        if isinstance(field.dataType, StructType):
-            size += _row_bytes(field.dataType, f"{path}.")
-        elif isinstance(field.dataType, StringType | BinaryType):
-            size += F.zeroifnull(F.octet_length(path))
-        elif isinstance(field.dataType, ArrayType | MapType):
-            raise TypeError(f"Cannot measure the collection column {field.name}.")
+def _row_bytes(schema: StructType) -> Column:
+    return sum(_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in schema)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    size = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, StructType):
+        return size + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, StringType | BinaryType):
+        return size + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, size, lambda total, element: total + _value_bytes(element, kind.elementType))
+        return F.coalesce(elements, size)
+    if isinstance(kind, MapType):
+        raise TypeError("Cannot measure a map column.")
     return size

@@ -7,7 +7,7 @@ when the application ends.
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -50,12 +50,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
     # Spark has just created this folder, for this one checkpoint.
-    files = Location(df.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    _remove_later(Location(df.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()))
+    return stored
+
+
+def scratch_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once and store them as Parquet: smaller than a checkpoint, and readers skip what they can."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    folder = Location(spark, path)
+    folder.create_folder()
+    _remove_later(folder)
+    df.write.partitionBy(*partition_by).parquet(f"{path}/rows", compression="zstd")
+    return spark.read.schema(df.schema).parquet(f"{path}/rows")
+
+
+def _remove_later(files: Location) -> None:
     if (made := _temporary.get()) is None:
         files.remove_on_exit()
     else:
         made.append(files)
-    return stored
 
 
 def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
