@@ -1,26 +1,72 @@
 """Each corpus operator applied to the ``documents`` of a data folder, with a compact result that is easy to audit."""
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.documents import read_documents
+from almoner.llm.exact_dedup import deduplicate
+from almoner.llm.language_id import identify_languages, train_language_model
+from almoner.llm.mixing import Mix, mix_sources
+from almoner.llm.packing import pack, token_pieces
 from almoner.llm.quality_rules import apply_quality_rules
 from almoner.llm.secret_scan import BASE_RULES, scan_secrets
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept once its source's boilerplate lines are gone."""
     return apply_quality_rules(read_documents(spark, data_dir).select("doc_id", "text", "source")).drop("text", "source")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a network that has seen none of the fifth that is ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: a count for each base rule, a digest of those rules' spans, and all spans."""
     scanned = scan_secrets(read_documents(spark, data_dir).select("doc_id", "text"))
     return scanned.select("doc_id", *_span_summary(F.col("findings"), [rule.kind for rule in BASE_RULES]))
 
 
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of those with its text, whatever their white space."""
+    return deduplicate(read_documents(spark, data_dir)).drop("version")
+
+
+def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the standard mix takes from each document, with its source's size and target."""
+    return standard_mix(read_documents(spark, data_dir), whole_documents=False).by_document()
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Packed pieces with ``ids_crc32`` in place of their ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(docs, tokenizer_file, END_ID)
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def standard_mix(docs: DataFrame, whole_documents: bool = True) -> Mix:
+    """One and a half times the corpus, from sources that weigh 3, 1 and 2 in turn; no document more than twice."""
+    return mix_sources(docs, weights=(3, 1, 2), share=1.5, max_passes=2, whole_documents=whole_documents)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _span_summary(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
