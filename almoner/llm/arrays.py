@@ -96,8 +96,8 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        pieces = pc.ascii_split_whitespace(texts)
+    def of(cls, texts: pa.Array, lower: bool = False) -> "Words":
+        pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
         values, offsets = pieces.flatten(), pieces.offsets.to_numpy().astype(np.int64)
         filled = pc.binary_length(values).to_numpy() > 0
         if filled.all():

@@ -40,13 +40,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def identified(docs: DataFrame, **carried: ColumnOrName) -> DataFrame:
     """Each row's ``id``, ``version`` and ``text``, with further expressions under the given names."""
     return docs.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("id"),
+        as_id().alias("id"),
         F.xxhash64(text_or_empty()).alias("version"),
         text_or_empty().alias("text"),
         *named(carried),
     )
 
 
+def as_id() -> Column:
+    """The ``id`` that stands for a ``doc_id``."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
+
+
 def as_doc_id(column: ColumnOrName = "id") -> Column:
     """The ``doc_id`` that an ``id`` stands for."""
     return F.nullif(as_column(column), F.lit(_NO_ID))

@@ -2,22 +2,44 @@
 
 import os
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.llm import identifiers
 from almoner.llm.documents import read_documents
 from almoner.llm.exact_dedup import deduplicate
+from almoner.llm.jaccard_join import JaccardJoin, Similarity
 from almoner.llm.language_id import identify_languages, train_language_model
+from almoner.llm.lm_scoring import score_documents
 from almoner.llm.mixing import Mix, mix_sources
 from almoner.llm.packing import pack, token_pieces
 from almoner.llm.quality_rules import apply_quality_rules
+from almoner.llm.sanitising import sanitise
 from almoner.llm.secret_scan import BASE_RULES, scan_secrets
+from almoner.llm.substring_dedup import remove_repeated_passages
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked by three-word shingles at a similarity of 0.9 or more."""
+    return JaccardJoin(read_documents(spark, data_dir), Similarity(width=3, threshold=Fraction(9, 10))).components()
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a run of 13 that an earlier one holds, and a digest of the others."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir), min_words=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is to models that have seen none of the seventh that is ``held_out``."""
+    return score_documents(read_documents(spark, data_dir), training=~_in_fold(2, of=7))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept once its source's boilerplate lines are gone."""
     return apply_quality_rules(read_documents(spark, data_dir).select("doc_id", "text", "source")).drop("text", "source")
@@ -41,6 +63,12 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(read_documents(spark, data_dir)).drop("version")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: a count for each kind of identifier, a digest of those, and all spans."""
+    sanitised = sanitise(read_documents(spark, data_dir))
+    return sanitised.select("doc_id", *_span_summary(F.col("spans"), identifiers.KINDS))
+
+
 def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
