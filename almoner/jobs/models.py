@@ -1,8 +1,11 @@
-"""Fitting the models, and reporting how good they are."""
+"""Fitting the models, and reporting how good they are.
+
+The two risk models score every record, and learn from about ``max_training_rows`` of them if there are more.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.operators.classification import Scorecard, score_quality
+from almoner.operators.classification import MAX_TRAINING_ROWS, Scorecard, score_quality
 from almoner.plans import models
 from almoner.session import run_concurrently
 from almoner.sources.inputs import Inputs
@@ -10,13 +13,16 @@ from almoner.sources.storage import Location
 from almoner.sources.warehouse import MODELS, Warehouse
 
 
-def suspension_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def suspension_risk_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Learn from the application form how likely a suspension is, save the model and return every record's risk."""
     register, warehouse = Inputs(spark, data_dir).register(), Warehouse(spark, out_dir)
-    model = models.fit_suspension_model(register)
+    model = models.fit_suspension_model(register, max_training_rows)
     _suspension_model_file(warehouse).write_text(model.to_json())
     scored = models.suspension_risks(register, model)
-    warehouse.report("suspension_risk_model", held_out=score_quality(scored.where("held_out"), "is_suspended", "risk"))
+    quality = score_quality(scored.where("held_out"), "record_id", "is_suspended", "risk")
+    warehouse.report("suspension_risk_model", held_out=quality)
     return scored
 
 
@@ -29,11 +35,13 @@ def _suspension_model_file(warehouse: Warehouse) -> Location:
     return Location(warehouse.spark, warehouse.path(MODELS, "suspension_risk.json"))
 
 
-def fraud_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fraud_risk_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Learn from detected fraud, and put the unflagged active beneficiaries in the order to check them."""
-    scores = models.fraud_scores(Inputs(spark, data_dir).register())
+    scores = models.fraud_scores(Inputs(spark, data_dir).register(), max_training_rows)
     quality, ordered = run_concurrently(
-        spark, lambda: score_quality(scores, "is_fraud", "score"), lambda: models.with_review_order(scores)
+        spark, lambda: score_quality(scores, "record_id", "is_fraud", "score"), lambda: models.with_review_order(scores)
     )
     Warehouse(spark, out_dir).report("fraud_risk_model", out_of_fold=quality)
     return ordered

@@ -1,43 +1,55 @@
-"""Logistic scorecards: a probability from one weight per label of each category column.
+"""Logistic scorecards: a probability from a weight for each label of the categories, and a slope for each number.
 
-Rows that agree in all their labels are one weighted example, so Spark ML trains on the combinations that occur and
-not on the rows. Scoring is a plain column expression.
+Spark ML trains them with L-BFGS on sparse vectors, so there may be any number of labels. Scoring is a plain column
+expression.
 """
 
 import json
 import math
+import zlib
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import constant, named
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.windows import total_before
+from almoner.operators.ordering import surrogate_key
 from almoner.session import map_concurrently
-from almoner.sources.scratch import checkpoint
+from almoner.sources.scratch import checkpoint, temporary_checkpoints
+
+MAX_TRAINING_ROWS = 10_000_000
 
-# Rarer labels than the most frequent thousand get no weight of their own, like labels that were never seen.
-_MAX_LABELS = 1000
 # Each weight is drawn towards zero as if it had a standard normal prior.
 _PRIOR_PRECISION = 1.0
-# Newton steps end once no weight moves by this much; what is left to move is then about its square.
-_TOLERANCE = 0.01
-_ROC_STEPS = 100_000
+_TOLERANCE = 1e-5
+_MAX_STEPS = 1000
+_ROWS_PER_TASK = 100_000
+_LABELS_PER_BUCKET = 8
+_DRAWS = 1 << 40
+
+
+@dataclass(frozen=True)
+class Features:
+    """What a model may know of a row: text ``categories`` and ``numbers``, each under its name."""
+
+    categories: Mapping[str, Column]
+    numbers: Mapping[str, Column]
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The log-odds of an outcome: the intercept plus, for each feature, the weight of the row's label."""
+    """The log-odds of an outcome: the intercept, the weights of a row's labels, and its numbers times slopes."""
 
     intercept: float
-    weights: dict[str, dict[str, float]]
+    weights: dict[str, dict[str, float]] = field(default_factory=dict)
+    slopes: dict[str, float] = field(default_factory=dict)
 
-    def probability(self, features: Mapping[str, Column]) -> Column:
-        """The probability of the outcome, given each feature's label. Unknown labels weigh nothing."""
+    def probability(self, features: Features) -> Column:
+        """The probability of the outcome. Unknown labels weigh nothing, and a missing number counts as 0."""
         return _probability([self], F.lit(0), features)
 
     def to_json(self) -> str:
@@ -48,92 +60,132 @@ class Scorecard:
         return cls(**json.loads(text))
 
 
-def fit_scorecard(df: DataFrame, features: Mapping[str, Column], outcome: Column) -> Scorecard:
-    """Learn a boolean outcome from text features by logistic regression with a light ridge penalty."""
-    (scorecard,) = _fit_subsets(df, features, outcome, F.lit(0), [F.lit(True)])
+def fit_scorecard(
+    df: DataFrame, row_id: str, features: Features, outcome: Column, max_rows: int = MAX_TRAINING_ROWS
+) -> Scorecard:
+    """Learn a boolean outcome by logistic regression with a light ridge penalty.
+
+    Of a table with more than ``max_rows`` rows, about so many are drawn by a hash of their id.
+    """
+    (scorecard,) = _fit_subsets(df, row_id, features, outcome, F.lit(0), [F.lit(True)], max_rows)
     return scorecard
 
 
 def cross_fitted_probability(
-    df: DataFrame, row_id: str, features: Mapping[str, Column], outcome: Column, folds: int = 5
+    df: DataFrame, row_id: str, features: Features, outcome: Column, max_rows: int = MAX_TRAINING_ROWS, folds: int = 5
 ) -> Column:
     """Each row's probability under a scorecard that was trained without the row's own fold."""
     fold = F.pmod(F.xxhash64(row_id), F.lit(folds))
-    scorecards = _fit_subsets(df, features, outcome, fold, [F.col("fold") != no for no in range(folds)])
+    subsets = [F.col("fold") != no for no in range(folds)]
+    scorecards = _fit_subsets(df, row_id, features, outcome, fold, subsets, max_rows)
     return _probability(scorecards, fold.cast("int"), features)
 
 
-def _probability(scorecards: Sequence[Scorecard], chosen: Column, features: Mapping[str, Column]) -> Column:
+def _probability(scorecards: Sequence[Scorecard], chosen: Column, features: Features) -> Column:
     """The probability under the scorecard with the ``chosen`` index. A label is looked up once, not once per card."""
-    log_odds = F.get(constant([card.intercept for card in scorecards], "array<double>"), chosen)
-    for name, label in features.items():
+
+    def own(values: list[float]) -> Column:
+        return F.get(constant(values, "array<double>"), chosen)
+
+    log_odds = own([card.intercept for card in scorecards])
+    for name, number in features.numbers.items():
+        log_odds += own([card.slopes.get(name, 0.0) for card in scorecards]) * F.zeroifnull(number)
+    for name, label in features.categories.items():
         tables = [card.weights.get(name, {}) for card in scorecards]
         weights = {known: [table.get(known, 0.0) for table in tables] for known in sorted(set().union(*tables))}
-        own_weights = F.try_element_at(constant(weights, "map<string,array<double>>"), label)
-        log_odds += F.coalesce(F.get(own_weights, chosen), F.lit(0.0))
+        log_odds += F.coalesce(F.get(_look_up(weights, F.coalesce(label, F.lit(""))), chosen), F.lit(0.0))
     return 1 / (1 + F.exp(-log_odds))
 
 
+def _look_up(weights: Mapping[str, list[float]], label: Column) -> Column:
+    """Spark searches a map from end to end, so the labels are first dealt to small maps by their checksum."""
+    buckets = [{} for _ in range(len(weights) // _LABELS_PER_BUCKET + 1)]
+    for known, values in weights.items():
+        buckets[zlib.crc32(known.encode()) % len(buckets)][known] = values
+    bucket = F.get(constant(buckets, "array<map<string,array<double>>>"), (F.crc32(label) % len(buckets)).cast("int"))
+    return F.try_element_at(bucket, label)
+
+
+@temporary_checkpoints()
 def _fit_subsets(
-    df: DataFrame, features: Mapping[str, Column], outcome: Column, fold: Column, subsets: Sequence[Column]
+    df: DataFrame,
+    row_id: str,
+    features: Features,
+    outcome: Column,
+    fold: Column,
+    subsets: Sequence[Column],
+    max_rows: int,
 ) -> list[Scorecard]:
-    """One scorecard per condition on ``fold``, from a single pass over the rows."""
-    keys = named({**features, "fold": fold})
-    patterns = checkpoint(group_aggregate(df, keys, rows=F.count("*"), positives=F.count_if(outcome)))
-    tokens = F.array(*[F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(""))) for name in features])
-    tokenised = patterns.withColumn("tokens", tokens).drop(*features)
-    vocabulary = _frequent_tokens(tokenised)
+    """One scorecard per condition on ``fold``, from examples that are encoded once."""
+    rows = max(df.count(), 1)
+    drawn = df.where(F.pmod(F.xxhash64(F.lit("draw"), row_id), F.lit(_DRAWS)) < _DRAWS * min(1.0, max_rows / rows))
+    labels = [F.concat(F.lit(f"{name}="), F.coalesce(label, F.lit(""))) for name, label in features.categories.items()]
+    numbers = {name: F.zeroifnull(number).cast("double") for name, number in features.numbers.items()}
+    columns = {"tokens": F.array(*labels), "label": outcome.eqNullSafe(True).cast("double"), "fold": fold, **numbers}
+    tasks = math.ceil(min(rows, max_rows) / _ROWS_PER_TASK)
+    sample = checkpoint(drawn.select(row_id, *named(columns)).repartition(tasks, row_id).sortWithinPartitions(row_id))
+
+    vocabulary = sorted(token for (token,) in sample.select(F.explode("tokens")).distinct().collect())
     if not vocabulary:
-        return [Scorecard(0.0, {})] * len(subsets)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    examples = checkpoint(encoder.transform(tokenised).drop("tokens"))
-    return map_concurrently(df.sparkSession, lambda subset: _fit(examples.where(subset), vocabulary), subsets)
+        return [Scorecard(0.0)] * len(subsets)
+    scales = sample.agg(F.count("*"), *[_scale(name).alias(name) for name in numbers]).first()
+    standard = sample.withColumns({name: (F.col(name) - scales[name].mean) / scales[name].unit for name in numbers})
+    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "indicators").transform(standard)
+    assembled = VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features").transform(encoded)
+    examples = checkpoint(assembled.select("features", "label", "fold"))
+    own_scales = {name: scales[name] for name in numbers}
+    return map_concurrently(df.sparkSession, lambda part: _fit(examples.where(part), own_scales, vocabulary), subsets)
 
 
-def _frequent_tokens(patterns: DataFrame) -> list[str]:
-    tokens = patterns.select("rows", F.explode("tokens").alias("token"))
-    counts = group_aggregate(tokens, ["token"], rows=F.sum("rows"))
-    return sorted(row.token for row in counts.orderBy(F.desc("rows"), "token").take(_MAX_LABELS))
+def _scale(number: str) -> Column:
+    unit = F.when(F.min(number) < F.max(number), F.stddev_pop(number)).otherwise(1.0)
+    return F.struct(F.avg(number).alias("mean"), unit.alias("unit"))
 
 
-def _fit(examples: DataFrame, vocabulary: Sequence[str]) -> Scorecard:
-    rows, positives = (total or 0 for total in examples.agg(F.sum("rows"), F.sum("positives")).first())
+def _fit(examples: DataFrame, scales: Mapping[str, Row], vocabulary: Sequence[str]) -> Scorecard:
+    rows, positives = (total or 0 for total in examples.agg(F.count("*"), F.sum("label")).first())
     if positives in (0, rows):
-        return Scorecard(math.log((positives + 0.5) / (rows - positives + 0.5)), {})
-    # Spark ML multiplies the penalty by the examples' summed variance, which is about this.
-    penalty = _PRIOR_PRECISION / (positives * (1 - positives / rows))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="rows", regParam=penalty, tol=_TOLERANCE)
-    model = regression.fit(examples.withColumn("label", F.col("positives") / F.col("rows")))
+        return Scorecard(math.log((positives + 0.5) / (rows - positives + 0.5)))
+    penalty = _PRIOR_PRECISION / rows
+    regression = LogisticRegression(regParam=penalty, standardization=False, tol=_TOLERANCE, maxIter=_MAX_STEPS)
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise RuntimeError(f"The weights have not settled after {_MAX_STEPS} steps.")
+
+    coefficients = model.coefficients.toArray().tolist()
+    slopes = {name: coefficients[no] / scale.unit for no, (name, scale) in enumerate(scales.items())}
     weights: dict[str, dict[str, float]] = {}
-    for token, weight in zip(vocabulary, model.coefficients, strict=True):
+    for token, weight in zip(vocabulary, coefficients[len(scales) :], strict=True):
         feature, _, label = token.partition("=")
-        weights.setdefault(feature, {})[label] = float(weight)
-    return Scorecard(model.intercept, weights)
+        weights.setdefault(feature, {})[label] = weight
+    return Scorecard(model.intercept - sum(slopes[name] * scales[name].mean for name in scales), weights, slopes)
 
 
-def score_quality(scored: DataFrame, outcome: str, probability: str) -> dict[str, float | None]:
+@temporary_checkpoints()
+def score_quality(scored: DataFrame, row_id: str, outcome: str, probability: str) -> dict[str, float | None]:
     """How well probabilities fit outcomes. The area under the ROC curve is ``None`` unless both outcomes occur.
 
-    The curve is drawn from a histogram of the probabilities, so nothing is sorted but its steps.
+    The area is exact. It follows from the ranks of the rows with the outcome, where equal rows share their mean rank.
     """
-    happened, predicted = F.col(outcome).cast("int"), F.col(probability)
-    steps = group_aggregate(
-        scored,
-        [F.floor(predicted * _ROC_STEPS).alias("step")],
+    happened, predicted = F.col(outcome).cast("double"), F.col(probability)
+    ranked = surrogate_key(checkpoint(scored.select(row_id, outcome, probability)), [probability, row_id], "rank")
+    levels = group_aggregate(
+        ranked,
+        [probability],
+        size=F.count("*"),
         positives=F.sum(happened),
-        negatives=F.sum(1 - happened),
-        expected=F.sum(predicted),
+        rank_sum=F.sum(happened) * F.avg("rank"),
         squared_error=F.sum(F.pow(predicted - happened, 2)),
     )
-    beaten = total_before("negatives", Window.orderBy("step")) + F.col("negatives") / 2
-    rows = F.sum("positives") + F.sum("negatives")
+    rows, positives = F.sum("size"), F.sum("positives")
+    wins = F.sum("rank_sum") - positives * (positives + 1) / 2
     summary = group_aggregate(
-        steps.withColumn("wins", F.col("positives") * beaten),
+        levels,
         [],
         rows=F.zeroifnull(rows),
-        positive_share=F.sum("positives") / rows,
-        mean_probability=F.sum("expected") / rows,
+        positive_share=positives / rows,
+        mean_probability=F.sum(predicted * F.col("size")) / rows,
         brier_score=F.sum("squared_error") / rows,
-        area_under_roc=F.try_divide(F.try_divide(F.sum("wins"), F.sum("positives")), F.sum("negatives")),
+        area_under_roc=F.try_divide(wins, positives * (rows - positives)),
     )
     return summary.first().asDict()

@@ -30,12 +30,15 @@ def standardise(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     ]
 
 
-def k_means(df: DataFrame, row_id: str, coordinates: Sequence[Column], k: int) -> DataFrame:
+def k_means(
+    df: DataFrame, row_id: str, coordinates: Sequence[Column], k: int, max_passes: int = _MAX_PASSES
+) -> DataFrame:
     """Add each row's ``segment``, numbered from 1 by descending size, and its ``distance_sq`` from the segment's mean.
 
     The coordinates should be standardised. The restarts that guard against a poor local optimum run on a coarse grid
     that sums up all rows. The best centres are then refined on the rows themselves, one aggregate per pass, until
-    no more than one percent of them would change segment. Spark ML cannot start from given centres.
+    no more than one percent of them would change segment; it is an error if ``max_passes`` are not enough for that.
+    Spark ML cannot start from given centres.
     """
     axes = [f"axis_{no}" for no in range(len(coordinates))]
     points = df.withColumns(dict(zip(axes, coordinates, strict=True)))
@@ -44,13 +47,15 @@ def k_means(df: DataFrame, row_id: str, coordinates: Sequence[Column], k: int) -
         return df.withColumns({"segment": F.lit(1), "distance_sq": F.lit(0.0)})
 
     clusters = _assign(points, row_id, axes, centres, centres)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         means = _next_centres(clusters, k)
         next_clusters = _assign(points, row_id, axes, means, [centres[cluster.cluster] for cluster in clusters])
         moved, rows = (sum(cluster[name] for cluster in next_clusters) for name in ("moved", "size"))
         if len(means) == len(clusters) and moved <= rows * _SETTLED_SHARE:
             break
         centres, clusters = means, next_clusters
+    else:
+        raise RuntimeError(f"The segments have not settled after {max_passes} passes.")
 
     by_size = sorted(clusters, key=lambda cluster: (-cluster.size, cluster.first_row))
     belongs = [F.col("cluster") == cluster.cluster for cluster in by_size]

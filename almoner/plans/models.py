@@ -11,7 +11,13 @@ from almoner.functions.predicates import flag
 from almoner.functions.text import folded
 from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.classification import Scorecard, cross_fitted_probability, fit_scorecard
+from almoner.operators.classification import (
+    MAX_TRAINING_ROWS,
+    Features,
+    Scorecard,
+    cross_fitted_probability,
+    fit_scorecard,
+)
 from almoner.operators.clustering import k_means, standardise
 from almoner.operators.moments import least_squares
 from almoner.operators.ordering import surrogate_key
@@ -43,25 +49,23 @@ SEGMENT_COLUMNS = (AGE, INCOME, INSTALLMENTS_RECEIVED, AMOUNT)
 
 _HELD_OUT_EVERY = 5
 
-# Age and income enter the models in steps, which lets their effect bend: (lowest, highest, width).
-_STEPS = {AGE: (20, 60, 10), INCOME: (0, scheme.INCOME_CAP_RS, 50_000)}
+# Age and income enter the models as numbers, and also in steps of this width, which lets their effect bend.
+_STEP_WIDTHS = {AGE: 10, INCOME: 50_000}
 
 
-def _features(categories: Sequence[str]) -> dict[str, Column]:
-    features = {name: F.lower(name) for name in categories}
-    for name, (lowest, highest, width) in _STEPS.items():
-        held = F.least(F.greatest(name, F.lit(lowest)), F.lit(highest))
-        features[name] = (held - held % width).cast("string")
-    return features
+def _features(categories: Sequence[str]) -> Features:
+    steps = {name: (F.floor(F.col(name) / width) * width).cast("string") for name, width in _STEP_WIDTHS.items()}
+    return Features({name: F.lower(name) for name in categories} | steps, {name: F.col(name) for name in _STEP_WIDTHS})
 
 
 def _is_held_out() -> Column:
     return F.col("record_id") % _HELD_OUT_EVERY == 0
 
 
-def fit_suspension_model(register: DataFrame) -> Scorecard:
+def fit_suspension_model(register: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Scorecard:
     """Learn the probability of suspension. A fifth of the records is held out, and only serves to judge the model."""
-    return fit_scorecard(register.where(~_is_held_out()), _features(SUSPENSION_CATEGORIES), rows.in_any_suspension())
+    training = register.where(~_is_held_out())
+    return fit_scorecard(training, "record_id", _features(SUSPENSION_CATEGORIES), rows.in_any_suspension(), max_rows)
 
 
 def suspension_risk(model: Scorecard) -> Column:
@@ -75,13 +79,11 @@ def suspension_risks(register: DataFrame, model: Scorecard) -> DataFrame:
     return register.select("record_id", *named(columns))
 
 
-def fraud_scores(register: DataFrame) -> DataFrame:
+def fraud_scores(register: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Each record's fraud ``score``, from a model that has not seen whether this record is fraud."""
-    features = _features(FRAUD_CATEGORIES)
     outcomes = {"is_fraud": rows.is_fraud(), "to_review": rows.is_active() & ~rows.is_fraud()}
-    examples = register.select("record_id", *named(outcomes | features))
-    score = cross_fitted_probability(examples, "record_id", {name: F.col(name) for name in features}, F.col("is_fraud"))
-    return checkpoint(examples.select("record_id", *outcomes, score.alias("score")))
+    score = cross_fitted_probability(register, "record_id", _features(FRAUD_CATEGORIES), rows.is_fraud(), max_rows)
+    return checkpoint(register.select("record_id", *named(outcomes), score.alias("score")))
 
 
 def with_review_order(scores: DataFrame) -> DataFrame:

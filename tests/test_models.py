@@ -5,8 +5,11 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.jobs import models as jobs
+from almoner.operators.classification import Features, fit_scorecard
+from almoner.operators.clustering import k_means
 from almoner.plans import models
 from almoner.sources.warehouse import Warehouse
 from tests import made_up
@@ -59,7 +62,7 @@ def test_suspension_risk_is_calibrated_and_as_good_as_a_plain_model(suspension_r
     assert area >= area_under_roc(outcomes[held_out], plain[held_out]) - 0.02
     assert scored.risk[~held_out].mean() == pytest.approx(outcomes[~held_out].mean(), abs=0.005)
     reported = json.loads((out_dir / "run_reports" / "suspension_risk_model.json").read_text())["held_out"]
-    assert (reported["rows"], reported["area_under_roc"]) == (held_out.sum(), pytest.approx(area, abs=0.005))
+    assert (reported["rows"], reported["area_under_roc"]) == (held_out.sum(), pytest.approx(area, abs=1e-12))
 
 
 def test_held_out_outcomes_do_not_reach_the_model(spark, suspension_run, medium_dir, tmp_path):
@@ -102,6 +105,44 @@ def test_fraud_scores_are_good_ordered_and_blind_to_their_own_label(spark, mediu
     assert not np.allclose(rescored.score, scored.score)
 
 
+def planted_signal(kind, size, rng):
+    """A column, its values, and the log-odds of an outcome that follows from them."""
+    if kind == "many labels":
+        labels = rng.integers(5000, size=size)
+        return "application_mode", [f"mode {label}" for label in labels], np.where(labels % 2, 4.0, -4.0)
+    low, high = {"high incomes": (250_000, 500_000), "within one step": (50_000, 99_999)}[kind]
+    incomes = rng.integers(low, high, size)
+    return "annual_family_income_rs", incomes.tolist(), 10 * ((incomes - low) / (high - low) - 0.5)
+
+
+@pytest.mark.parametrize(("kind", "size"), [("high incomes", 3000), ("within one step", 3000), ("many labels", 40_000)])
+def test_both_risk_models_find_a_signal_wherever_it_lies(spark, tmp_path, kind, size):
+    rng = np.random.default_rng(1)
+    column, values, log_odds = planted_signal(kind, size, rng)
+    outcomes = rng.random(size) < 1 / (1 + np.exp(-log_odds))
+    flagged = {"application_status": "Suspended", "fraud_type_detected": "Forged"}
+    register = [made_up.record(no, **{column: values[no]}, **(flagged if outcomes[no] else {})) for no in range(size)]
+    data_dir = made_up.write_tables(tmp_path, beneficiary_register=register)
+
+    risks = by_record(jobs.suspension_risk_model(spark, data_dir))
+    scores = by_record(jobs.fraud_risk_model(spark, data_dir))
+
+    assert area_under_roc(outcomes[::5], risks.risk[::5]) >= area_under_roc(outcomes[::5], log_odds[::5]) - 0.02
+    assert area_under_roc(outcomes, scores.score) >= area_under_roc(outcomes, log_odds) - 0.02
+
+
+def test_a_scorecard_learns_from_about_as_many_rows_as_it_is_allowed(spark):
+    features = Features({"own": F.col("id").cast("string")}, {})
+    scorecard = fit_scorecard(spark.range(5000), "id", features, F.col("id") % 2 == 0, max_rows=500)
+    assert len(scorecard.weights["own"]) == pytest.approx(500, abs=70)
+
+
+def test_segments_that_have_not_settled_are_an_error(spark):
+    points = spark.range(1000)
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(points, "id", [F.col("id") + 100.0], 5, max_passes=1)
+
+
 def best_k_means_cost(points, k, runs):
     rng, costs = np.random.default_rng(6), []
     for _ in range(runs):
