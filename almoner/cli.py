@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.catalog import entry_points
+from almoner.jobs.reporting import open_reporting_layer
 from almoner.plans.star import Star
 from almoner.plans.views import register_views
 from almoner.session import build_session
 from almoner.sources.inputs import Inputs
+from almoner.sources.warehouse import Warehouse
 from almoner.streaming.runner import Pace
 
 
@@ -90,7 +92,10 @@ def _options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> dict:
 
 
 def _run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    star = Star.read(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    if inputs.register_path() is None and open_reporting_layer(Warehouse(spark, data_dir)):
+        return spark.sql(statement)
+    star = Star.read(inputs)
     for name, table in star.tables().items():
         table.createOrReplaceTempView(name)
     register_views(star)

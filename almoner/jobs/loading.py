@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import named
 from almoner.model.spec import Table
-from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
-from almoner.plans import loading
+from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS, LOAD_ORDER
+from almoner.plans import loading, recovery
 from almoner.plans.loading import DROPPED, KEPT, REJECTED
 from almoner.plans.star import read_budgets, read_districts
 from almoner.session import run_concurrently
@@ -17,10 +17,14 @@ from almoner.sources.inputs import Inputs
 from almoner.sources.scratch import temporary_checkpoints
 from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
 
+RECOVERY = "recovery"
+
+_PARENTS = {BENEFICIARIES: DISTRICTS, INSTALLMENTS: BUDGETS}
+
 
 @dataclass(frozen=True)
 class Load:
-    """A stored table, and what became of the rows that were staged for it."""
+    """The rows that a load stored, and what became of the rows that were staged for it."""
 
     frame: DataFrame
     rows_read: int
@@ -33,12 +37,14 @@ class Load:
 class Loader:
     """Writes typed tables in place of earlier ones, and quarantines the rows that they leave out.
 
-    A ``strict`` loader takes each table whole or not at all: one rejected row leaves the table empty.
+    A ``strict`` loader takes each table whole or not at all: one rejected row aborts its load, and the earlier
+    table stays. So does the earlier table of a child whose parent was aborted, since none of its rows can load.
     """
 
     def __init__(self, warehouse: Warehouse, strict: bool = False):
         self.warehouse = warehouse
         self.strict = strict
+        self._aborted: set[Table] = set()
 
     def budgets(self, staged: DataFrame) -> Load:
         """Load the budget dimension."""
@@ -73,12 +79,23 @@ class Loader:
     @temporary_checkpoints()
     def _load(self, table: Table, screened: DataFrame, typed_table: Callable[[DataFrame], DataFrame]) -> Load:
         warehouse = self.warehouse
-        rows, counts = loading.settle(screened)
+        kept, refused, counts = loading.settle(screened)
         aborted = self.strict and counts[REJECTED] > 0
+        (self._aborted.add if aborted else self._aborted.discard)(table)
+
+        def store() -> DataFrame:
+            typed = typed_table(kept)
+            if aborted or _PARENTS.get(table) in self._aborted:
+                return warehouse.spark.createDataFrame([], typed.schema).limit(0)
+            written = warehouse.write_table(typed, CORE, table.core_name)
+            if table is BENEFICIARIES:
+                warehouse.publish_register(table.core_name)
+            return written
+
         stored, _ = run_concurrently(
             warehouse.spark,
-            lambda: warehouse.write_table(typed_table(rows.limit(0) if aborted else rows), CORE, table.core_name),
-            lambda: warehouse.write_table(loading.quarantine(rows), QUARANTINE, table.core_name),
+            store,
+            lambda: warehouse.write_table(loading.quarantine(refused), QUARANTINE, table.core_name),
         )
         figures = {
             "rows_read": sum(counts.values()),
@@ -87,7 +104,7 @@ class Loader:
             "rows_written": 0 if aborted else counts[KEPT],
             "aborted": aborted,
         }
-        causes = {"aborted_for": _rejections_by_reason(rows)} if aborted else {}
+        causes = {"aborted_for": _rejections_by_reason(refused)} if aborted else {}
         warehouse.report(
             f"load_{table.core_name}", **figures, rows_quarantined=counts[DROPPED] + counts[REJECTED], **causes
         )
@@ -102,29 +119,45 @@ def _rejections_by_reason(rows: DataFrame) -> dict[str, int]:
 
 def load_budgets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load and return the budget dimension."""
-    return Loader(Warehouse(spark, out_dir)).budgets(Inputs(spark, data_dir).staged(BUDGETS)).frame
+    return Loader(Warehouse(spark, out_dir)).budgets(Inputs(spark, data_dir).loadable(BUDGETS)).frame
 
 
 def load_districts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load and return the district dimension."""
-    return Loader(Warehouse(spark, out_dir)).districts(Inputs(spark, data_dir).staged(DISTRICTS)).frame
+    return Loader(Warehouse(spark, out_dir)).districts(Inputs(spark, data_dir).loadable(DISTRICTS)).frame
 
 
 def load_installments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load and return the installment dimension, with each run tied to a budgeted fiscal year."""
     inputs = Inputs(spark, data_dir)
-    return Loader(Warehouse(spark, out_dir)).installments(inputs.staged(INSTALLMENTS), read_budgets(inputs)).frame
+    return Loader(Warehouse(spark, out_dir)).installments(inputs.loadable(INSTALLMENTS), read_budgets(inputs)).frame
 
 
 def load_beneficiaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The main load: clean, type, validate and number the staged applicants, and return the fact table."""
-    inputs = Inputs(spark, data_dir)
-    return Loader(Warehouse(spark, out_dir)).beneficiaries(inputs.staged(BENEFICIARIES), read_districts(inputs)).frame
+    inputs, loader = Inputs(spark, data_dir), Loader(Warehouse(spark, out_dir))
+    return loader.beneficiaries(inputs.loadable(BENEFICIARIES), read_districts(inputs)).frame
+
+
+@temporary_checkpoints()
+def dropped_row_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the misspelt districts of rows that the main load drops, and store those that then pass beside it."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    kept, refused, counts = loading.settle(recovery.rescreen(inputs.loadable(BENEFICIARIES), read_districts(inputs)))
+    outcomes, _, _ = run_concurrently(
+        spark,
+        lambda: warehouse.write_table(recovery.outcomes(kept.unionByName(refused)), RECOVERY, "outcomes"),
+        lambda: warehouse.write_table(loading.kept_applicants(kept), RECOVERY, "recovered_rows"),
+        lambda: warehouse.write_table(recovery.quarantine(refused), QUARANTINE, "unrecovered_rows"),
+    )
+    warehouse.report("dropped_row_recovery", **{recovery.OUTCOMES[name]: rows for name, rows in counts.items()})
+    return outcomes
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each of the four tables whole or not at all, and tell how each fared."""
-    loads = Loader(Warehouse(spark, out_dir), strict=True).star_schema(Inputs(spark, data_dir).delivery())
+    delivery = {table: Inputs(spark, data_dir).loadable(table) for table in LOAD_ORDER}
+    loads = Loader(Warehouse(spark, out_dir), strict=True).star_schema(delivery)
     lines = [
         {
             "table_name": F.lit(table.core_name),

@@ -1,47 +1,74 @@
 """Maintaining the register without reloading it. No job here changes its input.
 
-Merges and updates use the register and districts in ``data_dir``, or else the warehouse's own. They store the result
-as a new version beside the earlier ones, so a stop leaves readers with the last complete one.
+Merges and updates start from the warehouse's current register, and from the one in ``data_dir`` only while it has
+none, so that no job undoes another. They store their result as a new version beside the earlier ones, and a stop
+leaves readers with the last complete one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.model.tables import BENEFICIARIES, DISTRICTS
-from almoner.operators.ordering import number_rows
+from almoner.jobs.audit import audit_register
+from almoner.jobs.reporting import store_views
+from almoner.model.spec import Table
+from almoner.model.tables import BENEFICIARIES, DISTRICTS, INSTALLMENTS
+from almoner.operators.ordering import number_file_rows
 from almoner.operators.partitioning import repartition_by_counted_ranges
 from almoner.plans import changes, loading, verification
 from almoner.plans.conditions import REASON
-from almoner.plans.star import read_districts
-from almoner.session import run_concurrently
-from almoner.sources.inputs import REGISTER, Inputs
-from almoner.sources.scratch import temporary_checkpoints
+from almoner.plans.star import Star, read_districts, read_schedule
+from almoner.session import map_concurrently, run_concurrently
+from almoner.sources.clustered import CLUSTERED, with_keys
+from almoner.sources.inputs import REGISTER, Inputs, read_register
+from almoner.sources.scratch import checkpoint, scratch_table, temporary_checkpoints
+from almoner.sources.storage import Location
 from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
 
-CLUSTERED = "register_clustered"
 UNMERGED_ROWS = "unmerged_rows"
 UNMATCHED_UPDATES = "unmatched_updates"
 
 
-def status_key(status: Column) -> Column:
-    """The folder name of a status: the same for every spelling, and safe on any file system."""
-    return F.regexp_replace(F.lower(status), "[^a-z0-9]+", "_")
+class Revision:
+    """One job's step from the register as it stands, ``base``, to its next version.
+
+    A job that is run again on unchanged files starts from the same base as before, and so gives the same result.
+    """
+
+    def __init__(self, job: str, inputs: Inputs, warehouse: Warehouse):
+        self._warehouse = warehouse
+        run, current = f"{job}:{_files_digest(inputs)}", warehouse.current_register()
+        if current is None:
+            path = inputs.register_path() or Inputs(warehouse.spark, warehouse.root).register_path()
+        else:
+            path = current["base"] if current.get("run") == run else warehouse.path(CORE, current["table"])
+        if path is None:
+            raise FileNotFoundError(f"Neither {inputs.folder} nor {warehouse.root} holds a {REGISTER}.")
+        self.base, self._origin = read_register(inputs.spark, path), {"run": run, "base": path}
+
+    def publish(self, register: DataFrame) -> DataFrame:
+        """Store the next version, make it the current one and return it."""
+        version = self._warehouse.next_version(CORE, REGISTER)
+        stored = self._warehouse.write_table(register, CORE, version)
+        self._warehouse.publish_register(version, **self._origin)
+        return stored
 
 
 @temporary_checkpoints()
 def clustered_register_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the register so that common filters read little of it, and return totals of the stored copy.
 
-    Each status has its own folder (``status_key``). Within it, rows lie in the order of ``district_key`` (the
-    district in lower case), date, fraud type and identity check, so Parquet statistics skip what a filter excludes.
+    Each status has its own folder. Within it, rows lie in the order of district, date, fraud type and identity check,
+    so Parquet statistics skip what a filter excludes. Reports on the warehouse read this copy from now on, unless the
+    warehouse has a register of its own that this is no copy of.
     """
-    keys = {"district_key": F.lower("district"), "status_key": status_key(F.col("application_status"))}
-    register = Inputs(spark, data_dir).register().withColumns(keys)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     layout = ["status_key", "district_key", "application_date"]
-    ranges = repartition_by_counted_ranges(register, layout, "record_id")
+    ranges = repartition_by_counted_ranges(with_keys(inputs.register()), layout, "record_id")
     clustered = ranges.sortWithinPartitions(*layout, "fraud_type_detected", "ekyc_status")
-    warehouse = Warehouse(spark, out_dir)
     stored = warehouse.write_table(clustered, CORE, CLUSTERED, partition_by=["status_key"])
+    own = Inputs(spark, warehouse.root).register_path()
+    if own is None or Location(spark, own).is_same_as(inputs.register_path()):
+        warehouse.publish_register(CLUSTERED)
     warehouse.report("clustered_register_write", rows_written=stored.count())
     return verification.status_district_totals(stored)
 
@@ -50,32 +77,45 @@ def clustered_register_write(spark: SparkSession, data_dir: str, out_dir: str |
 def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the valid rows of a delivery into the register and return the merged table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    register = _current_register(inputs, warehouse)
-    screened = loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), _current_districts(inputs, warehouse))
-    rows, counts = loading.settle(screened)
-
-    contested = changes.contested_people(register, loading.kept_applicants(rows))
-    refused = loading.quarantine(changes.set_aside(rows, contested))
-    numbered = number_rows(rows.where(loading.is_kept()), "delivery_no")
-    delivered = loading.kept_applicants(changes.set_aside(numbered, contested), "delivery_no")
-    merged, _, rows_set_aside = run_concurrently(
-        spark,
-        lambda: warehouse.write_version(changes.merge_delivery(register, delivered), CORE, REGISTER),
-        lambda: warehouse.write_table(refused, QUARANTINE, UNMERGED_ROWS),
-        contested.stored.count,
+    revision = Revision("register_upsert", inputs, warehouse)
+    merged, refused, figures = _merge(revision.base, inputs, read_districts(_holder_of(DISTRICTS, inputs, warehouse)))
+    stored, _ = run_concurrently(
+        spark, lambda: revision.publish(merged), lambda: warehouse.write_table(refused, QUARANTINE, UNMERGED_ROWS)
     )
-    warehouse.report("register_upsert", delivery=counts, rows_set_aside=rows_set_aside, rows_written=merged.count())
-    return merged
+    warehouse.report("register_upsert", **figures, rows_written=stored.count())
+    return stored
+
+
+@temporary_checkpoints()
+def warehouse_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge a delivery, apply the update feed, audit the result, store its views, and return its totals."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    revision, updates = Revision("warehouse_refresh", inputs, warehouse), inputs.updates()
+    districts = read_districts(_holder_of(DISTRICTS, inputs, warehouse))
+    schedule = read_schedule(_holder_of(INSTALLMENTS, inputs, warehouse))
+    dimensions = map_concurrently(spark, checkpoint, [districts, *schedule])
+
+    merged, refused, figures = _merge(revision.base, inputs, dimensions[0])
+    merged = scratch_table(merged)
+    aside = {UNMERGED_ROWS: lambda: refused, UNMATCHED_UPDATES: lambda: changes.unmatched_updates(merged, updates)}
+    unmatched = warehouse.write_tables(aside, QUARANTINE)[UNMATCHED_UPDATES]
+    refreshed = revision.publish(changes.apply_status_updates(merged, updates))
+
+    star = Star(refreshed.select(revision.base.columns), *dimensions)
+    run_concurrently(spark, lambda: audit_register(warehouse, star.register), lambda: store_views(warehouse, star))
+    warehouse.report("warehouse_refresh", **figures, unmatched_updates=unmatched.count())
+    return changes.refresh_totals(refreshed)
 
 
 @temporary_checkpoints()
 def apply_status_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the register up to date from the update feed and return each record's current statuses."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    register, updates = _current_register(inputs, warehouse), inputs.updates()
+    revision = Revision("apply_status_updates", inputs, warehouse)
+    register, updates = revision.base, inputs.updates()
     updated, unmatched = run_concurrently(
         spark,
-        lambda: warehouse.write_version(changes.apply_status_updates(register, updates), CORE, REGISTER),
+        lambda: revision.publish(changes.apply_status_updates(register, updates)),
         lambda: warehouse.write_table(changes.unmatched_updates(register, updates), QUARANTINE, UNMATCHED_UPDATES),
     )
     warehouse.report("apply_status_updates", rows_written=updated.count(), unmatched_updates=unmatched.count())
@@ -91,11 +131,25 @@ def apply_status_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def _current_register(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    own = Inputs(warehouse.spark, warehouse.root)
-    return (own if inputs.register_path() is None and own.register_path() else inputs).register()
+def _merge(register: DataFrame, inputs: Inputs, districts: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
+    """The merged register, the delivered rows that it leaves out, and figures for the run's report."""
+    kept, refused, counts = loading.settle(loading.screen_beneficiaries(inputs.loadable(BENEFICIARIES), districts))
+    contested = changes.contested_people(register, loading.kept_applicants(kept))
+    numbered = number_file_rows(kept, "delivery_no")
+    if not contested.is_empty:
+        refused = refused.unionByName(changes.set_aside(kept, contested))
+        numbered = changes.set_aside(numbered, contested)
+    merged = changes.merge_delivery(register, loading.kept_applicants(numbered, "delivery_no"))
+    return merged, loading.quarantine(refused), {"delivery": counts, "rows_set_aside": contested.stored.count()}
+
+
+def _holder_of(dimension: Table, inputs: Inputs, warehouse: Warehouse) -> Inputs:
+    """The delivery if it brings a dimension, and else the warehouse."""
+    was_delivered = inputs.staged_path(dimension) or inputs.has_files(dimension)
+    return inputs if was_delivered else Inputs(warehouse.spark, warehouse.root)
 
 
-def _current_districts(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    were_delivered = inputs.staged_path(DISTRICTS) or inputs.has_files(DISTRICTS)
-    return read_districts(inputs if were_delivered else Inputs(warehouse.spark, warehouse.root))
+def _files_digest(inputs: Inputs) -> int | None:
+    """Changes whenever a file of the folder comes, goes or is rewritten. No file is opened."""
+    files = inputs.spark.read.format("binaryFile").load(inputs.folder, recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.jobs.audit import VERDICT_COLUMNS
 from almoner.model.tables import BENEFICIARIES, INSTALLMENTS
-from almoner.operators.aggregates import control_totals
+from almoner.operators.aggregates import column_totals, control_totals
+from almoner.operators.joins import union_labelled
 from almoner.plans import analysis, exploration, findings, quality, verification, views
+from almoner.plans.conditions import AGE, INCOME, REASON
+from almoner.plans.exploration import STATUS
 from almoner.plans.star import Star
+from almoner.session import map_concurrently, run_concurrently
 from almoner.sources.inputs import Inputs
 from almoner.sources.scratch import checkpoint, temporary_checkpoints
-from almoner.sources.warehouse import CORE, Warehouse
+from almoner.sources.warehouse import AUDIT, CORE, RAW, VIEWS, Warehouse
 
 VIEW_CONTROLS = {
     "v_beneficiary_summary": "is_active",
@@ -50,25 +54,31 @@ GRID_CONTROLS = {
     "quality_audit": "actual_value",
     "v_budget_utilisation": "budget_change_cr_yoy",
 }
-CHARTS = {
-    "eda_status_share": exploration.status_share,
-    "eda_fraud_values": exploration.fraud_values,
-    "eda_age_histogram": exploration.age_histogram,
-    "eda_age_box": exploration.age_box,
-    "eda_income_histogram": exploration.income_histogram,
-    "eda_ration_by_status": exploration.ration_by_status,
-    "eda_top_reasons": exploration.top_reasons,
-    "eda_division_rates": exploration.division_rates,
-    "eda_fraud_crosstab": exploration.fraud_crosstab,
-    "eda_channel_rates": exploration.channel_rates,
-    "eda_caste_active_rate": exploration.caste_active_rate,
-    "eda_marital_by_status": exploration.marital_by_status,
-    "eda_bank_rates": exploration.bank_rates,
-    "eda_ekyc_by_area": exploration.ekyc_by_area,
-    "eda_daily_applications": exploration.daily_applications,
-    "eda_correlations": exploration.correlations,
-    "eda_headline_kpis": exploration.headline_kpis,
+# The charts that share a summary of the delivery, under the labels that they need.
+CHARTS_BY_LABELS = {
+    (STATUS, "division", "area_type", "ekyc_status", "dbt_transfer_status", "bank_name", "aadhaar_bank_linked_npci"): (
+        exploration.status_share,
+        exploration.division_rates,
+        exploration.bank_rates,
+        exploration.ekyc_by_area,
+    ),
+    (STATUS, "application_mode", "fraud_type_detected", "caste_category", "marital_status", "ration_card_type"): (
+        exploration.fraud_values,
+        exploration.fraud_crosstab,
+        exploration.channel_rates,
+        exploration.caste_active_rate,
+        exploration.marital_by_status,
+        exploration.ration_by_status,
+    ),
+    (STATUS, "application_date", AGE, REASON): (
+        exploration.daily_applications,
+        exploration.age_histogram,
+        exploration.age_box,
+        exploration.top_reasons,
+    ),
+    ("area_type", INCOME): (exploration.income_histogram,),
 }
+CHARTS_OF_ROWS = (exploration.correlations, exploration.headline_kpis)
 
 
 def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,27 +87,45 @@ def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals({name: spark.table(name) for name in names}, VIEW_CONTROLS, "view_name")
 
 
+@temporary_checkpoints()
+def reporting_layer_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the eight views under ``rpt/`` for dashboards and later sessions, and return totals of every column."""
+    stored = store_views(Warehouse(spark, out_dir), Star.read(Inputs(spark, data_dir)))
+    return union_labelled({name: column_totals(view) for name, view in stored.items()}, "view_name")
+
+
+def store_views(warehouse: Warehouse, star: Star) -> dict[str, DataFrame]:
+    """Replace the stored views, all or none, and let SQL in this session read the stored rows by name."""
+    builders = {name: partial(view.alias, name) for name, view in views.all_views(star).items()}
+    stored = warehouse.write_tables(builders, VIEWS)
+    for name, view in stored.items():
+        view.createOrReplaceTempView(name)
+    return stored
+
+
+def open_reporting_layer(warehouse: Warehouse) -> list[str]:
+    """Let SQL in this session read a warehouse's stored views by name, and return those names."""
+    stored = warehouse.read_layer(VIEWS)
+    for name, view in stored.items():
+        view.createOrReplaceTempView(name)
+    return list(stored)
+
+
 @temporary_checkpoints()
 def analysis_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the twelve analytical reports under ``analysis/``."""
     star = Star.read(Inputs(spark, data_dir))
-    register = star.register
-    kpis = checkpoint(views.district_kpis(register, star.districts))
-    reports = {
-        "suspension_reasons": lambda: analysis.suspension_reasons(register),
-        "division_suspension_rank": lambda: analysis.division_suspension_rank(register),
+    reports, kpis = run_concurrently(
+        spark,
+        lambda: analysis.register_reports(star.register),
+        lambda: checkpoint(views.district_kpis(star.register, star.districts)),
+    )
+    reports |= {
         "lowest_active_districts": lambda: analysis.lowest_active_districts(kpis),
         "division_scorecard": lambda: analysis.division_scorecard(kpis),
-        "fraud_loss_breakdown": lambda: analysis.fraud_loss_breakdown(register),
-        "channel_fraud_risk": lambda: analysis.channel_fraud_risk(register),
-        "bank_transfer_performance": lambda: analysis.bank_transfer_performance(register),
-        "ekyc_gap_subtotals": lambda: analysis.ekyc_gap_subtotals(register),
         "installment_trend": lambda: analysis.installment_trend(
             views.installment_tracker(star.installments, star.budgets)
         ),
-        "application_cohorts": lambda: analysis.application_cohorts(register),
-        "caste_equity": lambda: analysis.caste_equity(register),
-        "underserved_segments": lambda: analysis.underserved_segments(register),
     }
     return control_totals(Warehouse(spark, out_dir).write_tables(reports, "analysis"), REPORT_CONTROLS, "report_name")
 
@@ -106,8 +134,10 @@ def verification_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the inventory of a loaded warehouse and its seven spot checks under ``verification/``."""
     star = Star.read(Inputs(spark, data_dir))
     view_names = views.register_views(star)
+    stored = {layer: Warehouse(spark, data_dir).read_layer(layer) for layer in (RAW, CORE, AUDIT)}
+    layers = {layer: tables for layer, tables in (stored | {CORE: star.tables() | stored[CORE]}).items() if tables}
     grids = {
-        "object_inventory": lambda: verification.object_inventory({CORE: star.tables()}, view_names),
+        "object_inventory": lambda: verification.object_inventory(layers, view_names),
         "first_records": lambda: verification.first_records(star.register),
         "v_status_breakdown": lambda: spark.table("v_status_breakdown"),
         "top_districts_by_payout": lambda: verification.top_districts_by_payout(spark.table("v_district_kpis")),
@@ -119,14 +149,21 @@ def verification_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return control_totals(Warehouse(spark, out_dir).write_tables(grids, "verification"), GRID_CONTROLS, "grid_name")
 
 
+@temporary_checkpoints()
 def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the data of every exploratory chart under ``exploration/`` and return the headline figures."""
     inputs = Inputs(spark, data_dir)
     applicants, runs = inputs.staged(BENEFICIARIES), inputs.staged(INSTALLMENTS)
-    results = {name: partial(chart, applicants) for name, chart in CHARTS.items()} | {
+
+    def summarised(labels: tuple[str, ...]) -> DataFrame:
+        return checkpoint(exploration.summarise(applicants, *labels))
+
+    summaries = map_concurrently(spark, summarised, CHARTS_BY_LABELS)
+    sources = zip([*CHARTS_BY_LABELS.values(), CHARTS_OF_ROWS], [*summaries, applicants], strict=True)
+    results = {f"eda_{chart.__name__}": partial(chart, source) for charts, source in sources for chart in charts} | {
         "eda_payment_runs": lambda: exploration.payment_runs(runs),
-        "eda_table_shapes": lambda: findings.across_tables(
-            {BENEFICIARIES: applicants, INSTALLMENTS: runs}, findings.staging_count
+        "eda_table_shapes": lambda: findings.staging_counts(
+            {BENEFICIARIES: summaries[0], INSTALLMENTS: runs}, inputs.column_count
         ),
     }
     return Warehouse(spark, out_dir).write_tables(results, "exploration")["eda_headline_kpis"]

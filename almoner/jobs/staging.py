@@ -16,36 +16,39 @@ from almoner.sources.warehouse import QUARANTINE, RAW, Warehouse
 @temporary_checkpoints()
 def stage_beneficiary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the applicant files, skipping malformed lines and refusing files with more than 100 of them."""
-    return stage_lines(Warehouse(spark, out_dir), Inputs(spark, data_dir).file_lines(), BENEFICIARIES)
+    return stage_files(Warehouse(spark, out_dir), Inputs(spark, data_dir), BENEFICIARIES)
 
 
 @temporary_checkpoints()
 def stage_table(warehouse: Warehouse, inputs: Inputs, table: Table) -> DataFrame:
     """Stage a table from its delivered files, or copy it if it was delivered in staged form."""
     if inputs.has_files(table):
-        return stage_lines(warehouse, inputs.file_lines(table), table)
-    staged = inputs.staged(table)
-    # A warehouse that is rebuilt from its own staging tables must not overwrite them while it reads them.
+        return stage_files(warehouse, inputs, table)
+    staged = inputs.loadable(table)
+    # A warehouse that is rebuilt from its own staging tables needs no second copy of them.
     if Location(inputs.spark, inputs.staged_path(table)).is_same_as(warehouse.path(RAW, table.raw_name)):
         return staged
     return warehouse.write_table(staged, RAW, table.raw_name)
 
 
-def stage_lines(
-    warehouse: Warehouse, lines: DataFrame, table: Table, max_errors: int = csv.MAX_ERRORS_PER_FILE
+def stage_files(
+    warehouse: Warehouse, inputs: Inputs, table: Table, max_errors: int = csv.MAX_ERRORS_PER_FILE
 ) -> DataFrame:
-    """Store and return the staging table. Malformed lines and refused files are listed in the quarantine."""
-    parsed, line_counts = measured_checkpoint(
-        csv.parse_lines(lines, len(table.fields)),
-        data_lines=F.count("malformed"),
-        malformed_lines=F.count_if("malformed"),
+    """Store and return the staging table. The quarantine lists malformed lines, and files refused or not read."""
+    parsed = inputs.parsed_lines(table, stored=True)
+    files, counts = measured_checkpoint(
+        csv.csv_error_budget(parsed, max_errors),
+        data_lines=F.zeroifnull(F.sum("data_lines")),
+        malformed_lines=F.zeroifnull(F.sum("malformed_lines")),
+        refused_files=F.count_if(~F.col("accepted")),
     )
-    refused, file_counts = measured_checkpoint(csv.refused_files(parsed, max_errors), refused_files=F.count("*"))
-    staged, _, _ = run_concurrently(
+    refused, name = files.where(~F.col("accepted")), table.raw_name
+    staged, unread, _, _ = run_concurrently(
         warehouse.spark,
-        lambda: warehouse.write_table(csv.csv_stage(parsed, table.columns, refused), RAW, table.raw_name),
-        lambda: warehouse.write_table(csv.malformed_lines(parsed), QUARANTINE, f"{table.raw_name}_malformed_lines"),
-        lambda: warehouse.write_table(refused, QUARANTINE, f"{table.raw_name}_refused_files"),
+        lambda: warehouse.write_table(csv.csv_stage(parsed, table.columns, refused), RAW, name),
+        lambda: warehouse.write_table(inputs.unread_files(parsed, table), QUARANTINE, f"{name}_unread_files").count(),
+        lambda: warehouse.write_table(csv.malformed_lines(parsed), QUARANTINE, f"{name}_malformed_lines"),
+        lambda: warehouse.write_table(refused, QUARANTINE, f"{name}_refused_files"),
     )
-    warehouse.report(f"stage_{table.raw_name}", **line_counts, **file_counts, rows_staged=staged.count())
+    warehouse.report(f"stage_{name}", **counts, unread_files=unread, rows_staged=staged.count())
     return staged

@@ -51,7 +51,9 @@ INCOME_CAP_RS = 250_000
 
 # People who are also on a second scheme get the smaller benefit. A double run pays two full months at once.
 SECOND_SCHEME_BENEFIT_RS = 500
-MONTHLY_BENEFITS_RS = (SECOND_SCHEME_BENEFIT_RS, 1500)
+STANDARD_BENEFIT_RS = 1500
+ANNOUNCED_BENEFIT_RS = 2100
+MONTHLY_BENEFITS_RS = (SECOND_SCHEME_BENEFIT_RS, STANDARD_BENEFIT_RS)
 DOUBLE_PAYMENT_RS = 3000
 
 # The enrolment campaign and its two phases, inclusive.

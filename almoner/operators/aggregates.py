@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.columns import ColumnOrName, named
+from almoner.functions.columns import ColumnOrName, named, pick
 from almoner.operators.joins import union_labelled
 from almoner.session import shuffle_partitions
 
@@ -64,3 +64,20 @@ def control_totals(frames: Mapping[str, DataFrame], control_columns: Mapping[str
         for name, column in control_columns.items()
     }
     return union_labelled(totals, label)
+
+
+def column_totals(df: DataFrame) -> DataFrame:
+    """For each column, from one pass: ``row_count``, ``filled_values`` and a ``control_total``.
+
+    That is the exact sum of whole numbers, the code points of text, and null for other types.
+    """
+
+    def figures(name: str, kind: str) -> str:
+        addends = dict.fromkeys(("smallint", "int", "bigint"), f"`{name}`") | {"string": f"length(`{name}`)"}
+        total = f"zeroifnull(sum(CAST({addends[kind]} AS decimal(38,0))))" if kind in addends else "NULL"
+        return f"struct(count(`{name}`) AS filled_values, CAST({total} AS decimal(38,0)) AS control_total)"
+
+    columns = F.expr(f"array({', '.join(figures(name, kind) for name, kind in df.dtypes)})")
+    totals = group_aggregate(df, [], row_count=F.count("*"), columns=columns)
+    listed = totals.select("row_count", F.posexplode("columns"))
+    return listed.select(pick(df.columns, "pos").alias("column_name"), "row_count", "col.*")

@@ -12,16 +12,22 @@ from almoner.functions.columns import ColumnOrName, as_column
 from almoner.functions.numbers import sum_if
 from almoner.functions.predicates import any_null
 from almoner.operators.aggregates import group_aggregate
+from almoner.operators.joins import join_on
 
 
-def frequencies(df: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The frequency table of some columns. Null is a value like any other."""
-    return group_aggregate(df, columns, frequency=F.count("*"))
+def weighted(df: DataFrame) -> DataFrame:
+    """A frequency table as it is, or plain rows as one in which each stands for itself."""
+    return df if "frequency" in df.columns else df.withColumn("frequency", F.lit(1))
+
+
+def frequencies(df: DataFrame, *columns: ColumnOrName, **sums: Column) -> DataFrame:
+    """The frequency table of some columns, from rows or from a finer table. Null is a value like any other."""
+    return group_aggregate(weighted(df), columns, frequency=row_count(), **sums)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], clean: Callable[[Column], Column] = as_column) -> DataFrame:
     """A separate frequency table for each column, from one scan: ``column_no`` from 0, ``label``, ``frequency``."""
-    values = df.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    values = weighted(df).select("frequency", F.posexplode(F.array(*columns)).alias("column_no", "value"))
     return frequencies(values.withColumn("label", clean(F.col("value"))), "column_no", "label")
 
 
@@ -57,7 +63,6 @@ def crosstab(counts: DataFrame, row: str, column: str, labels: Mapping[str, str]
 def crosstab_cells(counts: DataFrame, row: str, column: str, name: str) -> DataFrame:
     """A count matrix in long form over whatever labels occur, with its empty cells."""
     filled = group_aggregate(without_nulls(counts, row, column), [row, column], cell=row_count())
-    all_columns = filled.agg(F.collect_set(column)).scalar()
-    rows = group_aggregate(filled, [row], cells=F.map_from_entries(F.collect_list(F.struct(column, "cell"))))
-    grid = rows.withColumn("columns", all_columns).select(row, "cells", F.explode("columns").alias(column))
-    return grid.select(row, column, F.zeroifnull(F.try_element_at("cells", column)).alias(name))
+    # The result itself is the product of the two sets of labels.
+    grid = filled.select(row).distinct().crossJoin(filled.select(column).distinct())
+    return join_on(grid, filled, [row, column], "left").select(row, column, F.zeroifnull("cell").alias(name))

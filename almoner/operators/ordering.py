@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from almoner.functions.columns import ColumnOrName, as_column
 from almoner.operators.aggregates import group_aggregate, reaggregate
 from almoner.operators.joins import join_on
+from almoner.operators.lookups import join_lookup
 from almoner.operators.windows import total_before
 from almoner.sources.scratch import checkpoint
 
@@ -32,11 +33,28 @@ def number_rows(stored: DataFrame, name: str) -> DataFrame:
     return joined.select((F.col("rows_before") + F.col("row_no") + 1).alias(name), *stored.columns)
 
 
+def number_file_rows(files: DataFrame, name: str) -> DataFrame:
+    """Number all rows of some Parquet files from 1 without gaps, and without a shuffle.
+
+    Each file starts where the earlier ones end, and a row's index in its file is the same for any task that reads it.
+    """
+    placed = files.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_no"))
+    sizes = placed.groupBy("file").count()
+    starts = sizes.select("file", total_before("count", Window.orderBy("file")).alias("rows_before"))
+    number = F.col("rows_before") + F.col("row_no") + 1
+    return join_lookup(placed, starts, ["file"]).select(number.alias(name), *files.columns)
+
+
 def surrogate_key(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 without gaps in the given order, with a distributed sort."""
     return number_rows(checkpoint(df.orderBy(*order_by)), name)
 
 
+def in_order(summary: DataFrame, *order_by: ColumnOrName) -> DataFrame:
+    """Sort a summary of few rows. ``orderBy`` would compute its last stage twice, first to sample it."""
+    return summary.repartition(1).sortWithinPartitions(*order_by)
+
+
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows of an ordering with their ``place`` in it. Each task sends on only its own best ``k``."""
     return df.orderBy(*order_by).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order_by)))

@@ -44,3 +44,26 @@ def with_neighbours(
         F.coalesce(F.lag(row).over(within), "row_before").alias("previous"),
         F.coalesce(F.lead(row).over(within), "row_after").alias("following"),
     )
+
+
+def with_running_extremes(
+    df: DataFrame, key: str, order_by: Sequence[str], largest: str, smallest: str, slice_by: Column | None = None
+) -> DataFrame:
+    """Within each key, add ``largest_so_far`` of one column and ``smallest_to_come`` of another, this row included.
+
+    For values that rise along the order and are null in between, these are the last one and the next one: an as-of
+    join in both directions. ``slice_by`` works as in ``with_neighbours``.
+    """
+    keys = [key] if slice_by is None else [key, "slice"]
+    sliced = df if slice_by is None else df.withColumn("slice", slice_by)
+    so_far = F.max(largest).over(Window.partitionBy(*keys).orderBy(*order_by))
+    to_come = F.min(smallest).over(Window.partitionBy(*keys).orderBy(*map(F.desc, order_by)))
+    if slice_by is not None:
+        others = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, -1)
+        seams = group_aggregate(sliced, keys, high=F.max(largest), low=F.min(smallest)).select(
+            *keys,
+            F.max("high").over(others.orderBy("slice")).alias("high"),
+            F.min("low").over(others.orderBy(F.desc("slice"))).alias("low"),
+        )
+        sliced, so_far, to_come = sliced.join(seams, keys), F.greatest(so_far, "high"), F.least(to_come, "low")
+    return sliced.select(*df.columns, so_far.alias("largest_so_far"), to_come.alias("smallest_to_come"))

@@ -1,22 +1,28 @@
 """The twelve analytical reports: suspensions, regions, fraud, payments, trends and equity.
 
-Each reduces the register in one aggregate. Shares and ranks are then taken over its few rows.
-Text that is grouped on is shown in lower case.
+Each reduces the register, or a ``summarise`` of it by enough labels, in one aggregate. Shares and ranks are then
+taken over its few rows. Text that is grouped on is shown in lower case.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.columns import ColumnOrName
 from almoner.functions.dates import month_label
 from almoner.functions.numbers import percent, scale_units, sum_if
 from almoner.functions.predicates import classify, is_label
 from almoner.functions.text import folded
 from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate, subtotals
+from almoner.operators.frequencies import frequencies, row_count, weighted
 from almoner.operators.joins import with_totals
 from almoner.operators.windows import delta_from_first, lag_pct_change, rank_by_rate, share_of_total
 from almoner.plans import conditions as rows
 from almoner.plans.conditions import AMOUNT, INCOME, INSTALLMENTS_RECEIVED, REASON
+from almoner.session import map_concurrently
 from almoner.sources.scratch import checkpoint
 
 # A payment run is remarkable when the number of people paid changes by more than this.
@@ -28,15 +34,25 @@ CRITICAL_ACTIVE_RATE = 70
 AT_RISK_ACTIVE_RATE = 72
 
 
+def summarise(register: DataFrame, *labels: ColumnOrName) -> DataFrame:
+    """A frequency table of the register that also sums its amounts, from which several reports can be made."""
+    sums = {name: F.sum(name) for name in (AMOUNT, INCOME, INSTALLMENTS_RECEIVED, "monthly_benefit_rs")}
+    return frequencies(register, *labels, **sums)
+
+
+def _mean(summed: str) -> Column:
+    return F.sum(summed) / row_count()
+
+
 def suspension_reasons(register: DataFrame) -> DataFrame:
     """Suspended applicants by reason, with what they had been paid, most frequent first."""
     reasons = group_aggregate(
-        register.where(rows.is_suspended()),
+        weighted(register).where(rows.is_suspended()),
         [F.lower(REASON).alias("suspension_reason")],
-        affected_beneficiaries=F.count("*"),
+        affected_beneficiaries=row_count(),
         total_rs_already_paid=F.sum(AMOUNT),
-        avg_installments_before_caught=F.avg(INSTALLMENTS_RECEIVED),
-        avg_rs_per_person_paid=F.avg(AMOUNT),
+        avg_installments_before_caught=_mean(INSTALLMENTS_RECEIVED),
+        avg_rs_per_person_paid=_mean(AMOUNT),
     )
     # Reasons are free text and can be as many as the applicants, so their total does not come from a window.
     shares = with_totals(checkpoint(reasons), [], suspended=F.sum("affected_beneficiaries")).select(
@@ -52,12 +68,12 @@ def suspension_reasons(register: DataFrame) -> DataFrame:
 
 def division_suspension_rank(register: DataFrame) -> DataFrame:
     """Divisions ranked by the share of their applicants who are suspended."""
-    applications, suspended = F.count("*"), F.count_if(rows.is_suspended())
+    applications, suspended = row_count(), row_count(rows.is_suspended())
     return group_aggregate(
-        register,
+        weighted(register),
         folded("division"),
         total_applications=applications,
-        active=F.count_if(rows.is_active()),
+        active=row_count(rows.is_active()),
         total_suspended=suspended,
         suspension_rate_pct=percent(suspended, applications),
         suspension_rank=rank_by_rate(suspended, applications),
@@ -106,21 +122,21 @@ def fraud_loss_breakdown(register: DataFrame) -> DataFrame:
     """Money paid to fraud cases by fraud type, place and channel, largest loss first."""
     keys = ("fraud_type_detected", "district", "division", "area_type", "application_mode")
     return group_aggregate(
-        register.where(rows.is_fraud()),
+        weighted(register).where(rows.is_fraud()),
         folded(*keys),
-        fraud_cases=F.count("*"),
+        fraud_cases=row_count(),
         total_loss_rs=F.sum(AMOUNT),
-        avg_loss_per_case_rs=F.avg(AMOUNT),
-        avg_installments_before_detection=F.avg(INSTALLMENTS_RECEIVED),
+        avg_loss_per_case_rs=_mean(AMOUNT),
+        avg_installments_before_detection=_mean(INSTALLMENTS_RECEIVED),
         pct_of_total_fraud_loss=share_of_total(F.sum(AMOUNT), digits=18),
     ).orderBy(F.desc("total_loss_rs"), *keys)
 
 
 def channel_fraud_risk(register: DataFrame) -> DataFrame:
     """Application channels ranked by fraud rate, with the share of their payments that went to fraud."""
-    applications, fraud, suspended = F.count("*"), F.count_if(rows.is_fraud()), F.count_if(rows.is_suspended())
+    applications, fraud, suspended = row_count(), row_count(rows.is_fraud()), row_count(rows.is_suspended())
     return group_aggregate(
-        register,
+        weighted(register),
         folded("application_mode"),
         total_applications=applications,
         fraud_cases=fraud,
@@ -135,14 +151,14 @@ def channel_fraud_risk(register: DataFrame) -> DataFrame:
 
 def bank_transfer_performance(register: DataFrame) -> DataFrame:
     """Banks ranked from the worst by how often transfers to their active beneficiaries succeed."""
-    beneficiaries = F.count("*")
-    credited, unlinked = F.count_if(rows.transfer_credited()), F.count_if(rows.account_unlinked())
+    beneficiaries = row_count()
+    credited, unlinked = row_count(rows.transfer_credited()), row_count(rows.account_unlinked())
     return group_aggregate(
-        register.where(rows.is_active()),
+        weighted(register).where(rows.is_active()),
         folded("bank_name"),
         total_beneficiaries=beneficiaries,
         dbt_success=credited,
-        dbt_failed=F.count_if(rows.transfer_failed()),
+        dbt_failed=row_count(rows.transfer_failed()),
         npci_not_seeded=unlinked,
         dbt_success_rate_pct=percent(credited, beneficiaries),
         npci_gap_pct=percent(unlinked, beneficiaries),
@@ -160,12 +176,12 @@ def ekyc_gap_subtotals(register: DataFrame) -> DataFrame:
         "ekyc_not_started": scheme.EKYC_NOT_STARTED,
     }
     details = group_aggregate(
-        register,
+        weighted(register),
         folded(*keys),
-        total_beneficiaries=F.count("*"),
-        ekyc_completed=F.count_if(rows.ekyc_completed()),
-        **{name: F.count_if(rows.has_ekyc_status(state)) for name, state in gaps.items()},
-        suspended_due_to_ekyc=F.count_if(rows.is_suspended() & ~rows.ekyc_completed()),
+        total_beneficiaries=row_count(),
+        ekyc_completed=row_count(rows.ekyc_completed()),
+        **{name: row_count(rows.has_ekyc_status(state)) for name, state in gaps.items()},
+        suspended_due_to_ekyc=row_count(rows.is_suspended() & ~rows.ekyc_completed()),
     )
     return subtotals(details, keys).select(
         *keys,
@@ -175,7 +191,7 @@ def ekyc_gap_subtotals(register: DataFrame) -> DataFrame:
         percent("ekyc_completed", "total_beneficiaries").alias("ekyc_completion_rate_pct"),
         percent(sum(map(F.col, gaps)), "total_beneficiaries").alias("ekyc_gap_pct"),
         "suspended_due_to_ekyc",
-    )
+    ).orderBy(*keys)
 
 
 def installment_trend(tracker: DataFrame) -> DataFrame:
@@ -205,39 +221,39 @@ def installment_trend(tracker: DataFrame) -> DataFrame:
 
 def application_cohorts(register: DataFrame) -> DataFrame:
     """Applicants by the month they applied in, and how many installments each cohort trails the earliest."""
-    active = F.count_if(rows.is_active())
+    active = row_count(rows.is_active())
     measures = {
-        "total_applicants": F.count("*"),
+        "total_applicants": row_count(),
         "active_count": active,
-        "active_rate_pct": percent(active, F.count("*")),
-        "avg_installments_received": F.avg(INSTALLMENTS_RECEIVED),
-        "avg_total_received_rs": F.avg(AMOUNT),
+        "active_rate_pct": percent(active, row_count()),
+        "avg_installments_received": _mean(INSTALLMENTS_RECEIVED),
+        "avg_total_received_rs": _mean(AMOUNT),
         "total_disbursed_rs": F.sum(AMOUNT),
     }
-    cohorts = group_aggregate(register, [F.trunc("application_date", "month").alias("month")], **measures)
+    cohorts = group_aggregate(weighted(register), [F.trunc("application_date", "month").alias("month")], **measures)
     return cohorts.select(
         month_label("month").alias("application_month"),
         F.month("month").alias("month_num"),
         *measures,
         delta_from_first("avg_installments_received", Window.orderBy("month")).alias("installments_behind_july_cohort"),
-    )
+    ).orderBy("month_num", "month")
 
 
 def caste_equity(register: DataFrame) -> DataFrame:
     """Caste categories ranked by active rate, with their suspensions, income, payments and grievances."""
-    applicants, active = F.count("*"), F.count_if(rows.is_active())
-    suspended, grievances = F.count_if(rows.is_suspended()), F.count_if(rows.filed_grievance())
+    applicants, active = row_count(), row_count(rows.is_active())
+    suspended, grievances = row_count(rows.is_suspended()), row_count(rows.filed_grievance())
     return group_aggregate(
-        register,
+        weighted(register),
         folded("caste_category"),
         total_beneficiaries=applicants,
         active_count=active,
         active_rate_pct=percent(active, applicants),
         suspended_count=suspended,
         suspension_rate_pct=percent(suspended, applicants),
-        avg_annual_income_rs=F.avg(INCOME),
-        avg_installments=F.avg(INSTALLMENTS_RECEIVED),
-        avg_total_received_rs=F.avg(AMOUNT),
+        avg_annual_income_rs=_mean(INCOME),
+        avg_installments=_mean(INSTALLMENTS_RECEIVED),
+        avg_total_received_rs=_mean(AMOUNT),
         grievances_filed=grievances,
         grievance_rate_pct=percent(grievances, applicants),
         equity_rank=rank_by_rate(active, applicants),
@@ -246,15 +262,15 @@ def caste_equity(register: DataFrame) -> DataFrame:
 
 def underserved_segments(register: DataFrame) -> DataFrame:
     """Combinations of marital status and ration card, flagged by their rounded active rate."""
-    applicants, active, grievances = F.count("*"), F.count_if(rows.is_active()), F.count_if(rows.filed_grievance())
+    applicants, active, grievances = row_count(), row_count(rows.is_active()), row_count(rows.filed_grievance())
     segments = group_aggregate(
-        register,
+        weighted(register),
         folded("marital_status", "ration_card_type"),
         total_beneficiaries=applicants,
         active_count=active,
         active_rate_pct=percent(active, applicants),
-        avg_income_rs=F.avg(INCOME),
-        avg_installments=F.avg(INSTALLMENTS_RECEIVED),
+        avg_income_rs=_mean(INCOME),
+        avg_installments=_mean(INSTALLMENTS_RECEIVED),
         grievances_filed=grievances,
         grievance_rate_pct=percent(grievances, applicants),
     )
@@ -264,4 +280,35 @@ def underserved_segments(register: DataFrame) -> DataFrame:
         (poorest & (rate < CRITICAL_ACTIVE_RATE), "CRITICAL — Poorest Women Underserved"),
         (rate < AT_RISK_ACTIVE_RATE, "AT RISK — Below Average Active Rate"),
     ]
-    return segments.withColumn("service_status_flag", classify(flags, "Adequately Served"))
+    flagged = segments.withColumn("service_status_flag", classify(flags, "Adequately Served"))
+    return flagged.orderBy(rate, "marital_status", "ration_card_type")
+
+
+def _reports_by_labels() -> list[tuple[list[ColumnOrName], list[Callable[[DataFrame], DataFrame]]]]:
+    """The reports on the register in groups that can share one summary, each group with the labels that it needs."""
+    status, month = "application_status", F.trunc("application_date", "month").alias("application_date")
+    return [
+        (
+            [status, "division", "district", "area_type", "application_mode", "fraud_type_detected", "ekyc_status"],
+            [division_suspension_rank, fraud_loss_breakdown, channel_fraud_risk, ekyc_gap_subtotals],
+        ),
+        (
+            [status, month, "caste_category", "marital_status", "ration_card_type", "grievance_filed"],
+            [application_cohorts, caste_equity, underserved_segments],
+        ),
+        (
+            [status, REASON, "bank_name", "dbt_transfer_status", "aadhaar_bank_linked_npci"],
+            [suspension_reasons, bank_transfer_performance],
+        ),
+    ]
+
+
+def register_reports(register: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """A builder for each of the nine reports on the register, which is scanned three times for all of them."""
+    groups = _reports_by_labels()
+    stored = map_concurrently(register.sparkSession, lambda group: checkpoint(summarise(register, *group[0])), groups)
+    return {
+        report.__name__: partial(report, summary)
+        for (_, reports), summary in zip(groups, stored, strict=True)
+        for report in reports
+    }

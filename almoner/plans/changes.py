@@ -12,7 +12,7 @@ from almoner.model.tables import BENEFICIARIES
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.lookups import Lookup, as_lookup, join_lookup, salted_join
 from almoner.operators.validation import add_faults
-from almoner.plans.conditions import AMOUNT, REASON
+from almoner.plans.conditions import AMOUNT, REASON, ekyc_completed, transfer_failed
 from almoner.plans.loading import is_kept
 
 STATUS_COLUMNS = ("application_status", "ekyc_status", "dbt_transfer_status")
@@ -102,3 +102,18 @@ def unmatched_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates whose id is null or not in the register."""
     known = register.select(_person()).distinct()
     return join_lookup(updates.select("*", _person()), known, ["person"], "left_anti").drop("person")
+
+
+def refresh_totals(refreshed: DataFrame) -> DataFrame:
+    """Control totals by district and status of a register that was merged and then updated."""
+    return group_aggregate(
+        refreshed,
+        folded("district", "application_status"),
+        row_count=F.count("*"),
+        inserted_rows=F.count_if(F.col("outcome") == "inserted"),
+        rows_with_updates=F.count_if(F.col("updates") > 0),
+        ekyc_completed=F.count_if(ekyc_completed()),
+        dbt_failed=F.count_if(transfer_failed()),
+        with_reason=F.count(REASON),
+        total_disbursed_rs=F.sum(AMOUNT),
+    )

@@ -2,7 +2,8 @@
 
 All of it reads staged applicants as they came: every row counts, repeats and rule breakers too.
 Rates are unrounded percentages, and text is shown trimmed and in lower case. Uncleaned text can hold
-any number of labels, so nothing here ranks or totals them in a single task.
+any number of labels, so nothing here ranks or totals them in a single task. A chart that only counts labels
+also takes a ``summarise`` of the applicants by those labels and any others.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +44,14 @@ _EKYC_COLUMNS = {
 }
 
 
+def summarise(staged: DataFrame, *labels: str) -> DataFrame:
+    """A frequency table of staged labels as they were written. One with the caste also sums the readable incomes."""
+    if "caste_category" not in labels:
+        return frequencies(staged, *labels)
+    incomes = read_leniently(staged, INCOME, carry=labels)
+    return frequencies(incomes, *labels, income_sum=F.sum(INCOME), incomes=F.count(INCOME))
+
+
 def _tally(staged: DataFrame, *columns: str) -> DataFrame:
     """A frequency table of some columns. Counting comes first, so each spelling is cleaned only once."""
     return read_leniently(frequencies(staged, *columns), *columns, carry=["frequency"])
@@ -165,16 +174,19 @@ def channel_rates(staged: DataFrame) -> DataFrame:
 
 def caste_active_rate(staged: DataFrame, threshold: float = 74) -> DataFrame:
     """Active rate and mean income per caste category, flagging rates under the threshold."""
-    applicants, active = F.count("caste_category"), F.count_if(rows.is_active())
+    caste = "caste_category"
+    summary = staged if "income_sum" in staged.columns else summarise(staged, caste, STATUS)
+    cleaned = read_leniently(summary, caste, STATUS, carry=["frequency", "income_sum", "incomes"])
+    applicants, active = row_count(), row_count(rows.is_active())
     return group_aggregate(
-        read_leniently(staged, "caste_category", STATUS, INCOME),
-        ["caste_category"],
+        without_nulls(cleaned, caste),
+        [caste],
         total=applicants,
         active=active,
         active_rate=unrounded_percent(active, applicants),
         below_threshold=active * 100 < applicants * threshold,
-        avg_income=F.avg(INCOME),
-    ).where(F.col("total") > 0)
+        avg_income=F.try_divide(F.sum("income_sum"), F.sum("incomes")),
+    )
 
 
 def marital_by_status(staged: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from almoner.functions.dates import fiscal_year
 from almoner.model.spec import Table
 from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
 from almoner.operators.aggregates import group_aggregate
+from almoner.operators.frequencies import row_count, weighted
 from almoner.operators.joins import union_labelled
 from almoner.operators.validation import validate_foreign_key
 from almoner.plans import loading
@@ -23,16 +24,21 @@ def across_tables(delivery: Delivery, examine: Callable[[DataFrame, Table], Data
     )
 
 
-def staging_count(staged: DataFrame, table: Table) -> DataFrame:
-    """A staging table's size against that of a complete delivery."""
-    return group_aggregate(
-        staged,
-        [],
-        rows_loaded=F.count("*"),
-        expected_rows=F.lit(table.expected_rows).cast("bigint"),
-        column_count=F.lit(len(staged.columns)),
-        as_expected=F.count("*") == table.expected_rows,
-    )
+def staging_counts(delivery: Delivery, column_count: Callable[[Table], int]) -> DataFrame:
+    """The size of each staging table, given as it is or as a frequency table, against that of a complete delivery."""
+
+    def shape(staged: DataFrame, table: Table) -> DataFrame:
+        rows = F.zeroifnull(row_count())
+        return group_aggregate(
+            weighted(staged),
+            [],
+            rows_loaded=rows,
+            expected_rows=F.lit(table.expected_rows).cast("bigint"),
+            column_count=F.lit(column_count(table)),
+            as_expected=rows == table.expected_rows,
+        )
+
+    return across_tables(delivery, shape)
 
 
 def orphan_rows(delivery: Delivery) -> DataFrame:

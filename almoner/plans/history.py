@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.dates import SECONDS_PER_DAY, utc_day
+from almoner.functions.predicates import classify
 from almoner.functions.text import folded
+from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.lookups import hot_keys
-from almoner.operators.sequences import with_neighbours
-from almoner.sources.scratch import checkpoint
+from almoner.operators.lookups import hot_keys, join_lookup
+from almoner.operators.sequences import with_neighbours, with_running_extremes
+from almoner.plans.conditions import is_active, transfer_credited
+from almoner.sources.scratch import checkpoint, scratch_table
 
 
 def status_history(updates: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def status_history(updates: DataFrame) -> DataFrame:
         return _periods(_last_per_instant(reports.repartition(person)))
     ordinary = _last_per_instant(reports.join(hot.frame, person, "left_anti").repartition(person))
     busy = checkpoint(_last_per_instant(reports.join(hot.frame, person, "left_semi")))
-    return _periods(ordinary).unionByName(_periods(busy, slice_by=F.floor(F.unix_seconds("changed_at") / 60)))
+    return _periods(ordinary).unionByName(_periods(busy, slice_by=_minute()))
 
 
 def _last_per_instant(reports: DataFrame) -> DataFrame:
@@ -60,10 +63,11 @@ def status_transitions(history: DataFrame) -> DataFrame:
     )
 
 
-def daily_status_counts(history: DataFrame) -> DataFrame:
-    """Per status and UTC day on which it changed: the people who entered and left it, and those in it at the day's end.
+def daily_status_counts(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per status and UTC day: the people who entered and left it, and those in it at the day's end.
 
-    Each period is one arrival and at most one departure, so no period is expanded into its days.
+    A status has a row for every day from its first to the feed's last. Each period is one arrival and at most one
+    departure; only the statuses' balances are carried over the quiet days.
     """
     ends = F.stack(F.lit(2), F.lit(True), "valid_from", F.lit(False), "valid_to").alias("arrives", "instant")
     movements = group_aggregate(
@@ -73,4 +77,61 @@ def daily_status_counts(history: DataFrame) -> DataFrame:
         departures=F.count_if(~F.col("arrives")),
     )
     so_far = Window.partitionBy("application_status").orderBy("status_date")
-    return movements.withColumn("people", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+    day, last_day = F.col("status_date"), updates.agg(F.max(utc_day("changed_at"))).scalar()
+    people = F.sum(F.col("arrivals") - F.col("departures")).over(so_far)
+    balances = movements.withColumns({"people": people, "until": F.date_sub(F.lead(day).over(so_far), 1)})
+    held = balances.withColumn("until", F.coalesce("until", last_day))
+    return held.withColumn("day", F.explode(F.sequence(day, "until"))).select(
+        F.col("day").alias("status_date"),
+        "application_status",
+        *[F.when(F.col("day") == day, F.col(name)).otherwise(0).alias(name) for name in ("arrivals", "departures")],
+        "people",
+    )
+
+
+def improper_credits(updates: DataFrame, register: DataFrame) -> DataFrame:
+    """The transfers credited to someone who was not active at that moment, and when they next were.
+
+    The status then in force comes from the feed's history; before that begins, from the person's newest record.
+    """
+    person, status = "beneficiary_id", "application_status"
+    credits = updates.where(transfer_credited()).select("update_id", *folded(person), "changed_at").dropna().distinct()
+    periods = status_history(updates).select(
+        person,
+        F.col("valid_from").alias("changed_at"),
+        F.struct("valid_from", status).alias("period"),
+        F.when(is_active(), F.col("valid_from")).alias("active_from"),
+    )
+    events = credits.unionByName(periods, allowMissingColumns=True).withColumn("is_credit", F.isnotnull("update_id"))
+
+    def placed(rows: DataFrame, slice_by: Column | None = None) -> DataFrame:
+        return with_running_extremes(rows, person, ["changed_at", "is_credit"], "period", "active_from", slice_by)
+
+    hot = hot_keys(updates.select(folded(person)).dropna(), [person])
+    if hot.is_empty:
+        timeline = placed(events)
+    else:
+        events = scratch_table(events)
+        busy = placed(events.join(hot.frame, person, "left_semi"), _minute())
+        timeline = placed(events.join(hot.frame, person, "left_anti")).unionByName(busy)
+    fed = F.col("largest_so_far")
+    suspect = scratch_table(timeline.where(F.col("is_credit") & ~fed[status].eqNullSafe(scheme.ACTIVE.lower())))
+
+    newest = F.max(F.struct("record_id", F.lower(status).alias(status), "monthly_benefit_rs"))
+    theirs = join_lookup(register.withColumn(person, F.lower(person)), suspect.select(person).distinct(), [person])
+    records, record = group_aggregate(theirs, [person], record=newest), F.col("record")
+    judged = join_lookup(suspect, records, [person], "left").select(
+        "update_id",
+        person,
+        F.col("changed_at").alias("credited_at"),
+        F.coalesce(fed[status], record[status]).alias("status_then"),
+        classify([(fed.isNotNull(), "feed"), (record.isNotNull(), "register")], "unknown").alias("status_source"),
+        fed["valid_from"].alias("status_since"),
+        "record.monthly_benefit_rs",
+        F.col("smallest_to_come").alias("next_active_at"),
+    )
+    return judged.where(~F.col("status_then").eqNullSafe(scheme.ACTIVE.lower()))
+
+
+def _minute() -> Column:
+    return F.floor(F.unix_seconds("changed_at") / 60)

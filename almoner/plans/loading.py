@@ -3,7 +3,8 @@
 Each ``screen_`` function returns every staged row with the ``reasons`` against it, if there are any.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
 from almoner.operators.aggregates import group_aggregate, reaggregate
 from almoner.operators.joins import join_dimension
 from almoner.operators.lookups import as_lookup
-from almoner.operators.ordering import number_rows
+from almoner.operators.ordering import number_file_rows
 from almoner.operators.partitioning import spread
 from almoner.operators.validation import add_faults, check_rows, flag_repeated, pack, reason_list, typed_rows
 from almoner.operators.windows import share_of_total
 from almoner.plans.conditions import AMOUNT, is_fraud
-from almoner.sources.scratch import checkpoint, measured_checkpoint
+from almoner.sources.scratch import checkpoint, scratch_table
 
 KEPT = "kept"
 DROPPED = "dropped"
@@ -31,6 +32,14 @@ REJECTED = "rejected"
 _UNKNOWN_DISTRICT = "no_parent:district"
 
 
+class Settled(NamedTuple):
+    """Stored screened rows. The ``kept`` and the ``refused`` ones lie in different files."""
+
+    kept: DataFrame
+    refused: DataFrame
+    counts: dict[str, int]
+
+
 def screen_budgets(staged: DataFrame) -> DataFrame:
     """Invalid budgets are rejected, and so are all that share a fiscal year."""
     return _screen_dimension(staged, BUDGETS)
@@ -55,13 +64,20 @@ def _screen_dimension(staged: DataFrame, table: Table) -> DataFrame:
     return add_faults(checked, {f"repeated:{key}": F.count("unique_key").over(Window.partitionBy("unique_key")) > 1})
 
 
-def screen_beneficiaries(staged: DataFrame, districts: DataFrame) -> DataFrame:
-    """Rows of unknown districts are dropped. Of the rest, invalid rows and all that share a key are rejected."""
+def screen_beneficiaries(
+    staged: DataFrame, districts: DataFrame, beside: DataFrame | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of unknown districts are dropped. Of the rest, invalid rows and all that share a key are rejected.
+
+    The keys of the staged rows ``beside`` count too, though those are not screened. ``carry`` columns pass through.
+    """
     known = as_lookup(districts.select("district")).frame
     keys = {f"{name}_key": BENEFICIARIES[name].comparable for name in BENEFICIARIES.unique_keys}
-    placed_keys = staged.select(F.trim("district").alias("district"), *named(keys))
+    rivals = staged if beside is None else beside.unionByName(staged.select(beside.columns))
+    placed_keys = rivals.select(F.trim("district").alias("district"), *named(keys))
     undropped_keys = join_dimension(placed_keys, known, "district", "left_semi").drop("district")
-    packed = flag_repeated(spread(pack(staged, BENEFICIARIES, **keys), *keys), undropped_keys)
+    carried = {name: name for name in carry}
+    packed = flag_repeated(spread(pack(staged, BENEFICIARIES, **keys, **carried), *keys), undropped_keys)
     undropped = F.isnotnull("parent")
     repeats = {f"repeated:{name}": undropped & F.col(f"{name}_key_repeated") for name in BENEFICIARIES.unique_keys}
     return screen_applicant_rows(packed, known, repeats).drop(*keys, *[f"{key}_repeated" for key in keys])
@@ -86,9 +102,11 @@ def outcome() -> Column:
     return classify([(is_kept(), KEPT), (F.col("reasons").contains(_UNKNOWN_DISTRICT), DROPPED)], REJECTED)
 
 
-def settle(screened: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+def settle(screened: DataFrame) -> Settled:
     """Run the screening once, for all that follows from it, and count the rows of each outcome."""
-    return measured_checkpoint(screened, **{name: F.count_if(outcome() == name) for name in (KEPT, DROPPED, REJECTED)})
+    stored = scratch_table(screened.withColumn("verdict", outcome()), ["verdict"])
+    counts = dict.fromkeys((KEPT, DROPPED, REJECTED), 0) | dict(stored.groupBy("verdict").count().collect())
+    return Settled(stored.where(F.col("verdict") == KEPT), stored.where(F.col("verdict") != KEPT), counts)
 
 
 def quarantine(screened: DataFrame) -> DataFrame:
@@ -131,9 +149,9 @@ def kept_applicants(screened: DataFrame, *carried: str) -> DataFrame:
     return typed_rows(screened.where(is_kept()), BENEFICIARIES, district="parent", **{name: name for name in carried})
 
 
-def fact_beneficiaries(settled: DataFrame) -> DataFrame:
-    """The numbered fact table, from screened applicants that have been through ``settle``."""
-    numbered = number_rows(settled.where(is_kept()), "record_id")
+def fact_beneficiaries(kept: DataFrame) -> DataFrame:
+    """The numbered fact table, from the applicants that ``settle`` has stored as kept."""
+    numbered = number_file_rows(kept, "record_id")
     return kept_applicants(numbered, "record_id").select("record_id", *BENEFICIARIES.columns)
 
 
@@ -149,4 +167,5 @@ def post_load_checks(loaded: DataFrame) -> DataFrame:
     )
     fraud_types = reaggregate(counts.where(is_fraud()), ["fraud_type_detected"], ["row_count", "total_rs_disbursed"])
     fraud = fraud_types.withColumnRenamed("fraud_type_detected", "label").withColumn("section", F.lit("fraud"))
-    return statuses.unionByName(fraud, allowMissingColumns=True)
+    sections = statuses.unionByName(fraud, allowMissingColumns=True)
+    return sections.orderBy(F.desc("section"), F.desc("row_count"), "label")

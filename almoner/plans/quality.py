@@ -17,6 +17,7 @@ from almoner.functions.predicates import any_null, classify, is_label
 from almoner.functions.text import folded, format_amount
 from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate
+from almoner.operators.ordering import in_order
 from almoner.plans import conditions as rows
 from almoner.plans.conditions import AGE, AMOUNT, INCOME, INSTALLMENTS_RECEIVED
 
@@ -160,9 +161,9 @@ def dq_report(applicants: DataFrame, expected: Expectations = SCHEME_EXPECTATION
         lines = [check.result(no) for no, check in enumerate(checks(expected), 1) if check.measure in measures.columns]
         return measures.select(F.inline(F.array(*lines)))
 
-    return graded(totals).unionByName(graded(repeats))
+    return in_order(graded(totals).unionByName(graded(repeats)), "check_id")
 
 
 def dq_summary(report: DataFrame) -> DataFrame:
     """The number of checks with each status."""
-    return group_aggregate(report, ["status"], check_count=F.count("*"))
+    return in_order(group_aggregate(report, ["status"], check_count=F.count("*")), "status")

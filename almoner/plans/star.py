@@ -33,7 +33,7 @@ def read_schedule(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
 
 def screen_delivery(inputs: Inputs) -> DataFrame:
     """A folder's staged applicants, screened against its districts."""
-    return loading.screen_beneficiaries(inputs.staged(BENEFICIARIES), read_districts(inputs))
+    return loading.screen_beneficiaries(inputs.loadable(BENEFICIARIES), read_districts(inputs))
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import scale_units
@@ -10,6 +10,7 @@ from almoner.functions.text import folded, format_amount
 from almoner.model import scheme
 from almoner.operators.aggregates import group_aggregate, row_counts
 from almoner.operators.joins import join_dimension, union_labelled
+from almoner.operators.ordering import in_order
 from almoner.plans import conditions as rows
 from almoner.plans.conditions import AMOUNT, INCOME, INSTALLMENTS_RECEIVED
 from almoner.plans.views import DISTRICT_ATTRIBUTES
@@ -25,7 +26,19 @@ def object_inventory(layers: Mapping[str, Mapping[str, DataFrame]], view_names:
     tables = counted.select("layer", "object_name", F.lit("table").alias("object_type"), "row_count")
     names = counted.sparkSession.tvf.explode(F.lit(list(view_names))).toDF("object_name")
     views = names.withColumns({"layer": F.lit(VIEWS), "object_type": F.lit("view")})
-    return tables.unionByName(views, allowMissingColumns=True)
+    return in_order(tables.unionByName(views, allowMissingColumns=True), "layer", "object_name")
+
+
+def stored_objects(spark: SparkSession, layers: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """All objects with their size, by layer and name. Those of the reporting layer are views, and uncounted."""
+    schema = "layer string, object_name string, object_type string, row_count bigint, column_count int"
+    listing = spark.createDataFrame([], schema).limit(0)
+    for layer, objects in layers.items():
+        for name, rows in objects.items():
+            kind, count = ("view", F.lit(None)) if layer == VIEWS else ("table", F.count("*"))
+            source = spark.range(1) if layer == VIEWS else rows
+            listing = listing.union(source.select(*map(F.lit, (layer, name, kind)), count, F.lit(len(rows.columns))))
+    return in_order(listing, "layer", "object_name")
 
 
 def first_records(register: DataFrame, k: int = 5) -> DataFrame:

@@ -234,9 +234,9 @@ def budget_utilisation(installments: DataFrame, budgets: DataFrame) -> DataFrame
     ).orderBy("fiscal_year")
 
 
-def register_views(star: Star) -> list[str]:
-    """Create or replace all eight views in the session, for querying in SQL, and return their names."""
-    views = {
+def all_views(star: Star) -> dict[str, DataFrame]:
+    """The eight views under their names."""
+    return {
         "v_beneficiary_summary": beneficiary_summary(star.register, star.districts),
         "v_district_kpis": district_kpis(star.register, star.districts),
         "v_status_breakdown": status_breakdown(star.register),
@@ -246,6 +246,11 @@ def register_views(star: Star) -> list[str]:
         "v_caste_income_profile": caste_income_profile(star.register),
         "v_budget_utilisation": budget_utilisation(star.installments, star.budgets),
     }
+
+
+def register_views(star: Star) -> list[str]:
+    """Create or replace all eight views in the session, for querying in SQL, and return their names."""
+    views = all_views(star)
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return list(views)

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.plans import analysis, dashboards, models, population
-from almoner.plans.star import read_districts
+from almoner.model.scheme import ACTIVE, SUSPENDED_INELIGIBLE, SUSPENDED_PENDING
+from almoner.plans import analysis, dashboards, headlines, models, payments, population
+from almoner.plans.star import read_budgets, read_districts
 from almoner.queries.views import v_district_kpis, v_installment_tracker
 from almoner.sources.inputs import Inputs
 
 
 def suspension_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why applicants are suspended, and what they had been paid by then."""
-    return analysis.suspension_reasons(Inputs(spark, data_dir).register())
+    return analysis.suspension_reasons(Inputs(spark, data_dir).register([SUSPENDED_INELIGIBLE, SUSPENDED_PENDING]))
 
 
 def division_suspension_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def channel_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_transfer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which banks fail the most transfers, and the monthly money that this puts at risk."""
-    return analysis.bank_transfer_performance(Inputs(spark, data_dir).register())
+    return analysis.bank_transfer_performance(Inputs(spark, data_dir).register([ACTIVE]))
 
 
 def ekyc_gap_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,17 @@ def underserved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.underserved_segments(Inputs(spark, data_dir).register())
 
 
+def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six headline findings, each with its real-world size and the groups that it cannot be told from."""
+    return headlines.key_findings(Inputs(spark, data_dir).register())
+
+
+def budget_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each year's budget goes at today's benefit and at the announced one, with and without those waiting."""
+    inputs = Inputs(spark, data_dir)
+    return payments.budget_outlook(inputs.register(), read_budgets(inputs))
+
+
 def district_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's daily series of applications."""
     return dashboards.district_daily_trend(Inputs(spark, data_dir).register())
@@ -102,4 +114,4 @@ def raked_population_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payout_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """What applying late, an unlinked account, age and income do to the amount received, per division."""
-    return models.payout_regression(Inputs(spark, data_dir).register())
+    return models.payout_regression(Inputs(spark, data_dir).register([ACTIVE]))

@@ -74,4 +74,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people the feed puts in each status at the end of each day."""
-    return history.daily_status_counts(status_history(spark, data_dir))
+    return history.daily_status_counts(status_history(spark, data_dir), Inputs(spark, data_dir).updates())
+
+
+def improper_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers that were credited to people who were not active at that moment."""
+    inputs = Inputs(spark, data_dir)
+    return history.improper_credits(inputs.updates(), inputs.register())

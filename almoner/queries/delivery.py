@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.model.tables import BENEFICIARIES
+from almoner.model.tables import BENEFICIARIES, BUDGETS, DISTRICTS, INSTALLMENTS
 from almoner.operators import validation
+from almoner.operators.inference import infer_columns
 from almoner.plans import findings, loading, profiling
 from almoner.plans.star import screen_delivery
 from almoner.sources import csv
@@ -12,17 +13,25 @@ from almoner.sources.inputs import Inputs
 
 def staging_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each applicant file are malformed, and whether the file is accepted."""
-    return csv.csv_error_budget(csv.parse_lines(Inputs(spark, data_dir).file_lines(), len(BENEFICIARIES.fields)))
+    return csv.csv_error_budget(Inputs(spark, data_dir).parsed_lines())
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that each applicant file's header and values suggest."""
-    return csv.csv_infer_schema(Inputs(spark, data_dir).file_lines(), len(BENEFICIARIES.fields))
+    return csv.csv_infer_schema(Inputs(spark, data_dir).parsed_lines())
+
+
+def dimension_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column names and types of the district, installment and budget files, whatever columns they have."""
+    inputs = Inputs(spark, data_dir)
+    files = {table: inputs.as_delivered(table) for table in (DISTRICTS, INSTALLMENTS, BUDGETS)}
+    return findings.across_tables(files, lambda rows, _: infer_columns(rows).drop("longest"))
 
 
 def staging_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of each staging table, against the rows of a complete delivery."""
-    return findings.across_tables(Inputs(spark, data_dir).delivery(), findings.staging_count)
+    inputs = Inputs(spark, data_dir)
+    return findings.staging_counts(inputs.delivery(), inputs.column_count)
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:

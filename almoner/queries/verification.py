@@ -7,6 +7,7 @@ from almoner.plans import quality, verification
 from almoner.plans.star import Star, read_districts
 from almoner.queries.views import v_district_kpis, v_installment_tracker
 from almoner.sources.inputs import Inputs
+from almoner.sources.warehouse import AUDIT, CORE, RAW, VIEWS, Warehouse
 
 
 def production_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,13 @@ def production_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(Star.read(Inputs(spark, data_dir)).tables(), "table_name")
 
 
+def list_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables and stored views that a warehouse holds, with their columns and the tables' rows."""
+    warehouse = Warehouse(spark, data_dir)
+    layers = {layer: warehouse.read_layer(layer) for layer in (RAW, CORE, AUDIT, VIEWS)}
+    return verification.stored_objects(spark, layers)
+
+
 def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of the register."""
     return verification.first_records(Inputs(spark, data_dir).register())

@@ -10,72 +10,65 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from almoner.functions.numbers import is_number
-from almoner.functions.predicates import classify
 from almoner.operators.aggregates import group_aggregate
+from almoner.operators.inference import inferred_type, value_kinds, with_inferred_types
 from almoner.operators.lookups import join_lookup
 from almoner.operators.partitioning import spread
 from almoner.operators.windows import total_before
-from almoner.sources.scratch import checkpoint
+from almoner.sources.scratch import scratch_table
 
 MAX_ERRORS_PER_FILE = 100
 
 _HEADER_LINE = 1
-_DIALECT = {"quote": '"', "escape": '"'}
-_MAX_ORDINARY_BYTES = 20_000
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+# A comma and then one field: text within quotes, which the line's end may cut short, or else all up to the next comma.
+_FIELD = rf',("{_WITHIN_QUOTES}"?(?=,|\z)|[^,]*+)'
+_QUOTED_FIELD = rf'\A"({_WITHIN_QUOTES})"?\z'
+
+
+def read_text(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    """Each line, with its split, of the files whose names match a glob pattern."""
+    return reader.text(folder, pathGlobFilter=pattern).select(
+        F.col("_metadata.file_name").alias("url_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
 
-# A comma and then one field: the text within quotes, which the line's end may cut short, or else up to the next comma.
-_FIELD = r',"?((?<=")(?:[^"]++|"")*+|(?<=,)[^,]*+)"?(?=,|\z)'
 
+def parse_lines(lines: DataFrame, field_count: int) -> DataFrame:
+    """Split numbered lines: a file's first into its ``header``, and the others, unless empty, into their ``fields``.
 
-def read_text(
-    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str, skip_names_with: Sequence[str] = ()
-) -> DataFrame:
-    """Each line, with its split, of the files whose names match a glob pattern and hold none of the skipped words."""
-    text, url_name = reader.text(folder, pathGlobFilter=pattern), F.col("_metadata.file_name")
-    for word in skip_names_with:
-        text = text.where(~url_name.contains(word))
-    return text.select(url_name.alias("url_name"), F.col("_metadata.file_block_start").alias("split_start"), "value")
+    Those others are marked ``is_data``, and ``malformed`` if they have another number of fields; ``fields`` and
+    ``malformed`` are null for the rest. An empty field is null. Only malformed lines keep their ``line_text``.
+    """
+    return _with_headers_apart(_split(spread(lines, "line_id"), field_count))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn the result of ``read_text`` into ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
+def parse_text(text: DataFrame, field_count: int, wanted: Column | None = None, ids_after: int = 0) -> DataFrame:
+    """Like ``parse_lines`` for the result of ``read_text``, adding ``line_id``, ``file_name`` and ``line_no``.
 
-    Every split of a file numbers its own lines, and only the splits' sizes are brought together to turn
-    those into line numbers.
+    The text is read and stored once. Every split of a file numbers its own lines, and only the splits' sizes are
+    brought together to turn those into line numbers. ``wanted`` chooses files by ``file_name`` and ``header_fields``.
     """
     split = ["url_name", "split_start"]
-    lines = checkpoint(text.withColumn("line_id", F.monotonically_increasing_id()))
-    sizes = group_aggregate(lines, split, size=F.count("*"), first_id=F.min("line_id"))
-    lines_before = total_before("size", Window.partitionBy("url_name").orderBy("split_start"))
-    # Names come percent-encoded, but a plus sign in them is not an encoded space.
-    file_name = F.url_decode(F.replace("url_name", F.lit("+"), F.lit("%2B")))
-    shifts = sizes.select(*split, file_name.alias("file_name"), (lines_before + 1 - F.col("first_id")).alias("shift"))
-    return join_lookup(lines, shifts, split).select(
-        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
+    placed = spread(text.withColumn("place", F.monotonically_increasing_id()), "place")
+    lines = scratch_table(_split(placed, field_count))
+    first_width = F.min_by(F.zeroifnull("width"), "place")
+    sizes = group_aggregate(lines, split, size=F.count("*"), first=F.min("place"), first_width=first_width)
+
+    in_file = Window.partitionBy("url_name").orderBy("split_start")
+    shifts = sizes.select(
+        *split,
+        # Names come percent-encoded, but a plus sign in them is not an encoded space.
+        F.url_decode(F.replace("url_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.first("first_width").over(in_file).alias("header_fields"),
+        (total_before("size", in_file) + 1 - F.col("first")).alias("to_no"),
+        (total_before("size", Window.orderBy(*split)) + ids_after + 1 - F.col("first")).alias("to_id"),
     )
-
-
-def is_data_line() -> Column:
-    """Whether a line is neither a header nor null nor empty."""
-    return (F.col("line_no") != _HEADER_LINE) & (F.col("line_text") != "")
-
-
-def parse_lines(lines: DataFrame, field_count: int) -> DataFrame:
-    """Split the data lines into the array ``fields``, and mark as ``malformed`` those with another number of them.
-
-    Both are null for other lines. An empty field is null. Only malformed lines keep their ``line_text``.
-    """
-    names = [f"field_{no}" for no in range(field_count)]
-    schema = ", ".join(f"{name} string" for name in [*names, "unsplit"])
-    by_spark = F.from_csv("line_text", schema, _DIALECT | {"columnNameOfCorruptRecord": "unsplit"})
-    tried = spread(lines, "line_id").withColumn("record", F.when(_is_ordinary_line(), by_spark))
-
-    succeeded = F.isnotnull("record") & F.isnull("record.unsplit")
-    fields = F.when(succeeded, F.array(*[f"record.{name}" for name in names])).otherwise(_exact_fields())
-    malformed = F.array_size("fields") != field_count
-    split = tried.withColumn("fields", F.when(is_data_line(), fields)).drop("record")
-    return split.withColumns({"malformed": malformed, "line_text": F.when(malformed, F.col("line_text"))})
+    numbered = join_lookup(lines, shifts if wanted is None else shifts.where(wanted), split).withColumns(
+        {"line_id": F.col("place") + F.col("to_id"), "line_no": F.col("place") + F.col("to_no")}
+    )
+    return _with_headers_apart(numbered.drop(*split, "place", "header_fields", "to_no", "to_id"))
 
 
 def named_fields(columns: Sequence[str]) -> list[Column]:
@@ -83,21 +76,27 @@ def named_fields(columns: Sequence[str]) -> list[Column]:
     return [F.get("fields", no).alias(name) for no, name in enumerate(columns)]
 
 
-def _is_ordinary_line() -> Column:
-    """Whether Spark's own parser can be trusted with a line.
-
-    It drops a leading byte order mark and all that follows U+FFFF, takes a final opening quote for text,
-    and fails the whole job on a line with too many thousand fields.
-    """
-    line = F.col("line_text")
-    misread = line.startswith("\ufeff") | line.contains("\uffff") | line.endswith(',"') | (line == '"')
-    return (F.octet_length(line) <= _MAX_ORDINARY_BYTES) & ~misread
+def _split(lines: DataFrame, field_count: int) -> DataFrame:
+    """One pattern splits every line. Spark's own parser drops some characters, and fails on very many fields."""
 
+    def value(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.rlike(_QUOTED_FIELD)
+        unquoted = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '"', '""'), None).when(is_quoted, unquoted).otherwise(field)
 
-def _exact_fields() -> Column:
-    """The fields of any line, at about half the speed of Spark's parser."""
+    filled, malformed = F.coalesce(F.col("line_text") != "", F.lit(False)), F.col("width") != field_count
     written = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_FIELD), 1)
-    return F.transform(written, lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"'))))
+    split = lines.withColumns({"filled": filled, "fields": F.when(filled, F.transform(written, value))})
+    measured = split.withColumn("width", F.array_size("fields"))
+    return measured.withColumns({"malformed": malformed, "line_text": F.when(malformed, F.col("line_text"))})
+
+
+def _with_headers_apart(split: DataFrame) -> DataFrame:
+    is_header = F.col("line_no") == _HEADER_LINE
+    is_data = F.col("filled") & ~is_header
+    data = {name: F.when(is_data, F.col(name)) for name in ("fields", "malformed", "line_text")}
+    marked = split.withColumns({"is_data": is_data, "header": F.when(is_header, F.col("fields")), **data})
+    return marked.drop("filled", "width")
 
 
 def csv_error_budget(parsed: DataFrame, max_errors: int = MAX_ERRORS_PER_FILE) -> DataFrame:
@@ -131,44 +130,30 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("malformed").select("line_id", "file_name", "line_no", "line_text")
 
 
-def csv_infer_schema(lines: DataFrame, field_count: int) -> DataFrame:
-    """Name and type each field of each file from its header and all its well-formed lines.
-
-    A field is ``empty`` without values, ``text`` if any value is no number, ``fractional`` if any has a point,
-    and otherwise ``integer``.
-    """
-    place, value = ["file_name", "index"], F.col("value")
+def csv_infer_schema(parsed: DataFrame) -> DataFrame:
+    """Name and type each field of each file from its header and all its well-formed lines."""
+    place = ["file_name", "index"]
     well_formed_fields = F.posexplode(F.when(~F.col("malformed"), F.col("fields"))).alias("index", "value")
-    counts = group_aggregate(
-        parse_lines(lines, field_count).select("file_name", well_formed_fields),
-        place,
-        filled_values=F.count_if(F.trim(value) != ""),
-        numeric_values=F.count_if(is_number(value)),
-        has_point=F.bool_or(value.contains(".")),
-    )
+    counts = value_kinds(parsed.select("file_name", well_formed_fields), place)
 
-    first_lines = lines.where(F.col("line_no") == _HEADER_LINE)
-    headers = group_aggregate(first_lines, ["file_name"], line_text=F.min_by("line_text", "line_id"))
-    names = headers.select("file_name", F.posexplode(_exact_fields()).alias("index", "column_name"))
-
-    inferred_type = classify(
-        [
-            (F.col("filled_values") == 0, "empty"),
-            (F.col("numeric_values") < F.col("filled_values"), "text"),
-            (F.col("has_point"), "fractional"),
-        ],
-        default="integer",
-    )
+    first_lines = parsed.where(F.col("line_no") == _HEADER_LINE)
+    headers = group_aggregate(first_lines, ["file_name"], header=F.min_by("header", "line_id"))
+    names = headers.select("file_name", F.posexplode("header").alias("index", "column_name"))
     return counts.join(names, place, "left").select(
         "file_name",
         (F.col("index") + 1).alias("field_no"),
         "column_name",
         "filled_values",
         "numeric_values",
-        inferred_type.alias("inferred_type"),
+        inferred_type(),
     )
 
 
+def read_by_header(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """CSV files of any one layout as text, under the names of their header."""
+    return spark.read.csv(path, header=True, quote='"', escape='"', pathGlobFilter=pattern, enforceSchema=False)
+
+
 def csv_infer(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files for a quick look, with the names of their header and the types that Spark infers."""
-    return spark.read.options(**_DIALECT).csv(path, header=True, inferSchema=True)
+    """Read CSV files for a quick look, with the names of their header and the types that all their values allow."""
+    return with_inferred_types(read_by_header(spark, path))

@@ -1,20 +1,26 @@
 """Finding the scheme's tables in a data folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from almoner.functions.columns import constant
+from almoner.functions.predicates import any_of, is_label, mentions
 from almoner.model.spec import Table
 from almoner.model.tables import BENEFICIARIES, FILE_LINES_SCHEMA, LOAD_ORDER, REGISTER_SCHEMA, UPDATES_SCHEMA
-from almoner.sources import csv
-from almoner.sources.scratch import checkpoint
-from almoner.sources.storage import Location, finished_at, finished_folders
-from almoner.sources.warehouse import CORE, RAW
+from almoner.sources import clustered, csv
+from almoner.sources.scratch import scratch_table
+from almoner.sources.storage import Location, finished_folders
+from almoner.sources.warehouse import CORE, RAW, Warehouse
 
 REGISTER = "beneficiary_register"
 UPDATES = "beneficiary_updates"
 FILE_LINES = "beneficiary_file_lines"
+# Followed by a table's name in the raw layer, this setting holds a glob pattern for that table's files.
+FILES_SETTING = "spark.almoner.files."
 
 
 @dataclass(frozen=True)
@@ -22,7 +28,8 @@ class Inputs:
     """The tables of one data folder, read with their declared schemas.
 
     The folder may hold Parquet tables named ``<table>.parquet``, a warehouse that this library built, or a delivery
-    of CSV files. A CSV file belongs to the dimension whose name it carries, and otherwise holds applicants.
+    of CSV files. Unless a setting names a table's files, a CSV file holds applicants if its header has their number
+    of fields or its name holds no dimension's, and otherwise belongs to that dimension. Case does not matter.
     """
 
     spark: SparkSession
@@ -32,37 +39,72 @@ class Inputs:
         """The rows of a delivered table as text. Files give the rows that staging them would."""
         if path := self.staged_path(table):
             return self.spark.read.schema(table.staged_schema).parquet(path)
-        parsed = checkpoint(csv.parse_lines(self.file_lines(table), len(table.fields)))
+        parsed = self.parsed_lines(table, stored=True)
         return csv.csv_stage(parsed, table.columns, csv.refused_files(parsed)).select(table.columns)
 
+    def loadable(self, table: Table) -> DataFrame:
+        """The staged rows for a load. A table that lacks a column is refused, since that would pass for blanks."""
+        if path := self.staged_path(table):
+            delivered = {name.lower() for name in self.as_delivered(table).columns}
+            if missing := [name for name in table.columns if name not in delivered]:
+                raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
+        return self.staged(table)
+
+    def as_delivered(self, table: Table) -> DataFrame:
+        """A delivered table with its own columns, whatever is declared for it."""
+        if path := self.staged_path(table):
+            return self.spark.read.parquet(path).drop("line_id", "file_name")
+        return csv.read_by_header(self.spark, self.folder, self._csv_pattern(table))
+
+    def column_count(self, table: Table) -> int:
+        """The columns that a staged table has. Of files, only lines with the declared number are staged."""
+        return len(self.as_delivered(table).columns if self.staged_path(table) else table.columns)
+
     def delivery(self) -> dict[Table, DataFrame]:
         """All four delivered tables as text."""
         return {table: self.staged(table) for table in LOAD_ORDER}
 
-    def file_lines(self, table: Table = BENEFICIARIES) -> DataFrame:
-        """The numbered lines of a table's delivered files."""
+    def parsed_lines(self, table: Table = BENEFICIARIES, stored: bool = False) -> DataFrame:
+        """The numbered and split lines of a table's delivered files; ``stored`` if they are to be read often."""
         if path := self.lines_path(table):
-            return self.spark.read.schema(FILE_LINES_SCHEMA).parquet(path)
+            parsed = csv.parse_lines(self.spark.read.schema(FILE_LINES_SCHEMA).parquet(path), len(table.fields))
+            return scratch_table(parsed) if stored else parsed
         if not self.has_files(table):
             raise FileNotFoundError(f"{self.folder} holds no delivery of {table.raw_name}.")
-        return csv.number_lines(self.csv_text(self.spark.read, table))
+        return self.parse_text(self.csv_text(self.spark.read, table), table)
 
     def csv_text(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
-        """The text of a table's CSV files, as it stands or as a stream."""
-        other_names = [other.raw_name for other in LOAD_ORDER if other not in (table, BENEFICIARIES)]
-        return csv.read_text(reader, self.folder, _csv_pattern(table), skip_names_with=other_names)
+        """The text of the CSV files that may be a table's by their names, as it stands or as a stream."""
+        return csv.read_text(reader, self.folder, self._csv_pattern(table))
+
+    def parse_text(self, text: DataFrame, table: Table, ids_after: int = 0) -> DataFrame:
+        """The numbered and split lines of those files in a ``csv_text`` that are the table's."""
+        names = [dimension.raw_name for dimension in LOAD_ORDER if dimension is not BENEFICIARIES]
+        is_dimension = any_of(mentions("file_name", name) for name in names)
+        is_dimension &= F.col("header_fields") != len(BENEFICIARIES.fields)
+        wanted = None if self._named_files(table) else is_dimension == (table is not BENEFICIARIES)
+        return csv.parse_text(text, len(table.fields), wanted, ids_after)
+
+    def unread_files(self, parsed: DataFrame, table: Table) -> DataFrame:
+        """The ``file_name`` of all in a folder of CSV files that gave none of a table's lines, for whatever cause."""
+        names = [] if self.lines_path(table) else Location(self.spark, self.folder).names()
+        listed = self.spark.tvf.explode(constant(names, "array<string>")).toDF("file_name")
+        return listed.join(parsed.select("file_name").distinct(), "file_name", "left_anti") if names else listed
 
     def loaded(self, dimension: Table) -> DataFrame | None:
         """A dimension as a load stored it, if the folder is a warehouse that has it."""
         paths = self._finished_core_tables(dimension.core_name)
         return self.spark.read.parquet(*paths) if paths else None
 
-    def register(self) -> DataFrame:
-        """The typed fact table, with one row per applicant."""
+    def register(self, statuses: Sequence[str] = (), districts: Sequence[str] = ()) -> DataFrame:
+        """The typed fact table, with one row per applicant; or those of some statuses and districts, ignoring case.
+
+        Of a clustered register, only the files and row groups that can hold those are read.
+        """
         path = self.register_path()
         if path is None:
             raise FileNotFoundError(f"{self.folder} holds neither {REGISTER}.parquet nor a loaded warehouse.")
-        return self.spark.read.schema(REGISTER_SCHEMA).parquet(path)
+        return read_register(self.spark, path, statuses, districts)
 
     def updates(self) -> DataFrame:
         """The feed of changes to the register's status columns."""
@@ -70,7 +112,7 @@ class Inputs:
 
     def has_files(self, table: Table) -> bool:
         """Whether the folder holds a table's delivered files, as they are or as a table of their lines."""
-        csv_files = Location(self.spark, f"{self.folder}/{_csv_pattern(table)}")
+        csv_files = Location(self.spark, f"{self.folder}/{self._csv_pattern(table)}")
         return bool(self.lines_path(table)) or csv_files.has_matches()
 
     def staged_path(self, table: Table) -> str | None:
@@ -82,11 +124,22 @@ class Inputs:
         return self._first_existing(f"{FILE_LINES}.parquet") if table is BENEFICIARIES else None
 
     def register_path(self) -> str | None:
-        """Where the register lies, if anywhere. In a warehouse, where the last load, merge or update put it."""
+        """Where the register lies, if anywhere. In a warehouse, where its log says that the last job put it."""
         if path := self._first_existing(f"{REGISTER}.parquet"):
             return path
+        warehouse = Warehouse(self.spark, self.folder)
+        if entry := warehouse.current_register():
+            return warehouse.path(CORE, entry["table"])
         stored = self._finished_core_tables(BENEFICIARIES.core_name, f"{REGISTER}/version-*")
-        return max(stored, key=lambda path: (finished_at(self.spark, path), path), default=None)
+        return stored[-1] if stored else None
+
+    def _named_files(self, table: Table) -> str | None:
+        return self.spark.conf.get(FILES_SETTING + table.raw_name, None)
+
+    def _csv_pattern(self, table: Table) -> str:
+        pattern = "*.csv" if table is BENEFICIARIES else f"*{table.raw_name}*.csv"
+        in_any_case = "".join(f"[{sign}{sign.upper()}]" if sign.isalpha() else sign for sign in pattern)
+        return self._named_files(table) or in_any_case
 
     def _first_existing(self, *names: str) -> str | None:
         paths = (f"{self.folder}/{name}" for name in names)
@@ -96,5 +149,14 @@ class Inputs:
         return [path for name in patterns for path in finished_folders(self.spark, f"{self.folder}/{CORE}/{name}")]
 
 
-def _csv_pattern(table: Table) -> str:
-    return "*.csv" if table is BENEFICIARIES else f"*{table.raw_name}*.csv"
+def read_register(
+    spark: SparkSession, path: str, statuses: Sequence[str] = (), districts: Sequence[str] = ()
+) -> DataFrame:
+    """The register at a path, or its rows of some statuses and districts."""
+    if path.endswith(f"/{CORE}/{clustered.CLUSTERED}"):
+        keyed = spark.read.schema(f"{REGISTER_SCHEMA}, {clustered.KEYS_SCHEMA}").parquet(path)
+        return clustered.selected(keyed, statuses, districts)
+    register = spark.read.schema(REGISTER_SCHEMA).parquet(path)
+    for column, labels in (("application_status", statuses), ("district", districts)):
+        register = register.where(is_label(column, *labels)) if labels else register
+    return register

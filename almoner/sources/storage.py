@@ -43,8 +43,20 @@ class Location:
         finally:
             stream.close()
 
-    def modified_at(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The names of the files and folders in a folder, hidden ones too."""
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+
+    def move_to(self, path: str) -> None:
+        """Give it another path on the same file system, at which nothing lies yet."""
+        target = Location(self._spark, path)
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self._path.toString()} to {path}.")
 
     def is_same_as(self, path: str) -> bool:
         """Whether another path, however it is written, names this place."""
@@ -66,8 +78,3 @@ class Location:
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern whose write ran to its end, sorted."""
     return [marker.removesuffix(_MARKER) for marker in Location(spark, pattern + _MARKER).matches()]
-
-
-def finished_at(spark: SparkSession, folder: str) -> int:
-    """When the write of a folder ended, in milliseconds since 1970."""
-    return Location(spark, folder + _MARKER).modified_at()

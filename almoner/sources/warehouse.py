@@ -2,6 +2,8 @@
 
 import json
 import logging
+import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
@@ -19,9 +21,12 @@ QUARANTINE = "quarantine"
 MODELS = "models"
 LIVE = "live"
 STREAM_STATE = "stream_state"
+INCOMING = "incoming"
+REPLACED = "replaced"
 
-# Whatever the session prefers, a table is replaced whole, and a marker tells a finished write from a stopped one.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_REGISTER_LOG = "register_log"
+# Whatever the session prefers, a marker tells a finished write from a stopped one.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _log = logging.getLogger(__name__)
 
@@ -39,19 +44,47 @@ class Warehouse:
 
     def read_table(self, layer: str, name: str) -> DataFrame:
         """A stored table."""
-        return self.spark.read.parquet(self.path(layer, name))
+        return self._read_path(self.path(layer, name))
+
+    def read_layer(self, layer: str) -> dict[str, DataFrame]:
+        """The complete tables of a layer by name. Of a table with versions, it is the newest."""
+        plain, versions = (finished_folders(self.spark, self.path(layer, pattern)) for pattern in ("*", "*/version-*"))
+        paths = {path.split("/")[-1]: path for path in plain} | {path.split("/")[-2]: path for path in versions}
+        return dict(zip(paths, map_concurrently(self.spark, self._read_path, paths.values()), strict=True))
+
+    def _read_path(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
 
     def write_table(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a table in place of any earlier one, and return the stored copy."""
-        path = self.path(layer, name)
-        df.write.partitionBy(*partition_by).mode("overwrite").options(**_WRITE_OPTIONS).parquet(path)
-        _log.info("Wrote %s", path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        """Store a table and return the stored copy.
+
+        An earlier table of that name stays in place until the new one is complete, and then moves to ``replaced/``.
+        """
+        return self._prepare(df, layer, name, partition_by)()
 
     def write_tables(self, builders: Mapping[str, Callable[[], DataFrame]], layer: str) -> dict[str, DataFrame]:
-        """Build and store several tables at the same time, each under its name, and return the stored copies."""
-        copies = map_concurrently(self.spark, lambda name: self.write_table(builders[name](), layer, name), builders)
-        return dict(zip(builders, copies, strict=True))
+        """Build and store several tables at the same time. None replaces an earlier one before all are complete."""
+        switches = map_concurrently(self.spark, lambda name: self._prepare(builders[name](), layer, name), builders)
+        return {name: switch() for name, switch in zip(builders, switches, strict=True)}
+
+    def _prepare(
+        self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()
+    ) -> Callable[[], DataFrame]:
+        """Write a table where it disturbs nothing, and return the step that puts it in its place."""
+        path, run = self.path(layer, name), f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        earlier = Location(self.spark, path)
+        written = self.path(INCOMING, run) if earlier.exists() else path
+        df.write.partitionBy(*partition_by).options(**_WRITE_OPTIONS).parquet(written)
+
+        def switch() -> DataFrame:
+            if written != path:
+                earlier.move_to(self.path(REPLACED, f"{layer}/{name}/{run}"))
+                Location(self.spark, written).move_to(path)
+                self.spark.catalog.refreshByPath(path)
+            _log.info("Wrote %s", path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
+        return switch
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Add rows to a log."""
@@ -66,9 +99,13 @@ class Warehouse:
         batches = finished_folders(self.spark, self.path(layer, f"{name}/batch_id=*"))
         return self.spark.read.schema(schema).parquet(*batches)
 
+    def next_version(self, layer: str, name: str) -> str:
+        """The name under which the next version of a table goes beside the earlier ones."""
+        return f"{name}/version-{self._latest_version(layer, name) + 1:06d}"
+
     def write_version(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Store the next version of a table beside the earlier ones. It counts only once it is complete."""
-        return self.write_table(df, layer, f"{name}/version-{self._latest_version(layer, name) + 1:06d}")
+        """Store the next version of a table. It counts only once it is complete."""
+        return self.write_table(df, layer, self.next_version(layer, name))
 
     def read_version(self, layer: str, name: str) -> DataFrame:
         """The newest complete version of a table."""
@@ -78,6 +115,21 @@ class Warehouse:
         versions = finished_folders(self.spark, self.path(layer, f"{name}/version-*"))
         return max((int(folder.rpartition("-")[2]) for folder in versions), default=0)
 
+    def current_register(self) -> dict[str, str] | None:
+        """The last entry of the register's log: the core ``table`` that reports read, and how it came about."""
+        entries = self._register_log()
+        return json.loads(Location(self.spark, entries[-1]).read_text()) if entries else None
+
+    def publish_register(self, table: str, **origin: str) -> None:
+        """Make a complete core table the register that reports read, in one step."""
+        last_no = max((int(path.rpartition("/")[2].removesuffix(".json")) for path in self._register_log()), default=0)
+        entry = Location(self.spark, self.path(INCOMING, uuid.uuid4().hex))
+        entry.write_text(json.dumps({"table": table, **origin}) + "\n")
+        entry.move_to(self.path(_REGISTER_LOG, f"{last_no + 1:09d}.json"))
+
+    def _register_log(self) -> list[str]:
+        return Location(self.spark, self.path(_REGISTER_LOG, "*.json")).matches()
+
     def report(self, name: str, **figures: Any) -> None:
         """Log a job's closing figures and keep them in ``run_reports/<name>.json``."""
         content = json.dumps(figures, ensure_ascii=False, default=str)

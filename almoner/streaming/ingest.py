@@ -13,13 +13,14 @@ from almoner.plans.star import read_districts
 from almoner.session import run_concurrently
 from almoner.sources import csv
 from almoner.sources.inputs import FILE_LINES, Inputs
-from almoner.sources.scratch import checkpoint, temporary_checkpoints
+from almoner.sources.scratch import scratch_table, temporary_checkpoints
 from almoner.sources.warehouse import LIVE, QUARANTINE, Warehouse
 from almoner.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 INGESTED = "ingested_applicants"
 LOADED, MALFORMED, UNKNOWN_DISTRICT, INVALID = "loaded", "malformed", "unknown_district", "invalid"
 
+_IDS_PER_BATCH = 10**11
 _LINE_COLUMNS = ("line_id", "file_name", "line_no", "outcome")
 _OUTCOME_SCHEMA = "line_id bigint, file_name string, outcome string, beneficiary_id string"
 
@@ -30,7 +31,7 @@ def stream_file_ingest(
     """Parse, clean and validate each arriving line, store it exactly once, and return every line's outcome.
 
     Valid rows are added to a typed table and all others to a quarantine. Unique keys are left to a later merge.
-    The lines come from the folder's table of lines or else from its CSV files, where a line's id is unique per file.
+    The lines come from the folder's table of lines or else from its CSV files, whose lines get ids by batch.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     districts = as_lookup(read_districts(inputs).select("district")).frame
@@ -42,8 +43,11 @@ def stream_file_ingest(
 
     @temporary_checkpoints()
     def store(batch: DataFrame, batch_id: int) -> None:
-        lines = csv.number_lines(batch) if from_csv else batch
-        judged = checkpoint(screen_lines(lines, districts)).withColumn("outcome", _outcome())
+        if from_csv:
+            parsed = inputs.parse_text(batch, BENEFICIARIES, ids_after=batch_id * _IDS_PER_BATCH)
+        else:
+            parsed = csv.parse_lines(batch, len(BENEFICIARIES.fields))
+        judged = scratch_table(screen_lines(parsed, districts).withColumn("outcome", _outcome()), ["outcome"])
         run_concurrently(
             spark,
             lambda: warehouse.append_batch(loading.kept_applicants(judged, *_LINE_COLUMNS), LIVE, INGESTED, batch_id),
@@ -55,10 +59,10 @@ def stream_file_ingest(
     return loaded.unionByName(refused)
 
 
-def screen_lines(lines: DataFrame, districts: DataFrame) -> DataFrame:
+def screen_lines(parsed: DataFrame, districts: DataFrame) -> DataFrame:
     """Each data line with the ``reasons`` against loading it, if there are any."""
-    parsed = csv.parse_lines(lines.where(csv.is_data_line()), len(BENEFICIARIES.fields))
-    packed = parsed.withColumn("staged", F.struct(*csv.named_fields(BENEFICIARIES.columns))).drop("fields")
+    staged = F.struct(*csv.named_fields(BENEFICIARIES.columns))
+    packed = parsed.where("is_data").withColumn("staged", staged).drop("fields", "header")
     screened = loading.screen_applicant_rows(packed, districts)
     return screened.withColumn("reasons", F.when(F.col("malformed"), "wrong_field_count").otherwise(F.col("reasons")))
 

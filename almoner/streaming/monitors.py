@@ -75,14 +75,14 @@ def stream_quality_monitor(
 
 
 def latest_status_table(warehouse: Warehouse) -> RunningTable:
-    """Each person's latest update that reports a status. The table is large, so few batches rewrite it."""
+    """Each person's latest update that reports a status."""
 
     def keep_latest(statuses: DataFrame) -> DataFrame:
         update = F.struct("changed_at", "update_id", "application_status", REASON)
         latest = group_aggregate(statuses, ["beneficiary_id"], update=F.max(update))
         return latest.select("beneficiary_id", "update.*").select(statuses.columns)
 
-    return RunningTable(warehouse, "latest_status", keep_latest, max_parts=16)
+    return RunningTable(warehouse, "latest_status", keep_latest)
 
 
 def stream_latest_status(

@@ -21,6 +21,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark would ignore a file that is dated over a week before the newest, as a late one that was moved in can be.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,8 +39,8 @@ class Pace:
     max_batch_bytes: int = 64 * 1024**3
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that keeps to the batch size."""
-        return spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
+        """A stream reader that keeps to the batch size and takes files of any age."""
+        return spark.readStream.options(maxBytesPerTrigger=self.max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
 
 
 CATCH_UP = Pace()

@@ -10,7 +10,8 @@ from almoner.streaming.runner import Pace, run_stream
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _MERGED_CHANGES = "snapshot", "changes", "merged"
+_CHANGED_SHARE_PER_SNAPSHOT = 0.5
 
 
 class RunningTable:
@@ -20,11 +21,11 @@ class RunningTable:
     results must be the same as applying it once to all their inputs.
 
     A batch stores only its own combined rows, in a folder that bears its id. When more than ``max_parts`` folders
-    would have to be read, it folds them into a new snapshot instead. A small table is best kept as one snapshot,
-    and a large one with enough parts that few batches rewrite it.
+    would have to be read, it merges them instead: into a new snapshot once the changes are half as large as the old
+    one, and until then only with each other. So the table is rewritten no more often than its changes pay for.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, combine: Combine, max_parts: int = 1):
+    def __init__(self, warehouse: Warehouse, name: str, combine: Combine, max_parts: int = 16):
         self._warehouse = warehouse
         self._name = name
         self._path = warehouse.path(LIVE, name)
@@ -44,10 +45,13 @@ class RunningTable:
         prefix, changes = f"{batch_id:012d}", self._combine(rows)
         earlier = self._parts(before=prefix)
         if len(earlier) < self._max_parts:
-            self._write(changes, f"{prefix}-{_CHANGES}")
-        else:
-            self._write(self._combine(changes.unionByName(self._read(earlier))), f"{prefix}-{_SNAPSHOT}")
-            self._remove_own_parts(before=earlier[0])
+            self._write(changes, f"{prefix}-{_CHANGES if earlier else _SNAPSHOT}")
+            return
+        oldest, *later = (Location(self._warehouse.spark, f"{self._path}/{part}").size() for part in earlier)
+        keeps_snapshot = later and sum(later) < _CHANGED_SHARE_PER_SNAPSHOT * oldest
+        merged, kind = (earlier[1:], _MERGED_CHANGES) if keeps_snapshot else (earlier, _SNAPSHOT)
+        self._write(self._combine(changes.unionByName(self._read(merged))), f"{prefix}-{kind}")
+        self._remove_own_parts(but={*earlier, f"{prefix}-{kind}"})
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch. It can be read while the stream runs."""
@@ -62,7 +66,8 @@ class RunningTable:
         for folder in finished_folders(self._warehouse.spark, f"{self._path}/*"):
             name = folder.rpartition("/")[2]
             if before is None or name < before:
-                parts = [name] if name.endswith(_SNAPSHOT) else [*parts, name]
+                still_needed = {_SNAPSHOT: [], _MERGED_CHANGES: parts[:1], _CHANGES: parts}
+                parts = [*still_needed[name.partition("-")[2]], name]
         return parts
 
     def _read(self, parts: list[str]) -> DataFrame:
@@ -72,8 +77,8 @@ class RunningTable:
         self._warehouse.write_table(rows, LIVE, f"{self._name}/{part}")
         self._written.add(part)
 
-    def _remove_own_parts(self, before: str) -> None:
+    def _remove_own_parts(self, but: set[str]) -> None:
         """Clear what this run wrote and no longer needs. The parts just folded stay, for a replay and for readers."""
-        for part in [name for name in self._written if name < before]:
+        for part in self._written - but:
             Location(self._warehouse.spark, f"{self._path}/{part}").remove()
             self._written.remove(part)

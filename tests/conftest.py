@@ -31,12 +31,17 @@ def shuffling(spark):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +52,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(made_up.SCHEMAS, ()))
+
+
+def _sample_dir(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)

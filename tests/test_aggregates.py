@@ -28,3 +28,9 @@ def test_entries_of_a_frequency_table_are_filtered_after_the_count(spark):
     plan = physical_plan(counts)
     assert plan.rindex("Filter") < plan.index("HashAggregate")
     assert tuples(counts) == [(2, 3)]
+
+
+def test_a_cross_table_takes_very_many_labels(spark):
+    rows = spark.range(100_000).selectExpr("string(id % 2) AS row", "string(id) AS col")
+    cells = crosstab_cells(frequencies(rows, "row", "col"), "row", "col", "n")
+    assert tuples(cells.groupBy("n").count()) == [(0, 100_000), (1, 100_000)]

@@ -3,6 +3,8 @@
 import csv as python_csv
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from almoner.sources import csv
 from tests import made_up
 from tests.comparing import tuples
@@ -51,6 +53,16 @@ def test_unusual_characters_and_huge_lines_are_kept_whole(spark):
     assert [fields for _, fields in found] == [*rows, stray_quotes.split(",")]
 
 
+def test_lengthening_one_field_changes_no_other(spark):
+    tails = ["".join(signs) for length in range(1, 7) for signs in product('a",', repeat=length)]
+    firsts = {"f": "x", "g": "x" * 25_000}
+    files = {name: ["header", *[f"{first},{tail}" for tail in tails]] for name, first in firsts.items()}
+    found = tuples(parse(spark, files), "file_name", "line_no", "malformed", F.slice("fields", 2, 9))
+    short, long = ([row[1:] for row in found if row[0] == name] for name in files)
+    assert short == long
+    assert short[tails.index('a""a') + 1][2] == ['a""a']
+
+
 def test_a_file_is_refused_from_its_101st_malformed_line(spark):
     parsed = parse(
         spark,
@@ -78,17 +90,18 @@ def test_lines_are_numbered_across_the_splits_of_a_file(shuffling, tmp_path):
         (tmp_path / name).write_bytes(line_end.join(lines).encode("utf-8-sig"))
     (tmp_path / "notes.csv").write_text("skipped")
 
-    lines = csv.number_lines(csv.read_text(shuffling.read, str(tmp_path), "*.csv", skip_names_with=["notes"]))
+    text = csv.read_text(shuffling.read, str(tmp_path), "*.csv")
+    lines = csv.parse_text(text, 1, wanted=F.col("file_name") != "notes.csv")
 
     expected = [(name, no, text) for name, texts in files.items() for no, text in enumerate(texts, 1)]
-    assert tuples(lines, "file_name", "line_no", "line_text") == expected
+    assert tuples(lines, "file_name", "line_no", F.concat_ws("", "header", "fields")) == expected
     assert lines.select("line_id").distinct().count() == len(expected)
 
 
 def test_types_are_inferred_from_all_values_of_each_file(spark):
     files = {"one": ["id,,rate", "1, ,2", "-" + "9" * 30 + ",,2.5", "cut"], "two": ["x,y", "1,2024-07-01,1e3"]}
     lines = made_up.frame(spark, made_up.file_lines(files), "beneficiary_file_lines")
-    assert tuples(csv.csv_infer_schema(lines, 3)) == [
+    assert tuples(csv.csv_infer_schema(csv.parse_lines(lines, 3))) == [
         ("one", 1, "id", 2, 2, "integer"),
         ("one", 2, None, 0, 0, "empty"),
         ("one", 3, "rate", 2, 2, "fractional"),

@@ -2,18 +2,24 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from almoner.jobs import loading, rebuild, staging
+from almoner.jobs import loading, rebuild, reporting, staging
 from almoner.model.tables import BENEFICIARIES
+from almoner.plans.loading import settle
+from almoner.plans.star import screen_delivery
 from almoner.queries.analysis import division_suspension_rank
-from almoner.queries.delivery import staging_counts
+from almoner.queries.delivery import dimension_schema_inference, staging_counts
+from almoner.queries.verification import list_warehouse
 from almoner.session import session_settings
+from almoner.sources.inputs import FILES_SETTING, Inputs
 from almoner.sources.warehouse import AUDIT, CORE, QUARANTINE, Warehouse
 from tests import made_up
-from tests.comparing import tuples
+from tests.comparing import physical_plan, tuples
 from tests.made_up import applicant
 
 
@@ -108,7 +114,8 @@ def test_a_strict_load_skips_unknown_districts_and_aborts_on_anything_else(spark
         ("dim_installment", 2, 0, 2, "aborted", 0),
         ("fact_beneficiaries", 4, 1, 1, "aborted", 0),
     ]
-    assert Warehouse(spark, str(out_dir)).read_table(CORE, "fact_beneficiaries").isEmpty()
+    earlier = Warehouse(spark, str(out_dir)).read_table(CORE, "fact_beneficiaries")
+    assert tuples(earlier, "beneficiary_id") == [("B-1",), ("B-2",)]
     assert run_report(out_dir, "load_fact_beneficiaries")["aborted_for"] == {"check:monthly_benefit_rs": 1}
     assert run_report(out_dir, "load_dim_installment")["aborted_for"] == {"no_parent:fiscal_year": 2}
 
@@ -176,3 +183,85 @@ def test_a_rebuild_repairs_a_stopped_run_and_serves_reports(spark, csv_dir, tmp_
     ]
     assert tuples(division_suspension_rank(spark, str(tmp_path))) == [("upland", 2, 1, 1, 50, 1)]
     assert tuples(rebuild.warehouse_rebuild(spark, f"file://{tmp_path}/", str(tmp_path))) == first
+
+    reporting.verification_run(spark, str(tmp_path), str(tmp_path))
+    assert len(first) == 17
+    assert tuples(Warehouse(spark, str(tmp_path)).read_table("verification", "object_inventory")) == first
+    assert tuples(list_warehouse(spark, str(tmp_path)).drop("column_count")) == [row for row in first if "table" in row]
+
+
+def test_every_applicant_file_is_staged_and_all_that_is_not_read_is_named(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    names = ["a.csv", "B.CSV", "north_district_summary_applicants.csv", "_hidden.csv", "late.txt"]
+    files = {name: applicant(no) for no, name in enumerate(names)} | {"District_Summary.csv": made_up.district()}
+    for name, row in files.items():
+        (folder / name).write_text(f"{','.join(row)}\n{made_up.csv_line(row)}\n", encoding="utf-8")
+
+    staged = staging.stage_beneficiary_files(spark, str(folder), str(tmp_path))
+
+    assert tuples(staged, "beneficiary_id", "file_name") == [(f"B-{no}", names[no]) for no in range(3)]
+    unread = Warehouse(spark, str(tmp_path)).read_table(QUARANTINE, "beneficiaries_unread_files")
+    assert tuples(unread) == [("District_Summary.csv",), ("_hidden.csv",), ("late.txt",)]
+    assert run_report(tmp_path, "stage_beneficiaries")["unread_files"] == 3
+    with session_settings(spark, {FILES_SETTING + BENEFICIARIES.raw_name: "*.txt"}):
+        assert tuples(staging.stage_beneficiary_files(spark, str(folder)), "file_name") == [("late.txt",)]
+
+
+def test_a_table_that_lacks_columns_says_so_and_does_not_load(spark, tmp_path):
+    data_dir = made_up.write_delivery(tmp_path)
+    rows = made_up.arrow_table([applicant(1)], BENEFICIARIES.staged_schema)
+    pq.write_table(rows.drop_columns(["fraud_type_detected", "grievance_type"]), tmp_path / "raw_beneficiaries.parquet")
+
+    assert dict(tuples(staging_counts(spark, data_dir), "table_name", "column_count"))["raw_beneficiaries"] == 35
+    with pytest.raises(ValueError, match="lacks the columns fraud_type_detected, grievance_type"):
+        loading.load_beneficiaries(spark, data_dir)
+
+
+def test_the_types_of_dimension_files_are_inferred_under_their_own_headers(spark, csv_dir):
+    budgets = dimension_schema_inference(spark, csv_dir).where("table_name = 'raw_budgets' AND field_no <= 3")
+    assert tuples(budgets.drop("table_name")) == [
+        (1, "fiscal_year", 0, 1, 0, "text"),
+        (2, "budget_allocated_cr_rs", 0, 1, 1, "integer"),
+        (3, "actual_spent_cr_rs", 0, 1, 1, "fractional"),
+    ]
+
+
+def test_screened_rows_take_little_space_and_the_quarantine_reads_only_its_own(spark, large_dir):
+    settled = settle(screen_delivery(Inputs(spark, large_dir)))
+    stored = sum(Path(path.removeprefix("file:")).stat().st_size for path in settled.kept.inputFiles())
+    assert stored < 2 * Path(large_dir, "raw_beneficiaries.parquet").stat().st_size
+    assert "PartitionFilters: [isnotnull(verdict" in physical_plan(settled.refused)
+
+
+def test_misspelt_districts_are_repaired_where_one_is_nearest_and_the_rows_are_judged_again(spark, tmp_path):
+    delivery = [
+        applicant(1),
+        applicant(2, district=" NORTHAMM "),
+        applicant(3, district="Sóuthm"),
+        applicant(4, district="Sortham"),
+        applicant(5, district="North"),
+        applicant(6, district="Nort"),
+        applicant(7, district=" "),
+        applicant(8, district="Northm", application_id="A-1"),
+        *[applicant(9, district="Northm")] * 2,
+    ]
+    data_dir = made_up.write_delivery(tmp_path / "in", raw_beneficiaries=delivery)
+
+    outcomes = loading.dropped_row_recovery(spark, data_dir, str(tmp_path))
+
+    assert tuples(outcomes.drop("application_id")) == [
+        ("B-2", "NORTHAMM", "Northam", 1, "recovered"),
+        ("B-3", "Sóuthm", "Southam", 2, "recovered"),
+        ("B-4", "Sortham", None, None, "unmatched"),
+        ("B-5", "North", "Northam", 2, "recovered"),
+        ("B-6", "Nort", None, None, "unmatched"),
+        ("B-7", None, None, None, "unmatched"),
+        ("B-8", "Northm", "Northam", 1, "rejected"),
+        *[("B-9", "Northm", "Northam", 1, "rejected")] * 2,
+    ]
+    warehouse = Warehouse(spark, str(tmp_path))
+    recovered = tuples(warehouse.read_table(loading.RECOVERY, "recovered_rows"), "beneficiary_id", "district")
+    assert recovered == [("B-2", "Northam"), ("B-3", "Southam"), ("B-5", "Northam")]
+    reasons = dict(tuples(warehouse.read_table(QUARANTINE, "unrecovered_rows"), "beneficiary_id", "reasons"))
+    assert (reasons["B-4"], reasons["B-8"]) == (["no_parent:district"], ["repeated:application_id"])

@@ -53,7 +53,29 @@ def test_a_report_reads_only_its_columns_and_only_once(session, small_dir, name,
     plan = final_plan(ENTRY_POINTS[name](session, small_dir))
     (scan,) = scans_of_growing_tables(plan)
     assert set(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])) == columns
-    assert not re.search("NestedLoop|Cartesian|Python", plan)
+    assert not re.search("Python|collect_", plan)
+    # Only the cross table is by its nature a product, of two sets of labels.
+    assert not re.search("Subquery" if name == "eda_fraud_crosstab" else "NestedLoop|Cartesian", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "reader", "scans"), [("analysis_report_export", "register", 4), ("exploration_run", "staged", 6)]
+)
+def test_a_set_of_reports_shares_its_scans(spark, small_dir, monkeypatch, name, reader, scans):
+    read, passes = getattr(Inputs, reader), spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        batches = list(batches)
+        passes.add(min(len(batches), 1))
+        yield from batches
+
+    def counted(inputs, *arguments):
+        rows = read(inputs, *arguments)
+        return rows.coalesce(1).mapInArrow(count_pass, rows.schema) if "beneficiary_id" in rows.columns else rows
+
+    monkeypatch.setattr(Inputs, reader, counted)
+    ENTRY_POINTS[name](spark, small_dir)
+    assert passes.value == scans
 
 
 def test_the_case_search_pushes_its_ranges_into_the_scan(session, small_dir):

@@ -1,5 +1,6 @@
 """Merging, updating and laying out the register. All rows are made up."""
 
+import re
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from almoner.jobs import register as jobs
 from almoner.jobs.loading import load_beneficiaries, load_districts
 from almoner.plans.history import status_history
+from almoner.queries.analysis import bank_transfer_performance
 from almoner.sources.inputs import REGISTER, Inputs
-from almoner.sources.warehouse import CORE, QUARANTINE, Warehouse
+from almoner.sources.warehouse import AUDIT, CORE, QUARANTINE, VIEWS, Warehouse
 from tests import made_up
 from tests.comparing import assert_same_rows, physical_plan, stated_result, tuples
 from tests.made_up import applicant, record, update
@@ -112,3 +114,49 @@ def test_the_clustered_copy_is_whole_and_laid_out_for_filters(spark, awkward_dir
     assert len(active) == register.where("lower(application_status) = 'active'").count()
     runs = [key for key, _ in groupby((row["district"].lower(), row["application_date"]) for row in active)]
     assert runs == sorted(set(runs))
+
+
+def test_statuses_never_share_a_folder_and_reports_read_only_theirs(spark, tmp_path):
+    statuses = ["Active", "ACTIVE", "On hold", "On-hold", "On_hold", "सक्रिय", "निलंबित", "7"]
+    register = [record(no, application_status=status) for no, status in enumerate(statuses)]
+    data_dir, out_dir = made_up.write_tables(tmp_path / "in", beneficiary_register=register), str(tmp_path / "out")
+    for source in (data_dir, out_dir):
+        jobs.clustered_register_write(spark, source, out_dir)
+
+    assert len(list((tmp_path / "out" / CORE / jobs.CLUSTERED).glob("status_key=*"))) == 7
+    assert tuples(Inputs(spark, out_dir).register()) == tuples(Inputs(spark, data_dir).register())
+    assert tuples(Inputs(spark, out_dir).register(["ON-HOLD", "सक्रिय"], ["northam"]), "record_id") == [(3,), (5,)]
+    report = bank_transfer_performance(spark, out_dir)
+    assert re.search(r"PartitionFilters: \[[^\]]*status_key#\d+ = active", physical_plan(report))
+    assert tuples(report, "total_beneficiaries") == [(2,)]
+
+
+def write_changes(folder):
+    feed = [update(1, "B-2", 0, application_status="Gone"), update(2, "B-7", 0)]
+    return made_up.write_delivery(
+        folder, beneficiary_register=[record(1)], raw_beneficiaries=[applicant(2)], beneficiary_updates=feed
+    )
+
+
+def test_no_job_undoes_an_earlier_one_on_the_same_folders(spark, tmp_path):
+    data_dir, out_dir = write_changes(tmp_path / "in"), str(tmp_path / "out")
+    jobs.register_upsert(spark, data_dir, out_dir)
+    next_delivery = made_up.arrow_table([applicant(30)], made_up.SCHEMAS["raw_beneficiaries"])
+    pq.write_table(next_delivery, f"{data_dir}/raw_beneficiaries.parquet/part-000.parquet")
+    jobs.register_upsert(spark, data_dir, out_dir)
+    jobs.apply_status_updates(spark, data_dir, out_dir)
+
+    served = tuples(Inputs(spark, out_dir).register(), "beneficiary_id", "application_status")
+    assert served == [("B-1", "Active"), ("B-2", "Gone"), ("B-30", "Active")]
+
+
+def test_a_refresh_stores_all_layers_and_gives_the_same_result_when_run_again(spark, tmp_path):
+    data_dir, warehouse = write_changes(tmp_path / "in"), Warehouse(spark, str(tmp_path / "out"))
+    for _ in range(2):
+        assert tuples(jobs.warehouse_refresh(spark, data_dir, warehouse.root)) == [
+            ("northam", "active", 1, 0, 0, 1, 0, 0, 3000),
+            ("northam", "gone", 1, 1, 1, 1, 0, 0, 3000),
+        ]
+    assert tuples(warehouse.read_table(QUARANTINE, jobs.UNMATCHED_UPDATES), "update_id") == [(2,)]
+    assert tuples(warehouse.read_table(AUDIT, "dq_results").where("check_id = 1"), "actual_value") == [(2,)]
+    assert tuples(warehouse.read_table(VIEWS, "v_status_breakdown"), "application_status") == [("active",), ("gone",)]

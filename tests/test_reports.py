@@ -189,3 +189,47 @@ def test_quartile_estimates_are_within_one_percent_of_the_ranks(spark, request,
             assert incomes[max(math.floor((p - 0.01) * n) - 1, 0)] <= estimate <= incomes[
                 min(math.ceil((p + 0.01) * n), n - 1)
             ]
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("dq_report", ["check_id"]),
+        ("dq_summary", ["status"]),
+        ("ekyc_gap_subtotals", ["division", "area_type"]),
+        ("underserved_segments", ["active_rate_pct"]),
+        ("application_cohorts", ["month_num"]),
+    ],
+)
+def test_summaries_come_in_reading_order(spark, small_dir, name, columns):
+    report = ENTRY_POINTS[name](spark, small_dir)
+    assert [tuple(row[column] for column in columns) for row in report.collect()] == tuples(report, *columns)
+
+
+def test_the_checks_after_a_load_list_the_largest_status_first(spark, small_dir):
+    lines = [(row.section == "fraud", -row.row_count) for row in delivery.post_load_checks(spark, small_dir).collect()]
+    assert lines == sorted(lines)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_a_later_session_reads_the_stored_views_by_name(spark, request, folder, tmp_path):
+    data_dir, later = request.getfixturevalue(folder), spark.newSession()
+    totals = {row[:2]: row[2:] for row in tuples(reporting.reporting_layer_export(spark, data_dir, str(tmp_path)))}
+
+    assert reporting.open_reporting_layer(Warehouse(later, str(tmp_path))) == sorted(reporting.VIEW_CONTROLS)
+    for name in reporting.VIEW_CONTROLS:
+        view, expected = later.table(name), stated_result(data_dir, name)
+        assert_same_rows(view.toArrow(), expected)
+        for column, kind in view.dtypes:
+            filled = expected[column].drop_null().to_pylist()
+            total = sum(filled) if kind.endswith("int") else sum(map(len, filled)) if kind == "string" else None
+            assert totals.pop((name, column)) == (expected.num_rows, len(filled), total)
+    assert not totals
+
+
+def test_the_chart_of_payment_runs_marks_double_payments_and_labels_some_totals(spark):
+    double = made_up.installment(4, amount_per_beneficiary_rs="3000")
+    runs = [double, made_up.installment(2, beneficiaries_paid="150000")]
+    chart = exploration.payment_runs(frame(spark, runs, "raw_installments"))
+    marks = chart.select("installment_no", "beneficiaries_paid_lakh", "is_double_payment", "cumulative_label")
+    assert marks.collect() == [(2, 1.5, False, None), (4, 20, True, "₹1,200 Cr")]

@@ -8,7 +8,7 @@ from almoner.model.tables import DISTRICTS
 from almoner.session import map_concurrently, session_settings
 from almoner.sources import scratch
 from almoner.sources.inputs import Inputs
-from almoner.sources.warehouse import CORE, Warehouse
+from almoner.sources.warehouse import CORE, REPLACED, Warehouse
 from tests.comparing import tuples
 
 
@@ -25,6 +25,18 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
     assert tuples(warehouse.read_version(CORE, "t")) == [(0,)]
 
 
+def test_tables_are_replaced_only_once_all_are_complete_and_the_earlier_ones_are_kept(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write_tables({"a": lambda: spark.range(1), "b": lambda: spark.range(1)}, CORE)
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped halfway").isNull())
+    with pytest.raises(Exception, match="stopped halfway"):
+        warehouse.write_tables({"a": lambda: spark.range(2), "b": lambda: failing}, CORE)
+    assert {name: tuples(table) for name, table in warehouse.read_layer(CORE).items()} == {"a": [(0,)], "b": [(0,)]}
+
+    assert tuples(warehouse.write_table(warehouse.read_table(CORE, "a").selectExpr("id + 5"), CORE, "a")) == [(5,)]
+    assert tuples(warehouse.read_table(REPLACED, f"{CORE}/a/*")) == [(0,)]
+
+
 def test_a_partitioned_table_is_replaced_whole_and_marked_whatever_the_session_says(shuffling, tmp_path):
     shuffling.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     shuffling.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

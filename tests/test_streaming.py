@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -33,7 +34,7 @@ def forget_last_commit(out_dir):
 
 
 @pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
-def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, tmp_path, job):
+def test_shuffled_arrivals_a_replayed_batch_and_a_file_dated_a_month_back_change_nothing(spark, tmp_path, job):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     tables = awkward.tables(seed=11, people=150)
@@ -46,6 +47,7 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, tmp_path,
     job(session, data_dir, str(out_dir), FILE_BY_FILE)
     forget_last_commit(out_dir)
     made_up.write_tables(data_dir, **{SOURCES[job]: rows[2::3]})
+    os.utime(f"{data_dir}/{SOURCES[job]}.parquet/part-002.parquet", (0, time.time() - 30 * 86_400))
     resumed = job(session, data_dir, str(out_dir), FILE_BY_FILE).toArrow()
     idle = job(session, data_dir, str(out_dir)).toArrow()
 
@@ -115,7 +117,9 @@ def test_ingest_takes_csv_files_as_they_are_dropped_in(spark, tmp_path):
     ingest.stream_file_ingest(spark, str(data_dir), str(out_dir))
     drop_in("tuesday.csv", made_up.applicant(1))
 
-    assert tuples(ingest.stream_file_ingest(spark, str(data_dir), str(out_dir)).drop("line_id")) == [
+    ingested = ingest.stream_file_ingest(spark, str(data_dir), str(out_dir))
+    assert len(set(tuples(ingested, "line_id"))) == 3
+    assert tuples(ingested.drop("line_id")) == [
         ("monday.csv", "loaded", "B-1"),
         ("monday.csv", "unknown_district", "B-2"),
         ("tuesday.csv", "loaded", "B-1"),
@@ -135,3 +139,15 @@ def test_a_running_table_folds_its_parts_and_clears_only_its_own(spark, tmp_path
         table.upsert(spark.range(1, 2), batch_id)
         assert tuples(table.read()) == [(batch_id + 1,)]
     assert sorted(int(path.name.split("-")[0]) for path in (tmp_path / LIVE / "total").iterdir()) == [0, 2, 3, 4, 5]
+
+
+def test_a_large_running_table_is_not_rewritten_for_small_changes(spark, tmp_path):
+    def new_run():
+        return RunningTable(Warehouse(spark, str(tmp_path)), "keys", lambda rows: rows.distinct(), max_parts=2)
+
+    new_run().upsert(spark.range(50_000), 0)
+    for batch_id in (1, 2, 3, 3):
+        new_run().upsert(spark.range(-batch_id, 0), batch_id)
+        assert new_run().read().count() == 50_000 + batch_id
+    sizes = [sum(file.stat().st_size for file in part.iterdir()) for part in (tmp_path / LIVE / "keys").iterdir()]
+    assert sum(sizes) < 1.1 * max(sizes)
