@@ -46,7 +46,8 @@ class Events:
         framed = np.insert(data.values, gaps, _BOUNDARY)
         eights = np.ndarray(len(framed) - 7, "<u8", framed, strides=(1,))
         starts = data.offsets[:-1] + reach * np.arange(len(texts))
-        keys = np.concatenate([eights[start : start + count] for start, count in zip(starts, data.lengths + 1)])
+        ends = starts + data.lengths + 1
+        keys = np.concatenate([eights[start:end] for start, end in zip(starts, ends, strict=True)])
         keys &= np.uint64((1 << 8 * (reach + 1)) - 1)
         coded = pa.array(keys).dictionary_encode()
         offsets = data.offsets + np.arange(len(data.offsets))
@@ -121,7 +122,7 @@ class Mixer:
 
 
 def _slots(keys: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots by context, bit and event, and the bits. The four of a half byte share a hash and lie close together."""
+    """The slots by context, bit and event, and the bits. Those of a half byte share a hash and lie together."""
     reach, mask = max(ORDERS), np.uint64(table_size - SPARE_SLOTS - 1)
     byte, history = keys >> 8 * reach, keys & np.uint64((1 << 8 * reach) - 1)
     contexts = np.stack([((history >> 8 * (reach - order)) << 3 | np.uint64(order)) << 5 for order in ORDERS])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from almoner.functions.columns import ColumnOrName, as_column, named
 from almoner.operators.joins import join_on
 from almoner.operators.lookups import hot_keys
+from almoner.sources.scratch import scratch_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Ids may repeat or be null, so a document is known by its id and a hash of its text. Neither of these is ever null.
@@ -78,18 +79,22 @@ def rows_for(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place").join(decisions, IDENTITY)
 
 
-def with_draw(stored: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """Add ``draw``, a seeded random number that follows from the keys, to a stored table.
+def numbered_table(df: DataFrame) -> DataFrame:
+    """Store rows with a unique ``row_no``, which then no longer depends on how a job or a retry splits them."""
+    return scratch_table(df.withColumn("row_no", F.monotonically_increasing_id()))
 
-    Rows of a key that is too frequent for one task draw by their place in the table, and so spread like all others.
+
+def with_draw(numbered: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """Add ``draw``, a seeded random number that follows from the keys, to a ``numbered_table``.
+
+    Rows of a key that is too frequent for one task draw by their number too, and so spread like all others.
     """
-    hot = hot_keys(stored, keys)
+    hot = hot_keys(numbered, keys)
     if hot.is_empty:
-        return stored.withColumn("draw", F.xxhash64(F.lit(seed), *keys))
-    placed = stored.withColumn("place", F.monotonically_increasing_id())
-    marked = join_on(placed, hot.frame.withColumn("is_hot", F.lit(True)), keys, "left")
-    draw = F.xxhash64(F.lit(seed), *keys, F.when(F.col("is_hot"), F.col("place")))
-    return marked.select(*stored.columns, draw.alias("draw"))
+        return numbered.withColumn("draw", F.xxhash64(F.lit(seed), *keys))
+    marked = join_on(numbered, hot.frame.withColumn("is_hot", F.lit(True)), keys, "left")
+    draw = F.xxhash64(F.lit(seed), *keys, F.when(F.col("is_hot"), F.col("row_no")))
+    return marked.select(*numbered.columns, draw.alias("draw"))
 
 
 def total(df: DataFrame, amount: ColumnOrName) -> int:

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.documents import IDENTITY, as_doc_id, identified, parts_for
+from almoner.llm.documents import IDENTITY, as_doc_id, identified, numbered_table, parts_for
 from almoner.llm.fuse_filter import FuseFilter
+from almoner.operators.aggregates import group_aggregate
 from almoner.operators.lookups import join_lookup, salted_join
 from almoner.sources.scratch import scratch_folder, scratch_table
 from almoner.sources.storage import finished_folders
@@ -65,9 +66,10 @@ class Batch:
     def __init__(self, docs: DataFrame, snapshots: Sequence[Snapshot] = ()):
         self._rows = identified(docs)
         digest = F.unhex(F.sha2(_normalised(), 256)).alias("digest")
-        self._members = scratch_table(self._rows.select(*IDENTITY, F.monotonically_increasing_id().alias("row"), digest))
-        copies = self._members.groupBy("digest").agg(F.min(F.struct(*IDENTITY, "row")).alias("first"), F.count("*"))
-        groups = scratch_table(copies.toDF("digest", "first", "copies").select("digest", "first.*", "copies"))
+        self._members = numbered_table(self._rows.select(*IDENTITY, digest))
+        first = F.min(F.struct(*IDENTITY, "row_no"))
+        copies = group_aggregate(self._members, ["digest"], first=first, copies=F.count("*"))
+        groups = scratch_table(copies.select("digest", "first.*", "copies"))
         if snapshots:
             self._groups = scratch_table(groups.join(self._sealed_matches(groups, snapshots), "digest", "left"))
         else:
@@ -76,12 +78,12 @@ class Batch:
     def decisions(self, *others: "Batch") -> DataFrame:
         """For each row of this and other batches: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
-        The size of a group counts its rows in these batches.
+        The size of a group counts its rows in these batches. A last column, ``version``, tells rows of one id apart.
         """
         batches = (self, *others)
         members = _union([batch._members.withColumn("batch", F.lit(no)) for no, batch in enumerate(batches)])
         groups = _union([batch._groups.withColumn("batch", F.lit(no)) for no, batch in enumerate(batches)])
-        kept_row = F.when(F.isnull("sealed_id"), F.col("row")).alias("kept_row")
+        kept_row = F.when(F.isnull("sealed_id"), F.col("row_no")).alias("kept_row")
         sized = groups.groupBy("digest", F.coalesce("sealed_id", "id").alias("keep_id")).agg(
             F.sum("copies").alias("group_size"), F.collect_list(F.struct("batch", kept_row)).alias("batches")
         )
@@ -90,7 +92,7 @@ class Batch:
             as_doc_id().alias("doc_id"),
             as_doc_id("keep_id").alias("keep_id"),
             "group_size",
-            F.col("row").eqNullSafe(F.col("kept_row")).alias("kept"),
+            F.col("row_no").eqNullSafe(F.col("kept_row")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
             "version",
         )

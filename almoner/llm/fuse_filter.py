@@ -8,6 +8,9 @@ import numpy as np
 
 from almoner.llm.arrays import mix, part_of
 
+# Peeling fails now and then. It is tried again with other seeds, and after so many with one more segment.
+_SEEDS_PER_SIZE = 4
+
 
 @dataclass(frozen=True)
 class FuseFilter:
@@ -29,8 +32,10 @@ class FuseFilter:
         segment_length = 1 << min(18, int(log_size / math.log(3.33) + 2.25))
         slots_per_key = max(1.125, 0.875 + 0.25 * math.log(1e6) / log_size)
         segments = max(3, math.ceil(len(keys) * slots_per_key / segment_length))
-        attempts = (cls(no, segment_length, np.zeros((segments + no // 4) * segment_length, np.uint8)) for no in count())
-        return next(filter(None, (empty._solved_for(keys) for empty in attempts)))
+        for seed in count():
+            slots = np.zeros((segments + seed // _SEEDS_PER_SIZE) * segment_length, np.uint8)
+            if solved := cls(seed, segment_length, slots)._solved_for(keys):
+                return solved
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False for each key that is certainly not in the set."""

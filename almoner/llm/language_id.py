@@ -62,7 +62,7 @@ class LanguageModel:
         patches = self._patches(windows)
         responses = self._responses(patches)
         pooled, best, window_no = self._pooled(responses), responses.argmax(axis=0), np.arange(len(windows))[:, None]
-        errors = (self._softmax(pooled) - np.eye(len(self.languages), dtype=np.float32)[labels]) / len(windows)
+        errors = (self._softmax(pooled) - (labels[:, None] == np.arange(len(self.languages)))) / len(windows)
         by_filter = (errors @ self.output.T) * (pooled > 0)
 
         filters = np.einsum("wfp,wf->pf", patches[best, window_no], by_filter) * _filter_shapes()
@@ -89,7 +89,9 @@ class LanguageModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def train_language_model(labelled: DataFrame, max_examples: int = 8000, steps: int = 700, seed: int = 0) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, max_examples: int = 8000, steps: int = 700, seed: int = 0
+) -> LanguageModel:
     """Fit the network to ``text`` and ``lang``, on one excerpt each from at most ``max_examples`` rows.
 
     The rows are drawn by a hash of their text, about equally many for each language. Rows without a language or text
@@ -145,7 +147,8 @@ def _untrained(languages: list[str], random: np.random.Generator) -> LanguageMod
     shapes = _filter_shapes()
     count = shapes.shape[1]
     filters, output = noise(0.2, *shapes.shape) * shapes, noise(0.1, count, len(languages))
-    return LanguageModel(languages, noise(0.3, 256, _EMBEDDING), filters, noise(0, count), output, noise(0, len(languages)))
+    embedding = noise(0.3, 256, _EMBEDDING)
+    return LanguageModel(languages, embedding, filters, noise(0, count), output, noise(0, len(languages)))
 
 
 def _fit(model: LanguageModel, excerpts: Ragged, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:

@@ -38,7 +38,7 @@ def train_byte_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS) -> B
     """Learn from every byte of every ``text``, with A-Z in lower case; without texts, every bit is an even bet.
 
     One pass counts the bits after each context. In a second, each task trains the mixer online, and their mixers are
-    averaged. The table grows with the corpus up to 2 ** ``max_table_bits`` slots of 8 bytes, which bounds the broadcast.
+    averaged. The table, which is broadcast, grows with the corpus up to 2 ** ``max_table_bits`` slots of 8 bytes.
     """
     texts = docs.select(text_or_empty().alias("text"))
     table_bits = min(max(_MIN_TABLE_BITS, (8 * total(texts, F.octet_length("text"))).bit_length()), max_table_bits)

@@ -8,13 +8,24 @@ on a circle, from which its sources take their words one after the other.
 from collections import defaultdict, deque
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from almoner.llm.documents import IDENTITY, as_doc_id, identified, rows_for, total, unpacked, with_draw, words_of
+from almoner.llm.documents import (
+    IDENTITY,
+    as_doc_id,
+    identified,
+    numbered_table,
+    rows_for,
+    total,
+    unpacked,
+    with_draw,
+    words_of,
+)
 from almoner.operators.components import connected_components
 from almoner.operators.joins import join_on
 from almoner.operators.lookups import join_lookup
@@ -74,7 +85,7 @@ def mix_sources(
     """
     rows = identified(docs, pattern=_pattern(docs, sources))
     size = F.size(words_of("text")).cast("bigint").alias("size")
-    sized = scratch_table(rows.select(*IDENTITY, "pattern", size, F.monotonically_increasing_id().alias("row_no")))
+    sized = numbered_table(rows.select(*IDENTITY, "pattern", size))
     patterns = scratch_table(sized.groupBy("pattern").agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
 
     sizes = patterns.select(F.explode("pattern").alias("source"), "words").groupBy("source").sum("words")
@@ -99,7 +110,7 @@ def route(
         for pattern, words in supplies.items():
             opened = words * step // _COST_STEPS_PER_PASS
             while used[pattern] < opened and (path := _augmenting_path(pattern, inflows, wanted, quotas)):
-                rerouted = [(source, other) for (_, source), (other, _) in zip(path, path[1:], strict=False)]
+                rerouted = [(source, other) for (_, source), (other, _) in pairwise(path)]
                 end = path[-1][1]
                 amount = min(opened - used[pattern], wanted[end], *(inflows[to][other] for to, other in rerouted))
                 for sender, source in path:
@@ -134,13 +145,12 @@ def _pattern(docs: DataFrame, sources: str) -> Column:
 
 
 def _weighted(sources: DataFrame, weights: Sequence[float] | Mapping[str | None, float]) -> DataFrame:
-    numbered = surrogate_key(sources, [F.col("source").asc_nulls_last()], "no")
     if isinstance(weights, Mapping):
-        listed = F.array(*[F.struct(F.lit(name).cast("string"), F.lit(float(value))) for name, value in weights.items()])
-        own = F.filter(listed, lambda entry: entry["col1"].eqNullSafe(F.col("source")))
-        weight = F.zeroifnull(F.get(own, 0)["col2"])
-    else:
-        weight = F.lit([float(value) for value in weights])[(F.col("no") - 1) % len(weights)]
+        listed = [(name, float(weight)) for name, weight in weights.items()]
+        given = sources.sparkSession.createDataFrame(listed, "source string, weight double")
+        return scratch_table(join_on(sources, given, ["source"], "left").fillna(0, "weight"))
+    numbered = surrogate_key(sources, [F.col("source").asc_nulls_last()], "no")
+    weight = F.lit([float(value) for value in weights])[(F.col("no") - 1) % len(weights)]
     return numbered.select("source", "source_size", weight.alias("weight"))
 
 
@@ -184,7 +194,8 @@ def _arcs(flows: DataFrame) -> DataFrame:
 def _laid_out(sized: DataFrame, patterns: DataFrame, seed: int) -> DataFrame:
     """Add the words ``before`` each document in its pattern. The sums run within slots, and then across them."""
     slots = patterns.select("pattern", F.ceil(F.col("rows") / _DOCUMENTS_PER_SLOT).alias("slots"))
-    drawn = join_lookup(with_draw(sized, IDENTITY, seed), slots, ["pattern"]).withColumn("slot", F.pmod("draw", "slots"))
+    counted = join_lookup(with_draw(sized, IDENTITY, seed), slots, ["pattern"])
+    drawn = counted.withColumn("slot", F.pmod("draw", "slots"))
     totals = drawn.groupBy("pattern", "slot").agg(F.sum("size").alias("words"))
     earlier = total_before("words", Window.partitionBy("pattern").orderBy("slot"))
     started = join_lookup(drawn, totals.select("pattern", "slot", earlier.alias("earlier")), ["pattern", "slot"])

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import Ragged, offsets_of, text_blocks
-from almoner.llm.documents import parts_for, text_or_empty, total, unpacked, whole_row, with_draw
+from almoner.llm.documents import numbered_table, parts_for, text_or_empty, total, unpacked, whole_row, with_draw
 from almoner.llm.tokens import Encoder
-from almoner.sources.scratch import scratch_table
 
 SEQUENCE_LENGTH = 4096
 ID_TYPE = np.dtype("<u4")
@@ -53,12 +52,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_tokens: int =
     placed in seeded order, and rows with a null or repeated id like all others. Other columns pass through unless they
     are named like a result. A piece that is longer than ``capacity`` is an error.
     """
-    rows = scratch_table(pieces.select("doc_id", "start", "length", whole_row().alias("row")))
+    rows = numbered_table(pieces.select("doc_id", "start", "length", whole_row().alias("row")))
     groups = parts_for(total(rows, F.col("length") + _TOKENS_PER_ROW), group_tokens)
     dealt = with_draw(rows, ["doc_id"], seed).withColumn("group", F.pmod("draw", F.lit(groups)))
 
     def fill(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by([("length", "descending"), ("draw", "ascending"), ("start", "ascending")])
+        ordered = group.sort_by([("length", "descending"), ("draw", "ascending"), ("row_no", "ascending")])
         bins, offsets = first_fit(ordered["length"].to_pylist(), capacity)
         first_id = group["group"][0].as_py() << 32
         return pa.table({"row": ordered["row"], "sequence_id": first_id + bins, "offset": offsets})
@@ -77,8 +76,8 @@ def sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -
     joined = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda earlier, piece: F.concat(earlier, piece))
     padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    complete = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded)
-    return joined.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), complete.alias("ids"))
+    complete = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids")
+    return joined.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), complete)
 
 
 def first_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -42,7 +42,8 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept once its source's boilerplate lines are gone."""
-    return apply_quality_rules(read_documents(spark, data_dir).select("doc_id", "text", "source")).drop("text", "source")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
+    return apply_quality_rules(docs).drop("text", "source")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

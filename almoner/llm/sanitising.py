@@ -101,8 +101,10 @@ def _assess(rows: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     copies = scratch_table(rows.groupBy("version").agg(F.count("*").alias("copies")))
     contexts = scratch_table(_contexts(rows, policy))
     texts = F.count_distinct("version")
-    entities = contexts.groupBy("entity").agg(texts.alias("with_entity")).where(F.col("with_entity") >= policy.min_texts)
-    pairs = contexts.select("entity", "version", F.explode("terms").alias("term")).groupBy("entity", "term")
+    named = contexts.groupBy("entity").agg(texts.alias("with_entity"))
+    entities = as_lookup(named.where(F.col("with_entity") >= policy.min_texts))
+    company = entities.join_to(contexts, ["entity"]).withColumn("term", F.explode("terms"))
+    pairs = company.groupBy("entity", "with_entity", "term")
     together = scratch_table(pairs.agg(texts.alias("with_both")).where(F.col("with_both") >= policy.min_texts))
 
     suspects = as_lookup(together.select("term").distinct())
@@ -111,7 +113,7 @@ def _assess(rows: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     weighted = join_lookup(holdings, copies.where(F.col("copies") > 1), ["version"], "left")
     terms = weighted.groupBy("term").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("with_term"))
 
-    counted = join_lookup(join_lookup(together, terms, ["term"]), entities, ["entity"])
+    counted = join_lookup(together, terms, ["term"])
     information = F.log(copies.count() / F.col("with_entity"))
     # An entity that every text names has no information left to give away.
     disclosure = F.zeroifnull(1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information))
@@ -134,7 +136,8 @@ def _contexts(rows: DataFrame, policy: Policy) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            yield pa.RecordBatch.from_pylist([found for row in block.to_pylist() for found in surroundings(**row)], schema)
+            found = [context for row in block.to_pylist() for context in surroundings(**row)]
+            yield pa.RecordBatch.from_pylist(found, schema)
 
     return rows.select("version", "text").mapInArrow(find, "version bigint, entity string, terms array<string>")
 

@@ -92,7 +92,7 @@ def _repeated_intervals(marked: DataFrame, window: int, shards: int) -> DataFram
         hashes = words.hashes()
         anchors, word_no = _anchors(hashes, words, window)
         shared, hot = _marks_by_window(anchors, block)
-        opens = np.flatnonzero(anchors.starts_run() | hot)
+        opens = _passage_starts(anchors.starts_run() | hot, window)
         first, windows = opens[shared[opens]], np.diff(opens, append=len(shared))[shared[opens]]
         start, doc = word_no[first], anchors.owners[first]
         routes = np.where(hot[first], gram_hashes(hashes, window)[start], anchors.values[first])
@@ -127,6 +127,12 @@ def _repeated_intervals(marked: DataFrame, window: int, shards: int) -> DataFram
     return ask_shards(marked, ask, [pa.string(), pa.int64()], first_holders, pa.list_(pa.int64()), finish, schema)
 
 
+def _passage_starts(changes: np.ndarray, window: int) -> np.ndarray:
+    """Where the anchor changes, and also every so often in a text that repeats itself, where it never does."""
+    places = np.arange(len(changes))
+    return np.flatnonzero((places - np.maximum.accumulate(places * changes)) % window == 0)
+
+
 def _marks_by_window(anchors: Ragged, block: pa.RecordBatch) -> list[np.ndarray]:
     """For each window, whether its anchor is shared and whether it is hot."""
     opens = anchors.starts_run()

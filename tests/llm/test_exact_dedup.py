@@ -30,7 +30,9 @@ def test_the_result_is_that_of_grouping_the_texts_however_many_batches(spark, ba
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: rank(row[0])):
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", row[1] or "")].append(row[0])
-    expected = [(own, ids[0], len(ids), no == 0, sha256(text)) for text, ids in groups.items() for no, own in enumerate(ids)]
+    expected = [
+        (own, ids[0], len(ids), no == 0, sha256(text)) for text, ids in groups.items() for no, own in enumerate(ids)
+    ]
     result = deduplicate(documents(spark, rows), batches)
     assert bag(result, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == Counter(expected)
 
@@ -53,7 +55,8 @@ def test_a_sealed_text_stays_and_a_matching_digest_alone_is_not_enough(shuffling
     snapshot = Snapshot.read(shuffling, sealed)
     # Another text under the same digest stands in for a collision.
     forged = replace(snapshot, texts=snapshot.texts.replace("text 2", "forged", "text"))
-    batch = Batch(documents(shuffling, [(1, "text\t1"), (2, "text 2"), (3, "new"), (4, "new"), (5, "text 1")]), [forged])
+    rows = [(1, "text\t1"), (2, "text 2"), (3, "new"), (4, "new"), (5, "text 1")]
+    batch = Batch(documents(shuffling, rows), [forged])
     expected = {(1, 101, False), (2, 2, True), (3, 3, True), (4, 3, False), (5, 101, False)}
     assert set(bag(batch.decisions(), "doc_id", "keep_id", "kept")) == expected
 

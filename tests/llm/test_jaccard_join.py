@@ -14,17 +14,21 @@ def shingles(text, width):
     return frozenset(windows(own, width) or [tuple(own)] * bool(own))
 
 
+def jaccard(a, b):
+    return Fraction(len(a & b), len(a) + len(b) - len(a & b))
+
+
 def brute_force(rows, similarity):
     """The components and the links between different sets, from all pairs."""
     sets = [shingles(row[1], similarity.width) for row in rows]
     first = {own: min((row[0] for row, other in zip(rows, sets) if other == own), key=rank) for own in sets if own}
-    links = [(a, b) for a, b in combinations(first, 2) if len(a & b) >= similarity.threshold * (len(a) + len(b) - len(a & b))]
+    links = [(a, b) for a, b in combinations(first, 2) if jaccard(a, b) >= similarity.threshold]
     smallest = dict(first)
     while any(smallest[a] != smallest[b] for a, b in links):
         for a, b in links:
             smallest[a] = smallest[b] = min(smallest[a], smallest[b], key=rank)
     components = Counter((row[0], len(own), smallest.get(own, row[0])) for row, own in zip(rows, sets))
-    return components, Counter((*sorted((first[a], first[b]), key=rank), len(a & b) / len(a | b)) for a, b in links)
+    return components, Counter((*sorted((first[a], first[b]), key=rank), float(jaccard(a, b))) for a, b in links)
 
 
 def drifting_families():
@@ -59,7 +63,8 @@ def test_components_and_links_are_those_of_all_pairs(spark, similarity, cell_shi
 def test_a_pair_exactly_on_the_threshold_links_and_one_just_below_does_not(shuffling):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "k l m n o p q r s"), (4, "k l m n o p q r")]
     join = JaccardJoin(documents(shuffling, [*rows, *[(5, rows[3][1])] * 4, (6, None)]), Similarity(1, 0.9))
-    assert bag(join.components(), "doc_id", "component_id") == {(1, 1): 1, (2, 1): 1, (3, 3): 1, (4, 4): 1, (5, 4): 4, (6, 6): 1}
+    expected = {(1, 1): 1, (2, 1): 1, (3, 3): 1, (4, 4): 1, (5, 4): 4, (6, 6): 1}
+    assert bag(join.components(), "doc_id", "component_id") == expected
     assert set(bag(join.membership(), "doc_id", "set_id")) == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, None)}
 
 

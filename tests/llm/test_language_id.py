@@ -42,7 +42,8 @@ def test_odd_rows_each_get_a_result_and_texts_without_letters_are_undetermined(s
     rows = [*odd_rows(), (1, "123 !? ½ _"), (2, "字")]
     found = identify_languages(documents(spark, rows), model).collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
-    assert {(row.doc_id, row.score) for row in found if row.lang_pred == "und"} == {(no, 0) for no in (1, 9000, 9001, 9002)}
+    undetermined = {(row.doc_id, row.score) for row in found if row.lang_pred == "und"}
+    assert undetermined == {(no, 0) for no in (1, 9000, 9001, 9002)}
 
 
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0.0)), ("en", ("en", 1.0))])

@@ -39,7 +39,8 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one():
 
 def test_online_learning_shortens_the_code_of_unseen_text():
     counts, unseen = counted(TEXTS[:100]), Events.of(pa.array(TEXTS[100:]))
-    assert trained(counts, TEXTS[:100]).text_bits(counts, unseen).sum() < Mixer.untrained().text_bits(counts, unseen).sum()
+    before = Mixer.untrained().text_bits(counts, unseen).sum()
+    assert trained(counts, TEXTS[:100]).text_bits(counts, unseen).sum() < before
 
 
 def test_the_counts_of_many_tasks_are_those_of_one(spark):

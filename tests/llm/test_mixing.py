@@ -21,7 +21,7 @@ def test_the_flow_is_as_large_and_as_cheap_as_any(seed):
         for (pattern, source), flow in flows.items():
             used[pattern] += flow
             received[source] += flow
-        fits = all(used[own] <= 2 * supplies[own] for own in used) and all(received[own] <= quotas[own] for own in received)
+        fits = all(used[own] <= 2 * supplies[own] for own in used) and received <= Counter(quotas)
         return fits, used.total(), -sum(used[own] * (used[own] + 1) / supplies[own] for own in used)
 
     choices = product(*[range(min(quotas[source], 2 * supplies[pattern]) + 1) for pattern, source in arcs])
@@ -30,12 +30,13 @@ def test_the_flow_is_as_large_and_as_cheap_as_any(seed):
 
 def test_targets_stop_at_twice_the_size_and_are_met_to_the_word(spark):
     sizes = {"B": 10, "a": 100, "é": 60, None: 30}
-    rows = [(100 * place + no, prose(no, size), "en", source) for place, (source, size) in enumerate(sizes.items()) for no in range(10)]
+    rows = [(no, prose(no, size), "en", source) for no, (source, size) in enumerate([*sizes.items()] * 10)]
     docs = documents(spark, rows)
     result = mix_sources(docs, (3, 1, 2), share=1.5, whole_documents=False).by_document()
     by_source = result.groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken"))
     # Of 3,000 words, B and null can give 200 and 600; then é reaches 1,200, and the rest is left to a.
-    assert set(bag(by_source, "*")) == {("B", 100, 200, 200), ("a", 1000, 1000, 1000), ("é", 600, 1200, 1200), (None, 300, 600, 600)}
+    expected = {("B", 100, 200, 200), ("a", 1000, 1000, 1000), ("é", 600, 1200, 1200), (None, 300, 600, 600)}
+    assert set(bag(by_source, "*")) == expected
 
 
 def test_odd_rows_are_documents_of_their_own_and_the_layout_of_the_input_does_not_matter(spark):
@@ -57,4 +58,5 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat_its_own(s
     rows = [(no, prose(no, 10), tags) for no, tags in enumerate(memberships)]
     docs = shuffling.createDataFrame(rows, "doc_id bigint, text string, tags array<string>")
     mix = mix_sources(docs, {"web": 1, "news": 1}, share=320 / 340, sources="tags")
-    assert bag(mix.takes, "id", "source", "words") == Counter((no, "web" if no < 16 else "news", 10) for no in range(32))
+    expected = Counter((no, "web" if no < 16 else "news", 10) for no in range(32))
+    assert bag(mix.takes, "id", "source", "words") == expected

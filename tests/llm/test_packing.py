@@ -57,7 +57,8 @@ def test_every_id_can_be_read_back_from_the_sequences(spark):
         found[piece.doc_id, piece.start, piece.doc_tokens, tuple(ids.tolist())] += 1
         by_sequence[piece.sequence_id] += range(piece.offset, piece.offset + piece.length)
     encoded = [(row[0], (*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, 2)) for row in rows]
-    assert found == Counter((no, at, len(ids), ids[at : at + 256]) for no, ids in encoded for at in range(0, len(ids), 256))
+    pieces = [(no, at, len(ids), ids[at : at + 256]) for no, ids in encoded for at in range(0, len(ids), 256)]
+    assert found == Counter(pieces)
 
     for sequence_id, row in built.items():
         assert sorted(by_sequence[sequence_id]) == list(range(row.n_tokens))
@@ -68,7 +69,7 @@ def test_every_id_can_be_read_back_from_the_sequences(spark):
 
 
 def test_a_flood_of_one_id_is_spread_over_the_groups_and_other_columns_pass_through(shuffling):
-    pieces = shuffling.range(400).selectExpr("1L AS doc_id", "0L AS start", "5L AS length", "id AS draw", "'x' AS offset")
+    pieces = shuffling.sql("SELECT 1L AS doc_id, 0L AS start, 5L AS length, id AS draw, 'x' AS offset FROM range(400)")
     packed = pack(pieces, 10, group_tokens=7000)
     assert max(bag(packed.selectExpr("shiftright(sequence_id, 32) AS part"), "part").values()) < 150
     assert set(bag(packed, "draw")) == {(no,) for no in range(400)} and set(bag(packed, "offset")) == {(0,), (5,)}

@@ -25,7 +25,8 @@ def test_measures_match_plain_counting_and_need_no_python(spark):
     rows = [*enumerate(texts), *odd_rows()]
     result = apply_quality_rules(documents(spark, rows))
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    assert bag(result, "doc_id", "text", "size", *columns) == Counter((*row[:2], "clash", *measures(row[1])) for row in rows)
+    expected = Counter((*row[:2], "clash", *measures(row[1])) for row in rows)
+    assert bag(result, "doc_id", "text", "size", *columns) == expected
     assert not any(word in physical_plan(result) for word in ("Python", "Pandas", "InArrow"))
 
 

@@ -22,8 +22,12 @@ FIRST_COLUMNS = {
     queries.language_id: "held_out boolean, lang_pred string, score double",
     queries.secret_scan: "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string",
     queries.exact_dedup: "keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
-    queries.personal_data: "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string",
-    queries.packing: "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint",
+    queries.personal_data: (
+        "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
+    ),
+    queries.packing: (
+        "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+    ),
     queries.source_mixing: "size bigint, source_size bigint, target double, taken bigint",
 }
 
@@ -49,5 +53,6 @@ def test_span_digests_cover_the_base_kinds_in_their_order(spark, tmp_path):
     text = f"é {'a' * 24} token=abcdef db://u:madeup@h 1.2.3.4 a@example.org"
     pq.write_table(documents(spark, [(1, text)]).select(COLUMNS).toArrow(), tmp_path / "documents.parquet")
     secrets, personal = "hex:2:26,assign:27:39", "email:64:77,ip:56:63"
-    assert queries.secret_scan(spark, str(tmp_path)).first() == (1, 1, 0, 1, sha256(secrets), f"{secrets},url_login:42:54")
+    all_secrets = f"{secrets},url_login:42:54"
+    assert queries.secret_scan(spark, str(tmp_path)).first() == (1, 1, 0, 1, sha256(secrets), all_secrets)
     assert queries.personal_data(spark, str(tmp_path)).first() == (1, 1, 1, 0, 0, sha256(personal), personal)

@@ -11,7 +11,7 @@ from almoner.llm.sanitising import Policy, disclosure_risks, sanitise
 from tests.llm.corpus import bag, documents, odd_rows
 
 # Every address, number and diagnosis in this file is made up for the test.
-FRAGMENTS = ["a", "_", "@", "b.c", ".", "-", " ", "+", "(", "1", "25", "1.2.", "256", "0", "4111 1111", "11111111", "é", "٣"]
+FRAGMENTS = [*"a_@.- +(01é٣", "b.c", "25", "1.2.", "256", "4111 1111", "11111111"]
 
 
 def plain_identifiers(text):
@@ -27,7 +27,7 @@ def plain_identifiers(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(digits(found))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, ok in searches for match in re.finditer(pattern, text) if ok(match[0])]
+    return [(kind, *hit.span()) for kind, pattern, ok in searches for hit in re.finditer(pattern, text) if ok(hit[0])]
 
 
 @settings(deadline=None, max_examples=500)
@@ -41,7 +41,7 @@ def test_very_long_runs_are_read_once():
 
 
 def test_identifiers_are_replaced_and_odd_rows_are_left_alone(spark):
-    text = "\U0001f600 a@example.org, 10.0.0.256, 10.0.0.1; 4111-1111-1111-1111 or +1 (555) 010-0000 x 1.2.3.4@example.org"
+    text = "\U0001f600 a@example.org, 10.0.0.256, 10.0.0.1; 4111-1111-1111-1111 or +1 (555) 010-0000 x 1.2.3.4@a.test"
     cleaned = "\U0001f600 [EMAIL], 10.0.0.256, [IP]; [CARD] or [PHONE] x [EMAIL]"
     result = sanitise(documents(spark, [*[(1, text)] * 4, *odd_rows()]))
     expected = [(1, cleaned)] * 4 + [(row[0], row[1] or "") for row in odd_rows()]
@@ -55,11 +55,13 @@ ROWS = [
     *[(no, f"the keeper{no} Zelda, zz@example.org") for no in range(50, 53)],
     *[(no, "the colchicine was sent to 4711") for no in range(60, 70)],
 ]
-POLICY = Policy(max_disclosure=0.8, protected_terms={"gout"}, broader_terms={"colchicine": "alkaloid", "alkaloid": "drug"})
+BROADER = {"colchicine": "alkaloid", "alkaloid": "drug"}
+POLICY = Policy(max_disclosure=0.8, protected_terms={"gout"}, broader_terms=BROADER)
 
 
 def test_disclosure_is_the_share_of_the_entity_s_information(spark):
-    risks = {(row.entity, row.term): row.disclosure for row in disclosure_risks(documents(spark, ROWS), POLICY).collect()}
+    found = disclosure_risks(documents(spark, ROWS), POLICY).collect()
+    risks = {(row.entity, row.term): row.disclosure for row in found}
     assert risks["protected:gout", "colchicine"] == pytest.approx(math.log((4 / 5) / (4 / 38)) / -math.log(4 / 38))
     assert risks["protected:gout", "the"] == pytest.approx(0)
     assert risks["email:zz@example.org", "zelda"] == 1

@@ -11,7 +11,7 @@ FRAGMENTS = [
     *("password", "PassWD", "secret", "Token", "api_key", "APIKEY", "toKen", " = ", ":", "='", '":"', " ", "\n"),
     *("abc", "hunter2!", "AKIA", "ABCDEFGH", "0123456789ab", "deadbeef", "é", "\U0001f600"),
 ]
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def plain_findings(text):
@@ -32,7 +32,8 @@ def findings(result):
 def test_findings_match_a_plain_search_in_code_points(shuffling):
     draw = random.Random(3)
     rows = [(no, "".join(draw.choices(FRAGMENTS, k=400))) for no in range(60)]
-    rows += [(60, "token=abcdef " * 5000), (61, "AKIA" + "A" * 15 + " AKIA" + "B" * 16), *[(62, "f" * 24)] * 5, *odd_rows()]
+    rows += [(60, "token=abcdef " * 5000), (61, "AKIA" + "A" * 15 + " AKIA" + "B" * 16)]
+    rows += [(62, "f" * 24)] * 5 + odd_rows()
     result = scan_secrets(documents(shuffling, rows), rules=BASE_RULES)
     assert findings(result) == Counter((row[0], plain_findings(row[1])) for row in rows)
     assert all(row.blob == sha256(row.text or "") and row.size == "clash" for row in result.collect())
@@ -46,7 +47,8 @@ def test_further_rules_add_spans(spark):
 
 
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned_and_all_paths_get_their_findings(spark, tmp_path):
-    old, new = [(1, "token=abcdefg"), (2, "token=abcdefg"), (3, "clean")], [(4, "token=abcdefg"), (5, "secret: abcdefgh")]
+    old = [(1, "token=abcdefg"), (2, "token=abcdefg"), (3, "clean")]
+    new = [(4, "token=abcdefg"), (5, "secret: abcdefgh")]
     ledger, history = Ledger(spark, str(tmp_path)), documents(spark, old + new)
     assert ledger.update(documents(spark, old)).count() == 2
     assert [len(row.rule_versions) for row in ledger.update(history).collect()] == [len(RULES)]

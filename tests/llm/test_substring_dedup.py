@@ -57,9 +57,10 @@ def quoting_documents():
 
     def part():
         start = draw.randrange(60)
-        return " ".join(draw.choice(quoted)[start : start + draw.choice([3, 12, 13, 14, 30, 60])])
+        quote = draw.choice(quoted)[start : start + draw.choice([3, 12, 13, 14, 30, 60])]
+        return " ".join([*quote, prose(draw.random(), draw.randrange(3))])
 
-    texts = [draw.choice(" \n\t").join(part() + " " + prose(draw.random(), no % 3) for _ in range(3)) for no in range(80)]
+    texts = [draw.choice(" \n\t").join(part() for _ in range(3)) for no in range(80)]
     return list(zip(draw.sample(range(500), 82), [*texts, texts[0], texts[1].upper()]))
 
 
@@ -75,3 +76,9 @@ def test_windows_are_judged_on_the_input_and_repeats_within_a_text_stay(shufflin
     result = remove_repeated_passages(documents(shuffling, rows), 3).orderBy("doc_id").collect()
     assert [row.kept_text for row in result] == ["a b c x a b c", "y d e z", "", "a b"]
     assert [list(map(tuple, row.removed)) for row in result] == [[], [(1, 4), (7, 10)], [(0, 3)], []]
+
+
+def test_a_very_long_text_of_one_phrase_is_searched_in_short_passages(spark):
+    rows = [(1, "la di " * 10), (2, "la di " * 400_000 + "da")]
+    result = remove_repeated_passages(documents(spark, rows), 13)
+    assert bag(result, "doc_id", "n_words", "n_removed") == {(1, 20, 0): 1, (2, 800_001, 800_000): 1}
