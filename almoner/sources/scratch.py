@@ -32,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif in_use is None:
         if not is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="almoner-"))
+        own = tempfile.mkdtemp(prefix="almoner-")
+        Location(spark, own).remove_on_exit()
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -83,7 +85,7 @@ def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
 
 @contextmanager
 def temporary_checkpoints() -> Iterator[None]:
-    """Remove the checkpoints made inside a block or function as soon as it ends, for work that stores its results."""
+    """Remove the checkpoints and scratch tables of a block or function as it ends, for work that stores its results."""
     made: list[Location] = []
     token = _temporary.set(made)
     try:
