@@ -49,11 +49,12 @@ class LanguageModel:
 
     def text_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the mean over all of the text's windows, weighted by the bytes in them."""
-        windows, text_no, filled = _windows(utf8_bytes(texts))
+        data = utf8_bytes(texts)
+        starts, text_no, filled = _windows(data)
         sums = np.zeros((len(texts), len(self.languages)))
-        for start in range(0, len(windows), _WINDOWS_PER_BATCH):
-            batch = slice(start, start + _WINDOWS_PER_BATCH)
-            responses = self._responses(self._patches(windows[batch]))
+        for first in range(0, len(starts), _WINDOWS_PER_BATCH):
+            batch = slice(first, first + _WINDOWS_PER_BATCH)
+            responses = self._responses(self._patches(_cut(data.values, starts[batch], filled[batch])))
             np.add.at(sums, text_no[batch], self._softmax(self._pooled(responses)) * filled[batch, None])
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
 
@@ -92,10 +93,10 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, max_examples: int = 8000, steps: int = 700, seed: int = 0
 ) -> LanguageModel:
-    """Fit the network to ``text`` and ``lang``, on one excerpt each from at most ``max_examples`` rows.
+    """Fit the network to ``text`` and ``lang``, on one excerpt each from at most ``max_examples`` different texts.
 
-    The rows are drawn by a hash of their text, about equally many for each language. Rows without a language or text
-    teach nothing; if there are no others, the model knows no language.
+    The texts are drawn by their hash, about equally many for each language. Rows without a language or text teach
+    nothing; if there are no others, the model knows no language.
     """
     examples = _balanced_excerpts(labelled, max_examples, seed).toArrow()
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
@@ -129,15 +130,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _balanced_excerpts(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    usable = labelled.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
+    usable = labelled.where(F.isnotnull("lang") & (F.col("text") != ""))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1)
     start = draw % F.greatest(F.length("text") - 2 * _WINDOW + 1, F.lit(1)) + 1
     excerpt = F.substring("text", start.cast("int"), 2 * _WINDOW)
-    excerpts = usable.where(F.col("text") != "").select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-    # Of a language with n rows, the k-th smallest draw is about k / n of the range.
-    turn = F.col("draw").cast("double") * F.col("count")
-    counted = join_lookup(excerpts, usable.groupBy("lang").count(), ["lang"])
-    return counted.orderBy(turn, "lang", "excerpt").limit(max_examples).select("lang", "excerpt")
+    excerpts = usable.select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
+    sizes = excerpts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+
+    # Of a language with n texts, the k-th smallest draw lies at about k / n of the range, so its turn is about k.
+    queued = join_lookup(excerpts, sizes, ["lang"]).withColumn("turn", F.col("draw") / 2.0**63 * F.col("texts"))
+    in_reach = queued.where(F.col("turn") <= 2 * max_examples).distinct()
+    return in_reach.orderBy("turn", "lang").limit(max_examples).select("lang", "excerpt")
 
 
 def _untrained(languages: list[str], random: np.random.Generator) -> LanguageModel:
@@ -169,12 +172,12 @@ def _fit(model: LanguageModel, excerpts: Ragged, labels: np.ndarray, steps: int,
 
 
 def _windows(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that cover the texts, the text of each, and how many of its bytes are not padding."""
+    """Where the windows that cover the texts start, the text of each, and how many of its bytes are not padding."""
     numbers = Ragged.ranges(np.zeros_like(texts.lengths), -(-texts.lengths // _STRIDE))
     text_no = numbers.owners
     starts = texts.offsets[text_no] + numbers.values * _STRIDE
     filled = np.minimum(texts.offsets[text_no + 1] - starts, _WINDOW)
-    return _cut(texts.values, starts, filled), text_no, filled
+    return starts, text_no, filled
 
 
 def _cut(data: np.ndarray, starts: np.ndarray, filled: np.ndarray) -> np.ndarray:

@@ -49,7 +49,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     A null or empty text measures 0, fails and stays as it is. Null hosts are one host. Null ids and repeated rows are
     judged like any other row. Other columns pass through unless they bear one of the names above.
     """
-    rows = identified(docs, host=host, row=whole_row())
+    rows = identified(docs, host=F.col(host).cast("string"), row=whole_row())
     measured = rows.withColumns({"words": let(words_of("text"), _word_measures), **_character_measures("text")})
     judged = join_lookup(measured, _removals(rows, limits), [*IDENTITY, "host"], "left")
 

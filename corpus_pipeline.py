@@ -5,6 +5,8 @@ columns that they were given, whatever those are named, and an empty table passe
 texts go in the first stage; a later stage that is run by itself treats them as its operator does.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from almoner.llm.exact_dedup import deduplicate
 from almoner.llm.jaccard_join import JaccardJoin
 from almoner.llm.quality_rules import apply_quality_rules
 from almoner.llm.queries import packing_manifest, standard_mix
+from almoner.session import build_session
 from almoner.sources.scratch import temporary_checkpoints
 from almoner.sources.warehouse import Warehouse
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         with temporary_checkpoints():
             docs = store.write_table(stage(spark, docs, sf_dir), "corpus", name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.out_dir)

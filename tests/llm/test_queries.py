@@ -1,4 +1,6 @@
-"""The queries on the sample documents and on an empty table."""
+"""The queries on the sample documents, on an empty table and on one of nothing but nulls."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,12 +42,29 @@ def test_the_result_is_what_its_sql_states(spark, medium_dir, query):
     assert_same_rows(query(spark, medium_dir).toArrow(), expected)
 
 
+@pytest.fixture(scope="module")
+def on_null_rows(spark, tmp_path_factory):
+    """Every query's columns and rows, started side by side because each is too small to occupy the machine."""
+
+    def run(query, folder):
+        result = query(spark, str(folder))
+        return result.dtypes, result.collect()
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for size in (0, 2):
+        folder = tmp_path_factory.mktemp("nulls")
+        pq.write_table(documents(spark, [(None,) * 4] * size).toArrow(), folder / "documents.parquet")
+        started |= {(query, size): pool.submit(run, query, folder) for query in FIRST_COLUMNS}
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("size", [0, 2])
 @pytest.mark.parametrize("query", FIRST_COLUMNS)
-def test_an_empty_table_gives_the_usual_columns_and_no_rows(spark, tmp_path, query):
-    pq.write_table(documents(spark, []).toArrow(), tmp_path / "documents.parquet")
-    result = query(spark, str(tmp_path))
-    assert ", ".join(map(" ".join, result.dtypes)).startswith(f"doc_id bigint, {FIRST_COLUMNS[query]}")
-    assert result.collect() == []
+def test_no_rows_or_only_nulls_give_the_usual_columns_and_a_row_each(on_null_rows, query, size):
+    columns, rows = on_null_rows[query, size].result()
+    assert ", ".join(map(" ".join, columns)).startswith(f"doc_id bigint, {FIRST_COLUMNS[query]}")
+    assert [row.doc_id for row in rows] == [None] * size
 
 
 def test_span_digests_cover_the_base_kinds_in_their_order(spark, tmp_path):
