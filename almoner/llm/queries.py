@@ -16,12 +16,14 @@ from almoner.llm.lm_scoring import score_documents
 from almoner.llm.mixing import Mix, mix_sources
 from almoner.llm.packing import pack, token_pieces
 from almoner.llm.quality_rules import apply_quality_rules
-from almoner.llm.sanitising import sanitise
+from almoner.llm.sanitising import Policy, sanitise
 from almoner.llm.secret_scan import BASE_RULES, scan_secrets
 from almoner.llm.substring_dedup import remove_repeated_passages
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+# Most identifiers occur in one text only, and a term beside one that occurs nowhere else, like a name, singles it out.
+PRIVACY_POLICY = Policy(min_texts=1, reach=8)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: a count for each kind of identifier, a digest of those, and all spans."""
-    sanitised = sanitise(read_documents(spark, data_dir))
+    sanitised = sanitise(read_documents(spark, data_dir), PRIVACY_POLICY)
     return sanitised.select("doc_id", *_span_summary(F.col("spans"), identifiers.KINDS))
 
 

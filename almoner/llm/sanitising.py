@@ -14,11 +14,13 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from almoner.llm.arrays import text_blocks
-from almoner.llm.documents import IDENTITY, IDENTITY_SCHEMA, as_doc_id, identified
+from almoner.llm.documents import as_doc_id, identified
 from almoner.llm.identifiers import Span, digits_of, find_identifiers
-from almoner.operators.lookups import as_lookup, join_lookup
+from almoner.operators.aggregates import group_aggregate
+from almoner.operators.lookups import as_lookup, join_lookup, salted_join
 from almoner.sources.scratch import scratch_table
 
 REMOVED = "[REDACTED]"
@@ -76,9 +78,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     evidence. A null text is empty and has no spans, a null id stays null, and other columns are ignored.
     """
     rows = identified(docs)
-    holdings, risks = _assess(rows, policy)
-    risky = risks.where(F.col("disclosure") >= policy.max_disclosure).select("term").distinct()
-    by_document = join_lookup(holdings, risky, ["term"]).groupBy(*IDENTITY).agg(F.collect_set("term").alias("risky"))
+    by_text = _risky_holdings(rows, policy).groupBy("version").agg(F.collect_set("term").alias("risky"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -87,41 +87,48 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             columns = [block["doc_id"], pa.array(spans, pa.list_(_SPAN)), pa.array(map(_replaced, texts, spans))]
             yield pa.record_batch(columns, ["doc_id", "spans", "sanitised_text"])
 
-    judged = join_lookup(rows, by_document, IDENTITY, "left").select(as_doc_id().alias("doc_id"), "text", "risky")
+    judged = join_lookup(rows, by_text, ["version"], "left").select(as_doc_id().alias("doc_id"), "text", "risky")
     return judged.mapInArrow(apply, f"doc_id bigint, spans {_SPANS}, sanitised_text string")
 
 
 def disclosure_risks(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term`` that occurs with an ``entity`` often enough, and its ``disclosure``, which is at most 1."""
-    return _assess(identified(docs), policy)[1]
+    rows = identified(docs)
+    return _risks(rows, scratch_table(_contexts(rows, policy)), policy)
 
 
-def _assess(rows: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """Which documents hold the terms that keep an entity's company, and how much each of those terms discloses."""
-    copies = scratch_table(rows.groupBy("version").agg(F.count("*").alias("copies")))
-    contexts = scratch_table(_contexts(rows, policy))
+def _risks(rows: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
+    copies = scratch_table(group_aggregate(rows, ["version"], copies=F.count("*")))
+    repeated = join_lookup(rows, copies.where(F.col("copies") > 1), ["version"], "left")
+    weighted = _terms(repeated.select("text", F.coalesce("copies", F.lit(1)).alias("copies")), policy)
+    terms = group_aggregate(weighted, ["term"], with_term=F.round(F.sum(1 / F.col("copies"))))
+
     texts = F.count_distinct("version")
-    named = contexts.groupBy("entity").agg(texts.alias("with_entity"))
-    entities = as_lookup(named.where(F.col("with_entity") >= policy.min_texts))
-    company = entities.join_to(contexts, ["entity"]).withColumn("term", F.explode("terms"))
-    pairs = company.groupBy("entity", "with_entity", "term")
-    together = scratch_table(pairs.agg(texts.alias("with_both")).where(F.col("with_both") >= policy.min_texts))
-
-    suspects = as_lookup(together.select("term").distinct())
-    searched = rows.limit(0) if suspects.is_empty else rows
-    holdings = scratch_table(suspects.join_to(_terms(searched, policy), ["term"], "left_semi"))
-    weighted = join_lookup(holdings, copies.where(F.col("copies") > 1), ["version"], "left")
-    terms = weighted.groupBy("term").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("with_term"))
-
-    counted = join_lookup(together, terms, ["term"])
+    pairs = group_aggregate(contexts, ["entity", "term"], with_both=texts)
+    together = scratch_table(pairs.where(F.col("with_both") >= policy.min_texts))
+    entities = group_aggregate(contexts, ["entity"], with_entity=texts)
+    counted = join_lookup(salted_join(together, terms, ["term"], "inner"), entities, ["entity"])
+
     information = F.log(copies.count() / F.col("with_entity"))
     # An entity that every text names has no information left to give away.
     disclosure = F.zeroifnull(1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information))
-    return holdings, counted.withColumn("disclosure", disclosure)
+    return counted.withColumn("disclosure", disclosure)
+
+
+def _risky_holdings(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Which texts hold which risky terms. The corpus is searched only for those that also occur on their own."""
+    contexts = scratch_table(_contexts(rows, policy))
+    risks = _risks(rows, contexts, policy).where(F.col("disclosure") >= policy.max_disclosure)
+    risky = scratch_table(group_aggregate(risks, ["term"], strays=F.bool_and(F.col("with_term") > F.col("with_both"))))
+    holdings = salted_join(contexts, risky, ["term"], "inner").select("version", "term")
+    strays = as_lookup(risky.where("strays").select("term"))
+    if strays.is_empty:
+        return holdings
+    return holdings.union(strays.join_to(_terms(rows.select("text", "version"), policy), ["term"], "left_semi"))
 
 
 def _contexts(rows: DataFrame, policy: Policy) -> DataFrame:
-    """For each mention of an ``entity``, the ``terms`` around it."""
+    """For each mention of an ``entity``, each ``term`` around it, or a null if it stands alone."""
     schema = pa.schema([("version", pa.int64()), ("entity", pa.string()), ("terms", _TERMS)])
 
     def surroundings(version: int, text: str) -> Iterator[dict]:
@@ -139,17 +146,20 @@ def _contexts(rows: DataFrame, policy: Policy) -> DataFrame:
             found = [context for row in block.to_pylist() for context in surroundings(**row)]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    return rows.select("version", "text").mapInArrow(find, "version bigint, entity string, terms array<string>")
+    listed = rows.select("version", "text").mapInArrow(find, "version bigint, entity string, terms array<string>")
+    return listed.select("version", "entity", F.explode_outer("terms").alias("term"))
 
 
 def _terms(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` that a row's text holds or implies, beside the row's other columns."""
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             terms = [policy.implied(_TERM.findall(text)) for text in block["text"].to_pylist()]
-            yield block.select(IDENTITY).append_column("terms", pa.array(terms, _TERMS))
+            yield block.drop_columns("text").append_column("terms", pa.array(terms, _TERMS))
 
-    listed = rows.mapInArrow(split, f"{IDENTITY_SCHEMA}, terms array<string>")
-    return listed.select(*IDENTITY, F.explode("terms").alias("term"))
+    listed = rows.mapInArrow(split, rows.drop("text").schema.add("terms", ArrayType(StringType())))
+    return listed.withColumn("term", F.explode("terms")).drop("terms")
 
 
 def _terms_outside(text: str, spans: list[Span]) -> list[re.Match]:

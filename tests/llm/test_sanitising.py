@@ -74,3 +74,9 @@ def test_risky_terms_become_the_nearest_safe_broader_term_or_go(shuffling):
     assert texts[4] == texts[60] == "the drug was sent to 47##"
     assert texts[50] == "the keeper50 [REDACTED], [EMAIL]"
     assert all(texts[no] == text for no, text in ROWS if 20 <= no < 50)
+
+
+def test_one_text_can_be_evidence_enough_for_the_terms_within_reach(spark):
+    rows = [(1, "Unheard of: write to Quuxley at q@example.org"), (2, "write to us at home")]
+    result = sanitise(documents(spark, rows), Policy(min_texts=1, reach=3))
+    assert bag(result, "sanitised_text") == {("Unheard of: write to [REDACTED] at [EMAIL]",): 1, (rows[1][1],): 1}
