@@ -127,5 +127,5 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
         elements = F.aggregate(value, size, lambda total, element: total + _value_bytes(element, kind.elementType))
         return F.coalesce(elements, size)
     if isinstance(kind, MapType):
-        raise TypeError("Cannot measure a map column.")
+        raise TypeError(f"Cannot measure the map in {value}.")
     return size

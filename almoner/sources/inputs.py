@@ -1,5 +1,6 @@
 """Finding the scheme's tables in a data folder."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -54,7 +55,9 @@ class Inputs:
         """A delivered table with its own columns, whatever is declared for it."""
         if path := self.staged_path(table):
             return self.spark.read.parquet(path).drop("line_id", "file_name")
-        return csv.read_by_header(self.spark, self.folder, self._csv_pattern(table))
+        files = self.parsed_lines(table).select("file_name").distinct().collect()
+        names = [re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) for (name,) in files]
+        return csv.read_by_header(self.spark, self.folder, f"{{{','.join(names)}}}")
 
     def column_count(self, table: Table) -> int:
         """The columns that a staged table has. Of files, only lines with the declared number are staged."""

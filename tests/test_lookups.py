@@ -19,7 +19,13 @@ def test_the_join_follows_the_bytes_of_a_lookup_and_not_its_rows(shuffling, leng
 
 def test_a_lookup_that_cannot_be_measured_is_refused(spark):
     with pytest.raises(TypeError, match="tags"):
-        lookups.as_lookup(spark.range(1).withColumn("tags", F.array("id")))
+        lookups.as_lookup(spark.range(1).withColumn("tags", F.create_map("id", "id")))
+
+
+def test_the_elements_of_an_array_count_towards_the_size(shuffling):
+    shuffling.conf.set(lookups.BROADCAST_LIMIT_SETTING, "1000")
+    few, many = (shuffling.range(1).withColumn("tags", F.array_repeat(F.lit("x" * 50), size)) for size in (2, 20))
+    assert lookups.as_lookup(few).is_small and not lookups.as_lookup(many).is_small
 
 
 def with_hot_keys(session):
