@@ -44,7 +44,7 @@ class Loader:
     def __init__(self, warehouse: Warehouse, strict: bool = False):
         self.warehouse = warehouse
         self.strict = strict
-        self._aborted: set[Table] = set()
+        self._aborted: dict[Table, bool] = {}
 
     def budgets(self, staged: DataFrame) -> Load:
         """Load the budget dimension."""
@@ -79,22 +79,23 @@ class Loader:
     @temporary_checkpoints()
     def _load(self, table: Table, screened: DataFrame, typed_table: Callable[[DataFrame], DataFrame]) -> Load:
         warehouse = self.warehouse
-        kept, refused, counts = loading.settle(screened)
-        aborted = self.strict and counts[REJECTED] > 0
-        (self._aborted.add if aborted else self._aborted.discard)(table)
+        kept, refused = settled = loading.settle(screened)
+        aborted = self.strict and not refused.where(loading.outcome() == REJECTED).isEmpty()
+        self._aborted[table] = aborted
 
         def store() -> DataFrame:
             typed = typed_table(kept)
-            if aborted or _PARENTS.get(table) in self._aborted:
+            if aborted or self._aborted.get(_PARENTS.get(table)):
                 return warehouse.spark.createDataFrame([], typed.schema).limit(0)
             written = warehouse.write_table(typed, CORE, table.core_name)
             if table is BENEFICIARIES:
                 warehouse.publish_register(table.core_name)
             return written
 
-        stored, _ = run_concurrently(
+        stored, counts, _ = run_concurrently(
             warehouse.spark,
             store,
+            settled.counts,
             lambda: warehouse.write_table(loading.quarantine(refused), QUARANTINE, table.core_name),
         )
         figures = {
@@ -143,9 +144,10 @@ def load_beneficiaries(spark: SparkSession, data_dir: str, out_dir: str | None =
 def dropped_row_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair the misspelt districts of rows that the main load drops, and store those that then pass beside it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    kept, refused, counts = loading.settle(recovery.rescreen(inputs.loadable(BENEFICIARIES), read_districts(inputs)))
-    outcomes, _, _ = run_concurrently(
+    kept, refused = settled = loading.settle(recovery.rescreen(inputs.loadable(BENEFICIARIES), read_districts(inputs)))
+    counts, outcomes, _, _ = run_concurrently(
         spark,
+        settled.counts,
         lambda: warehouse.write_table(recovery.outcomes(kept.unionByName(refused)), RECOVERY, "outcomes"),
         lambda: warehouse.write_table(loading.kept_applicants(kept), RECOVERY, "recovered_rows"),
         lambda: warehouse.write_table(recovery.quarantine(refused), QUARANTINE, "unrecovered_rows"),

@@ -133,14 +133,15 @@ def apply_status_updates(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _merge(register: DataFrame, inputs: Inputs, districts: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     """The merged register, the delivered rows that it leaves out, and figures for the run's report."""
-    kept, refused, counts = loading.settle(loading.screen_beneficiaries(inputs.loadable(BENEFICIARIES), districts))
+    kept, refused = settled = loading.settle(loading.screen_beneficiaries(inputs.loadable(BENEFICIARIES), districts))
     contested = changes.contested_people(register, loading.kept_applicants(kept))
     numbered = number_file_rows(kept, "delivery_no")
     if not contested.is_empty:
         refused = refused.unionByName(changes.set_aside(kept, contested))
         numbered = changes.set_aside(numbered, contested)
     merged = changes.merge_delivery(register, loading.kept_applicants(numbered, "delivery_no"))
-    return merged, loading.quarantine(refused), {"delivery": counts, "rows_set_aside": contested.stored.count()}
+    figures = {"delivery": settled.counts(), "rows_set_aside": contested.stored.count()}
+    return merged, loading.quarantine(refused), figures
 
 
 def _holder_of(dimension: Table, inputs: Inputs, warehouse: Warehouse) -> Inputs:

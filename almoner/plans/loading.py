@@ -37,7 +37,11 @@ class Settled(NamedTuple):
 
     kept: DataFrame
     refused: DataFrame
-    counts: dict[str, int]
+
+    def counts(self) -> dict[str, int]:
+        """The number of rows with each outcome."""
+        found = self.kept.select("verdict").union(self.refused.select("verdict")).groupBy("verdict").count()
+        return dict.fromkeys((KEPT, DROPPED, REJECTED), 0) | dict(found.collect())
 
 
 def screen_budgets(staged: DataFrame) -> DataFrame:
@@ -103,10 +107,9 @@ def outcome() -> Column:
 
 
 def settle(screened: DataFrame) -> Settled:
-    """Run the screening once, for all that follows from it, and count the rows of each outcome."""
+    """Run the screening once, for all that follows from it."""
     stored = scratch_table(screened.withColumn("verdict", outcome()), ["verdict"])
-    counts = dict.fromkeys((KEPT, DROPPED, REJECTED), 0) | dict(stored.groupBy("verdict").count().collect())
-    return Settled(stored.where(F.col("verdict") == KEPT), stored.where(F.col("verdict") != KEPT), counts)
+    return Settled(stored.where(F.col("verdict") == KEPT), stored.where(F.col("verdict") != KEPT))
 
 
 def quarantine(screened: DataFrame) -> DataFrame:

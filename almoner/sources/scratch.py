@@ -18,6 +18,14 @@ from almoner.functions.columns import named
 from almoner.session import is_single_machine
 from almoner.sources.storage import Location
 
+# Scratch rows are in no order, so the ranges of their values would cost time to keep and let no reader skip any.
+_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _temporary: ContextVar[list[Location] | None] = ContextVar("temporary_checkpoints", default=None)
 
 
@@ -57,13 +65,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once and store them as Parquet: smaller than a checkpoint, and readers skip what they can."""
+    """Compute the rows once and store them as Parquet: smaller than a checkpoint, and read by column and partition."""
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
     folder = Location(spark, path)
     folder.create_folder()
     _remove_later(folder)
-    df.write.partitionBy(*partition_by).parquet(f"{path}/rows", compression="zstd")
+    df.write.partitionBy(*partition_by).options(**_TABLE_OPTIONS).parquet(f"{path}/rows")
     return spark.read.schema(df.schema).parquet(f"{path}/rows")
 
 
