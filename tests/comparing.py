@@ -7,18 +7,15 @@ import duckdb
 import pyarrow as pa
 
 from almoner import crosscheck
-from tests.made_up import SCHEMAS
 
 
 def connect(data_dir):
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect(config={"threads": 2})
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
