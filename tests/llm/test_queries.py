@@ -2,13 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from almoner import crosscheck
 from almoner.llm import queries
-from tests.comparing import assert_same_rows, connect
+from tests.comparing import assert_same_rows, stated_result
 from tests.llm.corpus import COLUMNS, documents, sha256
 
 FIRST_COLUMNS = {
@@ -36,10 +34,7 @@ FIRST_COLUMNS = {
 
 @pytest.mark.parametrize("query", [queries.jaccard_join, queries.substring_dedup, queries.exact_dedup])
 def test_the_result_is_what_its_sql_states(spark, medium_dir, query):
-    with connect(medium_dir) as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{medium_dir}/documents.parquet')")
-        expected = pa.table(connection.sql(crosscheck.statement(query.__name__)))
-    assert_same_rows(query(spark, medium_dir).toArrow(), expected)
+    assert_same_rows(query(spark, medium_dir).toArrow(), stated_result(medium_dir, query.__name__))
 
 
 @pytest.fixture(scope="module")
