@@ -17,24 +17,27 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import Ragged, Words, gram_hashes, text_blocks
 from almoner.llm.documents import IDENTITY, IDENTITY_SCHEMA, as_doc_id, identified, total
 from almoner.llm.exchange import with_corpus_counts
+from almoner.operators.aggregates import group_aggregate
 from almoner.operators.components import connected_components
-from almoner.operators.lookups import join_lookup
+from almoner.operators.lookups import join_lookup, salted_join
 from almoner.sources.scratch import scratch_table
 
 SHINGLES_PER_CELL = 250_000
 
 _BYTES_PER_WORD = 6
+# A set takes at least so much of a cell, which bounds the pairs in a cell of very short texts too.
+_MIN_SHINGLES_PER_SET = 200
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are similar if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Texts are similar if the Jaccard similarity of their sets of ``width``-word shingles reaches ``threshold``.
 
     Words are what lies between ASCII white space, with A-Z in lower case. A text of fewer words has them all as its
     one shingle. A null text, or one without words, has no shingles and is similar to nothing.
@@ -61,7 +64,7 @@ class Similarity:
         """So many of a set's first shingles hold one of every similar set's."""
         return np.minimum(sizes + (-sizes * self.threshold.numerator) // self.threshold.denominator + 1, sizes)
 
-    def is_enough(self, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+    def is_enough(self, overlaps: np.ndarray | Column, summed_sizes: np.ndarray | Column) -> np.ndarray | Column:
         """Whether two sets with so many shingles in common are similar."""
         top, bottom = self.threshold.as_integer_ratio()
         return overlaps * (top + bottom) >= summed_sizes * top
@@ -84,7 +87,7 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach."""
-        smallest = self._connected.groupBy("component").agg(F.min("id").alias("smallest"), F.sum("copies").alias("rows"))
+        smallest = group_aggregate(self._connected, ["component"], smallest=F.min("id"), rows=F.sum("copies"))
         several = join_lookup(self._connected, smallest.where(F.col("rows") > 1), ["component"])
         members = self._members.select("id", "size", "digest")
         return join_lookup(members, several.select("digest", "smallest"), ["digest"], "left").select(
@@ -109,7 +112,8 @@ class JaccardJoin:
         A cluster of near copies has as many links as pairs; ``components`` does without them.
         """
         alone = self._cells.withColumn("component", F.col("node"))
-        links = self._links(_own_tiles(self._cells).unionByName(_shared_tiles(alone, self._sets)), spanning=False)
+        tiles = _own_tiles(self._cells).unionByName(_shared_tiles(alone, self._sets, self._similarity))
+        links = self._links(tiles, spanning=False)
         for end in ("source", "target"):
             links = links.join(self._nodes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")), end)
         low, high = F.least("source_id", "target_id"), F.greatest("source_id", "target_id")
@@ -126,7 +130,7 @@ class JaccardJoin:
         hosted = self._cells.select("cell", "node").union(guests).distinct()
         within = scratch_table(self._links(_own_tiles(hosted), spanning=True))
         labelled = scratch_table(_with_component(self._cells, within))
-        across = self._links(_shared_tiles(labelled, self._sets), spanning=True)
+        across = self._links(_shared_tiles(labelled, self._sets, self._similarity), spanning=True)
         return _with_component(self._nodes.drop("places"), within.union(across))
 
     def _links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
@@ -171,29 +175,35 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
 
 
 def _sets_with_prefixes(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles``, ``prefix`` and ``group`` of each node that has a prefix."""
+    """The ``shingles``, ``prefix`` and ``group`` of each node that has a prefix.
+
+    ``reach`` counts a set's shingles from the first of its prefix on. From the first shingle that two sets have in
+    common, neither can share more than it has left.
+    """
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets, places = similarity.shingles(block["text"]), Ragged.from_arrow(block["places"])
             hashes = sets.values.view(np.int64)
             prefixes = places.holding(hashes[sets.offsets[places.owners] + places.values])
-            columns = [block["node"], sets.lengths, prefixes.to_arrow(), sets.holding(hashes).to_arrow()]
-            yield pa.record_batch(columns, ["node", "size", "prefix", "shingles"])
+            reach = sets.lengths - similarity.prefix_length(sets.lengths) + places.lengths
+            columns = [block["node"], sets.lengths, reach, prefixes.to_arrow(), sets.holding(hashes).to_arrow()]
+            yield pa.record_batch(columns, ["node", "size", "reach", "prefix", "shingles"])
 
     wanted = nodes.where(F.size("places") > 0).select(*IDENTITY, "node", "places")
     texts = join_lookup(rows, wanted, IDENTITY).dropDuplicates(["node"])
-    sets = texts.mapInArrow(spell_out, "node bigint, size bigint, prefix array<bigint>, shingles array<bigint>")
-    return sets.withColumn("group", F.xxhash64("size", "prefix"))
+    schema = "node bigint, size bigint, reach bigint, prefix array<bigint>, shingles array<bigint>"
+    return texts.mapInArrow(spell_out, schema).withColumn("group", F.xxhash64("size", "prefix"))
 
 
 def _cells(sets: DataFrame, cell_shingles: int) -> DataFrame:
     """Each node's ``cell``, and its ``home``: of the sets that its prefix meets, the one with the least of its own."""
-    groups = sets.groupBy("group", "size", "prefix").agg(F.min("node").alias("node"), F.sum("size").alias("shingles"))
-    rank = F.struct((-F.size("prefix") / (F.col("size") + 1)).alias("oddness"), "node").alias("rank")
+    room = F.sum(F.greatest("size", F.lit(_MIN_SHINGLES_PER_SET)))
+    groups = group_aggregate(sets, ["group", "size", "reach", "prefix"], node=F.min("node"), shingles=room)
+    rank = F.struct((1 - F.col("reach") / F.col("size")).alias("own_share"), "node").alias("rank")
     postings = groups.select("group", "shingles", rank, F.explode("prefix").alias("shingle"))
     leaders = postings.groupBy("shingle").agg(F.min("rank").alias("leader"))
-    led = join_lookup(postings, leaders, ["shingle"]).groupBy("group", "shingles")
+    led = salted_join(postings, leaders, ["shingle"], "inner").groupBy("group", "shingles")
     homes = scratch_table(led.agg(F.min("leader")["node"].alias("home")))
 
     slices = homes.groupBy("home").agg(F.ceil(F.sum("shingles") / cell_shingles).alias("slices"))
@@ -211,23 +221,36 @@ def _own_tiles(cells: DataFrame) -> DataFrame:
     return cells.selectExpr("cell AS tile", "node", "node AS side", "node AS component")
 
 
-def _shared_tiles(cells: DataFrame, sets: DataFrame) -> DataFrame:
-    """Tiles for the parts of two cells that share a prefix shingle and are in different components.
+def _shared_tiles(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles for the components of two cells that share a prefix shingle and pass the size and position filters.
 
-    One of any two such parts is outside the shingle's main component, so the parts within it are never paired.
+    One of any two components that a shingle can link is a *stray*, outside the one that most cells with that shingle
+    have. So cells are paired by their strays alone, and a cluster that is already connected makes no tiles.
     """
-    postings = cells.join(sets.select("node", "prefix"), "node").withColumn("shingle", F.explode("prefix"))
-    parts = scratch_table(postings.select("shingle", "cell", "component").distinct())
-    spread = parts.groupBy("shingle", "component").count().groupBy("shingle")
-    mains = spread.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("apart"))
-    mixed = parts.join(mains.where(F.col("apart") > 1), "shingle")
 
-    strays, others = mixed.where(F.col("component") != F.col("main")).alias("a"), mixed.alias("b")
-    meetings = strays.join(others, "shingle").where("a.cell <> b.cell AND a.component <> b.component")
-    tile = F.xxhash64(F.least("a.cell", "b.cell"), F.greatest("a.cell", "b.cell")).alias("tile")
-    both = F.array(*[F.struct(f"{side}.cell", f"{side}.component") for side in "ab"])
-    invited = meetings.select(tile, F.inline(both)).distinct()
-    return invited.join(cells, ["cell", "component"]).select("tile", "node", F.col("cell").alias("side"), "component")
+    def best_case(rows: DataFrame, *keys: str, **others: Column) -> DataFrame:
+        return group_aggregate(rows, ["shingle", "cell", *keys], left=F.max("left"), size=F.min("size"), **others)
+
+    def could_link(a: str, b: str) -> Column:
+        return similarity.is_enough(F.least(f"{a}.left", f"{b}.left"), F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+    postings = cells.join(sets.drop("shingles"), "node").select("*", F.posexplode("prefix").alias("place", "shingle"))
+    parts = scratch_table(best_case(postings.withColumn("left", F.col("reach") - F.col("place")), "component"))
+    spread, widest = parts.groupBy("shingle", "component").count(), F.max(F.struct("count", "component"))
+    mains = group_aggregate(spread, ["shingle"], main=widest["component"], apart=F.count("*")).where("apart > 1")
+    mixed = salted_join(parts, mains, ["shingle"], "inner").withColumn("stray", F.col("component") != F.col("main"))
+
+    sole = F.when(F.min("component") == F.max("component"), F.min("component"))
+    wings = best_case(mixed, "stray", sole=sole).select("shingle", F.struct("cell", "stray", "left", "size", "sole"))
+    paired = wings.toDF("shingle", "a").where("a.stray").join(wings.toDF("shingle", "b"), "shingle")
+    meetings = paired.where("a.cell <> b.cell AND (a.sole = b.sole) IS NOT TRUE").where(could_link("a", "b"))
+    ends = F.stack(F.lit(2), "a.cell", "a.stray", "b", "b.cell", "b.stray", "a").alias("cell", "stray", "other")
+    both_ways = meetings.select("shingle", ends)
+
+    invited = mixed.alias("own").join(both_ways, ["shingle", "cell", "stray"]).where(could_link("own", "other"))
+    tile = F.xxhash64(F.least("cell", "other.cell"), F.greatest("cell", "other.cell")).alias("tile")
+    members = invited.select(tile, "cell", "component").distinct().join(cells, ["cell", "component"])
+    return members.select("tile", "node", F.col("cell").alias("side"), "component")
 
 
 def _join_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
@@ -264,16 +287,15 @@ def _candidates(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, n
     _, heads, group_of = np.unique(tile["group"].to_numpy(), return_index=True, return_inverse=True)
     members, prefixes = Ragged.places_by_code(group_of), Ragged.from_arrow(tile["prefix"]).take(heads)
     group = prefixes.owners
-    size = tile["size"].to_numpy()[heads][group]
-    # From its first common shingle on, a set can share no more than what it has left.
-    left = size - similarity.prefix_length(size) + prefixes.offsets[group + 1] - np.arange(len(group))
+    size, reach = (tile[name].to_numpy()[heads][group] for name in ("size", "reach"))
+    left = reach - (np.arange(len(group)) - prefixes.offsets[group])
     shingle_no = np.unique(prefixes.values, return_inverse=True)[1]
     postings = Ragged.places_by_code(shingle_no)
 
     for no, entries in enumerate(prefixes.holding(np.arange(len(group)))):
         met = postings.take(shingle_no[entries])
         own, other = entries[met.owners], met.values
-        passes = (group[other] >= no) & similarity.is_enough(np.minimum(left[own], left[other]), size[own] + size[other])
-        partners = members.take(np.flatnonzero(np.bincount(group[other[passes]]))).values
+        passes = similarity.is_enough(np.minimum(left[own], left[other]), size[own] + size[other])
+        partners = members.take(no + np.flatnonzero(np.bincount(group[other[passes]])[no:])).values
         for row in members[no]:
             yield row, partners[(group_of[partners] > no) | (partners > row)]

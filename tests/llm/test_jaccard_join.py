@@ -49,7 +49,7 @@ def drifting_families():
 
 @pytest.mark.parametrize(
     ("similarity", "cell_shingles"),
-    [(Similarity(3, Fraction(9, 10)), 300), (Similarity(), 100_000), (Similarity(1, Fraction(3, 5)), 40)],
+    [(Similarity(3, Fraction(9, 10)), 600), (Similarity(), 100_000), (Similarity(1, Fraction(3, 5)), 1500)],
 )
 def test_components_and_links_are_those_of_all_pairs(spark, similarity, cell_shingles):
     rows = drifting_families() + odd_rows()
