@@ -1,75 +1,103 @@
-"""An FM-index over the passages of one shard, which searches for many passages at once."""
+"""A compressed FM-index over the passages of one shard, which searches for many passages at once."""
 
 import numpy as np
 
-from almoner.llm.arrays import Ragged, starts_run
+from almoner.llm.arrays import Ragged, offsets_of, starts_run
 
-_QUERIES_PER_STEP = 8192
+_QUERIES_PER_STEP = 32_768
 
 
 class RankedBits:
-    """A bit vector that counts the ones before any place. Each word holds 32 bits and the count of those before."""
+    """A bit vector that counts the ones before any place, from a running count at every 64 bits."""
 
     def __init__(self, bits: np.ndarray):
-        padded = np.concatenate([bits, np.zeros(32 - len(bits) % 32, bool)])
-        words = np.packbits(padded, bitorder="little").view("<u4").astype(np.int64)
-        ones = np.bitwise_count(words).astype(np.int64)
-        self._words = (np.cumsum(ones) - ones) << 32 | words
-        self.zeros = len(bits) - int(ones.sum())
+        padded = np.concatenate([bits, np.zeros(64 - len(bits) % 64, bool)])
+        self._words = np.packbits(padded, bitorder="little").view("<u8")
+        self._counts = offsets_of(np.bitwise_count(self._words)).astype(np.int32)
+        self.zeros = len(bits) - int(self._counts[-1])
 
     def ones_before(self, places: np.ndarray) -> np.ndarray:
-        words = self._words.take(places >> 5)
-        return (words >> 32) + np.bitwise_count(words & ((1 << (places & 31)) - 1))
+        word, earlier = places >> 6, ((1 << (places & 63)) - 1).view(np.uint64)
+        return self._counts.take(word) + np.bitwise_count(self._words.take(word) & earlier)
 
 
 class WaveletTree:
-    """Symbols as one bit vector per level, with all of a level's left children stored before its right ones.
+    """Numbers of one width as a bit vector per level, with all of a level's left children before its right ones.
 
     This is the layout without pointers of Claude, Navarro and Ordóñez, "The wavelet matrix", 2015. The levels split
-    on the lowest bit first, so the leaves lie in the order of their symbols.
+    on the lowest bit first, so the leaves lie in the order of their numbers.
     """
 
-    def __init__(self, symbols: np.ndarray, alphabet: int):
+    def __init__(self, numbers: np.ndarray, width: int):
         self._levels = []
-        for level in range(alphabet.bit_length()):
-            right = (symbols >> level & 1).astype(bool)
+        for level in range(width):
+            right = (numbers >> level & 1).astype(bool)
             self._levels.append(RankedBits(right))
-            symbols = np.concatenate([symbols.compress(~right), symbols.compress(right)])
+            numbers = np.concatenate([numbers.compress(~right), numbers.compress(right)])
 
-    def sorted_places(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The number of smaller symbols anywhere, plus that of equal ones before each place."""
+    def sorted_places(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The count of smaller numbers anywhere, plus that of equal ones before each place."""
         for level, bits in enumerate(self._levels):
             ones = bits.ones_before(places)
             zeros = places - ones
-            places = zeros + (symbols >> level & 1) * (bits.zeros + ones - zeros)
+            places = zeros + (numbers >> level & 1) * (bits.zeros + ones - zeros)
+        return places
+
+
+class CompressedSequence:
+    """Positive symbols, each in as many bits as it has: one tree holds their widths, and one per width the rest.
+
+    If frequent symbols are small, that comes within a few bits of their entropy (Barbay and others, "Alphabet
+    partitioning for compressed rank/select and applications", 2010).
+    """
+
+    def __init__(self, symbols: np.ndarray, largest: int):
+        widths, count = _bits_after_first(symbols), largest.bit_length()
+        self._widths = WaveletTree(widths, (count - 1).bit_length())
+        self._trees = [WaveletTree(symbols.compress(widths == width), width) for width in range(count)]
+        self._starts = offsets_of(np.bincount(widths, minlength=count))
+
+    def sorted_places(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """As for a single tree; ``places`` has one column per symbol."""
+        widths = _bits_after_first(symbols)
+        places = self._widths.sorted_places(widths, places)
+        for tree, start, own in zip(self._trees, self._starts, Ragged.places_by_code(widths), strict=False):
+            if len(own):
+                places[:, own] = start + tree.sorted_places(symbols[own], places.take(own, axis=1) - start)
         return places
 
 
 class FMIndex:
-    """Finds matches of up to ``depth`` symbols in passages of non-negative integers, and who first holds them.
+    """Finds matches of up to ``depth`` codes in passages of small non-negative integers, and who first holds them.
 
-    Neither the passages nor their suffix array are kept: only the Burrows-Wheeler transform in a wavelet tree, the
-    common prefix lengths of neighbouring suffixes, and the smallest holder of each different run of ``depth`` symbols.
+    Neither the passages nor their suffix array are kept: only the compressed Burrows-Wheeler transform, the common
+    prefix lengths of neighbouring suffixes, and the smallest holder of each different run of ``depth`` codes.
     """
 
     def __init__(self, passages: Ragged, holders: np.ndarray, depth: int):
-        self._depth = depth
-        # Symbol 0 ends a passage, and the largest stands for all that the index does not know.
-        text = np.insert(passages.values.astype(np.int32) + 1, passages.offsets[1:], 0)
-        self._size, self._unknown = len(text), int(text.max()) + 1
+        # Symbol 1 ends a passage. The codes follow from frequent to rare, and then one for all that are unknown.
+        by_frequency = np.argsort(-np.append(np.bincount(passages.values), -1))
+        self._symbols = np.argsort(by_frequency).astype(np.int32) + 2
+        text = np.insert(self._symbols.take(passages.values), passages.offsets[1:], 1)
         suffixes, common = _sorted_suffixes(text, depth + 1)
-        self._transform = WaveletTree(text[suffixes - 1], self._unknown)
+        self._depth, self._size = depth, len(text)
+        self._transform = CompressedSequence(text[suffixes - 1], int(self._symbols[-1]))
         self._common = np.concatenate([[0], np.minimum(common, depth), [0]]).astype(np.min_scalar_type(depth))
         self._runs: dict[int, tuple[RankedBits, np.ndarray]] = {}
+
+        run_starts = np.flatnonzero(self._common < depth)[:-1]
+        codes_left = -Ragged.ranges(-passages.lengths, passages.lengths + 1).values
+        is_whole = codes_left[suffixes[run_starts]] >= depth
+        self._whole_runs = RankedBits(is_whole)
         holder_of_suffix = np.repeat(holders, passages.lengths + 1)[suffixes]
-        self._first_holders = np.minimum.reduceat(holder_of_suffix, self._runs_of(depth)[1][:-1])
+        self._first_holders = np.minimum.reduceat(holder_of_suffix, run_starts)[is_whole]
 
     def matching_statistics(self, queries: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """For each place of the queries, the length of the longest match that starts there, up to ``depth``.
 
         The second array names the smallest holder of each match that reaches ``depth``.
         """
-        symbols = np.minimum(queries.values + 1, self._unknown)
+        symbols = self._symbols.take(queries.values, mode="clip")
         lengths, holders = np.zeros(len(symbols), self._common.dtype), np.zeros(len(symbols), np.int64)
         sizes = queries.lengths
         longest_first = np.argsort(-sizes)
@@ -83,7 +111,7 @@ class FMIndex:
                 ranges, matched = self._extend_left(ranges[:, :live], matched[:live], symbols[places])
                 lengths[places], full = matched, matched == self._depth
                 run_no = self._runs_of(self._depth)[0].ones_before(ranges[0, full])
-                holders[places[full]] = self._first_holders[run_no]
+                holders[places[full]] = self._first_holders[self._whole_runs.ones_before(run_no.astype(np.int64))]
         return lengths, holders
 
     def _extend_left(self, ranges: np.ndarray, matched: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -119,13 +147,17 @@ class FMIndex:
         return np.repeat([[0], [self._size]], count, axis=1)
 
 
+def _bits_after_first(symbols: np.ndarray) -> np.ndarray:
+    return (np.frexp(symbols)[1] - 1).astype(np.uint8)
+
+
 def _sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order of at least their first ``depth`` symbols, and what each has in common with the next.
 
     Each pass ranks twice as many symbols as the last. The ranks of all passes then give the common lengths bit by bit.
     """
     size, beyond = len(text), np.zeros(4 * depth, np.int32)
-    ranks = [np.concatenate([text + 1, beyond])]
+    ranks = [np.concatenate([text, beyond])]
     while (reach := 1 << len(ranks) - 1) < depth:
         pairs = ranks[-1][:size].astype(np.int64) << 32 | ranks[-1][reach : size + reach]
         suffixes = np.argsort(pairs)

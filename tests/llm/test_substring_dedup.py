@@ -1,3 +1,4 @@
+import pickle
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from almoner.llm.arrays import Ragged
-from almoner.llm.fm_index import FMIndex
+from almoner.llm.fm_index import CompressedSequence, FMIndex, WaveletTree
 from almoner.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import bag, documents, odd_rows, prose, rank, windows, words
 
@@ -36,6 +37,15 @@ def test_matching_statistics_are_those_of_a_plain_search(indexed, queries, depth
         assert length < depth or holder == -max(matches)[1]
 
 
+def test_a_sequence_of_mostly_frequent_symbols_is_smaller_than_one_tree_and_answers_alike():
+    random_numbers = np.random.default_rng(0)
+    symbols = np.minimum(random_numbers.zipf(1.3, 100_000), 2**17)
+    compressed, plain = CompressedSequence(symbols, 2**17), WaveletTree(symbols, 18)
+    places = random_numbers.integers(len(symbols) + 1, size=(2, len(symbols)))
+    assert np.array_equal(compressed.sorted_places(symbols, places), plain.sorted_places(symbols, places))
+    assert len(pickle.dumps(compressed)) < 0.55 * len(pickle.dumps(plain))
+
+
 def brute_force(rows, width):
     first = {}
     for row in rows:
