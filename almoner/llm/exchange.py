@@ -17,8 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from almoner.llm.arrays import Ragged, as_lists, offsets_of, part_of, starts_run, text_blocks
+from almoner.llm.arrays import BLOCK_BYTES, Ragged, as_lists, offsets_of, part_of, starts_run, text_blocks
 from almoner.llm.documents import IDENTITY, parts_for
+from almoner.session import shuffle_partitions
 
 KEYS_PER_SHARD = 1_000_000
 
@@ -34,6 +35,11 @@ class Requests(NamedTuple):
     memo: Any
 
 
+def shard_count(rows: DataFrame, expected: int, per_shard: int) -> int:
+    """Enough shards that each is small, and at least one for each task of a shuffle."""
+    return max(parts_for(expected, per_shard), shuffle_partitions(rows.sparkSession))
+
+
 def ask_shards(
     rows: DataFrame,
     ask: Callable[[pa.RecordBatch], Requests],
@@ -42,6 +48,7 @@ def ask_shards(
     answer_type: pa.DataType,
     finish: Callable[[Any, pa.ChunkedArray], pa.Table],
     schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows that ``finish`` makes of each block's memo and of the answers to its requests, in their order.
 
@@ -52,7 +59,7 @@ def ask_shards(
     sent, answered = pa.schema(header + request_fields), pa.schema([*header, ("answers", pa.list_(answer_type))])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block_id, block in enumerate(text_blocks(batches), TaskContext.get().partitionId() << 32):
+        for block_id, block in enumerate(text_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
             shards, columns, memo = ask(block)
             starts = np.flatnonzero(starts_run(shards))
             lists = [as_lists(column, np.append(starts, len(shards))) for column in columns]
@@ -98,7 +105,7 @@ def with_corpus_counts(
     ``counted`` add to the counts, if one is named. ``expected_keys`` sets the number of shards. A 32-bit ``key_type``
     halves the shuffle; a few counts are then too high, but by the same amount for every document.
     """
-    shards = parts_for(expected_keys, KEYS_PER_SHARD)
+    shards = shard_count(rows, expected_keys, KEYS_PER_SHARD)
 
     def ask(block: pa.RecordBatch) -> Requests:
         keys = keys_of(block["text"])

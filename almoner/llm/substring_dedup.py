@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import Ragged, Words, gram_hashes, mix, part_of, text_blocks
-from almoner.llm.documents import IDENTITY, IDENTITY_SCHEMA, as_doc_id, identified, parts_for, total
-from almoner.llm.exchange import Requests, ask_shards, with_corpus_counts
+from almoner.llm.arrays import BLOCK_BYTES, Ragged, Words, gram_hashes, mix, part_of, text_blocks
+from almoner.llm.documents import IDENTITY, IDENTITY_SCHEMA, as_doc_id, identified, total
+from almoner.llm.exchange import Requests, ask_shards, shard_count, with_corpus_counts
 from almoner.llm.fm_index import FMIndex
 from almoner.operators.lookups import join_lookup
 from almoner.sources.scratch import scratch_table
@@ -26,6 +26,8 @@ HOT_ANCHOR_DOCUMENTS = 5000
 
 _INTERVALS = "array<struct<start: bigint, end: bigint>>"
 _BYTES_PER_WORD = 6
+# What a block's passages may take if every one of its windows travels alone.
+_MAX_PASSAGE_BYTES = 48 << 20
 
 
 def remove_repeated_passages(
@@ -45,7 +47,7 @@ def remove_repeated_passages(
         raise ValueError("A passage has at least one word.")
     rows = identified(docs)
     marked = scratch_table(_shared_anchors(rows, min_words, hot_documents))
-    shards = parts_for(total(marked, "words_to_send"), shard_words)
+    shards = shard_count(rows, total(marked, "words_to_send"), shard_words)
     travelling = join_lookup(rows, marked.drop("words_to_send").dropDuplicates(IDENTITY), IDENTITY)
     repeats = _repeated_intervals(travelling, min_words, shards).dropDuplicates(IDENTITY)
 
@@ -124,7 +126,9 @@ def _repeated_intervals(marked: DataFrame, window: int, shards: int) -> DataFram
         return pa.table([ids, versions, _merged(repeated, window)], [*IDENTITY, "removed"]).filter(repeated.lengths > 0)
 
     schema = f"{IDENTITY_SCHEMA}, removed {_INTERVALS}"
-    return ask_shards(marked, ask, [pa.string(), pa.int64()], first_holders, pa.list_(pa.int64()), finish, schema)
+    asked, answered = [pa.string(), pa.int64()], pa.list_(pa.int64())
+    block_bytes = min(BLOCK_BYTES, _MAX_PASSAGE_BYTES // window)
+    return ask_shards(marked, ask, asked, first_holders, answered, finish, schema, block_bytes)
 
 
 def _passage_starts(changes: np.ndarray, window: int) -> np.ndarray:
