@@ -13,16 +13,16 @@ from almoner.llm.arrays import Ragged, Words, utf8_bytes
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!-&(-/:;?]*)")
 _PROBE = f"It's  {_LETTERS}, {'. '.join(_LETTERS)}?!\n\t(x1) 20.5% 's é ́e ΟΔΟΣ 字 a-b don't; end) "
-_MAX_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 150
+_MAX_REMEMBERED = 350_000
+_MAX_REMEMBERED_LENGTH = 40
 _TEXTS_PER_CALL = 32
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens.
 
-    A tokenizer that marks word ends and drops white space encodes each word by itself. For such a one, each different
-    word is encoded once and remembered, which is about six times as fast.
+    A tokenizer that marks word ends and drops white space encodes each word by itself. For such a one, only a block's
+    different words are encoded, and a bounded number of them are remembered, which is several times as fast.
     """
 
     def __init__(self, definition: str):
@@ -30,7 +30,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._forget()
+        self._remembered: dict[str, bytes] = {}
         self._spelling = self._letter_spelling()
         probe = pa.array([_PROBE])
         self._by_word = bool(self._spelling) and np.array_equal(self._by_words(probe)[0], self._by_texts(probe)[0])
@@ -43,31 +43,26 @@ class Encoder:
         return _as_ids(pa.array(self._packed_ids(texts.to_pylist()), pa.large_binary()))
 
     def _by_words(self, texts: pa.Array) -> Ragged:
-        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
         words = Words.of(texts)
         coded = words.values.dictionary_encode()
-        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
-        self._learn([word for word in vocabulary if word not in self._words])
-        ids = _as_ids(pa.array([self._words[word] for word in vocabulary], pa.large_binary()).take(coded.indices))
+        vocabulary = pa.array(map(self._word_ids, coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        ids = _as_ids(vocabulary.take(coded.indices))
         return Ragged(ids.values, ids.offsets[words.offsets])
 
-    def _learn(self, words: list[str]) -> None:
+    def _word_ids(self, word: str) -> bytes:
         """Plain letters go straight to the model, which spares normalising and splitting them."""
-        unusual = []
-        for word in words:
-            plain = _PLAIN_WORD.fullmatch(word)
-            if plain is None:
-                unusual.append(word)
-                continue
-            stem, marks = plain[1].translate(self._spelling), plain[2]
-            if stem not in self._stems:
-                self._stems[stem] = array("I", [token.id for token in self._model.tokenize(stem)]).tobytes()
-            if marks not in self._words:
-                [self._words[marks]] = self._packed_ids([marks])
-            self._words[word] = self._stems[stem] + self._words[marks]
-        self._words.update(zip(unusual, self._packed_ids(unusual), strict=True))
-        self._remembered_bytes += _BYTES_PER_ENTRY * len(words) + 4 * sum(map(len, words))
+        if (known := self._remembered.get(word)) is not None:
+            return known
+        if (plain := _PLAIN_WORD.fullmatch(word)) is None:
+            [ids] = self._packed_ids([word])
+        elif plain[2]:
+            return self._word_ids(plain[1]) + self._word_ids(plain[2])
+        else:
+            ids = array("I", [token.id for token in self._model.tokenize(word.translate(self._spelling))]).tobytes()
+        # Frequent words come early, so they are among those remembered.
+        if len(self._remembered) < _MAX_REMEMBERED and len(word) <= _MAX_REMEMBERED_LENGTH:
+            self._remembered[word] = ids
+        return ids
 
     def _packed_ids(self, texts: list[str]) -> list[bytes]:
         calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
@@ -84,11 +79,6 @@ class Encoder:
         pieces = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in _LETTERS}
         return {ord(letter): "".join(piece for piece, _ in found) for letter, found in pieces.items()}
 
-    def _forget(self) -> None:
-        self._words: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {}
-        self._remembered_bytes = 0
-
 
 def _as_ids(packed: pa.Array) -> Ragged:
     raw = utf8_bytes(packed)
