@@ -35,7 +35,6 @@ from almoner.sources.scratch import scratch_table
 
 # The cost of a word rises after each such fraction of a pass over its pattern.
 _COST_STEPS_PER_PASS = 8
-_DOCUMENTS_PER_SLOT = 20_000
 
 
 @dataclass(frozen=True)
@@ -192,8 +191,11 @@ def _arcs(flows: DataFrame) -> DataFrame:
 
 
 def _laid_out(sized: DataFrame, patterns: DataFrame, seed: int) -> DataFrame:
-    """Add the words ``before`` each document in its pattern. The sums run within slots, and then across them."""
-    slots = patterns.select("pattern", F.ceil(F.col("rows") / _DOCUMENTS_PER_SLOT).alias("slots"))
+    """Add the words ``before`` each document in its pattern.
+
+    Of n documents, the sums run within √n slots and then across them, so no window is much longer than that.
+    """
+    slots = patterns.select("pattern", F.ceil(F.sqrt("rows")).alias("slots"))
     counted = join_lookup(with_draw(sized, IDENTITY, seed), slots, ["pattern"])
     drawn = counted.withColumn("slot", F.pmod("draw", "slots"))
     totals = drawn.groupBy("pattern", "slot").agg(F.sum("size").alias("words"))
