@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from almoner.functions.predicates import all_of
 from almoner.operators.joins import join_on
 from almoner.session import shuffle_partitions
-from almoner.sources.scratch import measured_checkpoint
+from almoner.sources.scratch import checkpoint, measured_checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.almoner.broadcastLimitBytes"
 HOT_KEY_SETTING = "spark.almoner.hotKeyRows"
@@ -21,6 +22,10 @@ HOT_KEY_SETTING = "spark.almoner.hotKeyRows"
 _DEFAULTS = {BROADCAST_LIMIT_SETTING: 64 * 1024 * 1024, HOT_KEY_SETTING: 200_000}
 _BYTES_PER_FIELD = 16
 _PROBES_PER_HOT_KEY = 100
+_WORDS_PER_BLOCK = 4
+_BYTES_PER_BLOCK = 64
+# A block of a Bloom filter lets under 1% of strangers pass with the first number of keys, and 40% with the second.
+_KEYS_PER_BLOCK, _MAX_KEYS_PER_BLOCK = 20, 100
 
 
 @dataclass(frozen=True)
@@ -70,6 +75,28 @@ def join_lookup(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str =
     return as_lookup(side).join_to(df, keys, how)
 
 
+def join_wide(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left ``join_lookup`` for rows that are costly to move, and of which many have no partner.
+
+    Of a side that is too large to broadcast, a Bloom filter of the keys is broadcast instead, as long as a useful one
+    fits the same limit. Only the rows that pass it are shuffled. ``df`` is then read more than once.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"Only inner and left joins can be filtered, not {how}.")
+    lookup = as_lookup(side)
+    # Equal numbers of different types have different hashes.
+    if lookup.is_small or df.select(*keys).dtypes != side.select(*keys).dtypes:
+        return lookup.join_to(df, keys, how)
+    key_count, limit = lookup.stored.count(), _setting(df.sparkSession, BROADCAST_LIMIT_SETTING)
+    blocks = min(key_count // _KEYS_PER_BLOCK + 1, limit // _BYTES_PER_BLOCK)
+    if key_count >= blocks * _MAX_KEYS_PER_BLOCK:
+        return lookup.join_to(df, keys, how)
+
+    candidates, strangers = _split_by_bloom_filter(df, lookup.stored, keys, blocks)
+    joined = lookup.join_to(candidates, keys, how)
+    return joined if how == "inner" else joined.unionByName(strangers, allowMissingColumns=True)
+
+
 def salted_join(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str, strategy: str = "merge") -> DataFrame:
     """A shuffle join of ``df`` to a side with one row per key; null matches null.
 
@@ -109,6 +136,21 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> Lookup:
     return Lookup(stored, measured["rows"] == 0, "broadcast")
 
 
+def _split_by_bloom_filter(
+    df: DataFrame, side: DataFrame, keys: Sequence[str], blocks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys ``side`` may hold, and the others. A key sets one bit in each word of one block."""
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    block = F.shiftrightunsigned(digest, 6 * _WORDS_PER_BLOCK) % blocks
+    places = [F.shiftright(digest, 6 * no).bitwiseAND(63).cast("int") for no in range(_WORDS_PER_BLOCK)]
+    bits = {f"bloom_word_{no}": F.call_function("shiftleft", one, place) for no, place in enumerate(places)}
+    words = side.groupBy(block.alias("bloom_block")).agg(*[F.bit_or(bit).alias(name) for name, bit in bits.items()])
+
+    probed = df.withColumn("bloom_block", block).join(F.broadcast(checkpoint(words)), "bloom_block", "left")
+    passes = all_of(F.zeroifnull(name).bitwiseAND(bit) != 0 for name, bit in bits.items())
+    return probed.where(passes).drop("bloom_block", *bits), probed.where(~passes).drop("bloom_block", *bits)
+
+
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 

@@ -51,3 +51,34 @@ def test_identical_rows_of_a_hot_key_are_joined_in_many_tasks(shuffling):
     shuffling.conf.set(lookups.BROADCAST_LIMIT_SETTING, "100")
     joined = lookups.join_lookup(with_hot_keys(shuffling), shuffling.range(-1, 50).toDF("key"), ["key"], "left")
     assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (6000,)
+
+
+def few_partners(session, limit):
+    """Rows with a hot and a null key, of whose other keys one in ten has a partner."""
+    session.conf.set(lookups.BROADCAST_LIMIT_SETTING, str(limit))
+    side = session.range(-2, 3000).selectExpr("nullif(id, -2) AS key", "repeat('x', 50) AS found")
+    return with_hot_keys(session), side
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(("limit", "filtered"), [(10**6, False), (20_000, True), (2500, True), (1000, False)])
+def test_a_bloom_filter_is_used_where_one_fits_and_changes_no_result(shuffling, how, limit, filtered):
+    rows, side = few_partners(shuffling, limit)
+    joined = lookups.join_wide(rows, side, ["key"], how)
+    assert ("bloom_block" in physical_plan(joined)) == filtered
+    assert tuples(joined) == tuples(join_on(rows, side, ["key"], how))
+
+
+def test_rows_without_a_partner_stay_in_their_task(shuffling):
+    shuffling.conf.set("spark.sql.shuffle.partitions", "1")
+    rows, side = few_partners(shuffling, 20_000)
+    joined = lookups.join_wide(rows, side, ["key"], "left").withColumn("task", F.spark_partition_id())
+    alone = joined.where(F.isnull("found"))
+    assert alone.count() == 9000
+    assert alone.where("task = 0").count() < 180
+
+
+def test_keys_of_different_types_still_meet(shuffling):
+    rows, side = few_partners(shuffling, 20_000)
+    narrow = side.withColumn("key", F.col("key").cast("int"))
+    assert tuples(lookups.join_wide(rows, narrow, ["key"])) == tuples(join_on(rows, side, ["key"]))
