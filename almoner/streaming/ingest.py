@@ -18,6 +18,7 @@ from almoner.sources.warehouse import LIVE, QUARANTINE, Warehouse
 from almoner.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 INGESTED = "ingested_applicants"
+UNREAD_FILES = f"{INGESTED}_unread_files"
 LOADED, MALFORMED, UNKNOWN_DISTRICT, INVALID = "loaded", "malformed", "unknown_district", "invalid"
 
 _IDS_PER_BATCH = 10**11
@@ -32,6 +33,7 @@ def stream_file_ingest(
 
     Valid rows are added to a typed table and all others to a quarantine. Unique keys are left to a later merge.
     The lines come from the folder's table of lines or else from its CSV files, whose lines get ids by batch.
+    When a run on CSV files ends, the quarantine also lists the files that have given no line so far.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     districts = as_lookup(read_districts(inputs).select("district")).frame
@@ -56,7 +58,10 @@ def stream_file_ingest(
 
     run_stream(arrivals, store, warehouse, INGESTED, pace)
     loaded, refused = (warehouse.read_batches(layer, INGESTED, _OUTCOME_SCHEMA) for layer in (LIVE, QUARANTINE))
-    return loaded.unionByName(refused)
+    outcomes = loaded.unionByName(refused)
+    if from_csv:
+        warehouse.write_table(inputs.unread_files(outcomes, BENEFICIARIES), QUARANTINE, UNREAD_FILES)
+    return outcomes
 
 
 def screen_lines(parsed: DataFrame, districts: DataFrame) -> DataFrame:

@@ -116,6 +116,7 @@ def test_ingest_takes_csv_files_as_they_are_dropped_in(spark, tmp_path):
     drop_in("monday.csv", made_up.applicant(1), made_up.applicant(2, district="Nowhere"))
     ingest.stream_file_ingest(spark, str(data_dir), str(out_dir))
     drop_in("tuesday.csv", made_up.applicant(1))
+    drop_in("wednesday.txt", made_up.applicant(3))
 
     ingested = ingest.stream_file_ingest(spark, str(data_dir), str(out_dir))
     assert len(set(tuples(ingested, "line_id"))) == 3
@@ -124,6 +125,8 @@ def test_ingest_takes_csv_files_as_they_are_dropped_in(spark, tmp_path):
         ("monday.csv", "unknown_district", "B-2"),
         ("tuesday.csv", "loaded", "B-1"),
     ]
+    unread = Warehouse(spark, str(out_dir)).read_table(QUARANTINE, ingest.UNREAD_FILES)
+    assert tuples(unread) == [("district_summary.csv",), ("wednesday.txt",)]
 
 
 def test_a_running_table_folds_its_parts_and_clears_only_its_own(spark, tmp_path):
