@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from almoner.functions.columns import constant
 from almoner.functions.predicates import any_of, is_label, mentions
@@ -23,6 +24,9 @@ FILE_LINES = "beneficiary_file_lines"
 # Followed by a table's name in the raw layer, this setting holds a glob pattern for that table's files.
 FILES_SETTING = "spark.almoner.files."
 
+# It sorts after any real text, so a file's statistics can rule it out.
+_ABSENT = "\U0010ffff no such column"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -44,10 +48,14 @@ class Inputs:
         return csv.csv_stage(parsed, table.columns, csv.refused_files(parsed)).select(table.columns)
 
     def loadable(self, table: Table) -> DataFrame:
-        """The staged rows for a load. A table that lacks a column is refused, since that would pass for blanks."""
+        """The staged rows for a load. A file that lacks a column is an error, since that would pass for blanks."""
         if path := self.staged_path(table):
             delivered = {name.lower() for name in self.as_delivered(table).columns}
-            if missing := [name for name in table.columns if name not in delivered]:
+            missing = [name for name in table.columns if name not in delivered]
+            # Spark takes the columns of a folder from one of its files.
+            if not missing and not Location(self.spark, path).is_file():
+                path, missing = _incomplete_file(self.spark, path, table.columns) or (path, [])
+            if missing:
                 raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
         return self.staged(table)
 
@@ -152,6 +160,16 @@ class Inputs:
         return [path for name in patterns for path in finished_folders(self.spark, f"{self.folder}/{CORE}/{name}")]
 
 
+def _incomplete_file(spark: SparkSession, folder: str, columns: Sequence[str]) -> tuple[str, list[str]] | None:
+    """A Parquet file with rows that lacks some text columns, and which. Of complete files only the footers are read."""
+    # The reader fills in this default where a file has no such column.
+    default = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
+    schema = StructType([StructField(name, StringType(), metadata=default) for name in columns])
+    lacking = spark.read.schema(schema).parquet(folder).where(any_of(F.col(name) == _ABSENT for name in columns))
+    row = lacking.select("_metadata.file_path", *columns).first()
+    return row and (row["file_path"], [name for name in columns if row[name] == _ABSENT])
+
+
 def read_register(
     spark: SparkSession, path: str, statuses: Sequence[str] = (), districts: Sequence[str] = ()
 ) -> DataFrame:
