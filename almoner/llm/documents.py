@@ -23,9 +23,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def text_or_empty() -> Column:
-    """The ``text`` column, never null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def text_or_empty(column: str = "text") -> Column:
+    """A column of texts, never null."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def words_of(text: ColumnOrName) -> Column:

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.documents import IDENTITY, WORD, identified, let, unpacked, whole_row, words_of
-from almoner.operators.lookups import join_lookup
+from almoner.llm.documents import IDENTITY, WORD, identified, let, text_or_empty, unpacked, whole_row, words_of
+from almoner.operators.lookups import join_lookup, join_wide
 from almoner.sources.scratch import scratch_table
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -50,8 +50,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     judged like any other row. Other columns pass through unless they bear one of the names above.
     """
     rows = identified(docs, host=F.col(host).cast("string"), row=whole_row())
-    measured = rows.withColumns({"words": let(words_of("text"), _word_measures), **_character_measures("text")})
-    judged = join_lookup(measured, _removals(rows, limits), [*IDENTITY, "host"], "left")
+    joined = join_wide(rows.drop("text"), _removals(rows, limits), [*IDENTITY, "host"], "left")
+    text = text_or_empty("row.text")
+    judged = joined.withColumns({"words": let(words_of(text), _word_measures), **_character_measures(text)})
 
     n_words, n_repeats, removed = F.col("words.total"), F.col("words.repeated"), F.col("removed_lines")
     failed = (n_words < limits.min_words) | (100 * n_repeats > limits.max_repeat_pct * n_words)
@@ -115,7 +116,7 @@ def _without_lines(text: Column, removed: Column) -> Column:
     return let(F.split(text, "\n"), others)
 
 
-def _character_measures(text: str) -> dict[str, Column]:
+def _character_measures(text: Column) -> dict[str, Column]:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return {
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint"),

@@ -1,6 +1,7 @@
 from collections import Counter
 
 from almoner.llm.quality_rules import QualityLimits, apply_quality_rules
+from almoner.operators.lookups import BROADCAST_LIMIT_SETTING
 from tests.comparing import physical_plan
 from tests.llm.corpus import bag, documents, odd_rows, prose, windows, words
 
@@ -47,3 +48,11 @@ def test_lines_go_where_one_host_repeats_them_and_depleted_documents_are_rejecte
         *[(*row[:2], 0, False, True) for row in rows[4:]],
     ]
     assert bag(result, "doc_id", "text", "n_lines_removed", "depleted", "kept") == Counter(expected)
+
+
+def test_verdicts_are_the_same_when_only_a_filter_of_the_removals_can_be_broadcast(spark, shuffling):
+    rows = [*[(no, prose(no, 60) + "\nshare this page" * (no % 3 == 0)) for no in range(90)], *odd_rows()]
+    shuffling.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    filtered, plain = (apply_quality_rules(documents(session, rows)) for session in (shuffling, spark))
+    assert "bloom_block" in physical_plan(filtered)
+    assert bag(filtered, "*") == bag(plain, "*")
