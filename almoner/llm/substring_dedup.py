@@ -18,7 +18,7 @@ from almoner.llm.arrays import BLOCK_BYTES, Ragged, Words, gram_hashes, mix, par
 from almoner.llm.documents import IDENTITY, IDENTITY_SCHEMA, as_doc_id, identified, total
 from almoner.llm.exchange import Requests, ask_shards, shard_count, with_corpus_counts
 from almoner.llm.fm_index import FMIndex
-from almoner.operators.lookups import join_lookup
+from almoner.operators.lookups import join_wide
 from almoner.sources.scratch import scratch_table
 
 WORDS_PER_SHARD = 750_000
@@ -48,10 +48,10 @@ def remove_repeated_passages(
     rows = identified(docs)
     marked = scratch_table(_shared_anchors(rows, min_words, hot_documents))
     shards = shard_count(rows, total(marked, "words_to_send"), shard_words)
-    travelling = join_lookup(rows, marked.drop("words_to_send").dropDuplicates(IDENTITY), IDENTITY)
+    travelling = join_wide(rows, marked.drop("words_to_send").dropDuplicates(IDENTITY), IDENTITY)
     repeats = _repeated_intervals(travelling, min_words, shards).dropDuplicates(IDENTITY)
 
-    judged = join_lookup(rows, repeats, IDENTITY, "left").select(as_doc_id().alias("doc_id"), "text", "removed")
+    judged = join_wide(rows, repeats, IDENTITY, "left").select(as_doc_id().alias("doc_id"), "text", "removed")
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, removed {_INTERVALS}, kept_text string"
     return judged.withColumn("removed", F.coalesce("removed", F.array())).mapInArrow(_cut, schema)
 
