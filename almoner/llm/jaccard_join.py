@@ -25,7 +25,7 @@ from almoner.llm.documents import IDENTITY, IDENTITY_SCHEMA, as_doc_id, identifi
 from almoner.llm.exchange import with_corpus_counts
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.components import connected_components
-from almoner.operators.lookups import join_lookup, salted_join
+from almoner.operators.lookups import join_lookup, join_wide, salted_join
 from almoner.sources.scratch import scratch_table
 
 SHINGLES_PER_CELL = 250_000
@@ -191,7 +191,7 @@ def _sets_with_prefixes(rows: DataFrame, nodes: DataFrame, similarity: Similarit
             yield pa.record_batch(columns, ["node", "size", "reach", "prefix", "shingles"])
 
     wanted = nodes.where(F.size("places") > 0).select(*IDENTITY, "node", "places")
-    texts = join_lookup(rows, wanted, IDENTITY).dropDuplicates(["node"])
+    texts = join_wide(rows, wanted, IDENTITY).dropDuplicates(["node"])
     schema = "node bigint, size bigint, reach bigint, prefix array<bigint>, shingles array<bigint>"
     return texts.mapInArrow(spell_out, schema).withColumn("group", F.xxhash64("size", "prefix"))
 
