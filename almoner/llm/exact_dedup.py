@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from almoner.llm.documents import IDENTITY, as_doc_id, identified, numbered_table, parts_for
 from almoner.llm.fuse_filter import FuseFilter
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.lookups import join_lookup, salted_join
+from almoner.operators.lookups import join_wide, salted_join
 from almoner.sources.scratch import scratch_folder, scratch_table
 from almoner.sources.storage import finished_folders
 
@@ -117,12 +117,12 @@ class Batch:
     def _sealed_matches(self, groups: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
         passed = _union([snapshot.screen(groups) for snapshot in snapshots])
         positives = scratch_table(groups.join(passed, "digest", "left_semi"))
-        sealed = join_lookup(_union([snapshot.texts for snapshot in snapshots]), positives.select("digest"), ["digest"])
+        sealed = join_wide(_union([snapshot.texts for snapshot in snapshots]), positives.select("digest"), ["digest"])
         equal = self._texts_of(positives).join(sealed, ["digest", "text"])
         return equal.groupBy("digest").agg(F.min("keep_id").alias("sealed_id"))
 
     def _texts_of(self, groups: DataFrame) -> DataFrame:
-        firsts = join_lookup(self._rows, groups.select(*IDENTITY, "digest"), IDENTITY)
+        firsts = join_wide(self._rows, groups.select(*IDENTITY, "digest"), IDENTITY)
         return firsts.dropDuplicates(["digest"]).select("digest", "id", _normalised().alias("text"))
 
 
