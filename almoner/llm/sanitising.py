@@ -20,7 +20,7 @@ from almoner.llm.arrays import text_blocks
 from almoner.llm.documents import as_doc_id, identified
 from almoner.llm.identifiers import Span, digits_of, find_identifiers
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.lookups import as_lookup, join_lookup, salted_join
+from almoner.operators.lookups import as_lookup, join_lookup, join_wide, salted_join
 from almoner.sources.scratch import scratch_table
 
 REMOVED = "[REDACTED]"
@@ -87,7 +87,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             columns = [block["doc_id"], pa.array(spans, pa.list_(_SPAN)), pa.array(map(_replaced, texts, spans))]
             yield pa.record_batch(columns, ["doc_id", "spans", "sanitised_text"])
 
-    judged = join_lookup(rows, by_text, ["version"], "left").select(as_doc_id().alias("doc_id"), "text", "risky")
+    judged = join_wide(rows, by_text, ["version"], "left").select(as_doc_id().alias("doc_id"), "text", "risky")
     return judged.mapInArrow(apply, f"doc_id bigint, spans {_SPANS}, sanitised_text string")
 
 
@@ -99,7 +99,7 @@ def disclosure_risks(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _risks(rows: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
     copies = scratch_table(group_aggregate(rows, ["version"], copies=F.count("*")))
-    repeated = join_lookup(rows, copies.where(F.col("copies") > 1), ["version"], "left")
+    repeated = join_wide(rows, copies.where(F.col("copies") > 1), ["version"], "left")
     weighted = _terms(repeated.select("text", F.coalesce("copies", F.lit(1)).alias("copies")), policy)
     terms = group_aggregate(weighted, ["term"], with_term=F.round(F.sum(1 / F.col("copies"))))
 
