@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.documents import let, text_or_empty, unpacked, whole_row
-from almoner.operators.lookups import join_lookup
+from almoner.operators.lookups import join_wide
 from almoner.sources.storage import finished_folders
 from almoner.sources.warehouse import Warehouse
 
@@ -51,6 +51,9 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{11,31}-----)?"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url_login", r"://[^\s:/@]++:([^\s/@]++)@", 1, 4),
+    Rule("auth_header", r"Authorization:\x20*+(?:Bearer|Basic)\x20++([\w+/.~=-]++)", 1, 12),
+    # The prefixes that GitHub, GitLab, Slack, Stripe and Google give their tokens.
+    Rule("service_token", r"(?<![\w-])(?:gh[oprsu]_|github_pat_|glpat-|xox[abp]-|[rs]k_live_|AIza)[\w-]{20,}"),
 )
 
 
@@ -78,7 +81,7 @@ class Ledger:
             seen = scans.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
             unseen = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rule_versions")
             due = contents.select("blob").distinct().join(seen, "blob", "left").select("blob", unseen)
-            pending = join_lookup(contents, due.where(F.size("rule_versions") > 0), ["blob"]).dropDuplicates(["blob"])
+            pending = join_wide(contents, due.where(F.size("rule_versions") > 0), ["blob"]).dropDuplicates(["blob"])
         findings = F.concat(*[_findings(rule) for rule in rules]).alias("findings")
         scanned = pending.select("blob", "rule_versions", findings)
         return self._store.write_table(scanned, _SCANS, f"run-{uuid.uuid4().hex}")
@@ -101,7 +104,7 @@ def scan_secrets(versions: DataFrame, ledger_dir: str | None = None, rules: Sequ
     spans = F.transform(ordered, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]))
     by_blob = current.groupBy("blob").agg(spans.alias("findings"))
 
-    joined = join_lookup(versions.select(whole_row().alias("row"), _blob().alias("blob")), by_blob, ["blob"], "left")
+    joined = join_wide(versions.select(whole_row().alias("row"), _blob().alias("blob")), by_blob, ["blob"], "left")
     return unpacked(joined, versions.columns, blob=F.lower(F.hex("blob")), findings=F.coalesce("findings", F.array()))
 
 

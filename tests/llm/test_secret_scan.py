@@ -46,6 +46,16 @@ def test_further_rules_add_spans(spark):
     assert findings(scan_secrets(documents(spark, rows))) == Counter(expected)
 
 
+def test_tokens_are_known_by_their_prefix_or_header_and_their_mere_mention_is_left_alone(spark):
+    rows = [
+        (1, f"use ghp_{'x' * 36}."),
+        (2, f"Authorization: Bearer {'y' * 12}"),
+        (3, f"ghp_short Authorization: Bearer <token> task_live_{'z' * 30}"),
+    ]
+    expected = [(1, (("service_token", 4, 44),)), (2, (("auth_header", 0, 34),)), (3, ())]
+    assert findings(scan_secrets(documents(spark, rows))) == Counter(expected)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned_and_all_paths_get_their_findings(spark, tmp_path):
     old = [(1, "token=abcdefg"), (2, "token=abcdefg"), (3, "clean")]
     new = [(4, "token=abcdefg"), (5, "secret: abcdefgh")]
