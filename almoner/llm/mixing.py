@@ -42,7 +42,7 @@ class Mix:
     """The outcome of mixing.
 
     ``quotas`` has each ``source`` with its ``source_size`` and ``target``. ``takes`` has a row for each time that a
-    ``source`` takes a document, with the ``first_word`` (from 0) and the number of ``words`` taken.
+    ``source`` takes a document, with the ``first_word`` (from 0), the ``words`` taken and the document's ``size``.
     """
 
     sized: DataFrame
@@ -58,8 +58,14 @@ class Mix:
         return joined.select(as_doc_id().alias("doc_id"), *figures, "source")
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of the mixed table, each once for every time that it is taken, with its whole text."""
-        return unpacked(rows_for(docs, self.takes.select(*IDENTITY)), docs.columns)
+        """The rows of the mixed table, each once for every time that it is taken.
+
+        Of a document that was cut, ``text`` holds the words taken, with one space between them.
+        """
+        taken = rows_for(docs, self.takes.select(*IDENTITY, "first_word", "words", "size"))
+        part = F.slice(words_of("row.text"), (F.col("first_word") + 1).cast("int"), F.col("words").cast("int"))
+        text = F.when(F.col("words") < F.col("size"), F.array_join(part, " ")).otherwise(F.col("row.text"))
+        return unpacked(taken, docs.columns, text=text)
 
 
 def mix_sources(
@@ -215,5 +221,5 @@ def _takes(placed: DataFrame, max_passes: int, whole_documents: bool) -> DataFra
     else:
         first_word = F.greatest(F.col("arc_start") - start, F.lit(0))
         words = F.least(F.col("arc_end") - start, size) - first_word
-    takes = laps.select("row_no", *IDENTITY, "source", first_word.alias("first_word"), words.alias("words"))
+    takes = laps.select("row_no", *IDENTITY, "source", first_word.alias("first_word"), words.alias("words"), "size")
     return takes.where(F.col("words") > 0)

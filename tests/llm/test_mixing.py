@@ -60,3 +60,12 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat_its_own(s
     mix = mix_sources(docs, {"web": 1, "news": 1}, share=320 / 340, sources="tags")
     expected = Counter((no, "web" if no < 16 else "news", 10) for no in range(32))
     assert bag(mix.takes, "id", "source", "words") == expected
+
+
+def test_the_texts_of_a_mix_that_cuts_documents_hold_exactly_the_targets(spark):
+    rows = [(no, prose(no, 100).replace(" ", "\n", 1), "en", "ab"[no % 2]) for no in range(10)]
+    docs = documents(spark, rows)
+    mixed = mix_sources(docs, {"a": 3, "b": 1}, share=0.9, whole_documents=False).documents(docs).collect()
+    assert Counter(row.source for row in mixed for _ in row.text.split()) == {"a": 675, "b": 225}
+    assert sum(row.text != rows[row.doc_id][1] for row in mixed) == 2
+    assert all(" ".join(row.text.split()) in prose(row.doc_id, 100) for row in mixed)
