@@ -25,7 +25,6 @@ class QualityLimits:
     min_words: int = 50
     max_repeat_pct: int = 50
     max_line_documents: int = 10
-    max_line_share: float = 0.01
     min_chars_left: int = 100
     min_share_left: float = 0.3
 
@@ -34,7 +33,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     """Every row of ``docs`` with its boilerplate lines taken out of ``text``, its measures and its verdict.
 
     Lines are compared in lower case, with each number as 0 and white space evened out. A line is boilerplate on a
-    host if more than ``max_line_documents`` and more than ``max_line_share`` of that host's documents hold it. Copies
+    host if more than ``max_line_documents`` of that host's documents hold it, however large the host is. Copies
     of one text count as one document there, so that a text which is merely mirrored is left to deduplication.
 
     Added columns, all measured on the input text:
@@ -76,10 +75,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
 def _removals(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each document with boilerplate, the numbers of its ``removed_lines`` and whether it is ``depleted``."""
     lines = scratch_table(_hashed_lines(rows))
-    hosts = lines.groupBy("host").agg(F.count_distinct("version").alias("host_documents"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents"))
-    frequent = join_lookup(counts.where(F.col("documents") > limits.max_line_documents), hosts, ["host"])
-    boilerplate = frequent.where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+    boilerplate = counts.where(F.col("documents") > limits.max_line_documents)
 
     hits = join_lookup(lines, boilerplate.select("host", "line"), ["host", "line"])
     found = hits.groupBy(*IDENTITY, "host", "text_chars").agg(F.collect_set(F.struct("no", "chars")).alias("lines"))

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import zip_longest
 
 from almoner.llm.quality_rules import QualityLimits, apply_quality_rules
 from almoner.operators.lookups import BROADCAST_LIMIT_SETTING
@@ -40,16 +41,27 @@ def test_lines_go_where_one_host_repeats_them_and_depleted_documents_are_rejecte
         *[(no, mirrored, "en", None) for no in range(5, 10)],
         *[(no, f"{prose(no, 60)}\n{'rare on a large host' * (no < 13)}", "en", "large") for no in range(10, 20)],
     ]
-    limits = QualityLimits(max_line_documents=2, max_line_share=0.3)
+    limits = QualityLimits(max_line_documents=2)
     result = apply_quality_rules(documents(shuffling, rows), limits=limits)
     expected = [
         *[(no, f"{prose(no, 60)}\n", 2, False, True) for no in range(3)],
         (3, "only this", 2, True, False),
-        *[(*row[:2], 0, False, True) for row in rows[4:]],
+        *[(no, prose(no, 60), 1, False, True) for no in range(10, 13)],
+        *[(*row[:2], 0, False, True) for row in rows[4:10] + rows[13:]],
     ]
     assert bag(result, "doc_id", "text", "n_lines_removed", "depleted", "kept") == Counter(expected)
 
 
+def test_a_footer_goes_however_large_its_host_is(spark):
+    endings = ["\nall rights reserved."] * 300 + ["\njust over the limit"] * 11 + ["\njust at the limit"] * 10
+    # Made-up pages, named in letters because all numbers compare as equal.
+    pages = ["page " + "".join(chr(ord("a") + int(digit)) for digit in str(no)) for no in range(40_000)]
+    texts = [page + ending for page, ending in zip_longest(pages, endings, fillvalue="")]
+    result = apply_quality_rules(documents(spark, [(no, text, "en", "large") for no, text in enumerate(texts)]))
+    expected = [*[(page, 1) for page in pages[:311]], *[(text, 0) for text in texts[311:]]]
+    assert bag(result, "text", "n_lines_removed") == Counter(expected)
+
+
 def test_verdicts_are_the_same_when_only_a_filter_of_the_removals_can_be_broadcast(spark, shuffling):
     rows = [*[(no, prose(no, 60) + "\nshare this page" * (no % 3 == 0)) for no in range(90)], *odd_rows()]
     shuffling.conf.set(BROADCAST_LIMIT_SETTING, "1000")
