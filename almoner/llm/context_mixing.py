@@ -1,22 +1,21 @@
-"""A byte model that mixes the bit predictions of several hashed contexts (after Mahoney's "Adaptive weighing of
+"""A byte model that mixes the bit predictions of several contexts (after Mahoney's "Adaptive weighing of
 context models for lossless data compression", 2005).
 
 Each context counts the zeros and ones that follow it. The log odds of those counts are added up with weights that a
 gate chooses, and an adaptive probability map refines the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from almoner.llm.arrays import Ragged, mix, utf8_bytes
+from almoner.llm.arrays import Ragged, mix, offsets_of, starts_run, utf8_bytes
 
 # The numbers of earlier bytes that make up the contexts.
 ORDERS = (0, 1, 2, 3, 4)
-SPARE_SLOTS = 16
 
 # This byte never occurs in UTF-8. It ends a text, and is the context of the first bytes.
 _BOUNDARY = 0xFF
@@ -57,19 +56,44 @@ class Events:
     def occurrences(self) -> np.ndarray:
         return np.bincount(self.places.values)
 
-    def steps(self, order: np.ndarray | None = None) -> Iterator[np.ndarray]:
-        """The numbers of the events, a few at a time."""
-        order = np.arange(len(self.keys)) if order is None else order
-        return (order[start : start + _EVENTS_PER_STEP] for start in range(0, len(order), _EVENTS_PER_STEP))
+    def text_sums(self, values: np.ndarray) -> np.ndarray:
+        """Given a value for each event, their sum over the places of each text."""
+        return self.places.holding(values.take(self.places.values)).sums(np.float64)
 
 
-def count_bits(counts: np.ndarray, events: Events) -> None:
-    """Add the events to a table with the zeros and ones of each slot."""
-    occurrences = events.occurrences
-    for step in events.steps():
-        slots, bits = _slots(events.keys[step], len(counts))
-        amounts = np.broadcast_to(occurrences[step], slots.shape)
-        np.add.at(counts.reshape(-1), (2 * slots + bits).ravel(), amounts.ravel())
+@dataclass(frozen=True)
+class Tally:
+    """Exactly how often each byte follows each context of one ``order``.
+
+    The ``pairs`` of context and byte rise, and ``before`` sums the occurrences of all smaller ones. Bytes that begin
+    with the same bits lie side by side, so the count of a bit is the difference of two such sums.
+    """
+
+    order: int
+    pairs: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, order: int, keys: np.ndarray, occurrences: np.ndarray) -> "Tally":
+        pairs = _pairs(keys, order)
+        rising = np.argsort(pairs)
+        firsts = np.flatnonzero(starts_run(pairs[rising]))
+        return cls(order, pairs[rising[firsts]], offsets_of(occurrences[rising])[np.append(firsts, len(pairs))])
+
+    def bit_counts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By bit and event, how often the same bit and the other one follow the context and the bits so far."""
+        open_bits = np.arange(8, -1, -1)
+        lowest = _pairs(keys, self.order)[:, None] >> open_bits << open_bits
+        # Each event's bounds rise, which keeps the search in one part of the table.
+        bounds = np.hstack([lowest, (lowest + (1 << open_bits))[:, ::-1]])
+        starts, ends = np.split(self.before[np.searchsorted(self.pairs, bounds)].T, 2)
+        sharing = ends[::-1] - starts
+        return sharing[1:], sharing[:-1] - sharing[1:]
+
+
+def count_contexts(keys: np.ndarray, occurrences: np.ndarray, orders: Sequence[int] = ORDERS) -> list[Tally]:
+    """A tally for each order, of events that occur so often."""
+    return [Tally.of(order, keys, occurrences) for order in orders]
 
 
 @dataclass
@@ -92,23 +116,27 @@ class Mixer:
     def to_vector(self) -> np.ndarray:
         return np.concatenate([self.weights.ravel(), self.corrections])
 
-    def text_bits(self, counts: np.ndarray, events: Events) -> np.ndarray:
-        """The length in bits of each text and its end under the model."""
-        costs = np.empty(len(events.keys))
-        for step in events.steps():
-            bits, inputs, gates, partial = _predictors(counts, events.keys[step], own=0)
+    def event_bits(self, counts: list[Tally], keys: np.ndarray) -> np.ndarray:
+        """The length in bits of each event's byte under the model."""
+        costs = np.empty(len(keys), np.float32)
+        for step in _steps(np.arange(len(keys))):
+            bits, inputs, gates, partial = _predictors(counts, keys[step], own=0)
             _, _, refined = self._log_odds(inputs, gates, partial)
-            costs[step] = np.log1p(np.exp(np.where(bits, -refined, refined))).sum(axis=0)
-        return events.places.holding(costs.take(events.places.values)).sums(np.float64) / np.log(2)
+            costs[step] = np.log1p(np.exp(np.where(bits, -refined, refined))).sum(axis=0, dtype=np.float64) / np.log(2)
+        return costs
 
-    def learn(self, counts: np.ndarray, events: Events, squares: "Mixer") -> None:
+    def text_bits(self, counts: list[Tally], events: Events) -> np.ndarray:
+        """The length in bits of each text and its end under the model."""
+        return events.text_sums(self.event_bits(counts, events.keys))
+
+    def learn(self, counts: list[Tally], keys: np.ndarray, occurrences: np.ndarray, squares: "Mixer") -> None:
         """Take online AdaGrad steps through events that are in the counts; ``squares`` sums the squared gradients.
 
         Each event is first taken out of the counts, so the weights learn how far to trust them on unseen text.
         """
-        occurrences = events.occurrences.astype(np.float32)
-        for step in events.steps(np.argsort(mix(events.keys))):
-            bits, inputs, gates, partial = _predictors(counts, events.keys[step], own=1)
+        occurrences = occurrences.astype(np.float32)
+        for step in _steps(np.argsort(mix(keys))):
+            bits, inputs, gates, partial = _predictors(counts, keys[step], own=1)
             mixed, cells, refined = self._log_odds(inputs, gates, partial)
             errors = (_probability(mixed) - bits) * occurrences[step]
             for weights, summed, values in zip(self.weights, squares.weights, inputs, strict=True):
@@ -121,30 +149,29 @@ class Mixer:
         return mixed, cells, mixed + self.corrections.take(cells)
 
 
-def _slots(keys: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots by context, bit and event, and the bits. Those of a half byte share a hash and lie together."""
-    reach, mask = max(ORDERS), np.uint64(table_size - SPARE_SLOTS - 1)
-    byte, history = keys >> 8 * reach, keys & np.uint64((1 << 8 * reach) - 1)
-    contexts = np.stack([((history >> 8 * (reach - order)) << 3 | np.uint64(order)) << 5 for order in ORDERS])
-    buckets = (mix(np.stack([contexts, contexts | (byte >> 4) + 1], axis=1)) & mask).astype(np.int64)
-    halves = np.stack([byte >> 4, byte & 15]).astype(np.int64)[:, None, :]
-    following = np.arange(3, -1, -1)[:, None]
-    slots = buckets[:, :, None, :] + ((halves | 16) >> following + 1)
-    return slots.reshape(len(ORDERS), 8, -1), (halves >> following & 1).reshape(8, -1).astype(bool)
+def _steps(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    return (numbers[start : start + _EVENTS_PER_STEP] for start in range(0, len(numbers), _EVENTS_PER_STEP))
+
+
+def _pairs(keys: np.ndarray, order: int) -> np.ndarray:
+    """Each event's context of one order, with its byte in the lowest bits."""
+    reach, keys = max(ORDERS), keys.astype(np.int64)
+    byte, history = keys >> 8 * reach, keys & (1 << 8 * reach) - 1
+    return history >> 8 * (reach - order) << 8 | byte
 
 
-def _predictors(counts: np.ndarray, keys: np.ndarray, own: int) -> tuple[np.ndarray, ...]:
+def _predictors(counts: list[Tally], keys: np.ndarray, own: int) -> tuple[np.ndarray, ...]:
     """The bits, each context's log odds of a one, the gates and the bits so far, without ``own`` occurrences of each.
 
     The gate is the place of the bit and the amount of evidence in the two longest contexts.
     """
-    slots, bits = _slots(keys, len(counts))
-    seen = counts.take(slots, axis=0)
-    zeros, ones = seen[..., 0] - np.float32(own) * ~bits, seen[..., 1] - np.float32(own) * bits
+    byte, place = (keys >> 8 * max(ORDERS)).astype(np.int64), np.arange(8)[:, None]
+    bits = (byte >> 7 - place & 1).astype(bool)
+    same, other = np.stack([tally.bit_counts(keys) for tally in counts], axis=1)
+    zeros, ones = np.where(bits, [other, same - own], [same - own, other]).astype(np.float32)
     evidence = np.minimum(np.ceil(np.log2(zeros[-2:] + ones[-2:] + 1) / 2), _EVIDENCE_LEVELS - 1).astype(np.int64)
-    place = np.arange(8)[:, None]
     gates = (place * _EVIDENCE_LEVELS + evidence[0]) * _EVIDENCE_LEVELS + evidence[1]
-    partial = ((keys >> 8 * max(ORDERS)).astype(np.int64) | 256) >> 8 - place
+    partial = (byte | 256) >> 8 - place
     return bits, np.log((ones + _PRIOR) / (zeros + _PRIOR)), gates, partial
 
 

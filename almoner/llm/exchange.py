@@ -1,7 +1,7 @@
 """Looking up something about every word, shingle or passage of a corpus, without a Spark row for each.
 
 A block of documents sends one row to each shard, which holds its requests as arrays. A shard answers all that it was
-asked, and the answers are grouped by block again. Both steps are ordinary shuffles, and neither moves the texts.
+asked, and the answers are grouped by block again. Both steps are ordinary shuffles; texts move only in a memo.
 A block asks about a key once however often it holds it, so a key in every document makes no shard large.
 """
 
@@ -49,10 +49,12 @@ def ask_shards(
     finish: Callable[[Any, pa.ChunkedArray], pa.Table],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that ``finish`` makes of each block's memo and of the answers to its requests, in their order.
 
-    ``answer`` gets all of a shard's requests, one argument per column, and returns one value for each.
+    ``answer`` gets all of a shard's requests, one argument per column, and returns one value for each. If there are
+    ``stored`` rows, each with its ``shard``, the shard's own come as a table in one more argument.
     """
     header = [("shard", pa.int64()), ("block", pa.int64()), ("memo", pa.binary())]
     request_fields = [(f"request_{no}", pa.list_(kind)) for no, kind in enumerate(request_types)]
@@ -69,11 +71,11 @@ def ask_shards(
             note = {"shard": -1 - block_id, "block": block_id, "memo": zstandard.compress(pickle.dumps(memo), 1)}
             yield pa.RecordBatch.from_pylist([note], sent)
 
-    def reply(shard: pa.Table) -> pa.Table:
-        answers = pa.nulls(1, pa.list_(answer_type))
+    def reply(shard: pa.Table, *own: pa.Table) -> pa.Table:
+        answers = pa.nulls(shard.num_rows, pa.list_(answer_type))
         if shard["memo"].null_count:
             lists = shard.columns[len(header) :]
-            values = answer(*[pc.list_flatten(column).combine_chunks() for column in lists])
+            values = answer(*[pc.list_flatten(column).combine_chunks() for column in lists], *own)
             answers = as_lists(values, offsets_of(pc.list_value_length(lists[0]).to_numpy()))
         return pa.table([*shard.columns[: len(header)], answers], schema=answered)
 
@@ -84,7 +86,11 @@ def ask_shards(
 
     # In this order, a task that is run again cuts the same blocks as before.
     requests = rows.sortWithinPartitions(*IDENTITY).mapInArrow(send, from_arrow_schema(sent))
-    replies = requests.groupBy("shard").applyInArrow(reply, from_arrow_schema(answered))
+    if stored is None:
+        replies = requests.groupBy("shard").applyInArrow(lambda shard: reply(shard), from_arrow_schema(answered))
+    else:
+        both = requests.groupBy("shard").cogroup(stored.groupBy("shard"))
+        replies = both.applyInArrow(lambda shard, own: reply(shard, own), from_arrow_schema(answered))
     return replies.groupBy("block").applyInArrow(receive, schema)
 
 

@@ -3,47 +3,57 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import Ragged, Words, text_blocks
-from almoner.llm.context_mixing import SPARE_SLOTS, Events, Mixer, count_bits
-from almoner.llm.documents import IDENTITY_SCHEMA, as_doc_id, identified, text_or_empty, total
-from almoner.llm.exchange import with_corpus_counts
+from almoner.llm.context_mixing import ORDERS, Events, Mixer, Tally, count_contexts
+from almoner.llm.documents import IDENTITY, IDENTITY_SCHEMA, as_doc_id, identified, parts_for, text_or_empty, total
+from almoner.llm.exchange import KEYS_PER_SHARD, Requests, ask_shards, shard_count, with_corpus_counts
+from almoner.operators.lookups import salted_join
+from almoner.session import session_settings
 from almoner.sources.scratch import scratch_table
 
-MAX_TABLE_BITS = 22
-
-_MIN_TABLE_BITS = 16
-_TABLE_SLICES = 64
-_TASKS_PER_SUM = 512
+# Events are dealt out by their context of this order, so a shard holds all counts of that and of the longer ones.
+_SHARD_ORDER = 3
+_SHORT_ORDERS = [order for order in ORDERS if order < _SHARD_ORDER]
+_LONG_ORDERS = [order for order in ORDERS if order >= _SHARD_ORDER]
+_HASH_FACTOR, _HASH_PRIME = 2_654_435_761, 4_294_967_291
+# AdaGrad's first steps overshoot, so a shard with fewer events than this goes through them several times.
+_MIN_EVENTS_LEARNT = 8192
+_BYTES_PER_DISTINCT_EVENT = 8
 _BYTES_PER_DISTINCT_WORD = 24
 
 
 @dataclass(frozen=True)
 class ByteModel:
-    """The broadcast table of bit ``counts``, and the ``mixer`` that turns them into probabilities."""
+    """The stored ``events`` with their ``key`` and ``occurrences``, and the ``mixer`` that predicts from their counts.
+
+    Only the ``short_counts``, of contexts up to two bytes, are broadcast; the alphabet bounds their number.
+    """
 
-    counts: Broadcast
+    events: DataFrame
+    short_counts: Broadcast
     mixer: Mixer
 
 
-def train_byte_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS) -> ByteModel:
+def train_byte_model(docs: DataFrame, events_per_shard: int = KEYS_PER_SHARD) -> ByteModel:
     """Learn from every byte of every ``text``, with A-Z in lower case; without texts, every bit is an even bet.
 
-    One pass counts the bits after each context. In a second, each task trains the mixer online, and their mixers are
-    averaged. The table, which is broadcast, grows with the corpus up to 2 ** ``max_table_bits`` slots of 8 bytes.
+    One pass counts the bytes after each context exactly, in a table with a row for each different pair. Each shard of
+    that table then trains the mixer online, and their mixers are averaged.
     """
-    texts = docs.select(text_or_empty().alias("text"))
-    table_bits = min(max(_MIN_TABLE_BITS, (8 * total(texts, F.octet_length("text"))).bit_length()), max_table_bits)
-    counts = docs.sparkSession.sparkContext.broadcast(_bit_counts(texts, (1 << table_bits) + SPARE_SLOTS))
-    return ByteModel(counts, _trained_mixer(texts, counts))
+    events = _stored(_counted_events(docs.select(text_or_empty().alias("text"))))
+    dropped_bits = 8 * (max(ORDERS) - max(_SHORT_ORDERS))
+    shortened = events.groupBy(F.col("key").bitwiseAND(-1 << dropped_bits).alias("key"))
+    short = shortened.agg(F.sum("occurrences").alias("occurrences")).toArrow()
+    short_counts = docs.sparkSession.sparkContext.broadcast(count_contexts(*_event_arrays(short), _SHORT_ORDERS))
+    dealt = _dealt(events, parts_for(events.count(), events_per_shard))
+    return ByteModel(events, short_counts, _trained_mixer(dealt, short_counts))
 
 
 def score_documents(docs: DataFrame, training: Column, model: ByteModel | None = None) -> DataFrame:
@@ -60,7 +70,8 @@ def score_documents(docs: DataFrame, training: Column, model: ByteModel | None =
     """
     rows = identified(docs, trains=F.coalesce(training, F.lit(False)))
     model = model or train_byte_model(rows.where("trains"))
-    scored = scratch_table(_document_sums(rows, model))
+    lengths = _stored(_code_lengths(rows, model).dropDuplicates(IDENTITY))
+    scored = _stored(_word_sums(rows))
 
     # A word that occurs c times adds 1 / c at each, so these shares add up to the number of different words.
     figures = scored.where("trains").agg(F.count("*"), F.sum("n_words"), F.sum(F.col("shares").cast("decimal(38,18)")))
@@ -68,7 +79,7 @@ def score_documents(docs: DataFrame, training: Column, model: ByteModel | None =
     train_tokens, distinct_tokens = words + ends, vocabulary + min(ends, 1)
     n_tokens = F.col("n_words") + 1
     base_score = F.col("log_counts") + math.log10(ends + 1) - n_tokens * math.log10(train_tokens + distinct_tokens + 1)
-    return scored.select(
+    return salted_join(scored, lengths, IDENTITY, "inner").select(
         as_doc_id().alias("doc_id"),
         (~F.col("trains")).alias("held_out"),
         n_tokens.alias("n_tokens"),
@@ -80,12 +91,46 @@ def score_documents(docs: DataFrame, training: Column, model: ByteModel | None =
     )
 
 
-def _document_sums(rows: DataFrame, model: ByteModel) -> DataFrame:
-    def code_lengths(texts: pa.Array, _: Ragged) -> dict[str, np.ndarray]:
+def _stored(df: DataFrame) -> DataFrame:
+    """A scratch table whose shuffles Spark releases once it is written, so that the passes do not add up on disk."""
+    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return scratch_table(df)
+
+
+def _code_lengths(rows: DataFrame, model: ByteModel) -> DataFrame:
+    """Each block asks the shards what its different events cost, and adds those costs up along its texts."""
+    short_counts, mixer = model.short_counts, model.mixer
+    expected = total(rows, F.octet_length("text")) // _BYTES_PER_DISTINCT_EVENT + model.events.count()
+    shards = shard_count(rows, expected, KEYS_PER_SHARD)
+
+    def routed(texts: pa.Array) -> tuple[Events, np.ndarray, np.ndarray]:
         events = Events.of(texts)
-        bits = model.mixer.text_bits(model.counts.value, events)
-        return {"bits": bits, "bits_per_byte": bits / events.places.lengths}
+        homes = _shard_of(events.keys.astype(np.int64), shards)
+        return events, homes, np.lexsort([events.keys, homes])
+
+    def ask(block: pa.RecordBatch) -> Requests:
+        events, homes, order = routed(block["text"])
+        # The texts are smaller than the places of their events, so those are found anew when the answers come.
+        memo = {name: pa.concat_arrays([block[name]]) for name in block.schema.names}
+        return Requests(homes[order], [events.keys[order].astype(np.int64)], memo)
+
+    def price(keys: pa.Array, own: pa.Table) -> np.ndarray:
+        coded = keys.dictionary_encode()
+        return mixer.event_bits(_shard_counts(short_counts, own), coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+
+    def add_up(memo: dict[str, pa.Array], answers: pa.ChunkedArray) -> pa.Table:
+        events, _, order = routed(memo.pop("text"))
+        costs = np.empty(len(order), np.float32)
+        costs[order] = answers.to_numpy()
+        bits = events.text_sums(costs)
+        return pa.table(memo | {"bits": bits, "bits_per_byte": bits / events.places.lengths})
 
+    schema = f"{IDENTITY_SCHEMA}, bits double, bits_per_byte double"
+    texts, stored = rows.select(*IDENTITY, "text"), _dealt(model.events, shards)
+    return ask_shards(texts, ask, [pa.int64()], price, pa.float32(), add_up, schema, stored=stored)
+
+
+def _word_sums(rows: DataFrame) -> DataFrame:
     def word_hashes(texts: pa.Array) -> Ragged:
         words = Words.of(texts, lower=True)
         return Ragged(words.hashes(), words.offsets)
@@ -99,64 +144,52 @@ def _document_sums(rows: DataFrame, model: ByteModel) -> DataFrame:
         }
         return pa.table(dict(zip(documents.column_names, documents.columns, strict=True)) | sums)
 
-    schema = (
-        f"{IDENTITY_SCHEMA}, trains boolean, bits double, bits_per_byte double, "
-        "n_words bigint, known_words bigint, log_counts double, shares double"
-    )
+    schema = f"{IDENTITY_SCHEMA}, trains boolean, n_words bigint, known_words bigint, log_counts double, shares double"
     expected = total(rows, F.octet_length("text")) // _BYTES_PER_DISTINCT_WORD
-    return with_corpus_counts(rows, word_hashes, expected, finish, schema, code_lengths, counted="trains")
-
+    return with_corpus_counts(rows, word_hashes, expected, finish, schema, counted="trains")
 
-def _bit_counts(texts: DataFrame, slots: int) -> np.ndarray:
-    """Each task fills a table of its own. Slices of them are summed in two steps, so that no task gets them all."""
 
+def _counted_events(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((slots, 2), np.int64)
         for block in text_blocks(batches):
-            count_bits(counts, Events.of(block["text"]))
-        for no, part in enumerate(np.array_split(counts, _TABLE_SLICES)):
-            if part.any():
-                yield _packed_slice(no, part)
+            events = Events.of(block["text"])
+            yield pa.record_batch({"key": events.keys.astype(np.int64), "occurrences": events.occurrences})
+
+    counted = texts.mapInArrow(count, "key bigint, occurrences bigint")
+    return counted.groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
 
-    schema = "slice bigint, counts binary"
-    tables = texts.mapInArrow(count, schema).withColumn("salt", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-    for keys in (["slice", "salt"], ["slice"]):
-        tables = tables.repartition(*keys).sortWithinPartitions("slice").mapInArrow(_summed_slices, schema)
 
-    counts = np.zeros((slots, 2), np.float32)
-    parts = np.array_split(counts, _TABLE_SLICES)
-    for no, packed in tables.collect():
-        parts[no][:] = _unpacked_slice(packed)
-    return counts
+def _shard_of(keys: np.ndarray | Column, shards: int) -> np.ndarray | Column:
+    """A hash of the context that chooses each event's shard; the same in NumPy and in Spark."""
+    shift = 8 * (max(ORDERS) - _SHARD_ORDER)
+    recent = F.shiftright(keys, shift) if isinstance(keys, Column) else keys >> shift
+    return recent % (1 << 8 * _SHARD_ORDER) * _HASH_FACTOR % _HASH_PRIME % shards
 
 
-def _summed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for no, parts in groupby(rows, key=lambda row: row["slice"]):
-        yield _packed_slice(no, sum(_unpacked_slice(part["counts"]) for part in parts))
+def _dealt(events: DataFrame, shards: int) -> DataFrame:
+    return events.withColumn("shard", _shard_of(F.col("key"), shards))
 
 
-def _packed_slice(no: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"slice": [no], "counts": [zstandard.compress(counts.tobytes(), 1)]})
+def _event_arrays(events: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return events["key"].to_numpy().astype(np.uint64), events["occurrences"].to_numpy()
 
 
-def _unpacked_slice(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.int64).reshape(-1, 2)
+def _shard_counts(short_counts: Broadcast, shard: pa.Table) -> list[Tally]:
+    return short_counts.value + count_contexts(*_event_arrays(shard), _LONG_ORDERS)
 
 
-def _trained_mixer(texts: DataFrame, counts: Broadcast) -> Mixer:
+def _trained_mixer(dealt: DataFrame, short_counts: Broadcast) -> Mixer:
     start = Mixer.untrained().to_vector()
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, squares, seen = Mixer.from_vector(start), Mixer.from_vector(0 * start), 0
-        for block in text_blocks(batches):
-            events = Events.of(block["text"])
-            mixer.learn(counts.value, events, squares)
-            seen += len(events.places.values)
-        if seen:
-            yield pa.record_batch({"seen": [seen], "parameters": [mixer.to_vector()]})
+    def train(shard: pa.Table) -> pa.Table:
+        mixer, squares = Mixer.from_vector(start), Mixer.from_vector(0 * start)
+        keys, occurrences = _event_arrays(shard)
+        counts = _shard_counts(short_counts, shard)
+        for _ in range(parts_for(_MIN_EVENTS_LEARNT, len(keys))):
+            mixer.learn(counts, keys, occurrences, squares)
+        return pa.table({"seen": [occurrences.sum()], "parameters": [mixer.to_vector()]})
 
-    learnt = texts.mapInArrow(train, "seen bigint, parameters array<float>")
+    learnt = dealt.groupBy("shard").applyInArrow(train, "seen bigint, parameters array<float>")
     # Decimal sums do not depend on the order in which the tasks end.
     mean = F.sum((F.col("col").cast("double") * F.col("seen")).cast("decimal(28,8)")) / F.sum("seen")
     means = learnt.select("seen", F.posexplode("parameters")).groupBy("pos").agg(mean.cast("double").alias("mean"))

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,24 +9,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import Ragged
-from almoner.llm.context_mixing import ORDERS, SPARE_SLOTS, Events, Mixer, count_bits
+from almoner.llm.context_mixing import ORDERS, Events, Mixer, count_contexts
 from almoner.llm.lm_scoring import score_documents, train_byte_model
 from tests.llm.corpus import documents, odd_rows, prose, rank, words
 
 TEXTS = [prose(no, 300, 400) for no in range(120)]
 
 
-def counted(texts, slots=(1 << 18) + SPARE_SLOTS):
-    counts = np.zeros((slots, 2), np.int64)
-    count_bits(counts, Events.of(pa.array(texts)))
-    return counts.astype(np.float32)
+def counted(texts):
+    events = Events.of(pa.array(texts))
+    return count_contexts(events.keys, events.occurrences)
 
 
 def trained(counts, texts):
     mixer = Mixer.untrained()
     squares = Mixer.from_vector(0 * mixer.to_vector())
     for start in range(0, len(texts), 5):
-        mixer.learn(counts, Events.of(pa.array(texts[start : start + 5])), squares)
+        events = Events.of(pa.array(texts[start : start + 5]))
+        mixer.learn(counts, events.keys, events.occurrences, squares)
     return mixer
 
 
@@ -44,8 +45,40 @@ def test_online_learning_shortens_the_code_of_unseen_text():
 
 
 def test_the_counts_of_many_tasks_are_those_of_one(spark):
-    model = train_byte_model(documents(spark, list(enumerate(TEXTS))), max_table_bits=18)
-    assert np.array_equal(model.counts.value, counted(TEXTS))
+    model, events = train_byte_model(documents(spark, list(enumerate(TEXTS)))), Events.of(pa.array(TEXTS))
+    assert sorted(model.events.collect()) == sorted(zip(events.keys.tolist(), events.occurrences.tolist()))
+
+
+def test_no_context_inherits_the_counts_of_another(spark):
+    def steps(text):
+        data = b"\xff" * max(ORDERS) + text.encode() + b"\xff"
+        for end in range(max(ORDERS), len(data)):
+            bits = f"{data[end]:08b}"
+            for place in range(8):
+                yield [(data[end - order : end], bits[:place]) for order in ORDERS], bits[place]
+
+    # Noise made up for the test, so that nearly every long context is a different one.
+    texts = ["".join(random.Random(no).choices("abcdefghijklmnopqrstuvwxyz é字", k=800)) for no in range(12)]
+    counts = Counter((context, bit) for text in texts[:9] for contexts, bit in steps(text) for context in contexts)
+    mixer = Mixer.untrained()
+
+    def cost(contexts, bit):
+        odds = [math.log((counts[context, "1"] + 0.1) / (counts[context, "0"] + 0.1)) for context in contexts]
+        mixed = np.dot(mixer.weights[:, 0], odds)
+        return math.log2(1 + math.exp(-mixed if bit == "1" else mixed))
+
+    docs, training = documents(spark, list(enumerate(texts))), F.col("doc_id") < 9
+    model = replace(train_byte_model(docs.where(training)), mixer=mixer)
+    found = dict(score_documents(docs, training, model).select("doc_id", "score").collect())
+    expected = {no: -math.log10(2) * sum(cost(*step) for step in steps(text)) for no, text in enumerate(texts)}
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_mixer_trained_in_several_shards_shortens_the_code_of_unseen_text(spark):
+    model = train_byte_model(documents(spark, list(enumerate(TEXTS[:100]))), events_per_shard=1000)
+    counts, unseen = counted(TEXTS[:100]), Events.of(pa.array(TEXTS[100:]))
+    assert model.events.count() > 2000
+    assert model.mixer.text_bits(counts, unseen).sum() < Mixer.untrained().text_bits(counts, unseen).sum()
 
 
 def test_word_scores_match_plain_counting_and_noise_costs_more_bits_than_prose(spark):
