@@ -8,6 +8,7 @@ or else removed (Sánchez and Batet, "C-sanitized: a privacy model for document
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -36,7 +37,8 @@ _BLOCK_BYTES = 1 << 20
 class Policy:
     """What is protected, and what counts as giving it away.
 
-    A term occurs with an entity if it is among the ``reach`` terms on either side. It is risky if it does so in at
+    A term occurs with an entity that several texts name if it is anywhere in one of them. If only one text names the
+    entity, the term must be among the ``reach`` terms on either side. It is risky if it occurs with the entity in at
     least ``min_texts`` different texts and discloses ``max_disclosure`` or more of the entity's information.
     ``protected_terms`` and ``broader_terms`` are in lower case. A number's broader term has one more digit hidden.
     """
@@ -103,10 +105,10 @@ def _risks(rows: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
     weighted = _terms(repeated.select("text", F.coalesce("copies", F.lit(1)).alias("copies")), policy)
     terms = group_aggregate(weighted, ["term"], with_term=F.round(F.sum(1 / F.col("copies"))))
 
-    texts = F.count_distinct("version")
-    pairs = group_aggregate(contexts, ["entity", "term"], with_both=texts)
+    texts, named = F.count("*"), contexts.withColumn("entity", F.explode("entities"))
+    pairs = group_aggregate(named.withColumn("term", F.explode("terms")), ["entity", "term"], with_both=texts)
     together = scratch_table(pairs.where(F.col("with_both") >= policy.min_texts))
-    entities = group_aggregate(contexts, ["entity"], with_entity=texts)
+    entities = group_aggregate(named, ["entity"], with_entity=texts)
     counted = join_lookup(salted_join(together, terms, ["term"], "inner"), entities, ["entity"])
 
     information = F.log(copies.count() / F.col("with_entity"))
@@ -120,7 +122,8 @@ def _risky_holdings(rows: DataFrame, policy: Policy) -> DataFrame:
     contexts = scratch_table(_contexts(rows, policy))
     risks = _risks(rows, contexts, policy).where(F.col("disclosure") >= policy.max_disclosure)
     risky = scratch_table(group_aggregate(risks, ["term"], strays=F.bool_and(F.col("with_term") > F.col("with_both"))))
-    holdings = salted_join(contexts, risky, ["term"], "inner").select("version", "term")
+    held = contexts.select("version", F.explode("terms").alias("term"))
+    holdings = salted_join(held, risky, ["term"], "inner").select("version", "term")
     strays = as_lookup(risky.where("strays").select("term"))
     if strays.is_empty:
         return holdings
@@ -128,38 +131,56 @@ def _risky_holdings(rows: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _contexts(rows: DataFrame, policy: Policy) -> DataFrame:
-    """For each mention of an ``entity``, each ``term`` around it, or a null if it stands alone."""
+    """The ``terms`` that occur with some ``entities`` in a text. Each different text lists each entity once."""
+    windows = scratch_table(_windows(rows, policy).dropDuplicates(["version", "entity"]))
+    entities = as_lookup(group_aggregate(windows, ["entity"], shared=F.count("*") > 1))
+    alone = entities.narrowed(~F.col("shared"), F.col("entity")).join_to(windows, ["entity"])
+    shared = entities.narrowed(F.col("shared"), F.col("entity")).join_to(windows.drop("terms"), ["entity"])
+
+    naming = group_aggregate(shared, ["version"], entities=F.collect_list("entity"))
+    texts = join_wide(rows.select("version", "text"), naming, ["version"])
+    whole = _term_lists(texts, policy).dropDuplicates(["version"])
+    return alone.select("version", F.array("entity").alias("entities"), "terms").unionByName(whole)
+
+
+def _windows(rows: DataFrame, policy: Policy) -> DataFrame:
+    """For each ``entity`` that a row's text names, the ``terms`` within reach of any of its mentions."""
     schema = pa.schema([("version", pa.int64()), ("entity", pa.string()), ("terms", _TERMS)])
 
     def surroundings(version: int, text: str) -> Iterator[dict]:
         mentions = policy.mentions(text)
         terms = _terms_outside(text, mentions) if mentions else []
+        near = defaultdict(set)
         for kind, start, end, _ in mentions:
             written = text[start:end]
             entity = f"{kind}:{digits_of(written) if kind in ('card', 'phone') else written.lower()}"
             after = bisect_left(terms, start, key=re.Match.start)
-            near = terms[max(0, after - policy.reach) : after + policy.reach]
-            yield {"version": version, "entity": entity, "terms": policy.implied(term[0] for term in near)}
+            near[entity].update(term[0] for term in terms[max(0, after - policy.reach) : after + policy.reach])
+        for entity, around in near.items():
+            yield {"version": version, "entity": entity, "terms": policy.implied(around)}
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             found = [context for row in block.to_pylist() for context in surroundings(**row)]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    listed = rows.select("version", "text").mapInArrow(find, "version bigint, entity string, terms array<string>")
-    return listed.select("version", "entity", F.explode_outer("terms").alias("term"))
+    return rows.select("version", "text").mapInArrow(find, "version bigint, entity string, terms array<string>")
 
 
 def _terms(rows: DataFrame, policy: Policy) -> DataFrame:
     """Each ``term`` that a row's text holds or implies, beside the row's other columns."""
+    return _term_lists(rows, policy).withColumn("term", F.explode("terms")).drop("terms")
+
+
+def _term_lists(rows: DataFrame, policy: Policy) -> DataFrame:
+    """The rows with the ``terms`` that their text holds or implies in its place."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             terms = [policy.implied(_TERM.findall(text)) for text in block["text"].to_pylist()]
             yield block.drop_columns("text").append_column("terms", pa.array(terms, _TERMS))
 
-    listed = rows.mapInArrow(split, rows.drop("text").schema.add("terms", ArrayType(StringType())))
-    return listed.withColumn("term", F.explode("terms")).drop("terms")
+    return rows.mapInArrow(split, rows.drop("text").schema.add("terms", ArrayType(StringType())))
 
 
 def _terms_outside(text: str, spans: list[Span]) -> list[re.Match]:

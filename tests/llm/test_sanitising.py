@@ -80,3 +80,22 @@ def test_one_text_can_be_evidence_enough_for_the_terms_within_reach(spark):
     rows = [(1, "Unheard of: write to Quuxley at q@example.org"), (2, "write to us at home")]
     result = sanitise(documents(spark, rows), Policy(min_texts=1, reach=3))
     assert bag(result, "sanitised_text") == {("Unheard of: write to [REDACTED] at [EMAIL]",): 1, (rows[1][1],): 1}
+
+
+def test_terms_count_anywhere_in_the_texts_of_an_entity_that_several_name(shuffling):
+    gap = "and so on " * 10
+    rows = [
+        *[(1, f"Quuxley {gap}Zorbin q@example.org")] * 2,
+        (2, f"q@example.org {gap}Zorbin Quuxley"),
+        *[(3, f"Farley {gap}Nearly n@example.org and n@example.org")] * 2,
+        *[(no, f"{gap}note{no}") for no in range(10, 20)],
+    ]
+    docs, policy = documents(shuffling, rows), Policy(min_texts=1, reach=8)
+    risks = {row.term: (row.with_both, row.disclosure) for row in disclosure_risks(docs, policy).collect()}
+    assert risks["zorbin"] == risks["quuxley"] == (2, 1)
+    assert risks["nearly"] == (1, 1)
+    assert dict(sanitise(docs, policy).select("doc_id", "sanitised_text").collect()) == dict(rows) | {
+        1: f"[REDACTED] {gap}[REDACTED] [EMAIL]",
+        2: f"[EMAIL] {gap}[REDACTED] [REDACTED]",
+        3: f"Farley {gap}[REDACTED] [EMAIL] and [EMAIL]",
+    }
