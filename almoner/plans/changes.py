@@ -10,7 +10,8 @@ from almoner.functions.predicates import classify
 from almoner.functions.text import folded
 from almoner.model.tables import BENEFICIARIES
 from almoner.operators.aggregates import group_aggregate
-from almoner.operators.lookups import Lookup, as_lookup, join_lookup, salted_join
+from almoner.operators.joins import join_on
+from almoner.operators.lookups import Lookup, as_lookup, join_wide, salted_join
 from almoner.operators.validation import add_faults
 from almoner.plans.conditions import AMOUNT, REASON, ekyc_completed, transfer_failed
 from almoner.plans.loading import is_kept
@@ -78,6 +79,7 @@ def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
     """The register with the latest reported value of each status, the number of ``updates`` and ``last_changed_at``.
 
     An update reports only some columns. The reason belongs to the application status and is replaced with it.
+    Records that have no update stay out of the shuffle, for which the register may be read more than once.
     """
     reports = updates.select(_person(), "update_id", "changed_at", *STATUS_COLUMNS, REASON)
 
@@ -94,14 +96,15 @@ def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
     )
     current = {name: F.coalesce(f"new_{name}", name) for name in STATUS_COLUMNS}
     current[REASON] = F.when(F.isnull("new_application_status"), F.col(REASON)).otherwise(F.col("new_reason"))
-    updated = join_lookup(register.select("*", _person()), news, ["person"], "left").withColumns(current)
+    updated = join_wide(register.select("*", _person()), news, ["person"], "left").withColumns(current)
     return updated.select(*register.columns, F.zeroifnull("updates").alias("updates"), "last_changed_at")
 
 
 def unmatched_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates whose id is null or not in the register."""
-    known = register.select(_person()).distinct()
-    return join_lookup(updates.select("*", _person()), known, ["person"], "left_anti").drop("person")
+    named, known = (rows.select(_person()).distinct() for rows in (updates, register))
+    unknown = join_on(named, known, ["person"], "left_anti")
+    return join_wide(updates.select("*", _person()), unknown, ["person"]).drop("person")
 
 
 def refresh_totals(refreshed: DataFrame) -> DataFrame:

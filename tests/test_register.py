@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from almoner.jobs import register as jobs
 from almoner.jobs.loading import load_beneficiaries, load_districts
+from almoner.operators.lookups import BROADCAST_LIMIT_SETTING
+from almoner.plans import changes
 from almoner.plans.history import status_history
 from almoner.queries.analysis import bank_transfer_performance
 from almoner.sources.inputs import REGISTER, Inputs
@@ -160,3 +162,26 @@ def test_a_refresh_stores_all_layers_and_gives_the_same_result_when_run_again(sp
     assert tuples(warehouse.read_table(QUARANTINE, jobs.UNMATCHED_UPDATES), "update_id") == [(2,)]
     assert tuples(warehouse.read_table(AUDIT, "dq_results").where("check_id = 1"), "actual_value") == [(2,)]
     assert tuples(warehouse.read_table(VIEWS, "v_status_breakdown"), "application_status") == [("active",), ("gone",)]
+
+
+def with_one_shuffle_task(session):
+    """Only a filter of keys fits a broadcast, and whatever is shuffled ends in the first task."""
+    session.conf.set(BROADCAST_LIMIT_SETTING, "500")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
+def test_records_without_updates_are_not_shuffled_when_the_feed_outgrows_a_broadcast(shuffling, tmp_path):
+    feed = [update(no, f"b-{no}", 0, ekyc_status="Pending") for no in range(280, 320)]
+    data_dir = made_up.write_tables(
+        tmp_path / "in", beneficiary_register=[record(no) for no in range(300)], beneficiary_updates=feed
+    )
+    inputs = Inputs(with_one_shuffle_task(shuffling), data_dir)
+
+    updated = changes.apply_status_updates(inputs.register(), inputs.updates())
+
+    rows = tuples(updated, "record_id", "ekyc_status", "updates", F.spark_partition_id())
+    assert [row[:3] for row in rows] == [(no, "Completed", 0) if no < 280 else (no, "Pending", 1) for no in range(300)]
+    assert sum(task == 0 for *_, task in rows) < 30
+    unmatched = changes.unmatched_updates(inputs.register(), inputs.updates())
+    assert tuples(unmatched) == tuples(inputs.updates().where("update_id >= 300"))
