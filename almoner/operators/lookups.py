@@ -55,6 +55,16 @@ class Lookup:
             return join_on(df, self.frame, keys, how)
         return salted_join(df, self.stored, keys, how, self.strategy)
 
+    def join_to_wide(self, df: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or left ``join_to`` that shuffles only the rows of ``df`` that may have a partner."""
+        if how not in ("inner", "left"):
+            raise ValueError(f"Only inner and left joins can be filtered, not {how}.")
+        if self.is_small:
+            return self.join_to(df, keys, how)
+        candidates, strangers = split_by_keys(df, self.stored, keys)
+        joined = self.join_to(candidates, keys, how)
+        return joined if how == "inner" else joined.unionByName(strangers, allowMissingColumns=True)
+
 
 def as_lookup(df: DataFrame) -> Lookup:
     """Store and measure a join side.
@@ -81,20 +91,20 @@ def join_wide(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "i
     Of a side that is too large to broadcast, a Bloom filter of the keys is broadcast instead, as long as a useful one
     fits the same limit. Only the rows that pass it are shuffled. ``df`` is then read more than once.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"Only inner and left joins can be filtered, not {how}.")
-    lookup = as_lookup(side)
-    # Equal numbers of different types have different hashes.
-    if lookup.is_small or df.select(*keys).dtypes != side.select(*keys).dtypes:
-        return lookup.join_to(df, keys, how)
-    key_count, limit = lookup.stored.count(), _setting(df.sparkSession, BROADCAST_LIMIT_SETTING)
-    blocks = min(key_count // _KEYS_PER_BLOCK + 1, limit // _BYTES_PER_BLOCK)
-    if key_count >= blocks * _MAX_KEYS_PER_BLOCK:
-        return lookup.join_to(df, keys, how)
+    return as_lookup(side).join_to_wide(df, keys, how)
+
 
-    candidates, strangers = _split_by_bloom_filter(df, lookup.stored, keys, blocks)
-    joined = lookup.join_to(candidates, keys, how)
-    return joined if how == "inner" else joined.unionByName(strangers, allowMissingColumns=True)
+def split_by_keys(df: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys ``side`` may hold, and those whose keys it surely lacks, without shuffling either.
+
+    Where no useful Bloom filter of the keys fits the broadcast limit, all rows are of the first kind.
+    """
+    key_count, limit = side.count(), _setting(df.sparkSession, BROADCAST_LIMIT_SETTING)
+    blocks = min(key_count // _KEYS_PER_BLOCK + 1, limit // _BYTES_PER_BLOCK)
+    # Equal numbers of different types have different hashes.
+    if key_count >= blocks * _MAX_KEYS_PER_BLOCK or df.select(*keys).dtypes != side.select(*keys).dtypes:
+        return df, df.limit(0)
+    return _split_by_bloom_filter(df, side, keys, blocks)
 
 
 def salted_join(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str, strategy: str = "merge") -> DataFrame:

@@ -10,8 +10,9 @@ from almoner.functions.predicates import classify
 from almoner.functions.text import folded
 from almoner.model.tables import BENEFICIARIES
 from almoner.operators.aggregates import group_aggregate
+from almoner.operators.compact import compact_row, expand_rows
 from almoner.operators.joins import join_on
-from almoner.operators.lookups import Lookup, as_lookup, join_wide, salted_join
+from almoner.operators.lookups import Lookup, as_lookup, join_wide, salted_join, split_by_keys
 from almoner.operators.validation import add_faults
 from almoner.plans.conditions import AMOUNT, REASON, ekyc_completed, transfer_failed
 from almoner.plans.loading import is_kept
@@ -51,7 +52,7 @@ def contested_people(register: DataFrame, delivered: DataFrame) -> Lookup:
 def set_aside(screened: DataFrame, contested: Lookup) -> DataFrame:
     """Give a reason against the screened rows of contested people, so that they are not merged."""
     people = screened.withColumn("person", F.lower(F.trim("staged.beneficiary_id")))
-    marked = contested.join_to(people, ["person"], "left")
+    marked = contested.join_to_wide(people, ["person"], "left")
     fault = {"held_by_another:application_id": is_kept() & F.col("is_contested")}
     return add_faults(marked, fault).select(screened.columns)
 
@@ -60,19 +61,25 @@ def merge_delivery(register: DataFrame, delivered: DataFrame) -> DataFrame:
     """The register with delivered rows laid over it, and each row's ``old_record_id`` and ``outcome``.
 
     ``delivered`` has one row per person and a ``delivery_no`` from 1. A new person's id is that number
-    counted on from the register's largest, so the merge needs no further numbering.
+    counted on from the register's largest, so the merge needs no further numbering. Only the delivered rows of people
+    who may be registered are shuffled, for which ``delivered`` is read twice.
     """
-    values = F.struct(*BENEFICIARIES.columns)
+    schema = register.select(*BENEFICIARIES.columns).schema
+    values = compact_row(schema)
     known = register.select(_person(), F.col("record_id").alias("old_record_id"), values.alias("old"))
-    everyone = salted_join(known, delivered.select(_person(), "delivery_no", values.alias("new")), ["person"], "full")
+    sent = delivered.select(_person(), "delivery_no", *schema.names)
+    candidates, newcomers = split_by_keys(sent, register.select(_person()), ["person"])
+    paired = salted_join(known, candidates.select("person", "delivery_no", values.alias("new")), ["person"], "full")
     old, new = F.col("old"), F.col("new")
-    last_id = register.agg(F.zeroifnull(F.max("record_id"))).scalar()
     result = {
-        "record_id": F.coalesce("old_record_id", last_id + F.col("delivery_no")),
         "outcome": classify([(old.isNull(), "inserted"), (new.isNull(), "kept"), (new == old, "unchanged")], "updated"),
         "merged": F.coalesce(new, old),
     }
-    return everyone.withColumns(result).select("record_id", "old_record_id", "outcome", "merged.*")
+    compared = expand_rows(paired.withColumns(result).drop("old", "new"), "merged", schema)
+    everyone = compared.unionByName(newcomers.withColumn("outcome", F.lit("inserted")), allowMissingColumns=True)
+    last_id = register.agg(F.zeroifnull(F.max("record_id"))).scalar()
+    record_id = F.coalesce("old_record_id", last_id + F.col("delivery_no"))
+    return everyone.select(record_id.alias("record_id"), "old_record_id", "outcome", *schema.names)
 
 
 def apply_status_updates(register: DataFrame, updates: DataFrame) -> DataFrame:

@@ -185,3 +185,16 @@ def test_records_without_updates_are_not_shuffled_when_the_feed_outgrows_a_broad
     assert sum(task == 0 for *_, task in rows) < 30
     unmatched = changes.unmatched_updates(inputs.register(), inputs.updates())
     assert tuples(unmatched) == tuples(inputs.updates().where("update_id >= 300"))
+
+
+def test_a_merge_does_not_shuffle_the_rows_of_new_people(shuffling, tmp_path):
+    data_dir = made_up.write_tables(tmp_path / "in", beneficiary_register=[record(no) for no in range(300)])
+    people = Inputs(with_one_shuffle_task(shuffling), data_dir).register()
+    delivered = people.where("record_id >= 10").withColumnRenamed("record_id", "delivery_no")
+
+    merged = changes.merge_delivery(people.where("record_id < 20"), delivered)
+
+    rows = tuples(merged, "record_id", "outcome", F.spark_partition_id())
+    assert [outcome for _, outcome, _ in rows] == ["kept"] * 10 + ["unchanged"] * 10 + ["inserted"] * 280
+    assert sum(task == 0 for *_, task in rows) < 30
+    assert tuples(merged.drop("record_id", "old_record_id", "outcome")) == tuples(people.drop("record_id"))
