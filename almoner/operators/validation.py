@@ -17,7 +17,7 @@ from almoner.functions.text import blank_to_null
 from almoner.model.spec import Field, Table
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.joins import join_dimension
-from almoner.operators.lookups import Lookup, as_lookup, join_lookup
+from almoner.operators.lookups import Lookup, as_lookup, join_wide
 
 
 def pack(staged: DataFrame, table: Table, **others: ColumnOrName) -> DataFrame:
@@ -119,8 +119,8 @@ def flag_repeated(df: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``<key>_repeated`` for each column of ``keys``, which holds just the key columns of the rows of ``df``.
 
     The flag is true where another row has the same value and null elsewhere. Only keys are shuffled to find the
-    repeats. If those are too many to broadcast, the flags are also settled on the keys alone, so that the full rows
-    are shuffled once and not once per key.
+    repeats. If those are too many to broadcast, the flags are also settled on the keys alone, so that full rows
+    are shuffled once and not once per key, and only those that may hold a repeat.
     """
     repeated = repeated_values(keys)
     flags = {key: f"{key}_repeated" for key in keys.columns}
@@ -128,13 +128,13 @@ def flag_repeated(df: DataFrame, keys: DataFrame) -> DataFrame:
     def flagged(rows: DataFrame) -> DataFrame:
         for no, (key, name) in enumerate(flags.items()):
             values = repeated.narrowed(F.col("key_no") == no, F.col("key_value").alias(key), F.lit(True).alias(name))
-            rows = values.join_to(rows, [key], "left")
+            rows = values.join_to_wide(rows, [key], "left")
         return rows
 
     if repeated.is_small:
         return flagged(df)
     clashes = flagged(keys).where(any_of(map(F.col, flags.values()))).distinct()
-    return join_lookup(df, clashes, keys.columns, "left")
+    return join_wide(df, clashes, keys.columns, "left")
 
 
 def validate_required(staged: DataFrame, table: Table) -> DataFrame:

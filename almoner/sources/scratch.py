@@ -6,16 +6,18 @@ when the application ends.
 
 import json
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from almoner.functions.columns import named
-from almoner.session import is_single_machine
+from almoner.session import is_single_machine, session_settings
 from almoner.sources.storage import Location
 
 # Scratch rows are in no order, so the ranges of their values would cost time to keep and let no reader skip any.
@@ -25,9 +27,15 @@ _TABLE_OPTIONS = {
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
 }
+# With one file open at a time, a task would first sort all of its rows by partition, and spill them to do so.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 _temporary: ContextVar[list[Location] | None] = ContextVar("temporary_checkpoints", default=None)
 
+_writes_lock = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_write_settings: dict[SparkSession, ExitStack] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -71,10 +79,29 @@ def scratch_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     folder = Location(spark, path)
     folder.create_folder()
     _remove_later(folder)
-    df.write.partitionBy(*partition_by).options(**_TABLE_OPTIONS).parquet(f"{path}/rows")
+    with _unsorted_writes(spark) if partition_by else nullcontext():
+        df.write.partitionBy(*partition_by).options(**_TABLE_OPTIONS).parquet(f"{path}/rows")
     return spark.read.schema(df.schema).parquet(f"{path}/rows")
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Keep a file open for each partition. Of writes that overlap, the last to end puts the session's setting back."""
+    with _writes_lock:
+        if not _running_writes[spark]:
+            _write_settings[spark] = ExitStack()
+            _write_settings[spark].enter_context(session_settings(spark, _UNSORTED_WRITES))
+        _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                _write_settings.pop(spark).close()
+
+
 def _remove_later(files: Location) -> None:
     if (made := _temporary.get()) is None:
         files.remove_on_exit()
