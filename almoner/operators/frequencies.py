@@ -3,8 +3,9 @@
 Counting first and computing afterwards costs one hash lookup per row, however much is done with each value.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from almoner.functions.predicates import any_null
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.joins import join_on
 
+_BLOCK_BYTES = 64 * 1024 * 1024
+_VALUES_PER_TASK = 4_000_000
+
 
 def weighted(df: DataFrame) -> DataFrame:
     """A frequency table as it is, or plain rows as one in which each stands for itself."""
@@ -25,10 +29,49 @@ def frequencies(df: DataFrame, *columns: ColumnOrName, **sums: Column) -> DataFr
     return group_aggregate(weighted(df), columns, frequency=row_count(), **sums)
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], clean: Callable[[Column], Column] = as_column) -> DataFrame:
-    """A separate frequency table for each column, from one scan: ``column_no`` from 0, ``label``, ``frequency``."""
-    values = weighted(df).select("frequency", F.posexplode(F.array(*columns)).alias("column_no", "value"))
-    return frequencies(values.withColumn("label", clean(F.col("value"))), "column_no", "label")
+def value_counts(
+    df: DataFrame, columns: Sequence[str], clean: Callable[[Column], Column] = as_column, tasks: int | None = None
+) -> DataFrame:
+    """A separate frequency table for each column, from one scan: ``column_no`` from 0, ``label``, ``frequency``.
+
+    A column may have as many values as rows. So they are counted in blocks of a fixed size first, and then added up
+    in ``tasks`` tasks, by default ``counting_tasks``: what one task holds does not grow with the table.
+    """
+    labels = _block_counts(weighted(df), columns).select("column_no", clean(F.col("value")).alias("label"), "frequency")
+    dealt = labels.repartition(tasks or counting_tasks(df, columns), "column_no", "label")
+    return frequencies(dealt, "column_no", "label")
+
+
+def counting_tasks(df: DataFrame, columns: Sequence[str]) -> int:
+    """Enough tasks for each to hold its share of the columns' values, even if they all differ."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, df.count() * len(columns) // _VALUES_PER_TASK + 1)
+
+
+def _block_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's values with their frequency in one block of rows. A ``groupBy`` would hold a whole split's."""
+    kind = df.select(F.array(*columns)).schema[0].dataType.elementType
+    names = [f"value_{no}" for no in range(len(columns))]
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        gathered, size = [], 0
+        for batch in batches:
+            gathered.append(batch)
+            size += batch.nbytes
+            if size >= _BLOCK_BYTES:
+                yield pa.Table.from_batches(gathered)
+                gathered, size = [], 0
+        if gathered:
+            yield pa.Table.from_batches(gathered)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            for no, name in enumerate(names):
+                sums = block.group_by(name, use_threads=False).aggregate([("frequency", "sum")])
+                entries = [pa.repeat(pa.scalar(no, pa.int32()), len(sums)), sums[name], sums["frequency_sum"]]
+                yield from pa.table(entries, ["column_no", "value", "frequency"]).to_batches()
+
+    values = df.select(*[F.col(column).cast(kind) for column in columns], "frequency").toDF(*names, "frequency")
+    return values.mapInArrow(count, f"column_no int, value {kind.simpleString()}, frequency bigint")
 
 
 def among(counts: DataFrame, condition: Column) -> DataFrame:

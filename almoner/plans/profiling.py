@@ -14,7 +14,7 @@ from almoner.model.spec import Field
 from almoner.model.tables import BENEFICIARIES
 from almoner.operators.aggregates import group_aggregate
 from almoner.operators.distributions import QUARTILES
-from almoner.operators.frequencies import row_count, value_counts
+from almoner.operators.frequencies import counting_tasks, row_count, value_counts
 from almoner.operators.ordering import rank_by_count, reindex
 from almoner.plans.conditions import INCOME
 
@@ -55,9 +55,11 @@ def _lenient_value(field: Field) -> Column:
 
 def column_profile(staged: DataFrame) -> DataFrame:
     """Per text column: filled and blank rows, exact numbers of spellings and of values ignoring case, longest value."""
+    tasks = counting_tasks(staged, staged.columns)
+    spellings = value_counts(staged, staged.columns, blank_to_null, tasks).withColumn("value", F.lower("label"))
     values = group_aggregate(
-        value_counts(staged, staged.columns, blank_to_null),
-        ["column_no", F.lower("label").alias("value")],
+        spellings.repartition(tasks, "column_no", "value"),
+        ["column_no", "value"],
         frequency=row_count(),
         spellings=F.count("label"),
         length=F.max(F.length("label")),
